@@ -3,7 +3,11 @@ from __future__ import annotations
 import pytest
 
 from tests.awkward_tables import awkward_tables
-from tests.support import sample_dir, start_session, write_tables
+from tests.support import sample_dir, session_settings, start_session, write_tables
+
+
+def pytest_addoption(parser):
+    parser.addoption("--every-dataset", action="store_true", help="compare every job with its SQL on every dataset")
 
 
 @pytest.fixture(scope="session")
@@ -20,3 +24,10 @@ def datasets(spark, tmp_path_factory) -> dict[str, str]:
         "awkward": write_tables(root / "awkward", awkward_tables()),
         "empty": write_tables(root / "empty", {}),
     }
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Plan as if every table were too large to broadcast."""
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

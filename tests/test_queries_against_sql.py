@@ -8,24 +8,29 @@ from importlib import import_module
 import pytest
 
 from tests.support import assert_same_rows, run_sql
-
-_AREAS = ("listing", "state", "content", "syncs", "health", "history", "streams")
+from treeferry.queries import all_queries
 
 # Most of a small job's time is spent planning on one thread, so several run side by side.
-_JOBS_AT_ONCE = 6
+_JOBS_AT_ONCE = 4
 
+JOBS = {
+    name: (job, sql)
+    for name, job in all_queries().items()
+    if (sql := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
+}
 
-def _stated_jobs() -> dict[str, tuple]:
-    jobs = {}
-    for area in _AREAS:
-        statements = vars(import_module(f"treeferry.queries.{area}_sql"))
-        for name, job in vars(import_module(f"treeferry.queries.{area}")).items():
-            if callable(job) and name.islower() and name.upper() in statements:
-                jobs[name] = (job, statements[name.upper()])
-    return jobs
+# Every job runs on the awkward tables. These also run on the others, unless --every-dataset asks for all.
+_ALSO_RUN = {
+    "sample": ("incremental_sync", "fleet_sync", "crawl_listing_pages", "run_history", "destination_usage"),
+    "empty": ("audit_trail", "listing_gaps", "streaming_status_counts"),
+}
 
 
-JOBS = _stated_jobs()
+def pytest_generate_tests(metafunc):
+    cases = [("awkward", name) for name in JOBS]
+    for dataset, names in _ALSO_RUN.items():
+        cases += [(dataset, name) for name in (JOBS if metafunc.config.getoption("--every-dataset") else names)]
+    metafunc.parametrize(("dataset", "name"), cases)
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +46,5 @@ def results(request, spark, datasets):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", JOBS)
-@pytest.mark.parametrize("dataset", ["sample", "awkward", "empty"])
 def test_job_returns_the_rows_of_its_sql(results, datasets, dataset, name):
     assert_same_rows(results[dataset, name].result(), run_sql(JOBS[name][1], datasets[dataset]))

@@ -3,3 +3,24 @@
 Whatever a job writes goes to a new folder under ``spark.checkpoint.dir``. Beside each module, a
 ``*_sql`` module states the same results in DuckDB's SQL; the tests compare the two.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from treeferry.queries import content, health, history, listing, state, streams, syncs
+
+AREAS = (listing, state, content, syncs, health, history, streams)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made job, by name."""
+    return {
+        name: function
+        for area in AREAS
+        for name, function in inspect.getmembers(area, inspect.isfunction)
+        if function.__module__ == area.__name__ and not name.startswith("_")
+    }

@@ -49,7 +49,8 @@ def matches_any(name: str, globs: str) -> str:
                      ELSE '[' || if(t[2] = '!', '^', '') || {members} || ']' END"""
     tokens = r"regexp_extract_all(g, '(?s)\[(?:!.|[^!])[^\]]*\]|.')"
     regex = f"'(?s)' || coalesce(array_to_string(list_transform({tokens}, lambda t: {token}), ''), '')"
-    return f"coalesce(len(list_filter({globs}, lambda g: regexp_full_match({name}, {regex}))) > 0, false)"
+    matches = f"g IS NOT NULL AND regexp_full_match({name}, {regex})"
+    return f"coalesce(len(list_filter({globs}, lambda g: {matches})) > 0, false)"
 
 
 def selects(name: str, include: str, exclude: str) -> str:
