@@ -125,7 +125,8 @@ def _destination(rng: random.Random, catalog: list[dict]) -> dict[str, list[dict
                 "head_status": rng.choice([200] * 8 + [403, 404]),
             }
     for key in ("", "/", "no-slash", "a//b/"):
-        objects["other", key] = {"bucket": "other", "dest_key": key, "size": 1, "last_modified": START, "head_status": 200}
+        marker = {"size": 1, "last_modified": START, "head_status": 200}
+        objects["other", key] = {"bucket": "other", "dest_key": key, **marker}
     return {"sync_state": state, "upload_receipts": receipts, "dest_objects": list(objects.values())}
 
 
@@ -206,7 +207,8 @@ def _pages(rng: random.Random, catalog: list[dict]) -> list[dict]:
                 if rng.random() < 0.1:
                     answer(folder_id, token, body, status=429)
         if rng.random() < 0.2:
-            answer(folder_id, rng.choice(["", "stray"]), json.dumps({"nextPageToken": "t9", "files": [{"id": "s", "name": "s"}]}))
+            stray = json.dumps({"nextPageToken": "t9", "files": [{"id": "s", "name": "s"}]})
+            answer(folder_id, rng.choice(["", "stray"]), stray)
     return pages
 
 
@@ -231,24 +233,29 @@ def _logs(rng: random.Random) -> list[dict]:
         file = {"file_id": rng.choice([None, "f3", "f4", "f5", "F3", "deleted", f"f{rng.randrange(40)}"])}
         if kind == "file_failed":
             errors = [None, "", "HTTP 429 slow down", "HTTP 4031", "HTTP 40", " HTTP 500", "http 500", "timeout\n"]
-            return {**file, "path": rng.choice([None, "a/b.txt", "/b.txt", "b.txt", "a.csv"]), "error": rng.choice(errors)}
+            paths = [None, "a/b.txt", "/b.txt", "b.txt", "a.csv"]
+            return {**file, "path": rng.choice(paths), "error": rng.choice(errors)}
         if kind == "file_result":
             status = rng.choice([None, "uploaded", "uploaded", "skipped_unchanged", "dry_run"])
             return {**file, "status": status, "s3_key": rng.choice([None, "k1", "k2", "K1"]), "etag": '"e"'}
-        return {"count": rng.choice([None, 2, 3]), "discovered": rng.choice([None, 0, 1]), "failures": rng.choice([None, 0, 1])}
+        pools = {"count": [None, 2, 3], "discovered": [None, 0, 1], "failures": [None, 0, 1]}
+        return {name: rng.choice(pool) for name, pool in pools.items()}
 
     rows = []
     for run_id in range(150):
         job_id = rng.choice([0, 0, 0, 1, 2, 3, 4, 5, 6, 7, 8, 9, 999])
-        instant = START + timedelta(minutes=15 * rng.randrange(12), days=rng.choice([0, 0, 0, -1, -12 if job_id > 4 else 0]))
-        kinds = ["discovered_files", *rng.choices(["file_failed", "file_result"], [2, 1], k=rng.choice([0, 1, 9])), "run_complete"]
-        kinds = [kind for kind in kinds if rng.random() < 0.9] + rng.choice([[]] * 8 + [["run_complete", "discovered_files"]])
+        days = [0, 0, 0, -1, -12 if job_id > 4 else 0]
+        instant = START + timedelta(minutes=15 * rng.randrange(12), days=rng.choice(days))
+        file_kinds = rng.choices(["file_failed", "file_result"], [2, 1], k=rng.choice([0, 1, 9]))
+        kinds = [kind for kind in ("discovered_files", *file_kinds, "run_complete") if rng.random() < 0.9]
+        kinds += rng.choice([[]] * 8 + [["run_complete", "discovered_files"]])
         for line_no, kind in enumerate(kinds):
             instant += timedelta(seconds=rng.choice([0, 0, 15, 30, 900]))
             stamp = rng.choice([instant.isoformat()] * 12 + [f"{instant:%Y-%m-%dT%H:%M:%S.%fZ}"] * 12 + TIMES[:4])
             line = json.dumps({"timestamp": stamp, "event": kind, "level": "info", "extra": {"a": [1]}, **event(kind)})
             escaped = line.replace("_f", "_\\u0066").replace("run_c", "run_\\u0063").replace("upl", "\\u0075pl")
-            line = rng.choice([line] * 24 + [escaped, f" {line}\n", line[:-1], line + line, f"[{line}]", rng.choice(NOT_OBJECTS)])
+            variants = [escaped, f" {line}\n", line[:-1], line + line, f"[{line}]", rng.choice(NOT_OBJECTS)]
+            line = rng.choice([line] * 24 + variants)
             row = {"job_id": job_id, "run_id": run_id, "line_no": line_no, "line": line}
             rows += [{**row, "received_at": instant + timedelta(hours=rng.randrange(48))}] * rng.choice([1, 1, 1, 2])
     rng.shuffle(rows)

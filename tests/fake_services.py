@@ -112,4 +112,5 @@ class FakeS3:
         partial.replace(self._path(bucket, key))
 
     def objects(self) -> dict[str, dict]:
-        return {stored["key"]: stored for stored in (json.loads(path.read_text()) for path in self.folder.glob("*.json"))}
+        found = (json.loads(path.read_text()) for path in self.folder.glob("*.json"))
+        return {stored["key"]: stored for stored in found}

@@ -23,7 +23,7 @@ from treeferry.reports import forecasts
 @pytest.mark.parametrize("dataset", ["sample", "awkward"])
 def test_size_percentiles_are_within_one_percent_in_rank(spark, datasets, dataset):
     sizes = defaultdict(list)
-    sql = f"SELECT mime_type, size FROM source_catalog WHERE NOT trashed AND {IS_FILE} AND size IS NOT NULL ORDER BY size"
+    sql = f"SELECT mime_type, size FROM source_catalog WHERE NOT trashed AND {IS_FILE} AND size NOTNULL ORDER BY size"
     for row in run_sql(sql, datasets[dataset]).to_pylist():
         sizes["unknown" if row["mime_type"] is None else row["mime_type"]].append(row["size"])
     found = records(health.size_quantiles(spark, datasets[dataset]))
@@ -42,7 +42,8 @@ def test_distinct_file_estimates_are_within_five_percent(spark, datasets, datase
         EVENTS,
         f"seen AS (SELECT *, {utc_day('event_time')} AS event_day FROM file_events WHERE file_id IS NOT NULL)",
         """SELECT event_day, count(DISTINCT file_id) AS day_files,
-                  (SELECT count(DISTINCT file_id) FROM seen w WHERE d.event_day - w.event_day BETWEEN 0 AND 6) AS week_files,
+                  (SELECT count(DISTINCT file_id) FROM seen w
+                   WHERE d.event_day - w.event_day BETWEEN 0 AND 6) AS week_files,
                   count(DISTINCT file_id) FILTER (event = 'file_result' AND status = 'uploaded') AS uploaded_files
            FROM seen d GROUP BY event_day""",
     )
@@ -106,9 +107,10 @@ def test_planted_unusual_runs_are_the_ones_flagged(spark):
     rng, lines = random.Random(2), []
     planted = {0: {"uploads": 40}, 12: {"uploads": 38}, 17: {"files": 0}, 21: {"failures": 25}, 25: {"seconds": 900}}
     for run_id in range(30):
-        run = {"files": 40 + rng.randrange(3), "uploads": rng.randrange(4), "failures": 1, "seconds": rng.uniform(8, 12)}
+        run = dict(files=40 + rng.randrange(3), uploads=rng.randrange(4), failures=1, seconds=rng.uniform(8, 12))
         run.update(planted.get(run_id, {}))
-        results = [{"event": "file_failed"}] * run["failures"] + [{"event": "file_result", "status": "uploaded"}] * run["uploads"]
+        results = [{"event": "file_failed"}] * run["failures"]
+        results += [{"event": "file_result", "status": "uploaded"}] * run["uploads"]
         results = (results + [{"event": "file_result", "status": "skipped_unchanged"}] * 50)[: run["files"]]
         events = [{"event": "discovered_files", "count": run["files"]}, *results, {"event": "run_complete"}]
         for line_no, event in enumerate(events):

@@ -22,7 +22,8 @@ def _simple_routes(edges, route: tuple[str, ...]):
 
 
 def _assert_routes(spark, edges, starts):
-    links = frame(spark, "parent_id STRING, folder_id STRING, name STRING", [(*edge, edge[1].upper()) for edge in edges])
+    named = [(parent, child, child.upper()) for parent, child in edges]
+    links = frame(spark, "parent_id STRING, folder_id STRING, name STRING", named)
     found = folder_routes(links, frame(spark, "start_id STRING", [(start,) for start in starts]))
     expected = [
         (start, route[-1], "".join(f"{node.upper()}/" for node in route[1:]), len(route) - 1)

@@ -35,6 +35,17 @@ def test_each_log_line_is_parsed_once(spark, datasets):
     assert plan_text(history.run_history(spark, datasets["sample"])).count("from_json") == 1
 
 
+def test_only_a_blocks_own_temporary_tables_are_removed(spark, tmp_path):
+    def exists(rows) -> bool:
+        return bool(storage.matching_paths(spark, rows.inputFiles()[0]))
+
+    one_row = spark.range(0, 1, 1, 1)
+    before = storage.save(one_row)
+    with storage.temporary_tables(spark):
+        temporary, named = storage.save(one_row), storage.save(one_row, str(tmp_path / "named"))
+    assert [exists(rows) for rows in (before, named, temporary)] == [True, True, False]
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     folder = storage.shared_folder(spark)
     assert storage.save(spark.range(1)).inputFiles()[0].startswith(f"file://{folder.removeprefix('file:')}/")

@@ -17,7 +17,7 @@ from treeferry.storage import checkpoint_measured
 def rows(spark, no_broadcasts):
     """Rows of which two thirds share a key, in a session that keeps small partitions apart."""
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        yield spark.range(0, 900, 1, 3).selectExpr("id", "if(id % 3 = 0, id % 40, -1) AS key", "id * 7919 % 101 AS value")
+        yield spark.range(0, 900, 1, 3).selectExpr("id", "if(id % 3 = 0, id % 40, -1) AS key", "id * 41 % 101 AS value")
 
 
 def _tasks_holding_hot_key(rows) -> int:

@@ -75,9 +75,10 @@ def test_late_listing_leaves_the_newest_version_in_the_store_and_the_state(spark
     store = TableStore(spark, str(tmp_path / "objects"))
     job = StreamingSync(spark, str(tmp_path / "job"), WATCH_SYNC, source, store)
     for label, day in (("batch-0", 2), ("batch-1", 1)):
-        seen = {"file_id": "f", "folder_id": "d", "name": "n", "scanned_at": utc(2025, 3, day), "modified_time": f"t{day}"}
+        seen = dict(file_id="f", folder_id="d", name="n", scanned_at=utc(2025, 3, day), modified_time=f"t{day}")
         job.publish(job.transform(frame(spark, "listing_scans", [seen])), label)
 
     assert tuples(job.result(), "status") == [("uploaded",)] * 2
     assert tuples(job.state.read(), "modified_time", "dest_key") == [("t2", "raw/watch/d/n")]
-    assert tuples(store.objects("content", "metadata['drive_modified_time'] AS time"), "content", "time") == [(b"body", "t2")]
+    stored = store.objects("content", "metadata['drive_modified_time'] AS time")
+    assert tuples(stored, "content", "time") == [(b"body", "t2")]

@@ -107,8 +107,7 @@ def test_edits_are_refreshed_only_with_overwriting_and_failures_are_tried_again(
 
 
 def test_dry_run_reads_no_body_and_writes_nothing(spark, tmp_path):
-    source = _table_source(spark, {"a": None})
-    source.contents = None
+    source = TableSource(frame(spark, "source_catalog", [item("a", "a", "root")]))
     store, workspace = TableStore(spark, str(tmp_path / "store")), Workspace(spark, str(tmp_path / "workspace"))
     report = run_sync(replace(OPTIONS, dry_run=True), source, store, workspace)
     assert _statuses(report) == {"a": "dry_run"} and (report.discovered, report.failures) == (1, 0)
@@ -122,6 +121,7 @@ def test_stop_on_error_saves_the_finished_uploads_and_then_raises(spark, tmp_pat
     with pytest.raises(SyncFailed) as raised:
         run_sync(replace(OPTIONS, stop_on_error=True), source, store, workspace)
     assert _statuses(raised.value.report) == {"a": "uploaded", "b": "failed", "c": "not_attempted"}
+    assert tuples(workspace.results(raised.value.report.run)) == tuples(raised.value.report.results)
     assert _read_tree(tmp_path / "out" / "lake") == {"in/a": b"a"}
     assert tuples(workspace.state.read(), "file_id") == [("a",)]
 
@@ -129,7 +129,7 @@ def test_stop_on_error_saves_the_finished_uploads_and_then_raises(spark, tmp_pat
 def test_resumed_run_remembers_the_objects_of_its_first_attempt(spark, tmp_path):
     store, workspace = FolderStore(spark, str(tmp_path / "out")), Workspace(spark, str(tmp_path / "workspace"))
     source = _table_source(spark, {"a": b"a", "b": b"b"})
-    plan = workspace.plans.once("nightly", lambda: plan_job(OPTIONS, source, store, workspace))
+    plan = workspace.journal.plans.once("nightly", lambda: plan_job(OPTIONS, source, store, workspace))
     records(transfer_files(plan.where("file_id = 'a'"), source, store, Transfer("nightly")))
     stored_first = (tmp_path / "out/lake/in/a").stat().st_ino
 
@@ -183,7 +183,7 @@ def test_folder_store_exposes_no_partial_object_and_stays_inside_its_root(tmp_pa
     assert client.head("lake", "a") is None and _read_tree(tmp_path) == {}
 
 
-@pytest.mark.parametrize(("max_files", "kept"), [(None, 12_000), (0, 12_000), (2, 2), (11_000, 11_000), (2**40, 12_000)])
+@pytest.mark.parametrize(("max_files", "kept"), [(None, 12000), (0, 12000), (2, 2), (11000, 11000), (2**40, 12000)])
 def test_limit_keeps_the_shallowest_files(spark, max_files, kept):
-    files = spark.range(12_000).selectExpr("int(id) AS depth", "string(-id) AS path", "string(id) AS file_id")
+    files = spark.range(12000).selectExpr("int(id) AS depth", "string(-id) AS path", "string(id) AS file_id")
     assert tuples(limit_files(files, max_files).selectExpr("count(*)", "max(depth)")) == [(kept, kept - 1)]

@@ -68,7 +68,7 @@ def _list(_: argparse.Namespace) -> int:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="treeferry", description="Sync a folder tree into an object store with Spark.")
+    parser = argparse.ArgumentParser(prog="treeferry", description="Sync a folder tree into an object store.")
     commands = parser.add_subparsers(required=True)
 
     sync = commands.add_parser("sync", help="run one sync and print its counts as JSON")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treeferry.functions.text import json_number_to_long, with_json_object
-from treeferry.functions.times import parse_time
+from treeferry.functions.times import parse_time, utc_day
+from treeferry.storage import save
 
 RUN_EVENTS = ("discovered_files", "run_complete")
 FILE_EVENTS = ("file_result", "file_failed")
@@ -32,7 +33,7 @@ _MEMBERS = {
 EVENT_FIELDS = tuple(_MEMBERS)
 
 _NUMBERS = {
-    "file_count": "CASE json.event WHEN 'discovered_files' THEN json.count WHEN 'run_complete' THEN json.discovered END",
+    "file_count": "decode(json.event, 'discovered_files', json.count, 'run_complete', json.discovered)",
     "failures": "json.failures",
 }
 
@@ -55,9 +56,25 @@ def decode_lines(lines: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> Data
     )
 
 
-def rejected_lines(logs: DataFrame) -> DataFrame:
-    """The lines that aren't events, whole and with the reason, for a quarantine table."""
-    return decode_lines(logs, ()).where("problem IS NOT NULL").select(*logs.columns, "problem").distinct()
+def load_events(logs: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write log lines, each once, as two tables under ``path``, and return (events, quarantine).
+
+    ``table=events`` is partitioned by UTC ``event_day``. ``table=quarantine`` keeps the other lines
+    whole, with their ``problem``. One write fills both, so every line is parsed once.
+    """
+    identity = ["run_id", "line_no", "job_id"]
+    lines = decode_lines(logs.select(*identity, "line"))
+    is_event = F.col("problem").isNull()
+    sorted_lines = lines.withColumns(
+        {
+            "line": F.when(~is_event, F.col("line")),
+            "table": F.when(is_event, "events").otherwise("quarantine"),
+            "event_day": F.when(is_event, utc_day(F.col("event_time"))),
+        }
+    )
+    saved = save(sorted_lines.distinct(), path, partition_by=["table", "event_day"])
+    events = saved.where("table = 'events'").select(*identity, "event", "event_time", *EVENT_FIELDS, "event_day")
+    return events, saved.where("table = 'quarantine'").select(*identity, "line", "problem")
 
 
 def log_events(logs: DataFrame, fields: Sequence[str] = (), kinds: Sequence[str] = ALL_EVENTS) -> DataFrame:

@@ -56,9 +56,8 @@ def prefilter(rows: DataFrame, wanted: Measured, column: str) -> DataFrame:
 
     It applies when ``wanted`` is too large to broadcast but its filter isn't; otherwise all rows pass.
     """
-    limit = broadcast_limit(rows.sparkSession)
     words = _word_count(wanted.rows)
-    if wanted.size_bytes <= limit or words * _BYTES_PER_WORD_ROW > limit:
+    if wanted.is_small or words * _BYTES_PER_WORD_ROW > broadcast_limit(rows.sparkSession):
         return rows
     key_filter = F.broadcast(_build(wanted.frame, column, words))
     return _consult(rows, column, key_filter, words).where("maybe_exists").drop("maybe_exists")

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from treeferry.functions.items import LISTING_ORDER
 from treeferry.operators.skew import with_group_facts
 from treeferry.sinks.base import Destination
+from treeferry.storage import checkpoint_measured
 
+_KEY = ("job_id", "bucket", "dest_key")
 _SKIPPED_AS_UNCHANGED = "(skip_if_unchanged AND unchanged)"
 
 # The first rule that applies decides. Without overwriting, a key belongs to its first claimant; with
@@ -34,7 +36,7 @@ def with_key_claims(
 
     Adds ``is_first`` and ``is_last`` in ``order``, the ``first_file_id``, and the destination's
     ``head_status`` for the key, which is null if there is no object or no destination to ask. Each
-    key is probed once, and only if a kept row has it. ``manifest`` is read twice.
+    key is probed once, and only if a kept row has it. ``manifest`` is read several times.
     """
     claim = f"struct({', '.join(order)})"
 
@@ -43,17 +45,31 @@ def with_key_claims(
             return keys.selectExpr("*", "CAST(NULL AS INT) AS head_status", "CAST(NULL AS STRING) AS head_error")
         return destination.probe(keys).select(*keys.columns, "head_status", "head_error")
 
-    # Most keys have one claimant, and for those the claims stay out of the shuffle.
-    contested = F.expr(f"if(count(*) > 1, struct(min({claim}) AS first, max({claim}) AS last), NULL) AS claims")
-    rows = with_group_facts(manifest, ["job_id", "bucket", "dest_key"], [contested], order, keep, probe)
-    return rows.selectExpr(
-        *manifest.columns,
-        f"coalesce(claims.first = {claim}, true) AS is_first",
-        f"coalesce(claims.last = {claim}, true) AS is_last",
-        "coalesce(claims.first.file_id, file_id) AS first_file_id",
-        "head_status",
-        "head_error",
+    def ranked(rivals: DataFrame) -> DataFrame:
+        ends = F.expr(f"if(count(*) > 1, struct(min({claim}) AS first, max({claim}) AS last), NULL) AS claims")
+        return with_group_facts(rivals, _KEY, [ends], order, keep, probe).selectExpr(
+            *manifest.columns,
+            f"coalesce(claims.first = {claim}, true) AS is_first",
+            f"coalesce(claims.last = {claim}, true) AS is_last",
+            "coalesce(claims.first.file_id, file_id) AS first_file_id",
+            "head_status",
+            "head_error",
+        )
+
+    # Nearly all keys have one claimant. Counting their hashes finds the rest without shuffling any path.
+    key_hash = F.xxhash64(*_KEY)
+    contested = checkpoint_measured(
+        manifest.groupBy(key_hash.alias("key_hash"))
+        .agg(F.expr(f"count(*) > 1 AND bool_or({keep}) AS contested"))
+        .where("contested")
+        .select("key_hash")
     )
+    if not contested.is_small:
+        return ranked(manifest)
+    hashes, is_listed = contested.lookup_side(), key_hash == F.col("key_hash")
+    alone = manifest.where(keep).join(hashes, is_listed, "left_anti")
+    alone = probe(alone.selectExpr("*", "true AS is_first", "true AS is_last", "file_id AS first_file_id"))
+    return alone.union(ranked(manifest.join(hashes, is_listed, "left_semi"))) if contested.rows else alone
 
 
 def choose_actions(claimed: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from treeferry.storage import checkpoint
+from treeferry.storage import checkpoint_measured, save
 
 SALTS = 1024
 
@@ -66,7 +66,7 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], group: Sequence[
     The rows are sorted across the cluster, so a large group spans many partitions. The only window
     runs over one count per partition and group. Group columns must not be null.
     """
-    ranged = checkpoint(
+    ranged = save(
         rows.repartitionByRange(*group, *order)
         .sortWithinPartitions(*group, *order)
         .selectExpr("*", "monotonically_increasing_id() AS _row", "0 AS _whole")
@@ -74,7 +74,7 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], group: Sequence[
     key = list(group) or ["_whole"]
     whole_group = Window.partitionBy(*key)
     rows_before = F.sum("rows").over(whole_group.orderBy("_part")) - F.col("rows")
-    offsets = (
+    offsets = checkpoint_measured(
         ranged.groupBy("_part", *key)
         .agg(F.expr("min(_row) AS first_row"), F.expr("count(*) AS rows"))
         .select(
@@ -84,4 +84,5 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], group: Sequence[
             F.sum("rows").over(whole_group).alias("group_rows"),
         )
     )
-    return ranged.join(offsets, ["_part", *key]).selectExpr(*rows.columns, "_row + _offset AS position", "group_rows")
+    numbered = ranged.join(offsets.lookup_side(), ["_part", *key])
+    return numbered.selectExpr(*rows.columns, "_row + _offset AS position", "group_rows")

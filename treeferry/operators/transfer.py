@@ -2,31 +2,63 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeferry.sinks.base import Destination, Transfer
+from treeferry.sinks.versioned import BatchLog
 from treeferry.sources.base import Source
 
 COUNTED_STATUSES = ("uploaded", "skipped_unchanged", "skipped_exists", "skipped_collision", "dry_run", "not_attempted")
 
+_ATTEMPTED = "action IN ('copy', 'failed')"
 
-def unattempted_results(plan: DataFrame) -> DataFrame:
-    """Plan rows as results without a transfer: each row's status is its action."""
-    return plan.selectExpr("*", "action AS status", "CAST(NULL AS BIGINT) AS bytes_copied", "CAST(NULL AS STRING) AS etag")
+
+class Journal:
+    """The saved plans under ``path``, and the outcomes of carrying them out."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.plans = BatchLog(spark, f"{path}/plans")
+        self.outcomes = BatchLog(spark, f"{path}/outcomes")
 
 
 def transfer_files(plan: DataFrame, source: Source, destination: Destination, transfer: Transfer) -> DataFrame:
-    """Copy what a saved plan says to copy, and give every row a ``status``, ``bytes_copied`` and ``etag``.
+    """Copy what a saved plan says to copy. Rows that aren't skipped get a ``status``, ``bytes_copied`` and ``etag``.
 
     A file that fails becomes a ``failed`` row with an ``error`` and leaves the others alone, unless
     the transfer stops on errors. Write the result out once: evaluating it may do the copying.
     """
-    attempted = "action IN ('copy', 'failed')" if transfer.stop_on_error else "action = 'copy'"
-    outcomes = destination.store(plan.where(attempted), source, transfer)
-    return outcomes.unionByName(unattempted_results(plan.where(f"NOT ({attempted})")))
+    return destination.store(plan.where(_ATTEMPTED), source, transfer)
+
+
+def transfer_once(
+    make_plan: Callable[[], DataFrame],
+    source: Source,
+    destination: Destination,
+    journal: Journal,
+    label: str,
+    stop_on_error: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """Save a plan and then its transfer's outcomes under ``label``, and return both. Finished steps are skipped."""
+    resuming = journal.plans.find(label) is not None
+    plan = journal.plans.once(label, make_plan)
+    # The plan's own id tells this transfer from one that another job gave the same label.
+    transfer = Transfer(f"{label}-{journal.plans.find(label).attempt}", stop_on_error, resuming)
+    return plan, journal.outcomes.once(label, lambda: transfer_files(plan, source, destination, transfer))
+
+
+def planned_results(plan: DataFrame) -> DataFrame:
+    """Plan rows as results without a transfer: each row's status is its action."""
+    return plan.selectExpr(
+        "*", "action AS status", "CAST(NULL AS BIGINT) AS bytes_copied", "CAST(NULL AS STRING) AS etag"
+    )
+
+
+def run_results(plan: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """One result per plan row: the transfer's saved outcomes, and the rows that the plan skipped."""
+    return outcomes.unionByName(planned_results(plan.where(f"NOT ({_ATTEMPTED})")))
 
 
 def run_summary(results: DataFrame, by: Sequence[str] = ()) -> DataFrame:

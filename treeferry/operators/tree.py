@@ -73,7 +73,9 @@ def route_ends(links: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def _least_depth(ends: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return ends.groupBy("start_id", "file_id", "path", *columns).agg(F.expr("min(depth) AS depth"))
+    # Shuffling by id alone lets the next join, usually with the state, use the same partitions.
+    by_file = ends.repartition("file_id")
+    return by_file.groupBy("start_id", "file_id", "path", *columns).agg(F.expr("min(depth) AS depth"))
 
 
 def list_items(links: DataFrame, starts: DataFrame, columns: Sequence[str] = ITEM_COLUMNS) -> DataFrame:

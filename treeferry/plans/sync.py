@@ -1,6 +1,6 @@
 """One sync run: list, select, plan, copy, remember, report.
 
-The plan and the results are each written once and read back. Nothing with a side effect is ever
+The plan and the transfer's outcomes are each written once and read back. Nothing with a side effect is ever
 recomputed, every decision is made from the state and destination as they were at the start, and
 an interrupted run can be resumed under its name.
 """
@@ -21,10 +21,17 @@ from treeferry.operators.events import EVENT_FIELDS, audit_lines, decode_lines
 from treeferry.operators.manifest import job_manifest
 from treeferry.operators.planning import plan_actions
 from treeferry.operators.state import state_table, uploaded_state
-from treeferry.operators.transfer import job_summaries, run_summary, transfer_files, unattempted_results
+from treeferry.operators.transfer import (
+    Journal,
+    job_summaries,
+    planned_results,
+    run_results,
+    run_summary,
+    transfer_once,
+)
 from treeferry.operators.tree import start_at
 from treeferry.options import SyncOptions
-from treeferry.sinks.base import Destination, Transfer
+from treeferry.sinks.base import Destination
 from treeferry.sinks.versioned import BatchLog
 from treeferry.sources.base import Source
 from treeferry.storage import save
@@ -33,7 +40,7 @@ logger = logging.getLogger(__name__)
 
 
 class Workspace:
-    """The folder where a job keeps its state, and the plan, results and audit events of each run.
+    """The folder where a job keeps its state, and the plan, transfer outcomes and audit events of each run.
 
     Until a run has published a state, the state reads as ``initial_state``, or as empty. The state
     doesn't record where files went, so give each destination its own workspace.
@@ -43,10 +50,16 @@ class Workspace:
         self.spark = spark
         self.path = path
         self.state = state_table(spark, f"{path}/state", initial_state, shared)
-        self.plans = BatchLog(spark, f"{path}/plans")
-        self.results = BatchLog(spark, f"{path}/results")
+        self.journal = Journal(spark, path)
         self.audit = BatchLog(spark, f"{path}/audit", "line STRING", "text")
 
+    def results(self, run: str) -> DataFrame:
+        """The saved result of each file of a run."""
+        plans, outcomes = self.journal.plans, self.journal.outcomes
+        if (transferred := outcomes.find(run)) is None:
+            raise FileNotFoundError(f"run {run} has no saved results under {self.path}")
+        return run_results(plans.read([plans.find(run)]), outcomes.read([transferred]))
+
     def audit_events(self, run: str | None = None) -> DataFrame:
         """The typed events of one run, or of all."""
         batches = [batch for batch in self.audit.batches() if run in (None, batch.label)]
@@ -120,12 +133,11 @@ def run_plan(
     """Save a plan, copy, then publish the state and the audit events. Steps that ``run`` has finished are skipped."""
     run = run or new_run_name()
     started_at = datetime.now(timezone.utc).isoformat()
-    transfer = Transfer(run, stop_on_error, resuming=workspace.plans.find(run) is not None)
-    plan = workspace.plans.once(run, make_plan)
-    results = workspace.results.once(run, lambda: transfer_files(plan, source, destination, transfer))
-    report = _report(run, results, job_ids)
-    workspace.state.upsert(uploaded_state(results, workspace.state.key), run)
-    workspace.audit.append(audit_lines(results, report.jobs, run, started_at), run)
+    logger.info("run %s: started", run)
+    plan, outcomes = transfer_once(make_plan, source, destination, workspace.journal, run, stop_on_error)
+    report = _report(run, run_results(plan, outcomes), job_ids)
+    workspace.state.upsert(uploaded_state(outcomes, workspace.state.key), run)
+    workspace.audit.append(audit_lines(report.results, report.jobs, run, started_at), run)
     if stop_on_error and (report.failures or report.counts["not_attempted"]):
         raise SyncFailed(report)
     return report
@@ -147,7 +159,7 @@ def run_sync(
 
     if not options.dry_run:
         return run_plan(make_plan, job_ids, source, destination, workspace, run, options.stop_on_error)
-    report = _report(run or new_run_name(), unattempted_results(save(make_plan())), job_ids)
+    report = _report(run or new_run_name(), planned_results(save(make_plan())), job_ids)
     if options.stop_on_error and report.failures:
         raise SyncFailed(report)
     return report

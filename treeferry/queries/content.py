@@ -15,8 +15,8 @@ FETCH_CHUNK_BYTES = 65536
 def fetch_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """The body of each listed file; a file that can't be downloaded is ``failed``."""
     data = Dataset(spark, data_dir)
-    files = save(data.manifest().select("file_id").distinct())
-    return data.source().stage(files).selectExpr("file_id", "if(content IS NULL, 'failed', 'fetched') AS status", "content")
+    fetched = data.source().stage(save(data.manifest().select("file_id").distinct()))
+    return fetched.selectExpr("file_id", "if(content IS NULL, 'failed', 'fetched') AS status", "content")
 
 
 def chunked_fetch(spark: SparkSession, data_dir: str, chunk_size_bytes: int = FETCH_CHUNK_BYTES) -> DataFrame:

@@ -37,11 +37,11 @@ class Dataset:
 
     @cached_property
     def output(self) -> str:
-        return new_folder(self.spark, "output")
+        return new_folder(self.spark, "output", lasting=True)
 
-    def publish(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table into the output folder and read it back."""
-        return save(rows, f"{self.output}/{name}", partition_by)
+        return save(rows, f"{self.output}/{name}")
 
     def links(self) -> DataFrame:
         return catalog_links(self["source_catalog"])

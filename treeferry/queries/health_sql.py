@@ -19,7 +19,8 @@ _FOLDERS = f"SELECT file_id FROM source_catalog WHERE NOT trashed AND {IS_FOLDER
 
 FOLDER_SIZES = statement(
     listed_from(_FOLDERS),
-    f"""SELECT f.file_id AS folder_id, count(*) FILTER (NOT is_folder) AS files, count(*) FILTER (is_folder) AS subfolders,
+    f"""SELECT f.file_id AS folder_id, count(*) FILTER (NOT is_folder) AS files,
+               count(*) FILTER (is_folder) AS subfolders,
                CAST(coalesce(sum(size) FILTER (NOT is_folder), 0) AS BIGINT) AS total_bytes,
                count(*) FILTER (NOT is_folder AND size IS NULL) AS unsized_files
         FROM ({_FOLDERS}) f
@@ -32,7 +33,8 @@ UNREACHABLE_ITEMS = statement(
     f"edges AS (SELECT file_id, unnest(parents) AS parent_id, {IS_FOLDER} AS is_folder FROM source_catalog)",
     """untrashed AS (
         SELECT 'root' AS file_id, true AS is_folder
-        UNION SELECT e.file_id, e.is_folder FROM untrashed u JOIN edges e ON e.parent_id = u.file_id WHERE u.is_folder)""",
+        UNION SELECT e.file_id, e.is_folder FROM untrashed u JOIN edges e ON e.parent_id = u.file_id
+        WHERE u.is_folder)""",
     f"""SELECT file_id, name, {IS_FOLDER} AS is_folder,
                CASE WHEN trashed THEN 'trashed'
                     WHEN file_id IN (SELECT file_id FROM untrashed) THEN 'under_trash'
@@ -75,7 +77,8 @@ KEY_COLLISIONS = statement(
     f"""SELECT layout, {file_key("'raw/drive/'", "path", "layout = 'preserved'")} AS dest_key, count(*) AS claims,
                count(DISTINCT file_id) AS files, first(file_id ORDER BY depth, path, file_id) AS first_file_id,
                last(file_id ORDER BY depth, path, file_id) AS last_file_id
-        FROM listed, (VALUES ('preserved'), ('flattened')) l(layout) WHERE NOT is_folder GROUP BY ALL HAVING claims > 1""",
+        FROM listed, (VALUES ('preserved'), ('flattened')) l(layout) WHERE NOT is_folder
+        GROUP BY ALL HAVING claims > 1""",
 )
 
 UNSAFE_KEYS = statement(
@@ -119,7 +122,8 @@ STALE_OBJECTS = statement(
                nullif(modified_time, '') AS source_time, metadata['drive_size'] AS stored_size, f.size AS source_size
         FROM objects o JOIN files f ON f.dest_key = o.dest_key AND f.file_id = metadata['drive_file_id']
         WHERE head_status = 200)""",
-    f"""SELECT *, (epoch_us({valid_time("source_time")}) - epoch_us({valid_time("stored_time")})) / 1e6 AS behind_seconds
+    f"""SELECT *, (epoch_us({valid_time("source_time")}) - epoch_us({valid_time("stored_time")})) / 1e6
+               AS behind_seconds
         FROM copies
         WHERE stored_time IS DISTINCT FROM source_time OR stored_size IS DISTINCT FROM CAST(source_size AS VARCHAR)""",
 )
@@ -171,12 +175,14 @@ SYNC_BACKLOG = statement(
 
 BALANCED_TRANSFER_BATCHES = statement(
     MAIN_RUN,
-    """SELECT file_id, cost_bytes, CAST((row_number() OVER (ORDER BY cost_bytes DESC, file_id) - 1) % 32 AS INT) AS batch_no
+    """SELECT file_id, cost_bytes,
+              CAST((row_number() OVER (ORDER BY cost_bytes DESC, file_id) - 1) % 32 AS INT) AS batch_no
        FROM (SELECT DISTINCT file_id, greatest(coalesce(size, 1), 1) AS cost_bytes FROM run WHERE NOT unchanged)""",
 )
 
 DESTINATION_USAGE = """
-    SELECT bucket, if(depth = 0, '', array_to_string(parts[1:depth], '/') || '/') AS prefix, CAST(depth AS INT) AS depth,
+    SELECT bucket, if(depth = 0, '', array_to_string(parts[1:depth], '/') || '/') AS prefix,
+           CAST(depth AS INT) AS depth,
            count(*) AS objects, count(*) FILTER (depth = len(parts) - 1) AS direct_objects,
            CAST(sum(size) AS BIGINT) AS total_bytes, max(last_modified) AS newest
     FROM (SELECT *, string_split(dest_key, '/') AS parts, unnest(range(len(parts))) AS depth FROM dest_objects)

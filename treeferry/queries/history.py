@@ -6,10 +6,8 @@ import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from treeferry.functions.times import utc_day
-from treeferry.operators.events import EVENT_FIELDS, log_events, rejected_lines
+from treeferry.operators.events import load_events
 from treeferry.queries.dataset import Dataset
 from treeferry.reports import forecasts, jobs, runs, scans
 
@@ -21,10 +19,8 @@ TRAIN_BEFORE = datetime(2025, 2, 15, tzinfo=timezone.utc)
 def parse_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log lines as a table of typed events, partitioned by UTC day. Other lines are quarantined."""
     data = Dataset(spark, data_dir)
-    data.publish("quarantined_lines", rejected_lines(data["run_logs"]))
-    events = log_events(data["run_logs"], EVENT_FIELDS).distinct().withColumn("event_day", utc_day(F.col("event_time")))
-    table = data.publish("events", events, partition_by="event_day")
-    return table.select("run_id", "line_no", "job_id", "event", "event_time", *EVENT_FIELDS)
+    events, _ = load_events(data["run_logs"], f"{data.output}/logs")
+    return events.drop("event_day")
 
 
 def run_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ RUN_HISTORY = statement(
                count(*) FILTER (event = 'file_result' AND status = 'uploaded') AS uploaded,
                count(*) FILTER (event = 'file_result' AND status IS DISTINCT FROM 'uploaded') AS other_results,
                count(*) FILTER (event = 'file_failed') AS failed,
-               last({'files': file_count, 'failures': failures} ORDER BY line_no) FILTER (event = 'run_complete') AS report
+               last({'files': file_count, 'failures': failures} ORDER BY line_no) FILTER (event = 'run_complete')
+                   AS report
         FROM events_read GROUP BY job_id, run_id)""",
     """SELECT * EXCLUDE (report),
               CASE WHEN report IS NULL THEN 'unfinished'
@@ -60,7 +61,8 @@ OVERLAPPING_RUNS = statement(
 OVERWRITTEN_KEYS = statement(
     EVENTS,
     """uploads AS (
-        SELECT bucket, e.*, lag(file_id) OVER (PARTITION BY bucket, dest_key ORDER BY event_time, run_id, line_no) AS previous
+        SELECT bucket, e.*, lag(file_id) OVER (PARTITION BY bucket, dest_key ORDER BY event_time, run_id, line_no)
+               AS previous
         FROM file_events e JOIN sync_configs USING (job_id)
         WHERE event = 'file_result' AND status = 'uploaded' AND file_id IS NOT NULL AND dest_key IS NOT NULL
           AND bucket IS NOT NULL)""",
@@ -93,9 +95,10 @@ SCAN_CHANGES = statement(
         SELECT later AS scanned_at, file_id,
                CASE WHEN o.scanned_at IS NULL THEN 'added' WHEN n.scanned_at IS NULL THEN 'removed'
                     ELSE 'updated' END AS change,
-               change = 'updated' AND (o.modified_time IS DISTINCT FROM n.modified_time OR o.size IS DISTINCT FROM n.size)
-                   AS edited,
-               change = 'updated' AND o.name <> n.name AS renamed, change = 'updated' AND o.folder_id <> n.folder_id AS moved
+               change = 'updated'
+                   AND (o.modified_time IS DISTINCT FROM n.modified_time OR o.size IS DISTINCT FROM n.size) AS edited,
+               change = 'updated' AND o.name <> n.name AS renamed,
+               change = 'updated' AND o.folder_id <> n.folder_id AS moved
         FROM old_rows o FULL JOIN new_rows n USING (later, file_id))""",
     "SELECT * FROM compared WHERE change <> 'updated' OR edited OR renamed OR moved",
 )

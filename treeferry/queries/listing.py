@@ -50,7 +50,8 @@ def walk_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog's files, including those of unknown type."""
-    return tree.drop_folders(Dataset(spark, data_dir)["source_catalog"]).select("file_id", *tree.ITEM_COLUMNS, "trashed")
+    files = tree.drop_folders(Dataset(spark, data_dir)["source_catalog"])
+    return files.select("file_id", *tree.ITEM_COLUMNS, "trashed")
 
 
 def lookup_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,13 +66,8 @@ def decode_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     decoded = pages.decode_pages(data["listing_pages"])
     data.publish("quarantined_pages", pages.rejected_pages(decoded))
-    return (
-        pages.page_entries(decoded)
-        .selectExpr(
-            "request_id", "entry_no", "folder_id", "file_id", *tree.ITEM_COLUMNS, "array_join(parents, ',') AS parent_ids"
-        )
-        .distinct()
-    )
+    entries = pages.page_entries(decoded).selectExpr("*", "array_join(parents, ',') AS parent_ids")
+    return entries.select("request_id", "entry_no", "folder_id", "file_id", *tree.ITEM_COLUMNS, "parent_ids").distinct()
 
 
 def recorded_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +105,8 @@ def preserved_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flattened_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key of every listed file, with only the last part of its path kept."""
-    return Dataset(spark, data_dir).manifest(replace(MAIN_SYNC, preserve_path=False)).select("file_id", "path", "dest_key")
+    flat = Dataset(spark, data_dir).manifest(replace(MAIN_SYNC, preserve_path=False))
+    return flat.select("file_id", "path", "dest_key")
 
 
 def fleet_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,4 +121,5 @@ def provenance_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     selected = manifest.fleet_manifest(data.links(), data.jobs())
     files = selected.select("job_id", "file_id", "metadata_prefix", "modified_time", "size").distinct()
-    return manifest.with_provenance(files).selectExpr("job_id", "file_id", "explode(metadata) AS (meta_key, meta_value)")
+    described = manifest.with_provenance(files)
+    return described.selectExpr("job_id", "file_id", "explode(metadata) AS (meta_key, meta_value)")

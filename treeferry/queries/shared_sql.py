@@ -77,7 +77,8 @@ def listed_from(starts: str) -> str:
         FROM routes r JOIN links l ON l.parent_id = r.file_id
         WHERE r.is_folder AND NOT list_contains(seen, l.file_id)),
     listed AS (
-        SELECT start_id, file_id, path, min(depth) AS depth, is_folder, name, mime_type, modified_time, size, md5_checksum
+        SELECT start_id, file_id, path, min(depth) AS depth, is_folder, name, mime_type, modified_time, size,
+               md5_checksum
         FROM routes JOIN source_catalog USING (file_id) WHERE depth > 0 GROUP BY ALL)"""
 
 
@@ -96,7 +97,8 @@ def planned(name: str, files: str = "files", state: str = "sync_state", objects:
     FROM (
         SELECT f.*, {same_fingerprint("f", "s")} AS unchanged, o.head_status, b.content,
                row_number() OVER (PARTITION BY f.dest_key ORDER BY depth, path, f.file_id) = 1 AS is_first,
-               row_number() OVER (PARTITION BY f.dest_key ORDER BY depth DESC, path DESC, f.file_id DESC) = 1 AS is_last,
+               row_number() OVER (PARTITION BY f.dest_key ORDER BY depth DESC, path DESC, f.file_id DESC) = 1
+                   AS is_last,
                CASE WHEN unchanged THEN 'skipped_unchanged' WHEN o.head_status <> 200 THEN 'failed'
                     WHEN o.head_status = 200 THEN 'skipped_exists' WHEN NOT is_first THEN 'skipped_collision'
                     ELSE 'copy' END AS action
@@ -117,7 +119,8 @@ CHECKED_JOBS = """checked_jobs AS (
            concat_ws(',', if(folder_id IS NULL, 'folder_id', NULL), if(bucket IS NULL, 'bucket', NULL),
                      if(page_size NOT BETWEEN 1 AND 1000, 'page_size', NULL),
                      if(concurrency NOT BETWEEN 1 AND 32, 'concurrency', NULL),
-                     if(chunk_size_bytes < 1, 'chunk_size_bytes', NULL), if(max_files < 0, 'max_files', NULL)) AS problems
+                     if(chunk_size_bytes < 1, 'chunk_size_bytes', NULL), if(max_files < 0, 'max_files', NULL))
+                         AS problems
     FROM sync_configs)"""
 
 JOBS = f"{CHECKED_JOBS}, jobs AS (SELECT * FROM checked_jobs WHERE problems = '')"
@@ -128,7 +131,8 @@ SELECTED = f"""{JOBS}, {listed_from("SELECT DISTINCT folder_id FROM jobs")},
                {file_key("normal_prefix", "path", "preserve_path")} AS dest_key
         FROM jobs j JOIN listed l ON l.start_id = j.folder_id
         WHERE NOT is_folder AND (is_recursive OR depth = 1) AND {selects("l.name", "include_globs", "exclude_globs")}
-        QUALIFY max_files IS NULL OR row_number() OVER (PARTITION BY job_id ORDER BY depth, path, file_id) <= max_files)"""
+        QUALIFY max_files IS NULL
+             OR row_number() OVER (PARTITION BY job_id ORDER BY depth, path, file_id) <= max_files)"""
 
 DOCUMENTS = f"""documents AS (SELECT state_path, {json_object("body")} AS document FROM state_files),
     members AS (

@@ -28,7 +28,8 @@ UPSERT_STATE = statement(
               if(file_id IN (SELECT file_id FROM sync_state), 'replaced', 'inserted') AS change
        FROM newest_receipts
        UNION ALL
-       SELECT file_id, modified_time, size, dest_key, etag, 'kept' FROM sync_state ANTI JOIN upload_receipts USING (file_id)""",
+       SELECT file_id, modified_time, size, dest_key, etag, 'kept' FROM sync_state
+       ANTI JOIN upload_receipts USING (file_id)""",
 )
 
 REBUILD_STATE = statement(
@@ -43,7 +44,8 @@ REBUILD_STATE = statement(
 DETECT_CHANGES = f"""
     SELECT c.file_id,
            CASE WHEN s.file_id IS NULL THEN 'new'
-                WHEN c.modified_time IS DISTINCT FROM s.modified_time AND c.size IS DISTINCT FROM s.size THEN 'both_changed'
+                WHEN c.modified_time IS DISTINCT FROM s.modified_time AND c.size IS DISTINCT FROM s.size
+                    THEN 'both_changed'
                 WHEN c.modified_time IS DISTINCT FROM s.modified_time THEN 'time_changed'
                 WHEN c.size IS DISTINCT FROM s.size THEN 'size_changed'
                 ELSE 'unchanged' END AS change,
@@ -53,7 +55,8 @@ DETECT_CHANGES = f"""
 PROBE_DESTINATION = statement(
     MAIN_OBJECTS,
     """SELECT dest_key,
-              CASE WHEN head_status IS NULL THEN 'absent' WHEN head_status = 200 THEN 'present' ELSE 'error' END AS answer,
+              CASE WHEN head_status IS NULL THEN 'absent' WHEN head_status = 200 THEN 'present'
+                  ELSE 'error' END AS answer,
               if(head_status = 200, etag, NULL) AS etag, if(head_status = 200, size, NULL) AS size,
               if(head_status <> 200, head_status, NULL) AS error_status
        FROM (SELECT dest_key FROM sync_state UNION SELECT dest_key FROM upload_receipts)

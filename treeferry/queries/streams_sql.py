@@ -23,7 +23,8 @@ STREAMING_SYNC = statement(
         SELECT r.id, CAST(n.step AS INT),
                CASE WHEN {same_fingerprint("n", "r")} THEN 'skipped_unchanged' WHEN has_body THEN 'uploaded'
                     ELSE 'failed' END,
-               if(has_body, n.file_id, r.file_id), if(has_body, n.modified_time, r.modified_time), if(has_body, n.size, r.size)
+               if(has_body, n.file_id, r.file_id), if(has_body, n.modified_time, r.modified_time),
+               if(has_body, n.size, r.size)
         FROM replay r JOIN numbered n ON n.file_id = r.id AND n.step = r.step + 1)""",
     """SELECT scanned_at, n.file_id, 'raw/watch/' || folder_id || '/' || name AS dest_key, status
        FROM numbered n JOIN replay r ON r.id = n.file_id AND r.step = n.step""",
@@ -33,7 +34,8 @@ STREAMING_STATE_UPSERT = statement(
     NEWEST_RECEIPTS,
     """SELECT file_id, modified_time, size, dest_key, etag, uploaded_at FROM newest_receipts
        UNION ALL
-       SELECT file_id, modified_time, size, dest_key, etag, NULL FROM sync_state ANTI JOIN upload_receipts USING (file_id)""",
+       SELECT file_id, modified_time, size, dest_key, etag, NULL FROM sync_state
+       ANTI JOIN upload_receipts USING (file_id)""",
 )
 
 STREAMING_LISTING_INGEST = statement(

@@ -19,6 +19,7 @@ from treeferry.plans.fleet import run_fleet
 from treeferry.plans.sync import SyncFailed, SyncReport, Workspace, new_run_name, plan_job, run_sync
 from treeferry.queries.dataset import MAIN_SYNC, Dataset
 from treeferry.sinks.base import Destination, Transfer
+from treeferry.sources.table_source import TableSource
 from treeferry.storage import save
 
 ENCRYPTED_SYNC = replace(MAIN_SYNC, sse_mode="aws:kms", kms_key_id="alias/ingest")
@@ -37,6 +38,11 @@ def _sync(data: Dataset, options: SyncOptions = MAIN_SYNC) -> SyncReport:
     return run_sync(options, data.source(), data.table_store(), data.workspace())
 
 
+def _dry_run(data: Dataset) -> SyncReport:
+    listing_only = TableSource(data["source_catalog"])
+    return run_sync(replace(MAIN_SYNC, dry_run=True), listing_only, data.table_store(), data.workspace())
+
+
 def incremental_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main sync: copy the new files, remember them, and return each file's outcome."""
     return _sync(Dataset(spark, data_dir)).results.select(*_FILE, *_OUTCOME)
@@ -82,12 +88,12 @@ def capped_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dry_run_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the main sync would do to each file. No body is read and nothing is stored."""
-    return _sync(Dataset(spark, data_dir), replace(MAIN_SYNC, dry_run=True)).results.select(*_FILE, "size", "status")
+    return _dry_run(Dataset(spark, data_dir)).results.select(*_FILE, "size", "status")
 
 
 def dry_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files and reported bytes per status in a dry run of the main sync."""
-    results = _sync(Dataset(spark, data_dir), replace(MAIN_SYNC, dry_run=True)).results
+    results = _dry_run(Dataset(spark, data_dir)).results
     return results.groupBy("status").agg(F.expr("count(*) AS files"), F.expr("coalesce(sum(size), 0) AS total_bytes"))
 
 

@@ -77,7 +77,8 @@ CAPPED_SYNC = statement(
     MAIN_OBJECTS,
     "kept AS (SELECT * FROM files WHERE ends_with(name, '.csv') ORDER BY depth, path, file_id LIMIT 250)",
     planned("run", "kept"),
-    """SELECT CAST(row_number() OVER (ORDER BY depth, path, file_id) AS INT) AS position, file_id, path, dest_key, status
+    """SELECT CAST(row_number() OVER (ORDER BY depth, path, file_id) AS INT) AS position, file_id, path, dest_key,
+              status
        FROM run""",
 )
 
@@ -94,7 +95,8 @@ DRY_RUN_SUMMARY = statement(
 FAIL_FAST_BULK_SYNC = statement(
     MAIN_RUN,
     """SELECT file_id, path, dest_key, action,
-              if(action = 'copy' AND bool_or(run.status = 'failed') OVER earlier, 'not_attempted', run.status) AS status,
+              if(action = 'copy' AND bool_or(run.status = 'failed') OVER earlier, 'not_attempted', run.status)
+                  AS status,
               bool_or(run.status = 'failed') OVER () AS run_failed
        FROM run WINDOW earlier AS (ORDER BY depth, path, file_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)""",
 )
@@ -117,7 +119,8 @@ _AUDIT = """audit AS (
     FROM run WHERE status <> 'failed'
     UNION ALL SELECT 'file_failed', 'error', file_id, path, NULL, NULL, NULL, NULL FROM run WHERE status = 'failed'
     UNION ALL SELECT 'discovered_files', 'info', NULL, NULL, NULL, NULL, count(*), NULL FROM run
-    UNION ALL SELECT 'run_complete', 'info', NULL, NULL, NULL, NULL, count(*), count(*) FILTER (status = 'failed') FROM run)"""
+    UNION ALL SELECT 'run_complete', 'info', NULL, NULL, NULL, NULL, count(*), count(*) FILTER (status = 'failed')
+    FROM run)"""
 
 AUDIT_TRAIL = statement(MAIN_RUN, _AUDIT, "SELECT * FROM audit")
 
@@ -129,7 +132,9 @@ AUDIT_SUMMARY = statement(
        FROM audit GROUP BY event, level, status""",
 )
 
-TRANSFER_FILES = statement(MAIN_RUN, f"SELECT file_id, path, dest_key, status, {_RECEIPT} FROM run WHERE action = 'copy'")
+TRANSFER_FILES = statement(
+    MAIN_RUN, f"SELECT file_id, path, dest_key, status, {_RECEIPT} FROM run WHERE action = 'copy'"
+)
 
 WRITE_OBJECTS = f"""
     SELECT 'lake-raw' AS bucket, 'by-id/' || file_id AS dest_key, {QUOTED_MD5} AS etag,
@@ -144,7 +149,8 @@ FLEET_SYNC = statement(
                     WHEN keep_existing AND head_status <> 200 THEN 'failed'
                     WHEN keep_existing AND head_status = 200 THEN 'skipped_exists'
                     WHEN row_number() OVER (PARTITION BY job_id, f.dest_key ORDER BY depth, path, f.file_id)
-                         <> if(keep_existing, 1, count(*) OVER (PARTITION BY job_id, f.dest_key)) THEN 'skipped_collision'
+                         <> if(keep_existing, 1, count(*) OVER (PARTITION BY job_id, f.dest_key))
+                             THEN 'skipped_collision'
                     WHEN dry_run THEN 'dry_run' WHEN content IS NULL THEN 'failed' ELSE 'uploaded' END AS status
         FROM selected f
         LEFT JOIN entries e ON e.state_path = f.state_path AND e.file_id = f.file_id
@@ -157,7 +163,8 @@ RESTORE_MISSING_OBJECTS = statement(
     MAIN_OBJECTS,
     f"""missing AS (
         SELECT dest_key, min(c.file_id) AS file_id
-        FROM sync_state s LEFT JOIN source_catalog c ON c.file_id = s.file_id AND NOT trashed AND {same_fingerprint("s", "c")}
+        FROM sync_state s LEFT JOIN source_catalog c ON c.file_id = s.file_id AND NOT trashed
+            AND {same_fingerprint("s", "c")}
         WHERE dest_key NOT IN (SELECT dest_key FROM objects) GROUP BY dest_key)""",
     """SELECT dest_key, file_id,
               CASE WHEN file_id IS NULL THEN 'source_changed' WHEN content IS NULL THEN 'failed'
@@ -171,7 +178,8 @@ RETRY_FAILED_FILES = statement(
     EVENTS,
     """latest AS (
         SELECT job_id, file_id, event, path FROM file_events WHERE file_id IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY job_id, file_id ORDER BY event_time DESC, run_id DESC, line_no DESC) = 1)""",
+        QUALIFY row_number() OVER (
+            PARTITION BY job_id, file_id ORDER BY event_time DESC, run_id DESC, line_no DESC) = 1)""",
     f"""retries AS (
         SELECT *, {file_key("normal_prefix", "path", "preserve_path")} AS dest_key
         FROM latest JOIN jobs USING (job_id) WHERE event = 'file_failed' AND path IS NOT NULL)""",

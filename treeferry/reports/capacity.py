@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from treeferry.functions.items import IS_FOLDER
 from treeferry.operators.changes import detect_changes, mark_unchanged
-from treeferry.operators.manifest import filter_names, limit_files, with_dest_key
+from treeferry.operators.manifest import MANIFEST_COLUMNS, filter_names, limit_files, with_dest_key
 from treeferry.operators.planning import plan_actions
 from treeferry.operators.tasks import balance_batches
 from treeferry.operators.tree import drop_folders, list_items, start_at
@@ -45,7 +45,7 @@ def transfer_batches(manifest: DataFrame, state: DataFrame, batches: int) -> Dat
 def request_estimate(links: DataFrame, state: DataFrame, destination: Destination, options: SyncOptions) -> DataFrame:
     """The remote ``calls`` of each kind that a run with these options would make if every download succeeds."""
 
-    def rounded_up(amount: str, unit: int) -> str:
+    def requests_for(amount: str, unit: int) -> str:
         return f"greatest(({amount} - 1) DIV {unit}L + 1, 1)"
 
     start = start_at(links.sparkSession, options.folder_id)
@@ -56,15 +56,18 @@ def request_estimate(links: DataFrame, state: DataFrame, destination: Destinatio
         folders, items = start, items.where("depth = 1")
     children = links.groupBy(F.col("parent_id").alias("start_id")).agg(F.expr("count(*) AS children"))
     listing = folders.join(children, "start_id", "left").agg(
-        F.expr(f"sum({rounded_up('children', options.page_size)}) AS list")
+        F.expr(f"sum({requests_for('children', options.page_size)}) AS list")
     )
 
-    files = limit_files(filter_names(drop_folders(items), options.include_globs, options.exclude_globs), options.max_files)
-    manifest = mark_unchanged(with_dest_key(files, options.prefix, options.preserve_path), state)
+    matching = filter_names(drop_folders(items), options.include_globs, options.exclude_globs)
+    files = limit_files(matching, options.max_files)
+    keyed = with_dest_key(files, options.prefix, options.preserve_path).select(*MANIFEST_COLUMNS)
+    manifest = save(mark_unchanged(keyed, state))
+    chunks = requests_for("size", options.chunk_size_bytes)
     copying = plan_actions(manifest.withColumns(options.columns()), destination).agg(
         F.expr("count_if(keep_existing AND action <> 'skipped_unchanged') AS probe"),
         F.expr("count_if(action = 'copy') AS upload"),
-        F.expr(f"coalesce(sum(if(action = 'copy', {rounded_up('size', options.chunk_size_bytes)}, 0)), 0) AS chunks"),
+        F.expr(f"coalesce(sum(if(action = 'copy', {chunks}, 0)), 0) AS chunks"),
     )
     per_file = "stack(4, 'probe', probe, 'upload', upload, 'download_chunk', chunks, 'confirm', upload)"
     return listing.selectExpr("'list' AS call_kind", "list AS calls").union(copying.selectExpr(per_file))

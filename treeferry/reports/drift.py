@@ -113,7 +113,7 @@ def plan_moved_files(catalog: DataFrame, state: DataFrame, destination: Destinat
         .agg(F.expr("min(struct(depth, path)).path AS path"), F.expr("bool_or(dest_key = old_key) AS in_place"))
         .where("NOT in_place")
     )
-    marked = manifest.join(moved_ids, ["file_id", "path"], "left")
+    marked = save(manifest.join(moved_ids, ["file_id", "path"], "left"))
     moved = with_key_claims(marked, destination, keep="old_key IS NOT NULL").selectExpr(
         "file_id",
         "bucket",

@@ -73,7 +73,7 @@ def unreachable_items(catalog: DataFrame, root_id: str = ROOT_ID) -> DataFrame:
     reached = reachable(edges, starts).frame.selectExpr("node.id AS parent_id", "if(node.live, 2, 1) AS standing")
     folders = catalog.where(IS_FOLDER).selectExpr("file_id", "0")
     # standing: 2 if the folder is listed, 1 if only the trash hides it, 0 if the root doesn't lead to it.
-    standings = checkpoint_measured(reached.union(folders).groupBy("parent_id").agg(F.expr("max(standing) AS standing")))
+    standings = checkpoint_measured(reached.union(folders).groupBy("parent_id").agg(F.expr("max(standing) standing")))
     return (
         catalog.selectExpr("*", f"{IS_FOLDER} AS is_folder", "explode_outer(parents) AS parent_id")
         .join(standings.lookup_side(), "parent_id", "left")

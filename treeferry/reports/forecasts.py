@@ -87,7 +87,8 @@ def forecast_changes(scans: DataFrame) -> Forecast:
         )
     )
     cell = ["tier", "edited_lately"]
-    cells = examples.where("NOT held_out").groupBy(*cell).agg(F.expr("count(*) AS seen"), F.expr("count_if(changed) AS hits"))
+    training = examples.where("NOT held_out")
+    cells = training.groupBy(*cell).agg(F.expr("count(*) AS seen"), F.expr("count_if(changed) AS hits"))
     predictions = (
         examples.where("held_out AND adjacent")
         # There are at most two cells per tier.

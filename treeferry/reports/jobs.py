@@ -40,14 +40,12 @@ def nested_jobs(jobs: DataFrame, links: DataFrame) -> DataFrame:
     """The pairs of valid jobs where the outer one lists the inner one's folder, ``levels`` below its own."""
     below = folders_below(links, jobs.selectExpr("folder_id AS start_id").distinct())
     inner = jobs.selectExpr("job_id AS inner_job", "folder_id").join(below.lookup_side(), "folder_id")
-    outer = jobs.selectExpr("job_id AS outer_job", "folder_id AS start_id", "explode(array(false, true)) AS deep", "is_recursive")
+    # Every job covers its own folder, and a recursive one also covers those below.
+    outer = jobs.selectExpr(
+        "job_id AS outer_job", "folder_id AS start_id", "explode(if(is_recursive, array(0, 1), array(0))) AS is_below"
+    )
     return (
-        fan_out_join(
-            inner.withColumn("deep", F.col("depth") > 0),
-            outer.where("is_recursive OR NOT deep"),
-            ["start_id", "deep"],
-            ["inner_job"],
-        )
+        fan_out_join(inner.selectExpr("*", "int(depth > 0) is_below"), outer, ["start_id", "is_below"], ["inner_job"])
         .where("outer_job <> inner_job")
         .selectExpr("outer_job", "inner_job", "depth AS levels")
     )
@@ -64,9 +62,8 @@ def job_freshness(configs: DataFrame, logs: DataFrame, silent_after_hours: int =
             F.expr("max(if(event = 'run_complete' AND failures = 0, event_time, NULL)) AS last_clean"),
         )
     )
-    per_job = checkpoint(
-        per_run.groupBy("job_id").agg(F.count("*").alias("runs"), *(F.max(name).alias(name) for name in per_run.columns[2:]))
-    )
+    latest = [F.max(name).alias(name) for name in ("last_event", "last_complete", "last_clean")]
+    per_job = checkpoint(per_run.groupBy("job_id").agg(F.count("*").alias("runs"), *latest))
     return (
         configs.select("job_id")
         .join(per_job, "job_id", "left")

@@ -60,7 +60,7 @@ def scan_changes(scans: DataFrame) -> DataFrame:
 
 
 def fingerprint_timeline(scans: DataFrame) -> DataFrame:
-    """Each file's distinct rows, with whether the fingerprint ``differs`` from its previous row (null for the first)."""
+    """Each file's distinct rows, with whether the fingerprint ``differs`` from the row before, if there is one."""
     fingerprint = F.struct("modified_time", "size")
     return (
         drop_folders(scans)
@@ -77,7 +77,11 @@ def file_versions(scans: DataFrame) -> DataFrame:
         fingerprint_timeline(scans)
         .withColumn("version_no", version_no)
         .groupBy("file_id", "version_no", "modified_time", "size")
-        .agg(F.expr("min(scanned_at) AS valid_from"), F.expr("max(scanned_at) AS last_seen"), F.expr("count(*) AS scans"))
+        .agg(
+            F.expr("min(scanned_at) AS valid_from"),
+            F.expr("max(scanned_at) AS last_seen"),
+            F.expr("count(*) AS scans"),
+        )
         .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy("file_id").orderBy("version_no")))
         .select("file_id", "version_no", "modified_time", "size", "valid_from", "valid_to", "last_seen", "scans")
     )

@@ -33,7 +33,7 @@ class Destination(Protocol):
         """Copy the plan rows whose action is ``copy``; add ``OUTCOME_SCHEMA`` and fill in ``error``.
 
         Rows whose action is ``failed`` stay failed, and count as failures under ``stop_on_error``.
-        Evaluating the result may do the copying, so write it out once and read that.
+        ``attempts`` is read several times. Evaluating the result may do the copying, so write it out once.
         """
 
 

@@ -18,7 +18,7 @@ from treeferry.operators.tasks import Record, balance_batches, describe_error, e
 from treeferry.sinks.base import OUTCOME_SCHEMA, PROBE_SCHEMA, Transfer, probe_inventory
 from treeferry.sources.base import BodyReader, Source
 from treeferry.sources.filesystem import open_filesystem
-from treeferry.storage import new_folder, qualified
+from treeferry.storage import new_folder, qualified, save
 
 # The head_status of a probe that failed without an HTTP answer.
 NO_ANSWER = 0
@@ -72,11 +72,13 @@ class ClientStore:
 
     def probe(self, keys: DataFrame) -> DataFrame:
         asked = keys if self.inventory is None else probe_inventory(keys, self.inventory)
-        return map_records(
-            asked.repartition(task_count(keys, self.max_tasks), "dest_key"),
+        answers = map_records(
+            asked.repartition(task_count(keys, self.max_tasks)),
             partial(_probe_keys, self.connect),
             extended(keys.schema, PROBE_SCHEMA),
         )
+        # Saved at once, so that no key is asked for again and no two probes share the cap on tasks.
+        return save(answers)
 
     def store(self, attempts: DataFrame, source: Source, transfer: Transfer) -> DataFrame:
         spark = attempts.sparkSession

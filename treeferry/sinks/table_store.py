@@ -14,7 +14,7 @@ from treeferry.operators.manifest import with_provenance
 from treeferry.sinks.base import Transfer, probe_inventory
 from treeferry.sinks.versioned import BatchLog
 from treeferry.sources.base import NO_BODY, Source
-from treeferry.storage import checkpoint_measured
+from treeferry.storage import measure
 
 _SCHEMA = (
     "bucket STRING, dest_key STRING, job_id BIGINT, file_id STRING, size BIGINT, etag STRING, last_modified TIMESTAMP, "
@@ -58,7 +58,7 @@ class TableStore:
         return probe_inventory(keys, known)
 
     def store(self, attempts: DataFrame, source: Source, transfer: Transfer) -> DataFrame:
-        copies = checkpoint_measured(attempts.where("action = 'copy'"))
+        copies = measure(attempts.where("action = 'copy'"))
         bodies = source.bodies(copies)
         fetched = bodies.where("fetch_error IS NULL")
         wanted, stopped = copies.lookup_side(), F.lit(False)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from treeferry.storage import matching_paths
+from treeferry.storage import matching_paths, temporary_tables
 
 _LABEL = re.compile(r"[A-Za-z0-9_-]+")
 _BATCH_NUMBER = r"CAST(regexp_extract(_metadata.file_path, '/(\\d+)\\.[^/]+/[^/]+$', 1) AS BIGINT) AS batch_no"
@@ -34,6 +34,7 @@ class Batch:
     number: int
     kind: str
     label: str
+    attempt: str
     path: str
 
 
@@ -51,8 +52,8 @@ class BatchLog:
         found = []
         for marker in matching_paths(self.spark, f"{self.path}/[0-9]*.*.*.*/_SUCCESS"):
             folder = marker.rpartition("/")[0]
-            number, kind, label, _ = folder.rpartition("/")[2].split(".")
-            found.append(Batch(int(number), kind, label, folder))
+            number, kind, label, attempt = folder.rpartition("/")[2].split(".")
+            found.append(Batch(int(number), kind, label, attempt, folder))
         return sorted(found)
 
     def find(self, label: str) -> Batch | None:
@@ -70,18 +71,19 @@ class BatchLog:
             if batch.label == label:
                 return batch
         number = earlier[-1].number + 1 if earlier else 1
-        batch = Batch(number, kind, label, f"{self.path}/{number:010d}.{kind}.{label}.{attempt}")
+        batch = Batch(number, kind, label, attempt, f"{self.path}/{number:010d}.{kind}.{label}.{attempt}")
         writer = rows.write.format(self.file_format)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(batch.path)
         return batch
 
     def once(self, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        """The rows saved under ``label``; ``compute`` runs only if there are none yet."""
+        """The rows saved under ``label``. ``compute`` runs only if there are none; what it saves is temporary."""
         batch = self.find(label)
         if batch is not None:
             return self.read([batch])
-        rows = compute()
-        return self._load([self.append(rows, label)], rows.schema)
+        with temporary_tables(self.spark):
+            rows = compute()
+            return self._load([self.append(rows, label)], rows.schema)
 
     def read(self, batches: Sequence[Batch] | None = None, numbered: bool = False) -> DataFrame:
         """The rows of some or all batches; ``numbered`` adds each row's ``batch_no``."""
@@ -102,7 +104,8 @@ class KeyedTable:
     """A table updated by key: a full snapshot, overlaid by the changes published since.
 
     An upsert writes only its own rows, and every ``snapshot_every``-th one rewrites the table so that
-    reads stay cheap. Keys must not be null. A table takes one writer at a time.
+    reads stay cheap; batches before the newest snapshot are then only history. Keys must not be null.
+    A table takes one writer at a time.
     """
 
     def __init__(

@@ -23,12 +23,15 @@ def _open_staged_reader() -> BodyReader:
 
 
 class TableSource:
-    """``catalog`` has one row per item with its ``parents``; ``contents`` has (file_id, content)."""
+    """``catalog`` has one row per item with its ``parents``; ``contents`` has (file_id, content).
+
+    Without ``contents`` the source can only be listed, which is all that a dry run needs.
+    """
 
     max_tasks = None
     open_reader = staticmethod(_open_staged_reader)
 
-    def __init__(self, catalog: DataFrame, contents: DataFrame):
+    def __init__(self, catalog: DataFrame, contents: DataFrame | None = None):
         self.catalog = catalog
         self.contents = contents
 
@@ -41,6 +44,8 @@ class TableSource:
         return files.join(contents.select("file_id", "content"), "file_id", "left")
 
     def bodies(self, files: Measured) -> DataFrame:
+        if self.contents is None:
+            raise ValueError("this source has no table of contents to copy from")
         # An incremental run wants few of the bodies, and the rest should never reach a shuffle.
         candidates = prefilter(self.contents, files, "file_id")
         return candidates.selectExpr("file_id", "content", "CAST(NULL AS STRING) AS fetch_error")

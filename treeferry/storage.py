@@ -1,7 +1,8 @@
 """Intermediate results in the cluster's shared folder.
 
 Nothing here lives on an executor's own disk or memory, so a job survives the loss of any executor.
-The library never deletes these folders; expire them with the shared folder's retention policy.
+Syncs and streams remove their own intermediate tables. Those behind a DataFrame that is handed to
+the caller must stay, so expire them with the shared folder's retention policy.
 """
 
 from __future__ import annotations
@@ -9,14 +10,21 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 _BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
 _BYTES_PER_TASK = 2 << 20
 _BYTES_PER_FIELD = 16
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
+
+_temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,9 +41,26 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/treeferry/{label}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, label: str, lasting: bool = False) -> str:
+    """A path in the shared folder that nothing has used yet. A ``lasting`` one is never temporary."""
+    folder = f"{shared_folder(spark)}/treeferry/{label}-{uuid.uuid4().hex}"
+    if not lasting and (temporary := _temporary_folders.get()) is not None:
+        temporary.append(folder)
+    return folder
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the folders that :func:`new_folder` named within the block, and nothing else."""
+    made_here: list[str] = []
+    token = _temporary_folders.set(made_here)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(token)
+    for folder in made_here:
+        filesystem, location = _resolve(spark, folder)
+        filesystem.delete(location, True)
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -55,7 +80,14 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
 
 
-def save(rows: DataFrame, path: str | None = None, partition_by: str | None = None) -> DataFrame:
+def stored_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or under ``path``, and their bytes."""
+    filesystem, location = _resolve(spark, path)
+    summary = filesystem.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
+def save(rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as a new Parquet table, by default in the shared folder, and read it back.
 
     Use it for a result that several steps read, or whose computation has side effects. Readers get
@@ -63,10 +95,10 @@ def save(rows: DataFrame, path: str | None = None, partition_by: str | None = No
     """
     spark = rows.sparkSession
     path = path or new_folder(spark, "table")
-    if partition_by is None:
-        rows.write.parquet(path)
+    if partition_by:
+        rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(path)
     else:
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -85,7 +117,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Measured:
-    """Checkpointed rows with their measured size, which Spark itself only estimates."""
+    """Rows with their measured size, which Spark itself only estimates."""
 
     frame: DataFrame
     rows: int
@@ -94,29 +126,45 @@ class Measured:
     def __add__(self, other: Measured) -> Measured:
         return Measured(self.frame.union(other.frame), self.rows + other.rows, self.size_bytes + other.size_bytes)
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows are within the session's limit for a broadcast."""
+        return self.size_bytes <= broadcast_limit(self.frame.sparkSession)
+
     def lookup_side(self) -> DataFrame:
-        """The rows for a join: broadcast if they are within the session's limit, else shuffled."""
-        if self.size_bytes <= broadcast_limit(self.frame.sparkSession):
-            return F.broadcast(self.frame)
-        return self.frame
+        """The rows for a join: broadcast if they are small, else left to be shuffled."""
+        return F.broadcast(self.frame) if self.is_small else self.frame
 
     def compacted(self) -> DataFrame:
         """The rows in no more partitions than their size calls for."""
         return self.frame.coalesce(1 + self.size_bytes // _BYTES_PER_TASK)
 
 
+def _size_metric(rows: DataFrame, condition: str, name: str) -> Column:
+    """An aggregate of the number and the bytes of the rows that meet a condition."""
+    widths = [
+        f"coalesce(octet_length(CAST(`{field.name}` AS STRING)), 0)"
+        for field in rows.schema
+        if not isinstance(field.dataType, _FIXED_WIDTH)
+    ]
+    width = " + ".join([*widths, str(_BYTES_PER_FIELD * len(rows.columns))])
+    return F.expr(f"array(count_if({condition}), coalesce(sum(if({condition}, {width}, 0)), 0)) AS {name}")
+
+
+def measure(rows: DataFrame) -> Measured:
+    """Measure rows that are cheap to read again, such as a saved table's."""
+    observation = Observation()
+    rows.observe(observation, _size_metric(rows, "true", "size")).write.format("noop").mode("append").save()
+    return Measured(rows, *observation.get["size"])
+
+
 def checkpoint_subsets(rows: DataFrame, **conditions: str) -> dict[str, Measured]:
     """Checkpoint ``rows`` and, in the same pass, measure the subset that meets each SQL condition."""
-    as_text = ", ".join(f"CAST(`{name}` AS STRING)" for name in rows.columns)
-    width = f"octet_length(concat_ws('', {as_text})) + {_BYTES_PER_FIELD * len(rows.columns)}"
-    metrics = [
-        F.expr(f"array(count_if({condition}), coalesce(sum(if({condition}, {width}, 0)), 0)) AS {name}")
-        for name, condition in conditions.items()
-    ]
     observation = Observation()
+    metrics = [_size_metric(rows, condition, name) for name, condition in conditions.items()]
     saved = checkpoint(rows.observe(observation, *metrics))
-    measures = observation.get
-    return {name: Measured(saved.where(condition), *measures[name]) for name, condition in conditions.items()}
+    sizes = observation.get
+    return {name: Measured(saved.where(condition), *sizes[name]) for name, condition in conditions.items()}
 
 
 def checkpoint_measured(rows: DataFrame) -> Measured:

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from treeferry.storage import new_folder
+from treeferry.storage import new_folder, temporary_tables
 
 # State that never expires outgrows the heap, so it is kept in RocksDB unless the session says otherwise.
 _STATE_STORE_DEFAULTS = {
@@ -55,9 +55,10 @@ class StreamJob(ABC):
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         # Staging runs the stateful operators exactly once per batch, however often the rows are read.
-        staged = new_folder(self.spark, "batch")
-        batch.write.parquet(staged)
-        self.publish(self.spark.read.schema(batch.schema).parquet(staged), f"batch-{batch_id}")
+        with temporary_tables(self.spark):
+            staged = new_folder(self.spark, "batch")
+            batch.write.parquet(staged)
+            self.publish(self.spark.read.schema(batch.schema).parquet(staged), f"batch-{batch_id}")
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Run in the background, with any arguments of ``DataStreamWriter.trigger``."""

@@ -40,7 +40,7 @@ class StatusCounts(_Monitor):
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
             log_events(stream, ["status"], FILE_EVENTS)
-            .selectExpr(*_LINE, "event_time", "if(event = 'file_failed', 'failed', coalesce(status, 'unknown')) outcome")
+            .withColumn("outcome", F.expr("if(event = 'file_failed', 'failed', coalesce(status, 'unknown'))"))
             .dropDuplicates(_LINE)
             .groupBy(utc_hour(F.col("event_time")).alias("hour_start"), "outcome")
             .agg(F.expr("count(*) AS events"), F.expr("max(event_time) AS last_event_at"))
@@ -53,7 +53,9 @@ class FailureAlerts(_Monitor):
     Late successes can disprove an alert. Its row then stays in the table with ``active`` false.
     """
 
-    schema = "job_id BIGINT, window_start TIMESTAMP, attempts BIGINT, failures BIGINT, failure_share DOUBLE, active BOOLEAN"
+    schema = (
+        "job_id BIGINT, window_start TIMESTAMP, attempts BIGINT, failures BIGINT, failure_share DOUBLE, active BOOLEAN"
+    )
     key = ("job_id", "window_start")
 
     def __init__(self, spark: SparkSession, path: str, least_failures: int = 5, least_share: float = 0.5):
@@ -70,7 +72,8 @@ class FailureAlerts(_Monitor):
             .agg(F.expr("count(*) AS attempts"), F.expr("count_if(event = 'file_failed') AS failures"))
             # Failures only grow, so a window below the least number has never been an alert.
             .where(F.col("failures") >= self.least_failures)
-            .selectExpr("job_id", "window.start AS window_start", "attempts", "failures", "failures / attempts AS failure_share")
+            .selectExpr("job_id", "window.start AS window_start", "attempts", "failures")
+            .withColumn("failure_share", F.col("failures") / F.col("attempts"))
             .withColumn("active", F.col("failure_share") >= self.least_share)
         )
 

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from treeferry.functions.globs import name_selected
 from treeferry.functions.keys import normal_prefix
 from treeferry.operators.state import state_table
+from treeferry.operators.transfer import Journal, transfer_once
 from treeferry.operators.tree import drop_folders
 from treeferry.options import SyncOptions
-from treeferry.sinks.base import Destination, Transfer
-from treeferry.sinks.versioned import BatchLog, KeyedTable
+from treeferry.sinks.base import Destination
+from treeferry.sinks.versioned import KeyedTable
 from treeferry.sources.base import Source
 from treeferry.storage import save
 from treeferry.streaming.base import StreamJob
@@ -53,7 +52,7 @@ class StreamingSync(StreamJob):
         self.state = state_table(spark, f"{path}/state", initial_state)
         self.initial_state = self.state.log.read([]) if initial_state is None else initial_state
         self.history = KeyedTable(spark, f"{path}/results", _HISTORY_SCHEMA, ["file_id", "scanned_at"])
-        self.transfers = BatchLog(spark, f"{path}/transfers")
+        self.journal = Journal(spark, path)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         key = F.concat(normal_prefix(F.lit(self.options.prefix)), "folder_id", F.lit("/"), "name")
@@ -65,11 +64,10 @@ class StreamingSync(StreamJob):
         if self.history.has(label):
             return
         timeline = save(_judge(self._timeline(rows)))
-        copies = self.transfers.once(label, lambda: self._copy(timeline, label))
+        _, copies = transfer_once(lambda: self._plan(timeline), self.source, self.destination, self.journal, label)
         settled = save(_judge(_with_outcomes(timeline, copies)))
-        newest = F.expr("max(struct(scanned_at, modified_time, size, dest_key, etag)) AS newest")
-        state = settled.where("status = 'uploaded'").groupBy("file_id").agg(newest, F.expr(f"bool_or({_REVISED}) AS revised"))
-        self.state.upsert(state.where("revised").selectExpr("file_id", "newest.*", "current_timestamp() uploaded_at"), label)
+        state = _newest_uploads(settled, "file_id").withColumn("uploaded_at", F.current_timestamp())
+        self.state.upsert(state, label)
         self.history.upsert(settled.where(_REVISED), label)
 
     def result(self) -> DataFrame:
@@ -86,18 +84,15 @@ class StreamingSync(StreamJob):
             .join(initial, "file_id", "left")
         )
 
-    def _copy(self, timeline: DataFrame, label: str) -> DataFrame:
+    def _plan(self, timeline: DataFrame) -> DataFrame:
         """Copy each file once per key that it is due at, as of its newest upload to that key."""
-        due = (
-            timeline.where("status = 'uploaded'")
-            .groupBy("file_id", "dest_key")
-            .agg(F.expr("max(struct(scanned_at, modified_time, size)) AS newest"), F.expr(f"bool_or({_REVISED}) AS due"))
-            .where("due")
+        return (
+            _newest_uploads(timeline, "file_id", "dest_key")
             .selectExpr(
                 "file_id",
                 "dest_key",
-                "newest.modified_time",
-                "newest.size",
+                "modified_time",
+                "size",
                 "dest_key AS path",
                 "1 AS depth",
                 "'copy' AS action",
@@ -105,9 +100,18 @@ class StreamingSync(StreamJob):
             )
             .withColumns(self.options.columns())
         )
-        # The path tells this stream's batches from those of others that write to the same destination.
-        run = f"stream-{hashlib.sha256(self.path.encode()).hexdigest()[:12]}-{label}"
-        return self.destination.store(due, self.source, Transfer(run))
+
+
+def _newest_uploads(timeline: DataFrame, *group: str) -> DataFrame:
+    """The newest uploaded row of each group in which this batch has revised an upload."""
+    row = F.struct("scanned_at", "file_id", "dest_key", "modified_time", "size", "etag")
+    return (
+        timeline.where("status = 'uploaded'")
+        .groupBy(*group)
+        .agg(F.max(row).alias("newest"), F.expr(f"bool_or({_REVISED}) AS revised"))
+        .where("revised")
+        .select("newest.*")
+    )
 
 
 def _judge(timeline: DataFrame) -> DataFrame:
