@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import random
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
 from datetime import timedelta
 from math import log1p
 from statistics import fmean, pvariance
@@ -14,18 +13,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, records, run_sql, tuples, utc
-from treeferry.queries import health, history, state, syncs
+from treeferry.queries import health, health_sql, history, history_sql, state, state_sql, syncs, syncs_sql
 from treeferry.queries.dataset import Dataset
-from treeferry.queries.shared_sql import EVENTS, IS_FILE, MAIN_RUN, statement, utc_day
 from treeferry.reports import forecasts
 
 
 @pytest.mark.parametrize("dataset", ["sample", "awkward"])
 def test_size_percentiles_are_within_one_percent_in_rank(spark, datasets, dataset):
-    sizes = defaultdict(list)
-    sql = f"SELECT mime_type, size FROM source_catalog WHERE NOT trashed AND {IS_FILE} AND size NOTNULL ORDER BY size"
-    for row in run_sql(sql, datasets[dataset]).to_pylist():
-        sizes["unknown" if row["mime_type"] is None else row["mime_type"]].append(row["size"])
+    exact = run_sql(health_sql.SORTED_FILE_SIZES, datasets[dataset]).to_pylist()
+    sizes = {row["file_type"]: row["sizes"] for row in exact}
     found = records(health.size_quantiles(spark, datasets[dataset]))
     assert {row["file_type"] for row in found} == set(sizes)
     for row in found:
@@ -38,24 +34,16 @@ def test_size_percentiles_are_within_one_percent_in_rank(spark, datasets, datase
 
 @pytest.mark.parametrize("dataset", ["sample", "awkward"])
 def test_distinct_file_estimates_are_within_five_percent(spark, datasets, dataset):
-    sql = statement(
-        EVENTS,
-        f"seen AS (SELECT *, {utc_day('event_time')} AS event_day FROM file_events WHERE file_id IS NOT NULL)",
-        """SELECT event_day, count(DISTINCT file_id) AS day_files,
-                  (SELECT count(DISTINCT file_id) FROM seen w
-                   WHERE d.event_day - w.event_day BETWEEN 0 AND 6) AS week_files,
-                  count(DISTINCT file_id) FILTER (event = 'file_result' AND status = 'uploaded') AS uploaded_files
-           FROM seen d GROUP BY event_day""",
-    )
-    exact = {row.pop("event_day"): row for row in run_sql(sql, datasets[dataset]).to_pylist()}
+    counted = run_sql(history_sql.EXACT_DISTINCT_FILES, datasets[dataset]).to_pylist()
+    exact = {row.pop("event_day"): row for row in counted}
     found = {row.pop("event_day"): row for row in records(history.distinct_files_daily(spark, datasets[dataset]))}
     assert found.keys() == exact.keys()
     assert all(found[day] == pytest.approx(counts, rel=0.05, abs=2) for day, counts in exact.items())
 
 
 def test_key_filter_misses_no_object_and_admits_few_absent_keys(spark, datasets):
-    sql = statement(MAIN_RUN, "SELECT DISTINCT dest_key, head_status IS NOT NULL AS present FROM run")
-    present = {row["dest_key"]: row["present"] for row in run_sql(sql, datasets["sample"]).to_pylist()}
+    answers = run_sql(state_sql.KEY_PRESENCE, datasets["sample"]).to_pylist()
+    present = {row["dest_key"]: row["present"] for row in answers}
     maybe = dict(tuples(state.existence_prefilter(spark, datasets["sample"])))
     assert maybe.keys() == present.keys() and all(maybe[key] for key in present if present[key])
     absent = [key for key in present if not present[key]]
@@ -63,8 +51,8 @@ def test_key_filter_misses_no_object_and_admits_few_absent_keys(spark, datasets)
 
 
 def test_parallel_tasks_stop_after_a_failure(spark, datasets):
-    sql = statement(MAIN_RUN, "SELECT file_id, path, action, status FROM run")
-    unstopped = {(row["file_id"], row["path"]): row for row in run_sql(sql, datasets["awkward"]).to_pylist()}
+    outcomes = run_sql(syncs_sql.UNSTOPPED_OUTCOMES, datasets["awkward"]).to_pylist()
+    unstopped = {(row["file_id"], row["path"]): row for row in outcomes}
     found = records(syncs.fail_fast_sync(spark, datasets["awkward"]))
     assert len(found) == len(unstopped) and all(row["run_failed"] for row in found)
     assert {"failed", "not_attempted"} <= {row["status"] for row in found}

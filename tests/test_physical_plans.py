@@ -6,10 +6,10 @@ import re
 
 import pytest
 
-from tests.support import plan_text, session_settings
+from tests.support import assert_same_rows, plan_text, run_sql, session_settings
 from treeferry import storage
 from treeferry.plans.sync import plan_job
-from treeferry.queries import content, history, listing, state
+from treeferry.queries import content, history, listing, state, syncs, syncs_sql
 from treeferry.queries.dataset import MAIN_SYNC, Dataset
 
 
@@ -19,6 +19,20 @@ def test_planning_uses_only_shuffled_equi_joins_when_nothing_is_small(spark, dat
         assert not re.search("Broadcast|Cartesian|Python|Arrow|Window|SinglePartition", plan_text(rows))
 
 
+@pytest.mark.parametrize("limit", ["-1", "2k"])
+def test_sync_gives_the_same_result_when_its_tables_are_too_large_to_broadcast(spark, datasets, limit):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        result = syncs.incremental_sync(spark, datasets["awkward"]).toArrow()
+    assert_same_rows(result, run_sql(syncs_sql.INCREMENTAL_SYNC, datasets["awkward"]))
+
+
+def test_bodies_are_never_broadcast(spark, datasets):
+    source = Dataset(spark, datasets["awkward"]).source()
+    files = storage.save(spark.range(400_000).selectExpr("concat('f', id, repeat('-', 30)) AS file_id"))
+    broadcast = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", plan_text(source.stage(files)))
+    assert not any("content" in columns for columns in broadcast)
+
+
 def test_filters_and_columns_reach_the_scans(spark, datasets):
     assert "EqualTo(bucket,lake-raw)" in plan_text(state.probe_destination(spark, datasets["sample"]))
     plan = plan_text(listing.glob_filter(spark, datasets["sample"]))

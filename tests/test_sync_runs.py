@@ -100,7 +100,7 @@ def test_edits_are_refreshed_only_with_overwriting_and_failures_are_tried_again(
     assert tuples(store.objects("content"), "dest_key", "content") == [("in/a", b"new"), ("in/b", b"b")]
     new_etag = f'"{hashlib.md5(b"new").hexdigest()}"'
     assert tuples(workspace.state.read().where("file_id = 'a'"), "modified_time", "etag") == [("t2", new_etag)]
-    assert len(records(workspace.audit_events())) == 3 * 4
+    assert tuples(workspace.audit_events().groupBy("run", "job_id").count(), "job_id", "count") == [(0, 4)] * 3
     first_events = {row["event"]: row for row in records(workspace.audit_events(first.run))}
     assert first_events["file_result"]["etag"] and first_events["file_failed"]["error"]
     assert first_events["discovered_files"]["event_time"] <= first_events["run_complete"]["event_time"]

@@ -88,10 +88,10 @@ def fleet_manifest(links: DataFrame, jobs: DataFrame) -> DataFrame:
         every="true",
         limited="max_files IS NOT NULL",
     )
-    starts = job_starts(prepared["every"].frame)
-    files = list_files(links, starts.where("descend"), _LISTED_COLUMNS).unionByName(
-        list_direct_files(links, starts.where("NOT descend"), _LISTED_COLUMNS)
-    )
+    starts = checkpoint_subsets(job_starts(prepared["every"].frame), deep="descend", shallow="NOT descend")
+    files = list_direct_files(links, starts["shallow"].lookup_side(), _LISTED_COLUMNS)
+    if starts["deep"].rows:
+        files = files.unionByName(list_files(links, starts["deep"].frame, _LISTED_COLUMNS))
     selected = (
         files.join(prepared["every"].lookup_side(), F.expr("start_id = folder_id AND (is_recursive OR depth = 1)"))
         .where(matches_selection(F.col("name"), F.col("name_regex")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from treeferry.functions.items import LISTING_ORDER
 from treeferry.operators.skew import with_group_facts
+from treeferry.options import SyncOptions
 from treeferry.sinks.base import Destination
 from treeferry.storage import checkpoint_measured
 
@@ -90,6 +91,23 @@ def plan_actions(manifest: DataFrame, destination: Destination | None) -> DataFr
     return choose_actions(undecided).select(*manifest.columns, "action", "error").union(skipped)
 
 
+def plan_copies(files: DataFrame, options: SyncOptions) -> DataFrame:
+    """A plan that copies each row of (file_id, dest_key, modified_time, size), chosen by other means than a listing.
+
+    The key stands in for the path, so listing order is the order of the keys.
+    """
+    return files.selectExpr(
+        "file_id",
+        "dest_key",
+        "modified_time",
+        "size",
+        "dest_key AS path",
+        "1 AS depth",
+        "'dry_run' AS action" if options.dry_run else "'copy' AS action",
+        "CAST(NULL AS STRING) AS error",
+    ).withColumns(options.columns())
+
+
 def compare_switches(manifest: DataFrame, destination: Destination) -> DataFrame:
     """The ``action`` of each row under all four settings of ``skip_if_unchanged`` and ``keep_existing``."""
     claimed = with_key_claims(manifest, destination)

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from treeferry.storage import checkpoint_measured, save
+from treeferry.storage import checkpoint_measured, save, shuffle_partitions
 
 SALTS = 1024
 
@@ -55,7 +55,7 @@ def fan_out_join(rows: DataFrame, other: DataFrame, on: Sequence[str], spread_by
     salted = _salted(rows, spread_by)
     key = [*on, "_salt"]
     repeated = salted.select(*key).distinct().join(other, list(on))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows.sparkSession)
     # A fixed partition count keeps adaptive execution from merging inputs whose output is large.
     return salted.repartition(tasks, *key).join(repeated.repartition(tasks, *key), key).drop("_salt")
 

@@ -1,4 +1,4 @@
-"""Runs that copy a known set of files again, without listing any folder."""
+"""Runs that copy again the files that an ordinary sync would skip, or that it failed on."""
 
 from __future__ import annotations
 
@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from treeferry.functions.keys import dest_key, slash_count
 from treeferry.operators.changes import mark_unchanged
 from treeferry.operators.events import EVENT_ORDER, FILE_EVENTS, log_events
-from treeferry.operators.planning import choose_actions, with_key_claims
+from treeferry.operators.planning import choose_actions, plan_copies, with_key_claims
 from treeferry.options import ROW_OPTIONS, SyncOptions
 from treeferry.plans.sync import SyncReport, Workspace, run_plan, single_job
+from treeferry.reports.drift import outdated_copies
 from treeferry.sinks.base import Destination
 from treeferry.sources.base import Source
 from treeferry.storage import save
@@ -31,16 +32,30 @@ def restore_missing_objects(
         keys = remembered.groupBy("dest_key").agg(
             F.expr("min(if(unchanged, struct(file_id, modified_time, size), NULL)) AS file")
         )
-        missing = destination.probe(keys.withColumns(options.columns())).where("head_status IS NULL")
-        return missing.selectExpr(
-            *ROW_OPTIONS,
-            "dest_key",
-            "file.*",
-            "dest_key AS path",
-            "1 AS depth",
-            "CASE WHEN file IS NULL THEN 'source_changed' WHEN dry_run THEN 'dry_run' ELSE 'copy' END AS action",
-            "CAST(NULL AS STRING) AS error",
-        )
+        missing = destination.probe(keys.withColumn("bucket", F.lit(options.bucket))).where("head_status IS NULL")
+        plan = plan_copies(missing.select("dest_key", "file.*"), options)
+        return plan.withColumn("action", F.expr("if(file_id IS NULL, 'source_changed', action)"))
+
+    job_ids = single_job(workspace.spark, options)
+    return run_plan(make_plan, job_ids, source, destination, workspace, stop_on_error=options.stop_on_error)
+
+
+def refresh_stale_objects(
+    options: SyncOptions,
+    catalog: DataFrame,
+    objects: DataFrame,
+    source: Source,
+    destination: Destination,
+    workspace: Workspace,
+) -> SyncReport:
+    """Overwrite the job's own copies that the inventory ``objects`` shows to be out of date.
+
+    Unlike a run with ``keep_existing`` off, this never overwrites an object that another file or
+    another writer put there.
+    """
+
+    def make_plan() -> DataFrame:
+        return plan_copies(outdated_copies(catalog, objects, options), options)
 
     job_ids = single_job(workspace.spark, options)
     return run_plan(make_plan, job_ids, source, destination, workspace, stop_on_error=options.stop_on_error)
@@ -60,10 +75,10 @@ def last_failures(logs: DataFrame) -> DataFrame:
 def retry_failed_files(
     logs: DataFrame, jobs: DataFrame, catalog: DataFrame, source: Source, destination: Destination, workspace: Workspace
 ) -> SyncReport:
-    """Copy, for each valid job, the files whose last logged attempt failed. ``workspace`` must be shared.
+    """Copy, for each valid job, the files whose last logged attempt failed, without listing any folder.
 
     A file that has since been deleted or trashed is ``gone``. The logs don't give the listing order,
-    so a contested key goes to its least file id.
+    so a contested key goes to its least file id. ``workspace`` must be a shared one.
     """
 
     def make_plan() -> DataFrame:

@@ -61,9 +61,10 @@ class Workspace:
         return run_results(plans.read([plans.find(run)]), outcomes.read([transferred]))
 
     def audit_events(self, run: str | None = None) -> DataFrame:
-        """The typed events of one run, or of all."""
+        """The typed events of one run, or of all, each with its ``run`` and ``job_id``."""
         batches = [batch for batch in self.audit.batches() if run in (None, batch.label)]
-        return decode_lines(self.audit.read(batches)).select("event", "event_time", *EVENT_FIELDS)
+        origin = "get_json_object(line, '$.run') AS run", "bigint(get_json_object(line, '$.job_id')) AS job_id"
+        return decode_lines(self.audit.read(batches)).selectExpr(*origin, "event", "event_time", *EVENT_FIELDS)
 
 
 @dataclass(frozen=True)

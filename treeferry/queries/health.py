@@ -118,6 +118,11 @@ def config_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.config_conflicts(Dataset(spark, data_dir).jobs())
 
 
+def contested_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prefixes and state files that several jobs write to: the conflicts by place instead of by pair."""
+    return jobs.contested_places(Dataset(spark, data_dir).jobs())
+
+
 def nested_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs whose folder another job already covers."""
     data = Dataset(spark, data_dir)

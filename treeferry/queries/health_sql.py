@@ -1,6 +1,7 @@
 """What the jobs of :mod:`treeferry.queries.health` return, in DuckDB's SQL."""
 
 from treeferry.queries.shared_sql import (
+    IS_FILE,
     IS_FOLDER,
     JOBS,
     LISTED,
@@ -180,6 +181,11 @@ BALANCED_TRANSFER_BATCHES = statement(
        FROM (SELECT DISTINCT file_id, greatest(coalesce(size, 1), 1) AS cost_bytes FROM run WHERE NOT unchanged)""",
 )
 
+# The sizes whose percentiles size_quantiles estimates, ascending.
+SORTED_FILE_SIZES = f"""
+    SELECT coalesce(mime_type, 'unknown') AS file_type, list(size ORDER BY size) AS sizes
+    FROM source_catalog WHERE NOT trashed AND {IS_FILE} AND size IS NOT NULL GROUP BY file_type"""
+
 DESTINATION_USAGE = """
     SELECT bucket, if(depth = 0, '', array_to_string(parts[1:depth], '/') || '/') AS prefix,
            CAST(depth AS INT) AS depth,
@@ -232,6 +238,18 @@ CONFIG_CONFLICTS = statement(
        FROM jobs a JOIN jobs b ON a.job_id < b.job_id AND a.state_path = b.state_path""",
 )
 
+CONTESTED_PLACES = statement(
+    JOBS,
+    """SELECT 'prefix' AS kind, a.bucket, a.normal_prefix AS shared, count(DISTINCT a.job_id) AS jobs,
+              count(DISTINCT b.job_id) FILTER (b.normal_prefix <> a.normal_prefix) AS nested_jobs,
+              min(a.job_id) AS first_job
+       FROM jobs a JOIN jobs b ON b.bucket = a.bucket AND starts_with(b.normal_prefix, a.normal_prefix)
+       GROUP BY ALL HAVING count(DISTINCT b.job_id) > 1
+       UNION ALL
+       SELECT 'state', NULL, state_path, count(*), 0, min(job_id)
+       FROM jobs WHERE state_path IS NOT NULL GROUP BY state_path HAVING count(*) > 1""",
+)
+
 NESTED_JOBS = statement(
     JOBS,
     listed_from("SELECT DISTINCT folder_id FROM jobs"),

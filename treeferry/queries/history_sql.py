@@ -72,6 +72,16 @@ OVERWRITTEN_KEYS = statement(
        FROM uploads GROUP BY bucket, dest_key HAVING files > 1""",
 )
 
+# The counts that distinct_files_daily estimates.
+EXACT_DISTINCT_FILES = statement(
+    EVENTS,
+    f"seen AS (SELECT *, {utc_day('event_time')} AS event_day FROM file_events WHERE file_id IS NOT NULL)",
+    """SELECT event_day, count(DISTINCT file_id) AS day_files,
+              (SELECT count(DISTINCT file_id) FROM seen w WHERE d.event_day - w.event_day BETWEEN 0 AND 6) week_files,
+              count(DISTINCT file_id) FILTER (event = 'file_result' AND status = 'uploaded') AS uploaded_files
+       FROM seen d GROUP BY event_day""",
+)
+
 JOB_FRESHNESS = statement(
     EVENTS,
     """logged AS (

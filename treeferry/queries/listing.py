@@ -10,6 +10,7 @@ from treeferry.functions.items import IS_FOLDER
 from treeferry.operators import manifest, pages, tree
 from treeferry.operators.jobs import check_jobs
 from treeferry.queries.dataset import MAIN_SYNC, Dataset
+from treeferry.storage import checkpoint_measured
 
 # Named (include, exclude) glob lists.
 GLOB_RULES = {
@@ -36,8 +37,8 @@ def validate_configs(spark: SparkSession, data_dir: str) -> DataFrame:
 def list_children(spark: SparkSession, data_dir: str) -> DataFrame:
     """The direct contents of every configured folder, as a non-recursive run sees them."""
     data = Dataset(spark, data_dir)
-    folders = data["sync_configs"].selectExpr("folder_id AS start_id").distinct()
-    return tree.list_children(data.links(), folders).selectExpr(
+    folders = checkpoint_measured(data["sync_configs"].selectExpr("folder_id AS start_id").distinct())
+    return tree.list_children(data.links(), folders.lookup_side()).selectExpr(
         "start_id AS folder_id", "file_id", *tree.ITEM_COLUMNS, f"{IS_FOLDER} AS is_folder"
     )
 

@@ -63,6 +63,9 @@ PROBE_DESTINATION = statement(
        LEFT JOIN objects USING (dest_key)""",
 )
 
+# The answers that existence_prefilter may err from only towards "present".
+KEY_PRESENCE = statement(MAIN_RUN, "SELECT DISTINCT dest_key, head_status IS NOT NULL AS present FROM run")
+
 SKIP_EXISTING = statement(MAIN_RUN, "SELECT file_id, path, dest_key FROM run WHERE head_status IS NULL")
 
 RESOLVE_KEY_COLLISIONS = statement(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from treeferry.functions.items import LISTING_ORDER, provenance_entry
 from treeferry.operators import transfer
-from treeferry.operators.planning import with_key_claims
+from treeferry.operators.planning import plan_copies, with_key_claims
 from treeferry.operators.skew import number_rows
 from treeferry.operators.state import label_changes
 from treeferry.operators.tree import live_files
@@ -155,17 +155,8 @@ def write_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back up every untrashed file's body as its own object, keyed by id, and return the objects as read back."""
     data = Dataset(spark, data_dir)
     store = data.folder_store(empty=True)
-    copies = live_files(data["source_catalog"]).selectExpr(
-        "file_id",
-        "modified_time",
-        "size",
-        "name AS path",
-        "1 AS depth",
-        "concat('by-id/', file_id) AS dest_key",
-        "'copy' AS action",
-        "CAST(NULL AS STRING) AS error",
-    )
-    receipts = store.store(copies.withColumns(ENCRYPTED_SYNC.columns()), data.source(), Transfer(new_run_name()))
+    files = live_files(data["source_catalog"]).withColumn("dest_key", F.concat(F.lit("by-id/"), "file_id"))
+    receipts = store.store(plan_copies(files, ENCRYPTED_SYNC), data.source(), Transfer(new_run_name()))
     data.publish("receipts", receipts)
     return store.read_back().select("bucket", "dest_key", "etag", "stored_bytes", "sse_mode", "kms_key_id")
 
@@ -190,6 +181,18 @@ def restore_missing_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refresh_stale_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overwrite only the main sync's own out-of-date copies, and return each with its new provenance."""
+    data = Dataset(spark, data_dir)
+    store = data.table_store()
+    report = repairs.refresh_stale_objects(
+        MAIN_SYNC, data["source_catalog"], data["dest_objects"], data.source(), store, data.workspace()
+    )
+    stored_time = provenance_entry(F.col("metadata"), MAIN_SYNC.metadata_prefix, "modified_time")
+    refreshed = store.read_back().select("dest_key", "sha256", stored_time.alias("stored_time"))
+    return report.results.select("dest_key", "file_id", "status").join(refreshed, "dest_key", "left")
+
+
 def retry_failed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the files whose last logged attempt failed, without listing any folder."""
     data = Dataset(spark, data_dir)

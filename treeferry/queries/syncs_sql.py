@@ -92,6 +92,9 @@ DRY_RUN_SUMMARY = statement(
     "SELECT status, count(*) AS files, CAST(coalesce(sum(size), 0) AS BIGINT) AS total_bytes FROM dry GROUP BY status",
 )
 
+# What each file's outcome would be if the run didn't stop at a failure.
+UNSTOPPED_OUTCOMES = statement(MAIN_RUN, "SELECT file_id, path, action, status FROM run")
+
 FAIL_FAST_BULK_SYNC = statement(
     MAIN_RUN,
     """SELECT file_id, path, dest_key, action,
@@ -173,6 +176,16 @@ RESTORE_MISSING_OBJECTS = statement(
        FROM missing LEFT JOIN file_bodies USING (file_id)""",
 )
 
+REFRESH_STALE_OBJECTS = statement(
+    MAIN_RUN,
+    """SELECT DISTINCT r.dest_key, file_id, if(content IS NULL, 'failed', 'uploaded') AS status,
+              sha256(content) AS sha256, if(content IS NULL, NULL, nullif(modified_time, '')) AS stored_time
+       FROM run r JOIN objects o ON o.dest_key = r.dest_key AND metadata['drive_file_id'] = file_id
+       WHERE o.head_status = 200
+         AND (metadata['drive_modified_time'] IS DISTINCT FROM nullif(modified_time, '')
+              OR metadata['drive_size'] IS DISTINCT FROM CAST(r.size AS VARCHAR))""",
+)
+
 RETRY_FAILED_FILES = statement(
     JOBS,
     EVENTS,

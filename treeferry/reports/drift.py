@@ -58,19 +58,31 @@ def reconcile(catalog: DataFrame, state: DataFrame, destination: Destination, op
     )
 
 
-def stale_objects(catalog: DataFrame, objects: DataFrame, options: SyncOptions) -> DataFrame:
-    """The readable objects whose provenance no longer matches their file. ``keep_existing`` never refreshes them."""
-    files = job_manifest(catalog_links(catalog), options).selectExpr(
-        "dest_key", "file_id", "nullif(modified_time, '') AS source_time", "size AS source_size"
-    )
+def outdated_copies(catalog: DataFrame, objects: DataFrame, options: SyncOptions) -> DataFrame:
+    """The readable objects that a listed file left at its own key, and whose provenance no longer matches it.
+
+    ``modified_time`` and ``size`` are the file's; ``stored_time`` and ``stored_size`` are the object's.
+    """
     stored = job_objects(objects, options).where("head_status = 200")
-    behind = seconds_between(parse_time(F.col("stored_time")), parse_time(F.col("source_time")))
     return (
-        stored.join(files, ["dest_key", "file_id"])
-        .where("NOT (stored_time <=> source_time AND stored_size <=> CAST(source_size AS STRING))")
-        .select("dest_key", "file_id", "stored_time", "source_time", "stored_size", "source_size")
+        stored.select("dest_key", "file_id", "stored_time", "stored_size")
+        .join(job_manifest(catalog_links(catalog), options), ["dest_key", "file_id"])
+        .where("NOT (stored_time <=> nullif(modified_time, '') AND stored_size <=> CAST(size AS STRING))")
+        .drop("path", "depth")
         .distinct()
-        .withColumn("behind_seconds", behind)
+    )
+
+
+def stale_objects(catalog: DataFrame, objects: DataFrame, options: SyncOptions) -> DataFrame:
+    """The :func:`outdated_copies`, which ``keep_existing`` never refreshes, and how far behind each is."""
+    return outdated_copies(catalog, objects, options).select(
+        "dest_key",
+        "file_id",
+        "stored_time",
+        F.expr("nullif(modified_time, '') AS source_time"),
+        "stored_size",
+        F.col("size").alias("source_size"),
+        seconds_between(parse_time(F.col("stored_time")), parse_time(F.col("modified_time"))).alias("behind_seconds"),
     )
 
 

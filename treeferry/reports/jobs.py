@@ -16,13 +16,40 @@ from treeferry.operators.tree import folders_below
 from treeferry.storage import checkpoint
 
 
-def config_conflicts(jobs: DataFrame) -> DataFrame:
-    """The pairs of valid jobs with the ``same_prefix`` or a ``nested_prefix`` in one bucket, or a ``shared_state``."""
+def _claimed_places(jobs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each job's own prefix and state as ``shared``, and the same rows for every prefix that encloses its ``own``."""
     places = jobs.selectExpr("job_id", "concat('bucket ', bucket) AS space", "normal_prefix AS shared").union(
         jobs.where("state_path IS NOT NULL").selectExpr("job_id", "'state'", "state_path")
     )
     enclosing = F.when(F.col("space") == "state", F.array("shared")).otherwise(key_prefixes(F.col("shared")))
-    within = places.select("job_id", "space", F.col("shared").alias("own"), F.explode(enclosing).alias("shared"))
+    return places, places.select("job_id", "space", F.col("shared").alias("own"), F.explode(enclosing).alias("shared"))
+
+
+def contested_places(jobs: DataFrame) -> DataFrame:
+    """One row per prefix or state that a valid job shares with, or that encloses the prefix of, another job.
+
+    It names the same trouble as :func:`config_conflicts`, in at most two rows per job.
+    """
+    _, within = _claimed_places(jobs)
+    return (
+        within.groupBy("space", "shared")
+        .agg(
+            F.expr("count_if(own = shared) AS jobs"),
+            F.expr("count_if(own <> shared) AS nested_jobs"),
+            F.expr("min(if(own = shared, job_id, NULL)) AS first_job"),
+        )
+        .where("jobs > 0 AND jobs + nested_jobs > 1")
+        .selectExpr(
+            "if(space = 'state', 'state', 'prefix') AS kind",
+            "if(space = 'state', NULL, substr(space, length('bucket ') + 1)) AS bucket",
+            "* EXCEPT (space)",
+        )
+    )
+
+
+def config_conflicts(jobs: DataFrame) -> DataFrame:
+    """The pairs of valid jobs with the ``same_prefix`` or a ``nested_prefix`` in one bucket, or a ``shared_state``."""
+    places, within = _claimed_places(jobs)
     return (
         fan_out_join(within, places.withColumnRenamed("job_id", "other_job"), ["space", "shared"], ["job_id"])
         .where("own <> shared OR job_id < other_job")

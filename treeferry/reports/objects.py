@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from treeferry.functions.items import provenance_entry
@@ -12,11 +12,11 @@ from treeferry.operators.skew import number_rows
 from treeferry.options import DEFAULTS
 from treeferry.storage import checkpoint_measured, save
 
-# Hex digits of a key's hash that name its band. A bucket is sampled in 16 ** 4 independent parts.
-_BAND_DIGITS = 4
+# Hex digits of a key's hash that name its band. A bucket is sampled in 16 ** 3 independent parts.
+_BAND_DIGITS = 3
 
 
-def _by_directory(objects: DataFrame, *columns: str):
+def _by_directory(objects: DataFrame, *columns: str) -> GroupedData:
     return objects.groupBy("bucket", key_directory(F.col("dest_key")).alias("directory"), *columns)
 
 

@@ -10,8 +10,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # One folder, job or bucket can hold a large share of all rows: split it even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Where the measured partitions allow it, join by hash, so that file bodies aren't sorted.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     # A sync compiles a few hundred small classes, and the tree walk reuses its own at every step.

@@ -61,6 +61,7 @@ class ClientStore:
     """Probes and writes through ``connect()``, in at most ``max_tasks`` tasks at a time.
 
     An optional ``inventory`` table answers for the keys that it lists, which saves their probes.
+    If two jobs write one key in the same run, which of them lasts is open.
     """
 
     def __init__(

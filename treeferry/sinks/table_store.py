@@ -61,7 +61,7 @@ class TableStore:
         copies = measure(attempts.where("action = 'copy'"))
         bodies = source.bodies(copies)
         fetched = bodies.where("fetch_error IS NULL")
-        wanted, stopped = copies.lookup_side(), F.lit(False)
+        wanted, stopped = copies.build_side(), F.lit(False)
         if transfer.stop_on_error:
             stopped = _after_first_failure(attempts, fetched)
             wanted = wanted.where(~stopped)

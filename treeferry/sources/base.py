@@ -29,7 +29,10 @@ class Source(Protocol):
         """
 
     def stage(self, files: DataFrame) -> DataFrame:
-        """Add to each file whatever the reader needs beyond ``file_id`` and ``chunk_size_bytes``."""
+        """Add to each file whatever the reader needs beyond ``file_id`` and ``chunk_size_bytes``.
+
+        ``files`` may be read several times.
+        """
 
     def bodies(self, files: Measured) -> DataFrame:
         """At most one (file_id, content, fetch_error) row per id, covering the files that have a body."""

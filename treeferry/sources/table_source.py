@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from treeferry.operators.key_filter import prefilter
 from treeferry.operators.tree import ITEM_COLUMNS, catalog_links
 from treeferry.sources.base import NO_BODY, BodyReader
-from treeferry.storage import Measured, checkpoint_measured
+from treeferry.storage import Measured, measure
 
 
 def _read_staged(file: Mapping[str, object]) -> Iterator[bytes]:
@@ -39,9 +39,10 @@ class TableSource:
         return catalog_links(self.catalog).select("parent_id", "file_id", *ITEM_COLUMNS)
 
     def stage(self, files: DataFrame) -> DataFrame:
-        ids = checkpoint_measured(files.select("file_id").distinct())
-        contents = self.bodies(ids).join(ids.lookup_side(), "file_id", "left_semi")
-        return files.join(contents.select("file_id", "content"), "file_id", "left")
+        wanted = measure(files)
+        found = wanted.build_side().join(self.bodies(wanted).select("file_id", "content"), "file_id")
+        missing = files.join(self.contents.select("file_id"), "file_id", "left_anti")
+        return found.unionByName(missing, allowMissingColumns=True)
 
     def bodies(self, files: Measured) -> DataFrame:
         if self.contents is None:

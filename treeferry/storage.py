@@ -22,6 +22,7 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 _BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
 _BYTES_PER_TASK = 2 << 20
 _BYTES_PER_FIELD = 16
+_BYTES_PER_HASH_TABLE = 64 << 20
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 
 _temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
@@ -115,6 +116,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * _BYTE_UNITS[unit]
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's ``spark.sql.shuffle.partitions``."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @dataclass(frozen=True)
 class Measured:
     """Rows with their measured size, which Spark itself only estimates."""
@@ -135,6 +141,16 @@ class Measured:
         """The rows for a join: broadcast if they are small, else left to be shuffled."""
         return F.broadcast(self.frame) if self.is_small else self.frame
 
+    def build_side(self) -> DataFrame:
+        """The rows for an inner join with file bodies, which are then never broadcast and rarely sorted.
+
+        Bodies can compress so well that their size on disk would pass for small.
+        """
+        if self.is_small:
+            return F.broadcast(self.frame)
+        fits_in_tasks = self.size_bytes <= shuffle_partitions(self.frame.sparkSession) * _BYTES_PER_HASH_TABLE
+        return self.frame.hint("shuffle_hash" if fits_in_tasks else "merge")
+
     def compacted(self) -> DataFrame:
         """The rows in no more partitions than their size calls for."""
         return self.frame.coalesce(1 + self.size_bytes // _BYTES_PER_TASK)

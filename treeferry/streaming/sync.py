@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from treeferry.functions.globs import name_selected
 from treeferry.functions.keys import normal_prefix
+from treeferry.operators.planning import plan_copies
 from treeferry.operators.state import state_table
 from treeferry.operators.transfer import Journal, transfer_once
 from treeferry.operators.tree import drop_folders
-from treeferry.options import SyncOptions
+from treeferry.options import InvalidOptions, SyncOptions
 from treeferry.sinks.base import Destination
 from treeferry.sinks.versioned import KeyedTable
 from treeferry.sources.base import Source
@@ -45,6 +46,8 @@ class StreamingSync(StreamJob):
         destination: Destination,
         initial_state: DataFrame | None = None,
     ):
+        if options.dry_run:
+            raise InvalidOptions(["dry_run"])
         super().__init__(spark, path)
         self.options = options
         self.source = source
@@ -86,20 +89,7 @@ class StreamingSync(StreamJob):
 
     def _plan(self, timeline: DataFrame) -> DataFrame:
         """Copy each file once per key that it is due at, as of its newest upload to that key."""
-        return (
-            _newest_uploads(timeline, "file_id", "dest_key")
-            .selectExpr(
-                "file_id",
-                "dest_key",
-                "modified_time",
-                "size",
-                "dest_key AS path",
-                "1 AS depth",
-                "'copy' AS action",
-                "CAST(NULL AS STRING) AS error",
-            )
-            .withColumns(self.options.columns())
-        )
+        return plan_copies(_newest_uploads(timeline, "file_id", "dest_key"), self.options)
 
 
 def _newest_uploads(timeline: DataFrame, *group: str) -> DataFrame:
