@@ -70,6 +70,25 @@ def test_shuffled_batches_a_restart_and_a_replay_change_nothing(spark, datasets,
     assert_same_rows(catch_up().toArrow(), run_sql(getattr(streams_sql, name), datasets["awkward"]))
 
 
+def test_sync_with_scans_mostly_in_order_and_a_crash_before_the_results(spark, datasets, tmp_path, monkeypatch):
+    data = Dataset(spark, datasets["awkward"])
+    job = _watch_sync(data, str(tmp_path))
+    rows = job.transform(data["listing_scans"]).selectExpr("*", "day(scanned_at) AS day", "hash(*) % 4 = 0 AS late")
+    rows = rows.selectExpr("*", "CASE WHEN day > 25 THEN 0 WHEN day < 4 THEN int(late) + 1 ELSE 2 - int(late) END part")
+    batches = [rows.where(f"part = {part}").drop("day", "late", "part") for part in range(3)]
+
+    def crash(*_):
+        raise ConnectionError
+
+    job.publish(batches[0], "batch-0")
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(job.history, "upsert", crash)
+        job.publish(batches[1], "batch-1")
+    for number in (1, 2):
+        job.publish(batches[number], f"batch-{number}")
+    assert_same_rows(job.result().toArrow(), run_sql(streams_sql.STREAMING_SYNC, datasets["awkward"]))
+
+
 def test_late_listing_leaves_the_newest_version_in_the_store_and_the_state(spark, tmp_path):
     source = TableSource(frame(spark, "source_catalog", []), frame(spark, "file_bodies", [("f", b"body")]))
     store = TableStore(spark, str(tmp_path / "objects"))

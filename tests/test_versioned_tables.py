@@ -32,7 +32,7 @@ def test_missing_table_is_empty_and_an_unfinished_write_is_ignored(spark, tmp_pa
     (unfinished / "part-0.parquet").write_bytes(b"PAR1")
     assert tuples(table.read()) == [("a", 1)] and not table.has("run-2")
     table.upsert(frame(spark, SCHEMA, [("a", 2)]), "run-2")
-    assert tuples(table.read()) == [("a", 2)]
+    assert tuples(table.read()) == [("a", 2)] and tuples(table.read(before="run-2")) == [("a", 1)]
 
 
 def test_label_is_written_once(spark, tmp_path):

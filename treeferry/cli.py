@@ -29,7 +29,7 @@ EXIT_INVALID = 2
 def _sync(arguments: argparse.Namespace) -> int:
     try:
         config = load_config(arguments.config)
-    except InvalidOptions as error:
+    except (InvalidOptions, FileNotFoundError) as error:
         print(error, file=sys.stderr)
         return EXIT_INVALID
     logging.basicConfig()

@@ -209,10 +209,10 @@ def unusual_runs(logs: DataFrame, configs: DataFrame, threshold: float = 4.0, le
         ["run_id"],
         keep=f"group_rows >= {int(least_runs)}",
     )
-    # A share of few files is noisy by itself, so it must depart further to count.
-    sampling_noise = "if(measure LIKE '%share', 0.5 / sqrt(handled), 0)"
+    # Counts and shares of few files are noisy by themselves, so they must depart further to count.
+    sampling_noise = "0.5 / sqrt(CASE measure WHEN 'duration' THEN NULL WHEN 'files' THEN exp(q2) ELSE handled END)"
     deviation = f"greatest((q3 - q1) / {_QUARTILE_SPREAD}, least_deviation, {sampling_noise})"
-    in_units = "if(measure LIKE '%share', {0}, expm1({0}))".format
+    in_units = "round(if(measure LIKE '%share', {0}, expm1({0})), 6)".format
     return (
         compared.withColumn("score", F.expr(f"(value - q2) / {deviation}"))
         .where(F.abs("score") >= threshold)

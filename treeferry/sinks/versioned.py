@@ -11,6 +11,7 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -123,17 +124,20 @@ class KeyedTable:
         self.initial = initial
         self.snapshot_every = snapshot_every
 
-    def _current_batches(self) -> list[Batch]:
-        batches = self.log.batches()
+    def _current_batches(self, before: str | None = None) -> list[Batch]:
+        batches = list(takewhile(lambda batch: batch.label != before, self.log.batches()))
         snapshots = [index for index, batch in enumerate(batches) if batch.kind == "snapshot"]
         return batches[snapshots[-1] :] if snapshots else []
 
     def _overlaid(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         return base.join(changes.select(*self.key), self.key, "left_anti").unionByName(changes).select(*self.columns)
 
-    def read(self) -> DataFrame:
-        """The table as last published. Before the first write it is ``initial``, or empty."""
-        batches = self._current_batches()
+    def read(self, before: str | None = None) -> DataFrame:
+        """The table as last published, or as it was ``before`` the write with that label, if there is one.
+
+        Until the first write it is ``initial``, or empty.
+        """
+        batches = self._current_batches(before)
         if not batches and self.initial is not None:
             return self.initial.select(*self.columns)
         snapshot = self.log.read(batches[:1])

@@ -12,6 +12,7 @@ from treeferry.operators.state import state_table
 from treeferry.operators.transfer import Journal, transfer_once
 from treeferry.operators.tree import drop_folders
 from treeferry.options import InvalidOptions, SyncOptions
+from treeferry.reports.scans import file_timeline
 from treeferry.sinks.base import Destination
 from treeferry.sinks.versioned import KeyedTable
 from treeferry.sources.base import Source
@@ -19,22 +20,24 @@ from treeferry.storage import save
 from treeferry.streaming.base import StreamJob
 
 _SEEN = ("file_id", "scanned_at", "dest_key", "modified_time", "size")
+
+# ``prior`` is the fingerprint that was in force before the row, null if the file had none.
 _HISTORY_SCHEMA = (
     "file_id STRING, scanned_at TIMESTAMP, dest_key STRING, modified_time STRING, size BIGINT, "
-    "status STRING, etag STRING, copy_failed BOOLEAN"
+    "status STRING, etag STRING, copy_failed BOOLEAN, prior STRUCT<modified_time STRING, size BIGINT>"
 )
 
 # The row is new in this batch, or a late row has changed its status.
-_REVISED = "(NOT status <=> published_status)"
+_REVISED = "(NOT status <=> published.status)"
 
 
 class StreamingSync(StreamJob):
     """Copies each new version of a listed file to ``prefix/folder_id/name``, overwriting what is there.
 
-    A file's rows take effect in the order of their scans, however late they arrive: a batch replays
-    the history of the files that it names, and publishes only the rows that are new or judged anew.
-    Of ``options``, the bucket, prefix, globs, metadata prefix, encryption and chunk size apply.
-    ``initial_state`` is the state before the first scan, and must stay the same across restarts.
+    A file's rows take effect in the order of their scans, however late they arrive. A batch replays
+    its files' history from its own earliest scan on, so its cost follows its lateness and not the
+    age of the stream. Of ``options``, the bucket, prefix, globs, metadata prefix, encryption and
+    chunk size apply.
     """
 
     def __init__(
@@ -53,7 +56,6 @@ class StreamingSync(StreamJob):
         self.source = source
         self.destination = destination
         self.state = state_table(spark, f"{path}/state", initial_state)
-        self.initial_state = self.state.log.read([]) if initial_state is None else initial_state
         self.history = KeyedTable(spark, f"{path}/results", _HISTORY_SCHEMA, ["file_id", "scanned_at"])
         self.journal = Journal(spark, path)
 
@@ -66,30 +68,50 @@ class StreamingSync(StreamJob):
         # The results are published last, so a batch that has them is complete.
         if self.history.has(label):
             return
-        timeline = save(_judge(self._timeline(rows)))
-        _, copies = transfer_once(lambda: self._plan(timeline), self.source, self.destination, self.journal, label)
+        timeline = save(_judge(self._timeline(rows, label)))
+
+        def make_plan() -> DataFrame:
+            return plan_copies(_newest_uploads(timeline, "file_id", "dest_key"), self.options)
+
+        _, copies = transfer_once(make_plan, self.source, self.destination, self.journal, label)
         settled = save(_judge(_with_outcomes(timeline, copies)))
-        state = _newest_uploads(settled, "file_id").withColumn("uploaded_at", F.current_timestamp())
-        self.state.upsert(state, label)
-        self.history.upsert(settled.where(_REVISED), label)
+        self.state.upsert(_newest_uploads(settled, "file_id").withColumn("uploaded_at", F.current_timestamp()), label)
+        self.history.upsert(settled.where(f"{_REVISED} OR NOT prior <=> published.prior"), label)
 
     def result(self) -> DataFrame:
         return self.history.read().select("scanned_at", "file_id", "dest_key", "status")
 
-    def _timeline(self, rows: DataFrame) -> DataFrame:
-        """All rows of the batch's files, each once, with the file's fingerprint before the first scan."""
-        earlier = self.history.read().join(rows.select("file_id").distinct(), "file_id", "left_semi")
+    def _timeline(self, rows: DataFrame, label: str) -> DataFrame:
+        """The batch's rows and the published ones that they may affect, with each file's ``opening`` fingerprint."""
+        since = F.timestamp_micros(F.lit(rows.agg(F.min(F.unix_micros("scanned_at"))).first()[0]).cast("bigint"))
+        earlier = (
+            self.history.read()
+            .where(F.col("scanned_at") >= since)
+            .join(rows.select("file_id").distinct(), "file_id", "left_semi")
+            .selectExpr(*_SEEN, "etag", "copy_failed", "struct(status, prior) AS published")
+        )
         fresh = rows.distinct().join(earlier, ["file_id", "scanned_at"], "left_anti")
-        initial = self.initial_state.selectExpr("file_id", "struct(modified_time, size) AS initial")
+        state = self.state.read(before=label).selectExpr("file_id", "struct(modified_time, size) AS latest")
+        whole_file = file_timeline().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        first_published = F.first("published", ignorenulls=True).over(whole_file)
         return (
-            earlier.withColumnRenamed("status", "published_status")
-            .unionByName(fresh.withColumn("copy_failed", F.lit(False)), allowMissingColumns=True)
-            .join(initial, "file_id", "left")
+            earlier.unionByName(fresh.withColumn("copy_failed", F.lit(False)), allowMissingColumns=True)
+            .join(state, "file_id", "left")
+            .withColumn("opening", first_published)
+            .withColumn("opening", F.expr("if(opening IS NULL, latest, opening.prior)"))
+            .drop("latest")
         )
 
-    def _plan(self, timeline: DataFrame) -> DataFrame:
-        """Copy each file once per key that it is due at, as of its newest upload to that key."""
-        return plan_copies(_newest_uploads(timeline, "file_id", "dest_key"), self.options)
+
+def _judge(timeline: DataFrame) -> DataFrame:
+    """Set each row's ``prior`` fingerprint and ``status``. A row whose copy failed doesn't take effect."""
+    fingerprint = F.struct("modified_time", "size")
+    earlier = file_timeline().rowsBetween(Window.unboundedPreceding, -1)
+    last_effective = F.last(F.when(~F.col("copy_failed"), fingerprint), ignorenulls=True).over(earlier)
+    status = F.when(fingerprint == F.col("prior"), "skipped_unchanged").when(F.col("copy_failed"), "failed")
+    return timeline.withColumn("prior", F.coalesce(last_effective, "opening")).withColumn(
+        "status", status.otherwise("uploaded")
+    )
 
 
 def _newest_uploads(timeline: DataFrame, *group: str) -> DataFrame:
@@ -104,22 +126,13 @@ def _newest_uploads(timeline: DataFrame, *group: str) -> DataFrame:
     )
 
 
-def _judge(timeline: DataFrame) -> DataFrame:
-    """Set each row's ``status`` from the fingerprint in force before it. Failed copies don't change that."""
-    fingerprint = F.struct("modified_time", "size")
-    earlier = Window.partitionBy("file_id").orderBy("scanned_at").rowsBetween(Window.unboundedPreceding, -1)
-    in_force = F.coalesce(F.last(F.when(~F.col("copy_failed"), fingerprint), ignorenulls=True).over(earlier), "initial")
-    status = F.when(fingerprint == in_force, "skipped_unchanged").when(F.col("copy_failed"), "failed")
-    return timeline.withColumn("status", status.otherwise("uploaded"))
-
-
 def _with_outcomes(timeline: DataFrame, copies: DataFrame) -> DataFrame:
     """Record the copies' etags. If any copy of a file failed, none of its revised rows takes effect."""
     failed_files = copies.where("status = 'failed'").selectExpr("file_id", "true AS file_failed").distinct()
     etags = copies.selectExpr("file_id", "dest_key", "etag AS new_etag")
     return (
-        timeline.join(failed_files, "file_id", "left")
-        .join(etags, ["file_id", "dest_key"], "left")
+        timeline.join(etags, ["file_id", "dest_key"], "left")
+        .join(failed_files, "file_id", "left")
         .withColumns(
             {
                 "copy_failed": F.expr(f"copy_failed OR (file_failed IS NOT NULL AND {_REVISED})"),
