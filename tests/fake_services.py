@@ -91,7 +91,13 @@ class FakeS3:
     def _path(self, bucket: str, key: str) -> Path:
         return self.folder / f"{hashlib.sha256(f'{bucket}/{key}'.encode()).hexdigest()}.json"
 
+    def probed_keys(self) -> list[str]:
+        """The key of every ``head_object`` call so far."""
+        return sorted((self.folder / "heads").read_text().splitlines())
+
     def head_object(self, Bucket: str, Key: str) -> dict:
+        with (self.folder / "heads").open("a") as log:
+            log.write(f"{Key}\n")
         if "secret" in Key:
             raise ServiceError(403)
         if not self._path(Bucket, Key).exists():

@@ -46,7 +46,8 @@ def test_bodies_are_hashed_before_any_shuffle(spark, datasets, no_broadcasts, qu
 
 
 def test_each_log_line_is_parsed_once(spark, datasets):
-    assert plan_text(history.run_history(spark, datasets["sample"])).count("from_json") == 1
+    plan = plan_text(history.run_history(spark, datasets["sample"]))
+    assert plan.count("from_json") == plan.count("as timestamp") == 1
 
 
 def test_only_a_blocks_own_temporary_tables_are_removed(spark, tmp_path):

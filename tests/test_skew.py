@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, records, session_settings, tuples
 from treeferry.operators.key_filter import prefilter
-from treeferry.operators.skew import fan_out_join, number_rows, with_group_facts
+from treeferry.operators.skew import fan_out_join, number_rows, split_repeated, with_group_facts
 from treeferry.operators.tasks import balance_batches
 from treeferry.storage import checkpoint_measured
 
@@ -40,6 +40,15 @@ def test_group_facts_equal_those_of_a_window(rows):
     assert _tasks_holding_hot_key(found) == 8
 
 
+@pytest.mark.parametrize(("limit", "singles"), [("10m", 50), ("-1", 0)])
+def test_repeated_keys_are_split_off_in_whole_groups(spark, limit, singles):
+    rows = spark.range(100).selectExpr("id", "if(id < 50, id, id % 5 + 50) AS key")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        alone, rest = split_repeated(rows, ["key"])
+    assert sorted(tuples(alone, "id")) == [(n,) for n in range(singles)]
+    assert sorted(tuples(rest, "id")) == [(n,) for n in range(singles, 100)]
+
+
 def test_fan_out_join_equals_a_join(rows):
     other = rows.where("id < 30").selectExpr("key", "id AS other_id")
     joined = fan_out_join(rows, other, ["key"], ["id"])

@@ -22,6 +22,12 @@ def json_number_to_long(text: Column) -> Column:
     return F.coalesce(text.try_cast("bigint"), text.try_cast("decimal(38,0)").try_cast("bigint"))
 
 
+def with_parsed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, for a costly ``value``: it is computed once per row, whatever is filtered on later."""
+    # Spark would push a copy of a projected expression into each filter, but it can't do so through a generator.
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def with_json_object(rows: DataFrame, text: Column, members: str, name: str) -> DataFrame:
     """Add column ``name``: ``text`` read with the DDL ``members``, or null unless it is one complete object.
 
@@ -30,8 +36,5 @@ def with_json_object(rows: DataFrame, text: Column, members: str, name: str) ->
     """
     wrapped = F.concat(F.lit('{"values":['), text, F.lit(",null]}"))
     parsed = F.from_json(wrapped, f"`values` ARRAY<STRUCT<{members}>>, malformed STRING", _STRICT_JSON)
-    # A generator keeps later filters from being pushed into copies of the parser, so each text is parsed once.
-    return (
-        rows.withColumn(name, F.explode(F.array(parsed)))
-        .withColumn(name, F.expr(f"if({name}.malformed IS NULL AND size({name}.values) = 2, {name}.values[0], NULL)"))
-    )
+    only_value = f"if({name}.malformed IS NULL AND size({name}.values) = 2, {name}.values[0], NULL)"
+    return with_parsed(rows, name, parsed).withColumn(name, F.expr(only_value))

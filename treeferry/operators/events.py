@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treeferry.functions.text import json_number_to_long, with_json_object
+from treeferry.functions.text import json_number_to_long, with_json_object, with_parsed
 from treeferry.functions.times import parse_time, utc_day
 from treeferry.storage import save
 
@@ -41,15 +41,16 @@ _NUMBERS = {
 def decode_lines(lines: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
     """Add ``event``, ``event_time`` and ``fields`` to each ``line``, and a ``problem`` that is null for events."""
     members = ["event", "timestamp", *(member for name in fields for member in _MEMBERS[name])]
-    typed = {"event": F.col("json.event"), "event_time": parse_time(F.col("json.timestamp"))}
+    typed = {"event": F.col("json.event")}
     for name in fields:
         is_number = name in _NUMBERS
         typed[name] = json_number_to_long(F.expr(_NUMBERS[name])) if is_number else F.col(f"json.{_MEMBERS[name][0]}")
     problem = f"""CASE WHEN json IS NULL THEN 'not one complete JSON object'
                        WHEN event IS NULL OR event NOT IN {ALL_EVENTS} THEN 'unknown event'
                        WHEN event_time IS NULL THEN 'no valid timestamp' END"""
+    parsed = with_json_object(lines, F.col("line"), ", ".join(f"`{member}` STRING" for member in members), "json")
     return (
-        with_json_object(lines, F.col("line"), ", ".join(f"`{member}` STRING" for member in members), "json")
+        with_parsed(parsed, "event_time", parse_time(F.col("json.timestamp")))
         .withColumns(typed)
         .withColumn("problem", F.expr(problem))
         .drop("json")

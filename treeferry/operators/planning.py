@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treeferry.functions.items import LISTING_ORDER
-from treeferry.operators.skew import with_group_facts
+from treeferry.operators.skew import split_repeated, with_group_facts
 from treeferry.options import SyncOptions
 from treeferry.sinks.base import Destination
-from treeferry.storage import checkpoint_measured
 
 _KEY = ("job_id", "bucket", "dest_key")
 _SKIPPED_AS_UNCHANGED = "(skip_if_unchanged AND unchanged)"
@@ -31,46 +30,45 @@ def with_key_claims(
     manifest: DataFrame,
     destination: Destination | None = None,
     keep: str = "true",
+    probe_if: str = "true",
     order: Sequence[str] = LISTING_ORDER,
 ) -> DataFrame:
     """Tell each row that meets ``keep`` how it stands among its job's rows with the same key.
 
     Adds ``is_first`` and ``is_last`` in ``order``, the ``first_file_id``, and the destination's
     ``head_status`` for the key, which is null if there is no object or no destination to ask. Each
-    key is probed once, and only if a kept row has it. ``manifest`` is read several times.
+    key is probed once, and only if it has a kept row and meets ``probe_if``. ``manifest`` is read
+    several times.
     """
     claim = f"struct({', '.join(order)})"
 
     def probe(keys: DataFrame) -> DataFrame:
         if destination is None:
             return keys.selectExpr("*", "CAST(NULL AS INT) AS head_status", "CAST(NULL AS STRING) AS head_error")
-        return destination.probe(keys).select(*keys.columns, "head_status", "head_error")
-
-    def ranked(rivals: DataFrame) -> DataFrame:
-        ends = F.expr(f"if(count(*) > 1, struct(min({claim}) AS first, max({claim}) AS last), NULL) AS claims")
-        return with_group_facts(rivals, _KEY, [ends], order, keep, probe).selectExpr(
-            *manifest.columns,
-            f"coalesce(claims.first = {claim}, true) AS is_first",
-            f"coalesce(claims.last = {claim}, true) AS is_last",
-            "coalesce(claims.first.file_id, file_id) AS first_file_id",
-            "head_status",
-            "head_error",
-        )
-
-    # Nearly all keys have one claimant. Counting their hashes finds the rest without shuffling any path.
-    key_hash = F.xxhash64(*_KEY)
-    contested = checkpoint_measured(
-        manifest.groupBy(key_hash.alias("key_hash"))
-        .agg(F.expr(f"count(*) > 1 AND bool_or({keep}) AS contested"))
-        .where("contested")
-        .select("key_hash")
+        return destination.probe(keys, "needs_probe").select(*keys.columns, "head_status", "head_error")
+
+    alone, rivals = split_repeated(manifest, _KEY, keep)
+    unopposed = probe(alone.selectExpr("*", f"{probe_if} AS needs_probe")).selectExpr(
+        *manifest.columns,
+        "true AS is_first",
+        "true AS is_last",
+        "file_id AS first_file_id",
+        "head_status",
+        "head_error",
     )
-    if not contested.is_small:
-        return ranked(manifest)
-    hashes, is_listed = contested.lookup_side(), key_hash == F.col("key_hash")
-    alone = manifest.where(keep).join(hashes, is_listed, "left_anti")
-    alone = probe(alone.selectExpr("*", "true AS is_first", "true AS is_last", "file_id AS first_file_id"))
-    return alone.union(ranked(manifest.join(hashes, is_listed, "left_semi"))) if contested.rows else alone
+    facts = [
+        F.expr(f"if(count(*) > 1, struct(min({claim}) AS first, max({claim}) AS last), NULL) AS claims"),
+        F.expr(f"bool_or({probe_if}) AS needs_probe"),
+    ]
+    ranked = with_group_facts(rivals, _KEY, facts, order, keep, probe).selectExpr(
+        *manifest.columns,
+        f"coalesce(claims.first = {claim}, true) AS is_first",
+        f"coalesce(claims.last = {claim}, true) AS is_last",
+        "coalesce(claims.first.file_id, file_id) AS first_file_id",
+        "head_status",
+        "head_error",
+    )
+    return unopposed.union(ranked)
 
 
 def choose_actions(claimed: DataFrame) -> DataFrame:
@@ -86,7 +84,7 @@ def plan_actions(manifest: DataFrame, destination: Destination | None) -> DataFr
 
     Unchanged files, usually nearly all, are decided without a probe or a further join.
     """
-    undecided = with_key_claims(manifest, destination, keep=f"NOT {_SKIPPED_AS_UNCHANGED}")
+    undecided = with_key_claims(manifest, destination, keep=f"NOT {_SKIPPED_AS_UNCHANGED}", probe_if="keep_existing")
     skipped = manifest.where(_SKIPPED_AS_UNCHANGED).selectExpr("*", "'skipped_unchanged'", "CAST(NULL AS STRING)")
     return choose_actions(undecided).select(*manifest.columns, "action", "error").union(skipped)
 

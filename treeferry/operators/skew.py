@@ -50,6 +50,28 @@ def with_group_facts(
     return salted.where(keep).join(facts, [*group, "_salt"]).drop("_salt")
 
 
+def split_repeated(rows: DataFrame, key: Sequence[str], keep: str = "true") -> tuple[DataFrame, DataFrame]:
+    """Split rows into those that are alone with their key, and the rest, which holds whole groups.
+
+    Where nearly all keys are unique, this spares them a costly aggregation: only hashes are shuffled
+    to find the repeats. If there are too many to broadcast, all rows count as the rest. Groups without
+    a row that meets ``keep`` may be left out, and so are single rows that don't meet it.
+    """
+    key_hash = F.xxhash64(*key)
+    repeated = checkpoint_measured(
+        rows.groupBy(key_hash.alias("_hash"))
+        .agg(F.expr(f"count(*) > 1 AND bool_or({keep}) AS repeated"))
+        .where("repeated")
+        .select("_hash")
+    )
+    if not repeated.rows:
+        return rows.where(keep), rows.limit(0)
+    if not repeated.is_small:
+        return rows.limit(0), rows
+    hashes, is_listed = repeated.lookup_side(), key_hash == F.col("_hash")
+    return rows.where(keep).join(hashes, is_listed, "left_anti"), rows.join(hashes, is_listed, "left_semi")
+
+
 def fan_out_join(rows: DataFrame, other: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """An inner equi-join for many-to-many keys, which deals each key's output over many tasks."""
     salted = _salted(rows, spread_by)

@@ -95,8 +95,8 @@ def retry_failed_files(
                 F.lit(False).alias("unchanged"),
             )
         )
-        claimed = with_key_claims(manifest, destination, order=["file_id"]).withColumn("is_last", F.col("is_first"))
-        return choose_actions(claimed).selectExpr(
+        claimed = with_key_claims(manifest, destination, probe_if="keep_existing", order=["file_id"])
+        return choose_actions(claimed.withColumn("is_last", F.col("is_first"))).selectExpr(
             *manifest.columns, "if(present, action, 'gone') AS action", "if(present, error, NULL) AS error"
         )
 

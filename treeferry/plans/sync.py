@@ -1,8 +1,8 @@
 """One sync run: list, select, plan, copy, remember, report.
 
-The plan and the transfer's outcomes are each written once and read back. Nothing with a side effect is ever
-recomputed, every decision is made from the state and destination as they were at the start, and
-an interrupted run can be resumed under its name.
+The plan and the transfer's outcomes are each written once and read back. Nothing with a side effect
+is ever recomputed, every decision is made from the state and destination as they were at the start,
+and an interrupted run can be resumed under its name.
 """
 
 from __future__ import annotations

@@ -7,9 +7,10 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from treeferry.functions.items import LISTING_ORDER
 from treeferry.functions.keys import dest_key, key_directory, key_prefixes
 from treeferry.operators.planning import key_owners
-from treeferry.operators.skew import with_group_facts
+from treeferry.operators.skew import split_repeated, with_group_facts
 from treeferry.storage import save
 
 MAX_KEY_BYTES = 1024
@@ -19,10 +20,13 @@ _FLAGS = ("too_long", "dot_segment", "empty_segment", "control_char", "is_parent
 
 def key_collisions(files: DataFrame, prefix: str) -> DataFrame:
     """The keys that several listed rows claim, with paths ``preserved`` and ``flattened``, and their owners."""
-    laid_out = files.withColumn("layout", F.expr("explode(array('preserved', 'flattened'))")).withColumn(
-        "dest_key", dest_key(F.lit(prefix), F.col("path"), F.col("layout") == "preserved")
+    laid_out = (
+        save(files.select(*LISTING_ORDER))
+        .withColumn("layout", F.expr("explode(array('preserved', 'flattened'))"))
+        .withColumn("dest_key", dest_key(F.lit(prefix), F.col("path"), F.col("layout") == "preserved"))
     )
-    return key_owners(laid_out, ["layout"]).where("claims > 1")
+    _, rivals = split_repeated(laid_out, ["layout", "dest_key"])
+    return key_owners(rivals, ["layout"]).where("claims > 1")
 
 
 def unsafe_keys(manifest: DataFrame) -> DataFrame:
@@ -37,8 +41,10 @@ def unsafe_keys(manifest: DataFrame) -> DataFrame:
         .distinct()
     )
     folded = keys.withColumn("folded", F.translate("dest_key", string.ascii_uppercase, string.ascii_lowercase))
+    unique, alike = split_repeated(folded, ["folded"])
     return (
-        with_group_facts(folded, ["folded"], [F.expr("count(*) > 1 AS case_clash")], ["dest_key"])
+        with_group_facts(alike, ["folded"], [F.expr("count(*) > 1 AS case_clash")], ["dest_key"])
+        .unionByName(unique.withColumn("case_clash", F.lit(False)))
         .join(parents, "dest_key", "left")
         .withColumns(
             {

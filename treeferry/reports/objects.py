@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from treeferry.functions.items import provenance_entry
 from treeferry.functions.keys import key_directory, key_prefixes
+from treeferry.functions.text import with_parsed
 from treeferry.functions.times import parse_time, seconds_between, utc_day
 from treeferry.operators.skew import number_rows
 from treeferry.options import DEFAULTS
@@ -85,15 +86,15 @@ def sync_lag(objects: DataFrame, metadata_prefix: str = DEFAULTS["metadata_prefi
     """Per bucket and UTC month of arrival, the exact median, 95th percentile and greatest time from edit to object."""
     edited_at = parse_time(provenance_entry(F.col("metadata"), metadata_prefix, "modified_time"))
     lags = (
-        objects.where("head_status = 200")
+        with_parsed(objects.where("head_status = 200"), "lag", seconds_between(edited_at, F.col("last_modified")))
+        .where("lag IS NOT NULL")
         .select(
             "bucket",
             F.trunc(utc_day(F.col("last_modified")), "month").alias("landed_month"),
-            seconds_between(edited_at, F.col("last_modified")).alias("lag"),
+            "lag",
             # Lets equal lags be split over partitions too.
             F.xxhash64("dest_key").alias("tie"),
         )
-        .where("lag IS NOT NULL")
     )
     return (
         number_rows(lags, ["lag", "tie"], ["bucket", "landed_month"])

@@ -26,8 +26,11 @@ class Transfer:
 
 
 class Destination(Protocol):
-    def probe(self, keys: DataFrame) -> DataFrame:
-        """Add the columns of ``PROBE_SCHEMA`` to rows that have ``bucket`` and ``dest_key``."""
+    def probe(self, keys: DataFrame, needed: str = "true") -> DataFrame:
+        """Add the columns of ``PROBE_SCHEMA`` to rows that have ``bucket`` and ``dest_key``.
+
+        No request is spent on a row that doesn't meet the SQL condition ``needed``; ignore its answer.
+        """
 
     def store(self, attempts: DataFrame, source: Source, transfer: Transfer) -> DataFrame:
         """Copy the plan rows whose action is ``copy``; add ``OUTCOME_SCHEMA`` and fill in ``error``.

@@ -71,10 +71,10 @@ class ClientStore:
         self.max_tasks = max_tasks
         self.inventory = inventory
 
-    def probe(self, keys: DataFrame) -> DataFrame:
+    def probe(self, keys: DataFrame, needed: str = "true") -> DataFrame:
         asked = keys if self.inventory is None else probe_inventory(keys, self.inventory)
         answers = map_records(
-            asked.repartition(task_count(keys, self.max_tasks)),
+            asked.selectExpr("*", f"{needed} AS _needed").repartition(task_count(keys, self.max_tasks)),
             partial(_probe_keys, self.connect),
             extended(keys.schema, PROBE_SCHEMA),
         )
@@ -97,7 +97,7 @@ class ClientStore:
 def _probe_keys(connect: Callable[[], ObjectClient], keys: Iterator[Record]) -> Iterator[Record]:
     client = connect()
     for key in keys:
-        if key.get("head_status") is None:
+        if key["_needed"] and key.get("head_status") is None:
             try:
                 found = client.head(key["bucket"], key["dest_key"])
             except Exception as error:

@@ -50,7 +50,7 @@ class TableStore:
         stored_bytes = "CAST(octet_length(content) AS BIGINT) AS stored_bytes"
         return self.objects(stored_bytes, "sha2(content, 256) AS sha256", *_DESCRIPTION)
 
-    def probe(self, keys: DataFrame) -> DataFrame:
+    def probe(self, keys: DataFrame, needed: str = "true") -> DataFrame:
         known = self.objects("200 AS head_status", "etag", "size")
         if self.inventory is not None:
             untouched = self.inventory.select(*known.columns).join(known.select(*_KEY), _KEY, "left_anti")

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from treeferry.functions.text import with_parsed
 from treeferry.functions.times import MICROS_PER_HOUR, parse_time
 from treeferry.operators.pages import decode_pages, latest_entries, page_entries, rejected_pages
 from treeferry.operators.state import merge_receipts, state_table
@@ -67,8 +68,8 @@ class EditBursts(StreamJob):
         self.bursts = KeyedTable(spark, f"{path}/bursts", schema, ["file_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        edits = drop_folders(stream).select("file_id", parse_time(F.col("modified_time")).alias("edit"))
-        return edits.where("edit IS NOT NULL").dropDuplicates()
+        edits = with_parsed(drop_folders(stream), "edit", parse_time(F.col("modified_time")))
+        return edits.select("file_id", "edit").where("edit IS NOT NULL").dropDuplicates()
 
     def publish(self, rows: DataFrame, label: str) -> None:
         new_edits = rows.selectExpr("file_id", "edit AS first_edit", "edit AS last_edit", "1L AS edits")
