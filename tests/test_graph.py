@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 from itertools import permutations
 
+import pytest
+
 from tests.support import frame, records, tuples
-from treeferry.operators.graph import folder_routes, reachable
+from treeferry.operators.graph import cycle_groups, folder_routes, reachable
 
 
 def _tangle(seed: int, nodes: int = 14, edges: int = 20) -> list[tuple[str, str]]:
@@ -57,6 +59,35 @@ def test_least_depths_in_a_tangle(spark):
     assert {(row["origin"], row["node"]): row["depth"] for row in records(found.frame)} == expected
 
 
+def test_least_depths_in_a_graph_too_dense_to_double(spark):
+    hub = [(f"in{n}", "hub") for n in range(30)] + [("hub", f"out{n}") for n in range(30)]
+    chain = [(f"n{n}", f"n{n + 1}") for n in range(7)]
+    edges = frame(spark, "source STRING, target STRING", hub + chain)
+    found = reachable(edges, frame(spark, "origin STRING, node STRING", [("n0", "n0")]))
+    assert tuples(found.frame, "node", "depth") == [(f"n{n}", n) for n in range(8)]
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_cycle_groups_are_the_nodes_that_reach_each_other(spark, seed):
+    edges = _tangle(seed, nodes=60, edges=80) + [("n1", "z1"), ("z1", "z2"), ("z2", "z1"), ("z2", "n2"), ("z3", "z3")]
+    leads = set(edges)
+    while longer := {(a, d) for a, b in leads for c, d in edges if b == c} - leads:
+        leads |= longer
+    expected = [
+        (node, min(b for a, b in leads if a == node and (b, a) in leads), node == "n0" or ("n0", node) in leads)
+        for node, other in leads
+        if node == other
+    ]
+    found = cycle_groups(frame(spark, "source STRING, target STRING", edges), frame(spark, "node STRING", [("n0",)]))
+    assert tuples(found, "node", "group_id", "reachable") == sorted(expected, key=repr)
+
+
+def test_one_huge_cycle_is_grouped_without_pairing_its_nodes(spark):
+    edges = spark.range(5000).selectExpr("id AS source", "(id + 7) % 5000 AS target")
+    found = cycle_groups(edges, spark.range(-1, 0).toDF("node"))
+    assert tuples(found.groupBy("group_id", "reachable").count()) == [(0, False, 5000)]
+
+
 def test_long_cycle_is_followed_to_its_end(spark):
     edges = spark.range(1500).selectExpr("id AS source", "(id + 1) % 1500 AS target")
     found = reachable(edges, spark.range(1).selectExpr("id AS origin", "id AS node"))

@@ -1,20 +1,25 @@
 """Traversals that double their reach at every step, so depth ``d`` takes about ``log2(d)`` joins.
 
-Both keep two kinds of row in one table: what the starts have reached so far (``rooted``), and all
+They keep two kinds of row in one table: what the starts have reached so far (``rooted``), and all
 spans of the current stride between any two nodes. One join extends the first kind by a stride and
 doubles the second.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treeferry.storage import Measured, checkpoint_subsets
+from treeferry.storage import Measured, checkpoint_measured, checkpoint_subsets
 
 # A tree has at most one span per link. Beyond this many, the graph is tangled and the stride stops growing.
 _MAX_SPANS_PER_LINK = 4
 
+# Deeper than this, or with rows too large to broadcast, a traversal writes its steps as tables.
+_SHALLOW_REACH = 32
+
 
 def folder_routes(links: DataFrame, starts: DataFrame) -> Measured:
     """Every way down from a start that meets no folder twice, the empty one included.
@@ -39,6 +44,7 @@ def folder_routes(links: DataFrame, starts: DataFrame) -> Measured:
         reach += stride
         step = checkpoint_subsets(
             _extend_routes(frontier + spans if doubling else frontier, spans),
+            as_table=reach > _SHALLOW_REACH or not spans.is_small,
             routes="rooted",
             spans="NOT rooted",
             deepest=f"rooted AND depth = {reach}",
@@ -50,7 +56,7 @@ def folder_routes(links: DataFrame, starts: DataFrame) -> Measured:
             frontier, spans, stride = found, step["spans"], 2 * stride
         else:
             frontier = step["routes"]
-    return Measured(found.compacted().drop("rooted"), found.rows, found.size_bytes)
+    return replace(found, frame=found.compacted().drop("rooted"))
 
 
 def _extend_routes(upper: Measured, spans: Measured) -> DataFrame:
@@ -72,32 +78,97 @@ def _extend_routes(upper: Measured, spans: Measured) -> DataFrame:
     )
 
 
-def reachable(edges: DataFrame, starts: DataFrame) -> Measured:
-    """The nodes that each origin reaches, with their least ``depth``; a start itself has depth 0.
-
-    ``edges`` has (source, target) and ``starts`` has (origin, node); nodes may be of any one type.
-    Routes are not listed, so cycles and repeated edges add no rows.
-    """
+def _traverse(edges: DataFrame, starts: DataFrame, least_origin_only: bool = False) -> tuple[Measured, Measured]:
+    """What the origins reach, as (origin, node, depth), and the spans of the last stride in the same form."""
     seeds = starts.selectExpr("true AS rooted", "origin", "node", "0 AS depth")
     first_spans = edges.selectExpr("false", "source", "target", "1")
     step = checkpoint_subsets(seeds.union(first_spans), found="rooted", spans="NOT rooted")
-    reach = 0
+    found, spans = step["found"], step["spans"]
+    span_budget = _MAX_SPANS_PER_LINK * spans.rows
+    stride, reach = 1, 0
     while True:
-        found, spans = step["found"], step["spans"]
+        doubling = spans.rows <= span_budget
+        reach += stride
         lower = spans.lookup_side().selectExpr("origin AS top", "node AS bottom", "depth AS length")
         longer = (
-            (found + spans)
+            (found + spans if doubling else found)
             .compacted()
             .join(lower, F.expr("node = top"))
             .selectExpr("rooted", "origin", "bottom", "depth + length")
         )
-        reach = 2 * reach + 1
         step = checkpoint_subsets(
-            found.frame.union(longer).groupBy("rooted", "origin", "node").agg(F.expr("min(depth) AS depth")),
+            _shortest(found.frame.union(longer), least_origin_only),
+            as_table=reach > _SHALLOW_REACH or not (found + spans).is_small,
             found="rooted",
             spans="NOT rooted",
             deepest=f"rooted AND depth = {reach}",
         )
-        if not (step["deepest"].rows and step["spans"].rows):
-            found = step["found"]
-            return Measured(found.frame.drop("rooted"), found.rows, found.size_bytes)
+        found = step["found"]
+        if doubling:
+            spans, stride = step["spans"], 2 * stride
+        if not (step["deepest"].rows and spans.rows):
+            return found.select("origin", "node", "depth"), spans.select("origin", "node", "depth")
+
+
+def _shortest(rows: DataFrame, least_origin_only: bool) -> DataFrame:
+    if not least_origin_only:
+        return rows.groupBy("rooted", "origin", "node").agg(F.expr("min(depth) AS depth"))
+    return (
+        rows.groupBy("rooted", "node", F.expr("if(rooted, NULL, origin)"))
+        .agg(F.expr("min(struct(origin, depth)) AS least"))
+        .select("rooted", "least.origin", "node", "least.depth")
+    )
+
+
+def reachable(edges: DataFrame, starts: DataFrame) -> Measured:
+    """The nodes that each origin reaches, with their least ``depth``; a start itself has depth 0.
+
+    ``edges`` has (source, target) and ``starts`` has distinct (origin, node); nodes may be of any one
+    type. Routes are not listed, so cycles and repeated edges add no rows.
+    """
+    return _traverse(edges, starts)[0]
+
+
+def _least_relatives(edges: DataFrame) -> Measured:
+    """For each node, the least id that reaches it (``above``) and that it reaches (``below``), itself included."""
+    both_ways = edges.selectExpr(
+        """inline(array(
+             named_struct('source', struct(true AS down, source AS id), 'target', struct(true AS down, target AS id)),
+             named_struct('source', struct(false AS down, target AS id), 'target', struct(false AS down, source AS id))
+           ))"""
+    )
+    nodes = both_ways.selectExpr("explode(array(source, target)) AS node").selectExpr("node AS origin", "node")
+    labels, _ = _traverse(both_ways, nodes, least_origin_only=True)
+    relatives = labels.frame.groupBy(F.col("node.id").alias("node")).agg(
+        F.expr("min(if(node.down, origin.id, NULL)) AS above"), F.expr("min(if(node.down, NULL, origin.id)) AS below")
+    )
+    return replace(labels, frame=relatives)
+
+
+def cycle_groups(edges: DataFrame, start: DataFrame) -> DataFrame:
+    """Each ``node`` on a cycle, the least node of its ``group_id``, and whether ``start`` makes it ``reachable``.
+
+    A group is the nodes that can all reach each other; they share their least relatives. An edge whose
+    ends have different ones is on no cycle and is dropped, and where the two relatives are the same
+    node, that node's group is complete. Repeating this settles every edge without pairing up a group's
+    nodes, so a long cycle costs no more than a tree of its size.
+    """
+    reached, spans = _traverse(edges, start.selectExpr("node AS origin", "node"))
+    # Walks of any length begin and end at a node on a cycle, which rules out nearly all of a tree at once.
+    ends = spans.lookup_side()
+    unsettled = checkpoint_measured(
+        edges.join(ends.selectExpr("node AS source"), "source", "left_semi")
+        .join(ends.selectExpr("origin AS target"), "target", "left_semi")
+        .select("source", "target")
+    )
+    members = edges.selectExpr("target AS node", "target AS group_id").limit(0)
+    while unsettled.rows:
+        relatives = _least_relatives(unsettled.frame).lookup_side()
+        within = unsettled.frame.join(relatives.withColumnRenamed("node", "source"), "source").join(
+            relatives.withColumnRenamed("node", "target"), ["target", "above", "below"], "left_semi"
+        )
+        step = checkpoint_subsets(within, as_table=True, settled="above = below", unsettled="above <> below")
+        members = members.union(step["settled"].frame.select("target", "above"))
+        unsettled = step["unsettled"].select("source", "target")
+    from_start = reached.lookup_side().selectExpr("node", "true AS reachable")
+    return members.distinct().join(from_start, "node", "left").fillna({"reachable": False})

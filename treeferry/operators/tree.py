@@ -56,11 +56,15 @@ def routes_from(links: DataFrame, starts: DataFrame) -> Measured:
     return folder_routes(links.where(IS_FOLDER).selectExpr("parent_id", "file_id AS folder_id", "name"), starts)
 
 
+def folder_edges(links: DataFrame) -> DataFrame:
+    """The links to folders, as (source, target)."""
+    return links.where(IS_FOLDER).selectExpr("parent_id AS source", "file_id AS target")
+
+
 def folders_below(links: DataFrame, starts: DataFrame) -> Measured:
     """Each ``start_id`` with every ``folder_id`` at or below it and its least ``depth``."""
-    edges = links.where(IS_FOLDER).selectExpr("parent_id AS source", "file_id AS target")
-    found = reachable(edges, starts.selectExpr("start_id AS origin", "start_id AS node"))
-    return Measured(found.frame.toDF("start_id", "folder_id", "depth"), found.rows, found.size_bytes)
+    found = reachable(folder_edges(links), starts.selectExpr("start_id AS origin", "start_id AS node"))
+    return found.select("origin AS start_id", "node AS folder_id", "depth")
 
 
 def route_ends(links: DataFrame, routes: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,12 +13,23 @@ from treeferry.operators.events import EVENT_ORDER, FILE_EVENTS, log_events
 from treeferry.operators.planning import choose_actions, plan_copies, with_key_claims
 from treeferry.options import ROW_OPTIONS, SyncOptions
 from treeferry.plans.sync import SyncReport, Workspace, run_plan, single_job
-from treeferry.reports.drift import outdated_copies
+from treeferry.reports.drift import outdated_copies, plan_moved_files
 from treeferry.sinks.base import Destination
 from treeferry.sources.base import Source
 from treeferry.storage import save
 
 
+def _run_repair(
+    make_plan: Callable[[], DataFrame],
+    options: SyncOptions,
+    source: Source,
+    destination: Destination,
+    workspace: Workspace,
+) -> SyncReport:
+    job_ids = single_job(workspace.spark, options)
+    return run_plan(make_plan, job_ids, source, destination, workspace, stop_on_error=options.stop_on_error)
+
+
 def restore_missing_objects(
     options: SyncOptions, catalog: DataFrame, source: Source, destination: Destination, workspace: Workspace
 ) -> SyncReport:
@@ -36,8 +49,7 @@ def restore_missing_objects(
         plan = plan_copies(missing.select("dest_key", "file.*"), options)
         return plan.withColumn("action", F.expr("if(file_id IS NULL, 'source_changed', action)"))
 
-    job_ids = single_job(workspace.spark, options)
-    return run_plan(make_plan, job_ids, source, destination, workspace, stop_on_error=options.stop_on_error)
+    return _run_repair(make_plan, options, source, destination, workspace)
 
 
 def refresh_stale_objects(
@@ -57,8 +69,27 @@ def refresh_stale_objects(
     def make_plan() -> DataFrame:
         return plan_copies(outdated_copies(catalog, objects, options), options)
 
-    job_ids = single_job(workspace.spark, options)
-    return run_plan(make_plan, job_ids, source, destination, workspace, stop_on_error=options.stop_on_error)
+    return _run_repair(make_plan, options, source, destination, workspace)
+
+
+def copy_moved_files(
+    options: SyncOptions, catalog: DataFrame, source: Source, destination: Destination, workspace: Workspace
+) -> SyncReport:
+    """Copy renamed and moved files from the source to their new keys, and remember those keys.
+
+    A file whose new key is taken is ``blocked``. Old objects stay, and then show up as orphans.
+    """
+
+    def make_plan() -> DataFrame:
+        state = workspace.state.read()
+        moves = save(plan_moved_files(catalog, state, destination, options))
+        files = moves.selectExpr("file_id", "new_key AS dest_key", "action = 'blocked' AS blocked").join(
+            state.select("file_id", "modified_time", "size"), "file_id"
+        )
+        blocked = plan_copies(files.where("blocked"), options).withColumn("action", F.lit("blocked"))
+        return plan_copies(files.where("NOT blocked"), options).union(blocked)
+
+    return _run_repair(make_plan, options, source, destination, workspace)
 
 
 def last_failures(logs: DataFrame) -> DataFrame:

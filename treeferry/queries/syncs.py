@@ -193,6 +193,15 @@ def refresh_stale_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.results.select("dest_key", "file_id", "status").join(refreshed, "dest_key", "left")
 
 
+def copy_moved_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the main sync's moved files to their new keys, and return the key that the state then has for each."""
+    data = Dataset(spark, data_dir)
+    workspace = data.workspace()
+    report = repairs.copy_moved_files(MAIN_SYNC, data["source_catalog"], data.source(), data.table_store(), workspace)
+    remembered = workspace.state.read().selectExpr("file_id", "dest_key AS state_key")
+    return report.results.selectExpr("file_id", "dest_key AS new_key", "status").join(remembered, "file_id")
+
+
 def retry_failed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the files whose last logged attempt failed, without listing any folder."""
     data = Dataset(spark, data_dir)

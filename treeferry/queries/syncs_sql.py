@@ -1,5 +1,6 @@
 """What the jobs of :mod:`treeferry.queries.syncs` return, in DuckDB's SQL."""
 
+from treeferry.queries.health_sql import PLAN_MOVED_FILES
 from treeferry.queries.shared_sql import (
     DOCUMENTS,
     EVENTS,
@@ -186,6 +187,12 @@ REFRESH_STALE_OBJECTS = statement(
               OR metadata['drive_size'] IS DISTINCT FROM CAST(r.size AS VARCHAR))""",
 )
 
+COPY_MOVED_FILES = f"""
+    SELECT file_id, new_key,
+           CASE WHEN action = 'blocked' THEN 'blocked' WHEN content IS NULL THEN 'failed' ELSE 'uploaded' END AS status,
+           if(status = 'uploaded', new_key, old_key) AS state_key
+    FROM ({PLAN_MOVED_FILES}) LEFT JOIN file_bodies USING (file_id)"""
+
 RETRY_FAILED_FILES = statement(
     JOBS,
     EVENTS,

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treeferry.functions.items import IS_FOLDER, ROOT_ID
-from treeferry.operators.graph import reachable
+from treeferry.operators.graph import cycle_groups, reachable
 from treeferry.operators.skew import with_group_facts
 from treeferry.operators.tree import (
     catalog_links,
     drop_folders,
+    folder_edges,
     folders_below,
     live_files,
     parent_links,
@@ -96,24 +97,10 @@ def unreachable_items(catalog: DataFrame, root_id: str = ROOT_ID) -> DataFrame:
 
 def folder_cycles(catalog: DataFrame, root_id: str = ROOT_ID) -> DataFrame:
     """The untrashed folders that contain themselves, grouped with all that they reach and are reached by."""
-    links = catalog_links(catalog).where(IS_FOLDER)
-    starts = _live_folders(catalog).union(start_at(catalog.sparkSession, root_id))
-    below = folders_below(links, starts).frame
-    above = below.selectExpr("folder_id AS start_id", "start_id AS folder_id")
-    mutual = below.where("depth > 0").join(above, ["start_id", "folder_id"], "left_semi")
-    own_parent = links.where("parent_id = file_id").selectExpr("file_id", "file_id")
-    from_root = below.where(F.col("start_id") == root_id).selectExpr("folder_id", "true AS reachable")
-    return (
-        mutual.select("folder_id", "start_id")
-        .union(own_parent)
-        .groupBy("folder_id")
-        .agg(
-            F.expr("min(least(start_id, folder_id)) AS group_id"),
-            F.expr("1 + count_if(start_id <> folder_id) AS group_size"),
-        )
-        .join(from_root, "folder_id", "left")
-        .fillna({"reachable": False})
-    )
+    root = start_at(catalog.sparkSession, root_id).toDF("node")
+    members = cycle_groups(folder_edges(catalog_links(catalog)), root)
+    sized = with_group_facts(members, ["group_id"], [F.expr("count(*) AS group_size")], ["node"])
+    return sized.selectExpr("node AS folder_id", "group_id", "group_size", "reachable")
 
 
 def duplicate_folders(catalog: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -132,6 +132,10 @@ class Measured:
     def __add__(self, other: Measured) -> Measured:
         return Measured(self.frame.union(other.frame), self.rows + other.rows, self.size_bytes + other.size_bytes)
 
+    def select(self, *expressions: str) -> Measured:
+        """Some of the columns, perhaps renamed. The measured size remains an upper bound."""
+        return replace(self, frame=self.frame.selectExpr(*expressions))
+
     @property
     def is_small(self) -> bool:
         """Whether the rows are within the session's limit for a broadcast."""
@@ -174,11 +178,16 @@ def measure(rows: DataFrame) -> Measured:
     return Measured(rows, *observation.get["size"])
 
 
-def checkpoint_subsets(rows: DataFrame, **conditions: str) -> dict[str, Measured]:
-    """Checkpoint ``rows`` and, in the same pass, measure the subset that meets each SQL condition."""
+def checkpoint_subsets(rows: DataFrame, as_table: bool = False, **conditions: str) -> dict[str, Measured]:
+    """Checkpoint ``rows`` and, in the same pass, measure the subset that meets each SQL condition.
+
+    A plain checkpoint is the quicker for few rows. ``as_table`` writes Parquet instead, which reads
+    faster and also discards Spark's size estimate. Each self-join squares that estimate, so a long
+    loop of plain checkpoints would end up spending its time multiplying huge numbers.
+    """
     observation = Observation()
     metrics = [_size_metric(rows, condition, name) for name, condition in conditions.items()]
-    saved = checkpoint(rows.observe(observation, *metrics))
+    saved = (save if as_table else checkpoint)(rows.observe(observation, *metrics))
     sizes = observation.get
     return {name: Measured(saved.where(condition), *sizes[name]) for name, condition in conditions.items()}
 
