@@ -80,9 +80,10 @@ def test_command_line_copies_a_directory_byte_for_byte(spark, tmp_path, capsys):
 def test_directory_is_packed_into_a_table_store(spark, tmp_path):
     source = directory_source(spark, _write_tree(tmp_path / "source", {"a": b"", "b": b"bytes"}))
     (tmp_path / "source" / "dangling").symlink_to(tmp_path / "nothing")
+    (tmp_path / "source" / os.fsdecode(b"caf\xe9")).touch()
     store = TableStore(spark, str(tmp_path / "store"))
     report = run_sync(OPTIONS, source, store, Workspace(spark, str(tmp_path / "workspace")))
-    assert _statuses(report) == {"a": "uploaded", "b": "uploaded", "dangling": "failed"}
+    assert _statuses(report) == {"a": "uploaded", "b": "uploaded", "dangling": "failed", "caf\\xe9": "failed"}
     assert "not a regular file" in records(report.results.where("status = 'failed'"))[0]["error"]
     assert tuples(store.objects("content"), "dest_key", "content") == [("in/a", b""), ("in/b", b"bytes")]
 

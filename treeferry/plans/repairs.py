@@ -120,7 +120,12 @@ def retry_failed_files(
             .join(present, "file_id", "left")
             .select(
                 *ROW_OPTIONS,
-                *("state_path", "file_id", "path", "modified_time", "size", "present"),
+                "state_path",
+                "file_id",
+                "path",
+                "modified_time",
+                "size",
+                "present",
                 (slash_count(F.col("path")) + 1).alias("depth"),
                 dest_key(F.col("prefix"), F.col("path"), F.col("preserve_path")).alias("dest_key"),
                 F.lit(False).alias("unchanged"),

@@ -16,14 +16,19 @@ def open_filesystem(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def list_directory(filesystem: fs.FileSystem, path: str) -> Iterator[fs.FileInfo]:
-    """A directory's entries, hidden ones included. Local ones are streamed, and symbolic links to folders stay shut."""
+    """A directory's entries, hidden ones included; a local directory is streamed.
+
+    A symbolic link to a folder, or a name that isn't UTF-8, is listed as of unknown type. It then
+    fails by itself instead of ending the listing or leading it in a circle.
+    """
     if not isinstance(filesystem, fs.LocalFileSystem):
         yield from filesystem.get_file_info(fs.FileSelector(path))
         return
     with os.scandir(path) as entries:
         for entry in entries:
-            if entry.is_symlink() and entry.is_dir():
-                yield fs.FileInfo(entry.path, fs.FileType.Unknown)
+            spelled = os.fsencode(entry.path).decode("utf-8", "backslashreplace")
+            if spelled != entry.path or (entry.is_symlink() and entry.is_dir()):
+                yield fs.FileInfo(spelled, fs.FileType.Unknown)
             else:
                 yield filesystem.get_file_info(entry.path)
 

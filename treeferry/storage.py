@@ -52,7 +52,7 @@ def new_folder(spark: SparkSession, label: str, lasting: bool = False) -> str:
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the folders that :func:`new_folder` named within the block, and nothing else."""
+    """Once the block succeeds, remove the folders that :func:`new_folder` named within it, and nothing else."""
     made_here: list[str] = []
     token = _temporary_folders.set(made_here)
     try:
