@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import MagicMock
 
 import pytest
 
@@ -61,6 +62,13 @@ def test_only_a_blocks_own_temporary_tables_are_removed(spark, tmp_path):
     assert [exists(rows) for rows in (before, named, temporary)] == [True, True, False]
 
 
+def test_cluster_without_a_shared_folder_is_refused():
+    cluster = MagicMock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        storage.shared_folder(cluster)
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     folder = storage.shared_folder(spark)
     assert storage.save(spark.range(1)).inputFiles()[0].startswith(f"file://{folder.removeprefix('file:')}/")

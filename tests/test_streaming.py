@@ -70,6 +70,12 @@ def test_shuffled_batches_a_restart_and_a_replay_change_nothing(spark, datasets,
     assert_same_rows(catch_up().toArrow(), run_sql(getattr(streams_sql, name), datasets["awkward"]))
 
 
+def test_operator_state_goes_to_rocksdb_without_changing_the_session(spark, datasets, tmp_path):
+    RunMonitor(spark, str(tmp_path)).catch_up(Dataset(spark, datasets["awkward"]).stream("run_logs"))
+    assert list((tmp_path / "checkpoint" / "state").rglob("*.changelog"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_sync_with_scans_mostly_in_order_and_a_crash_before_the_results(spark, datasets, tmp_path, monkeypatch):
     data = Dataset(spark, datasets["awkward"])
     job = _watch_sync(data, str(tmp_path))

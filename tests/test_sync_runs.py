@@ -77,6 +77,11 @@ def test_command_line_copies_a_directory_byte_for_byte(spark, tmp_path, capsys):
     assert _read_tree(tmp_path / "out" / "lake" / "in") == FILES
 
 
+def test_command_line_writes_a_ready_made_jobs_result(spark, datasets, tmp_path):
+    assert main(["query", "validate_configs", "--data", datasets["awkward"], "--output", str(tmp_path / "out")]) == 0
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 70
+
+
 def test_directory_is_packed_into_a_table_store(spark, tmp_path):
     source = directory_source(spark, _write_tree(tmp_path / "source", {"a": b"", "b": b"bytes"}))
     (tmp_path / "source" / "dangling").symlink_to(tmp_path / "nothing")

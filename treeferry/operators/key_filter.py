@@ -15,6 +15,9 @@ _KEYS_PER_WORD = 4
 _BITS_SET_PER_KEY = 7
 _BYTES_PER_WORD_ROW = 16
 
+# A filter that keeps file bodies out of a shuffle is worth this many times the usual limit for a broadcast.
+_PREFILTER_ALLOWANCE = 16
+
 
 def _with_bits(keys: DataFrame, column: str, words: int) -> DataFrame:
     bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {6 * n}) & 63))" for n in range(_BITS_SET_PER_KEY))
@@ -57,7 +60,7 @@ def prefilter(rows: DataFrame, wanted: Measured, column: str) -> DataFrame:
     It applies when ``wanted`` is too large to broadcast but its filter isn't; otherwise all rows pass.
     """
     words = _word_count(wanted.rows)
-    if wanted.is_small or words * _BYTES_PER_WORD_ROW > broadcast_limit(rows.sparkSession):
+    if wanted.is_small or words * _BYTES_PER_WORD_ROW > _PREFILTER_ALLOWANCE * broadcast_limit(rows.sparkSession):
         return rows
     key_filter = F.broadcast(_build(wanted.frame, column, words))
     return _consult(rows, column, key_filter, words).where("maybe_exists").drop("maybe_exists")

@@ -13,7 +13,7 @@ from treeferry.functions.keys import dest_key
 from treeferry.operators.skew import number_rows
 from treeferry.operators.tree import list_direct_files, list_files, start_at
 from treeferry.options import ROW_OPTIONS, SyncOptions
-from treeferry.storage import checkpoint_subsets, save
+from treeferry.storage import checkpoint_measured, checkpoint_subsets, save
 
 MANIFEST_COLUMNS = ("file_id", "path", "depth", "modified_time", "size", "dest_key")
 
@@ -69,38 +69,36 @@ def job_starts(jobs: DataFrame) -> DataFrame:
     return jobs.groupBy(F.col("folder_id").alias("start_id")).agg(F.expr("bool_or(is_recursive) AS descend"))
 
 
-def fleet_manifest(links: DataFrame, jobs: DataFrame) -> DataFrame:
-    """The files that each of a table of valid jobs selects, with the job's row options and state path.
+def fleet_candidates(links: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The files that match each of a table of valid jobs, with the job's row options, state path and ``max_files``.
 
     All folders are walked together, and a folder that several jobs share is walked once.
     """
-    carried = [*ROW_OPTIONS, "state_path"]
-    prepared = checkpoint_subsets(
-        jobs.select(
-            "folder_id",
-            "is_recursive",
-            "prefix",
-            "preserve_path",
-            "max_files",
-            selection_regex_column(F.col("include_globs"), F.col("exclude_globs")).alias("name_regex"),
-            *carried,
-        ),
-        every="true",
-        limited="max_files IS NOT NULL",
+    carried = [*ROW_OPTIONS, "state_path", "max_files"]
+    name_regex = selection_regex_column(F.col("include_globs"), F.col("exclude_globs")).alias("name_regex")
+    prepared = checkpoint_measured(
+        jobs.select("folder_id", "is_recursive", "prefix", "preserve_path", name_regex, *carried)
     )
-    starts = checkpoint_subsets(job_starts(prepared["every"].frame), deep="descend", shallow="NOT descend")
+    starts = checkpoint_subsets(job_starts(prepared.frame), deep="descend", shallow="NOT descend")
     files = list_direct_files(links, starts["shallow"].lookup_side(), _LISTED_COLUMNS)
     if starts["deep"].rows:
         files = files.unionByName(list_files(links, starts["deep"].frame, _LISTED_COLUMNS))
-    selected = (
-        files.join(prepared["every"].lookup_side(), F.expr("start_id = folder_id AND (is_recursive OR depth = 1)"))
+    return (
+        files.join(prepared.lookup_side(), F.expr("start_id = folder_id AND (is_recursive OR depth = 1)"))
         .where(matches_selection(F.col("name"), F.col("name_regex")))
         .withColumn("dest_key", dest_key(F.col("prefix"), F.col("path"), F.col("preserve_path")))
-        .select(*carried, *MANIFEST_COLUMNS, "max_files")
+        .select(*carried, *MANIFEST_COLUMNS)
     )
-    if not prepared["limited"].rows:
-        return selected.drop("max_files")
-    selected = save(selected)
-    within_limit = number_rows(selected.where("max_files IS NOT NULL"), LISTING_ORDER, ["job_id"])
-    within_limit = within_limit.where("position <= max_files").select(*selected.columns)
-    return selected.where("max_files IS NULL").union(within_limit).drop("max_files")
+
+
+def limit_each_job(candidates: DataFrame) -> DataFrame:
+    """Keep each job's first ``max_files`` rows in listing order. The result is cheap to read repeatedly."""
+    saved = save(candidates)
+    limited = number_rows(saved.where("max_files IS NOT NULL"), LISTING_ORDER, ["job_id"])
+    within_limit = limited.where("position <= max_files").select(*saved.columns)
+    return saved.where("max_files IS NULL").union(within_limit).drop("max_files")
+
+
+def fleet_manifest(links: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The files that each of a table of valid jobs selects."""
+    return limit_each_job(fleet_candidates(links, jobs))

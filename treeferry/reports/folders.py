@@ -128,8 +128,9 @@ def duplicate_folders(catalog: DataFrame) -> DataFrame:
         refine=lambda groups: groups.where("folders > 1"),
     )
     pieces = [f"conv(substr(element, {start}, {_HASH_PIECE_DIGITS}), 16, 10)" for start in (1, 1 + _HASH_PIECE_DIGITS)]
+    candidate_routes = checkpoint_measured(routes.join(candidates.select("start_id"), "start_id"))
     signatures = save(
-        files.join(routes.join(candidates, "start_id", "left_semi"), "folder_id")
+        files.join(candidate_routes.lookup_side(), "folder_id")
         .selectExpr("start_id", "sha2(concat(length(md5_checksum), ':', md5_checksum, prefix, name), 256) AS element")
         .distinct()
         .groupBy(F.col("start_id").alias("folder_id"))
