@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, records, run_sql, tuples, utc
 from treeferry.queries import health, health_sql, history, history_sql, state, state_sql, syncs, syncs_sql
 from treeferry.queries.dataset import Dataset
-from treeferry.reports import forecasts
+from treeferry.reports import capacity, forecasts
 
 
 @pytest.mark.parametrize("dataset", ["sample", "awkward"])
@@ -32,6 +32,15 @@ def test_size_percentiles_are_within_one_percent_in_rank(spark, datasets, datase
             assert any(abs(position - len(group) * share / 100) <= len(group) / 100 + 1 for position in positions)
 
 
+def test_size_percentiles_of_many_files_are_real_sizes_however_large(spark):
+    base, files = 2**60 + 1, 200_000
+    sizes = spark.range(files).selectExpr("'video' AS mime_type", f"{base} + 2 * (id * 7919 % {files}) AS size")
+    (row,) = records(capacity.size_quantiles(sizes))
+    for share in (50, 90, 99):
+        position, remainder = divmod(row[f"p{share}"] - base, 2)
+        assert remainder == 0 and abs(position - files * share / 100) <= files / 100
+
+
 @pytest.mark.parametrize("dataset", ["sample", "awkward"])
 def test_distinct_file_estimates_are_within_five_percent(spark, datasets, dataset):
     counted = run_sql(history_sql.EXACT_DISTINCT_FILES, datasets[dataset]).to_pylist()

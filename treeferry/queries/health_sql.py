@@ -160,7 +160,7 @@ REQUEST_ESTIMATE = statement(
        UNION ALL SELECT 'probe', count(*) FROM run WHERE NOT unchanged
        UNION ALL SELECT 'upload', count(*) FROM run WHERE action = 'copy'
        UNION ALL SELECT 'confirm', count(*) FROM run WHERE action = 'copy'
-       UNION ALL SELECT 'download_chunk', CAST(coalesce(sum(greatest(ceil(size / 8388608), 1)), 0) AS BIGINT)
+       UNION ALL SELECT 'download_chunk', CAST(coalesce(sum(greatest((size - 1) // 8388608 + 1, 1)), 0) AS BIGINT)
                  FROM run WHERE action = 'copy'""",
 )
 

@@ -15,8 +15,9 @@ from treeferry.options import SyncOptions
 from treeferry.sinks.base import Destination
 from treeferry.storage import save
 
-# The rank of an estimated percentile is off by at most the number of files divided by this.
-_PERCENTILE_ACCURACY = 2000
+# A KLL sketch of this size is exact up to as many files, and beyond that off by about 0.1 percent in rank.
+# Unlike percentile_approx, it keeps sizes as whole numbers.
+_SKETCH_SIZE = 4096
 
 
 def sync_backlog(manifest: DataFrame, state: DataFrame) -> DataFrame:
@@ -81,7 +82,8 @@ def size_quantiles(files: DataFrame) -> DataFrame:
         .agg(
             F.expr("count(*) AS files"),
             F.expr("max(size) AS max_size"),
-            F.percentile_approx("size", [0.5, 0.9, 0.99], _PERCENTILE_ACCURACY).alias("sizes"),
+            F.expr(f"kll_sketch_agg_bigint(size, {_SKETCH_SIZE}) AS sketch"),
         )
+        .withColumn("sizes", F.expr("kll_sketch_get_quantile_bigint(sketch, array(0.5D, 0.9D, 0.99D))"))
         .selectExpr("file_type", "files", "max_size", "sizes[0] AS p50", "sizes[1] AS p90", "sizes[2] AS p99")
     )
