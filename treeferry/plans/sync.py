@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,12 +70,21 @@ class Workspace:
 
 @dataclass(frozen=True)
 class SyncReport:
-    """A run's name, its saved row per file, its counts per job, and its totals."""
+    """A run's name, its saved row per file, and the jobs that took part."""
 
     run: str
     results: DataFrame
-    jobs: DataFrame
-    counts: Mapping[str, int]
+    job_ids: DataFrame
+
+    @property
+    def jobs(self) -> DataFrame:
+        """The counts of each job."""
+        return job_summaries(self.results, self.job_ids)
+
+    @cached_property
+    def counts(self) -> Mapping[str, int]:
+        """The counts over all jobs."""
+        return run_summary(self.results).first().asDict()
 
     @property
     def discovered(self) -> int:
@@ -116,10 +126,8 @@ def plan_job(options: SyncOptions, source: Source, destination: Destination, wor
     return plan_actions(manifest, destination if options.keep_existing else None)
 
 
-def _report(run: str, results: DataFrame, job_ids: DataFrame) -> SyncReport:
-    report = SyncReport(run, results, job_summaries(results, job_ids), run_summary(results).first().asDict())
-    logger.info("run %s: discovered %d, failures %d", run, report.discovered, report.failures)
-    return report
+def _log_counts(report: SyncReport) -> None:
+    logger.info("run %s: discovered %d, failures %d", report.run, report.discovered, report.failures)
 
 
 def run_plan(
@@ -136,9 +144,12 @@ def run_plan(
     started_at = datetime.now(timezone.utc).isoformat()
     logger.info("run %s: started", run)
     plan, outcomes = transfer_once(make_plan, source, destination, workspace.journal, run, stop_on_error)
-    report = _report(run, run_results(plan, outcomes), job_ids)
+    report = SyncReport(run, run_results(plan, outcomes), job_ids)
     workspace.state.upsert(uploaded_state(outcomes, workspace.state.key), run)
     workspace.audit.append(audit_lines(report.results, report.jobs, run, started_at), run)
+    # The audit log has the counts already, so they are only computed again for someone who reads them.
+    if logger.isEnabledFor(logging.INFO):
+        _log_counts(report)
     if stop_on_error and (report.failures or report.counts["not_attempted"]):
         raise SyncFailed(report)
     return report
@@ -160,7 +171,8 @@ def run_sync(
 
     if not options.dry_run:
         return run_plan(make_plan, job_ids, source, destination, workspace, run, options.stop_on_error)
-    report = _report(run or new_run_name(), planned_results(save(make_plan())), job_ids)
+    report = SyncReport(run or new_run_name(), planned_results(save(make_plan())), job_ids)
+    _log_counts(report)
     if options.stop_on_error and report.failures:
         raise SyncFailed(report)
     return report
