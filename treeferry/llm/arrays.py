@@ -12,6 +12,7 @@ import zstandard
 
 # A task works on this much text at a time, which keeps its arrays to tens of megabytes.
 SLICE_BYTES = 4 << 20
+ROW_BYTES = 128
 
 # The constants of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -81,23 +82,31 @@ def list_offsets(lists: pa.ListArray) -> np.ndarray:
     return offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows again, in slices with at most ``max_bytes`` of ``text``. A longer text is a slice of its own."""
+def slices(batch: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows again, in slices whose ``sizes`` add up to at most ``SLICE_BYTES``. A larger row stands alone."""
+    ends, start = offsets_of(sizes), 0
+    while start < batch.num_rows:
+        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + SLICE_BYTES, "right")) - 1)
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
+def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices with a bounded amount of ``text``, and a bounded number of rows however short they are."""
     for batch in batches:
-        ends = offsets_of(pc.binary_length(batch["text"]).to_numpy())
-        start = 0
-        while start < batch.num_rows:
-            stop = max(start + 1, int(np.searchsorted(ends, ends[start] + max_bytes, "right")) - 1)
-            yield batch.slice(start, stop - start)
-            start = stop
+        yield from slices(batch, pc.binary_length(batch["text"]).to_numpy() + ROW_BYTES)
+
+
+def concatenated(strings: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
+    """The UTF-8 bytes of all ``strings``, and the offsets of each."""
+    joined = pc.binary_join(as_lists(strings.cast(pa.string()), np.array([0, len(strings)])), "")
+    return joined[0].as_buffer(), offsets_of(pc.binary_length(strings).to_numpy())
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string, the same in every process."""
-    offsets = offsets_of(pc.binary_length(strings).to_numpy())
-    joined = pc.binary_join(as_lists(strings.cast(pa.string()), np.array([0, len(strings)])), "")[0]
-    content = np.frombuffer(joined.as_buffer(), np.uint8)
-    terms = mix((((places(offsets) + 1) << 8) | content).view(np.uint64) * GOLDEN)
+    content, offsets = concatenated(strings)
+    terms = mix((((places(offsets) + 1) << 8) | np.frombuffer(content, np.uint8)).view(np.uint64) * GOLDEN)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms)])
     return mix(sums[offsets[1:]] - sums[offsets[:-1]])
 

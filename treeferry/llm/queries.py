@@ -2,19 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from treeferry.llm.backoff import score_documents
+from treeferry.llm.bpe import encode_documents
+from treeferry.llm.chat import conversation_digests, format_conversations, read_conversations
 from treeferry.llm.decontamination import flag_contaminated
 from treeferry.llm.exact_dedup import DigestIndex
+from treeferry.llm.kneser_ney import classify_quality
 from treeferry.llm.licenses import scan_licenses
 from treeferry.llm.main_text import extract_main_text
+from treeferry.llm.near_dedup import near_duplicate_classes
+from treeferry.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_from_labels
+from treeferry.llm.vocabulary import Vocabulary, tokenizer_file
 from treeferry.storage import new_folder
 
+DOCUMENT_TOKENIZER = "word_bpe_49k.json"
+# Conversations must decode to what was said, case and spacing included.
+CHAT_TOKENIZER = "byte_bpe_50k.json"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode each document, and report its token count and digests of the ids and the decoded text."""
+    vocabulary = Vocabulary(spark, tokenizer_file(DOCUMENT_TOKENIZER))
+    encoded = encode_documents(read_corpus_table(spark, data_dir, "documents"), vocabulary, packed=True, round_trip=True)
+    return encoded.selectExpr("doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256")
+
+
+def audit_chat_format(turns: DataFrame) -> DataFrame:
+    """Format conversations, read them back from their ids and masks, and report digests of what comes out."""
+    vocabulary = Vocabulary(turns.sparkSession, tokenizer_file(CHAT_TOKENIZER))
+    return conversation_digests(read_conversations(format_conversations(turns, vocabulary), vocabulary))
+
+
+def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document against those labelled good, and keep the most fluent nine tenths of each language."""
+    trusted = read_corpus_table(spark, data_dir, "labels").where("quality = 1")
+    return classify_quality(read_corpus_table(spark, data_dir, "documents"), trusted)
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each document whether it holds a benchmark passage, and where."""
     documents, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -35,12 +66,39 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each document in its class of near duplicates."""
+    return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents")).drop("text_key")
+
+
+def _is_held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Train on two thirds of the documents. Neither the texts nor the labels of the held-out third are used."""
+    return train_from_labels(documents.where(~_is_held_out()), labels.where(~_is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document for toxicity, marking those on which the model can be judged."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    scored = score_toxicity(documents, toxicity_model(documents, read_corpus_table(spark, data_dir, "labels")))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a digest index from the documents, and name for each one the copy that stays."""
     index = DigestIndex(spark, new_folder(spark, "digest-index", lasting=True))
     return index.add(read_corpus_table(spark, data_dir, "documents")).drop("text_key")
 
 
+def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document with the trigram counts of the whole corpus."""
+    return score_documents(read_corpus_table(spark, data_dir, "documents"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce each web page to its article."""
     return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
