@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from treeferry.llm.frames import document_texts, text_key, with_findings
 
-# Digits, ASCII letters and everything beyond ASCII. Only A to Z are lower-cased.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are runs of digits, ASCII letters and anything beyond ASCII; only A to Z are lower-cased. The other
+# characters are listed one by one, which Java matches with a table, several times faster than ranges.
+_SEPARATORS = "[" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 # Templates and their vocabulary travel with every task.
 MAX_TEMPLATE_WORDS = 100_000
@@ -36,7 +37,8 @@ class Template:
 
     @property
     def words(self) -> list[str]:
-        return re.findall(WORD, self.text.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)))
+        lowered = self.text.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
+        return [word for word in re.split(_SEPARATORS, lowered) if word]
 
 
 # Set phrases, then telling sentences from the standard notices of common licenses.
@@ -68,9 +70,12 @@ _PREFIX_SCHEMA = (
 )
 
 
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(text, _SEPARATORS), "")
+
+
 def _words() -> Column:
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    return _split(F.translate("text", string.ascii_uppercase, string.ascii_lowercase))
 
 
 def _rarest_first(texts: DataFrame, vocabulary: set[str]) -> list[str]:
@@ -159,7 +164,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
             F.expr("max(containment) AS score"),
         )
     )
-    n_words = F.regexp_count("text", F.lit(f"({WORD})")).cast("long").alias("n_words")
+    n_words = F.size(_split(F.col("text"))).cast("long").alias("n_words")
     return with_findings(document_texts(docs).select("doc_id", text_key(), n_words), found).selectExpr(
         "doc_id",
         "n_words",
