@@ -20,7 +20,8 @@ SALTS = 1024
 _ROW_BITS = 33
 
 
-def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+def salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Add ``_salt``, one of ``SALTS`` values that some columns of the row decide."""
     return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
 
 
@@ -38,16 +39,16 @@ def with_group_facts(
     have, so small groups cost nothing extra. ``refine`` may filter or enrich the one-row-per-group
     table; rows of the groups that it drops are dropped too. ``rows`` is read twice.
     """
-    salted = _salted(rows, spread_by)
+    spread = salted(rows, spread_by)
     facts = (
-        salted.groupBy(*group)
+        spread.groupBy(*group)
         .agg(*aggregates, F.expr(f"collect_set(if({keep}, _salt, NULL)) AS _salt"))
         .where("size(_salt) > 0")
     )
     if refine is not None:
         facts = refine(facts)
     facts = facts.withColumn("_salt", F.explode("_salt"))
-    return salted.where(keep).join(facts, [*group, "_salt"]).drop("_salt")
+    return spread.where(keep).join(facts, [*group, "_salt"]).drop("_salt")
 
 
 def split_repeated(rows: DataFrame, key: Sequence[str], keep: str = "true") -> tuple[DataFrame, DataFrame]:
@@ -74,12 +75,12 @@ def split_repeated(rows: DataFrame, key: Sequence[str], keep: str = "true") -> t
 
 def fan_out_join(rows: DataFrame, other: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """An inner equi-join for many-to-many keys, which deals each key's output over many tasks."""
-    salted = _salted(rows, spread_by)
+    spread = salted(rows, spread_by)
     key = [*on, "_salt"]
-    repeated = salted.select(*key).distinct().join(other, list(on))
+    repeated = spread.select(*key).distinct().join(other, list(on))
     tasks = shuffle_partitions(rows.sparkSession)
     # A fixed partition count keeps adaptive execution from merging inputs whose output is large.
-    return salted.repartition(tasks, *key).join(repeated.repartition(tasks, *key), key).drop("_salt")
+    return spread.repartition(tasks, *key).join(repeated.repartition(tasks, *key), key).drop("_salt")
 
 
 def number_rows(rows: DataFrame, order: Sequence[str | Column], group: Sequence[str] = ()) -> DataFrame:
