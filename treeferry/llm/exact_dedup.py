@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeferry.llm.frames import document_texts, join_documents, save_measured, text_key, without_documents
-from treeferry.operators.skew import with_group_facts
+from treeferry.operators.skew import salted
 from treeferry.storage import matching_paths, save, shuffle_partitions
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -79,23 +79,29 @@ class DigestIndex:
                 F.monotonically_increasing_id().alias("row"),
             )
         )
-        best = F.expr("min(struct(-length, doc_id IS NULL, doc_id, text_key, row)) AS best")
-        new_entries = self.unseen(rows.groupBy("digest").agg(best).select("digest", "best.doc_id"))
+        groups = save(
+            salted(rows, ["row"])
+            .groupBy("digest")
+            .agg(
+                F.expr("min(struct(-length, doc_id IS NULL, doc_id, text_key, row)) AS best"),
+                F.expr("count(*) AS group_size"),
+                F.expr("collect_set(_salt) AS salts"),
+            )
+        )
         with self._catalogued() as table:
-            new_entries.write.insertInto(table)
-        index = self.entries().hint("merge")
-        decided = with_group_facts(
-            rows,
-            ["digest"],
-            [best, F.expr("count(*) AS group_size")],
-            spread_by=["row"],
-            refine=lambda groups: groups.repartition(self.buckets, "digest").join(index, "digest"),
+            self.unseen(groups.select("digest", "best.doc_id")).write.insertInto(table)
+        # A group's decision is repeated for each salt that its rows have, so a huge group meets it in many tasks.
+        decisions = (
+            groups.repartition(self.buckets, "digest")
+            .join(self.entries().hint("merge"), "digest")
+            .selectExpr("digest", "explode(salts) AS _salt", "keep_id", "group_size", "best.row AS best_row")
         )
+        decided = salted(rows, ["row"]).join(decisions, ["digest", "_salt"])
         return decided.selectExpr(
             "doc_id",
             "keep_id",
             "group_size",
-            "row = best.row AND doc_id <=> keep_id AS kept",
+            "row = best_row AND doc_id <=> keep_id AS kept",
             "lower(hex(digest)) AS text_sha256",
             "text_key",
         )
