@@ -39,40 +39,46 @@ THRESHOLD = 0.7
 # A word is described by itself and by its beginnings and endings of these lengths.
 _PREFIX_LENGTHS = (3, 4, 5, 6, 7, 8)
 _SUFFIX_LENGTHS = (3, 4, 5)
+# Each feature has a column for being present, and one for being in at least each of these shares of the words.
+_DENSITIES = np.array([0, 1 / 400, 1 / 150])
 _LEARNING_RATE = 0.1
 _MOMENTUM, _SCALE_DECAY = 0.9, 0.99
 _CERTAIN_LOGIT = 30.0
 
 Batches = Iterator[pa.RecordBatch]
+# The numbers of each row's columns that are set, and the rows' offsets into them.
+Sparse = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class Training:
     """The bounds of the two samples and of the model, and how it is fitted.
 
-    A feature needs ``min_examples`` confirmed examples. ``sparsity`` is the price of a unit of weight,
-    in confirmed examples.
+    Evidence is a log likelihood ratio. A column is used if it has ``sure_evidence`` and nearly all texts
+    with it are toxic, or ``new_evidence`` on the examples that stronger columns leave unexplained.
+    ``sparsity`` is the price of a unit of weight, in confirmed examples.
     """
 
     max_toxic_chars: int = 8_000_000
     max_unlabelled_chars: int = 24_000_000
-    max_features: int = 512
-    min_examples: int = 2
-    sparsity: float = 0.1
-    steps: int = 400
+    max_features: int = 1024
+    sure_evidence: float = 12.0
+    new_evidence: float = 4.0
+    sparsity: float = 0.002
+    steps: int = 200
 
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """A linear model over the presence of sorted feature hashes. No weight is negative: clean text dilutes nothing."""
+    """A linear model with a weight, never negative, for each of the sorted feature hashes at each density."""
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        present, offsets = _present_features(texts, self.features)
-        return _sigmoid(self.bias + np.bincount(owners(offsets), self.weights[present], len(texts)))
+        columns, offsets = _columns(texts, self.features)
+        return _sigmoid(self.bias + np.bincount(owners(offsets), self.weights.ravel()[columns], len(texts)))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -89,20 +95,24 @@ def _word_features(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[applies].view(np.int64), offsets_of(applies.sum(axis=1))
 
 
-def _distinct_per_text(values: np.ndarray, offsets: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each run's distinct values, which are all below ``limit``."""
+def _counted_per_text(values: np.ndarray, offsets: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each run's distinct values, which are all below ``limit``, with their offsets and their counts."""
     pairs = np.sort(owners(offsets).astype(np.int64) * limit + values)
-    pairs = pairs[run_starts(pairs)]
-    return pairs % max(limit, 1), np.searchsorted(pairs, np.arange(len(offsets)) * limit)
+    starts = run_starts(pairs)
+    distinct_offsets = np.searchsorted(pairs[starts], np.arange(len(offsets)) * limit)
+    return pairs[starts] % max(limit, 1), distinct_offsets, np.diff(starts, append=len(pairs))
 
 
-def _present_features(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each text, the positions in ``features`` of those that it has."""
+def _columns(texts: pa.Array, features: np.ndarray) -> Sparse:
+    """For each text, the columns of the ``features`` that it has, at every density that it reaches."""
     words = split_words(texts)
     hashes, offsets = _word_features(words.vocabulary)
     found, positions = find(features, hashes)
     hits, ends = take_runs(positions, offsets_of(found)[offsets], words.codes)
-    return _distinct_per_text(hits, ends[words.offsets], len(features))
+    present, offsets, counts = _counted_per_text(hits, ends[words.offsets], len(features))
+    reaches = (counts / np.diff(words.offsets)[owners(offsets)])[:, None] >= _DENSITIES
+    columns = present[:, None] * len(_DENSITIES) + np.arange(len(_DENSITIES))
+    return columns[reaches], offsets_of(reaches.sum(axis=1))[offsets]
 
 
 def _feature_counts(texts: DataFrame) -> DataFrame:
@@ -113,15 +123,15 @@ def _feature_counts(texts: DataFrame) -> DataFrame:
             words = split_words(rows["text"])
             hashes, offsets = _word_features(words.vocabulary)
             features, numbers = np.unique(hashes, return_inverse=True)
-            codes, text_offsets = _distinct_per_text(words.codes, words.offsets, len(words.vocabulary))
+            codes, text_offsets, _ = _counted_per_text(words.codes, words.offsets, len(words.vocabulary))
             hits, ends = take_runs(numbers, offsets, codes)
-            present, _ = _distinct_per_text(hits, ends[text_offsets], len(features))
+            present = _counted_per_text(hits, ends[text_offsets], len(features))[0]
             yield pa.record_batch({"feature": features, "texts": np.bincount(present, minlength=len(features))})
 
     return texts.mapInArrow(count, "feature BIGINT, texts BIGINT")
 
 
-def _select_features(toxic: DataFrame, unlabelled: DataFrame, training: Training) -> np.ndarray:
+def _candidate_features(toxic: DataFrame, unlabelled: DataFrame, training: Training) -> np.ndarray:
     """The features most surely more common in confirmed examples, by a likelihood-ratio test."""
     toxic_chars, other_chars = (texts.agg(F.sum(F.length("text") + 1)).first()[0] or 1 for texts in (toxic, unlabelled))
     share = toxic_chars / (toxic_chars + other_chars)
@@ -131,7 +141,7 @@ def _select_features(toxic: DataFrame, unlabelled: DataFrame, training: Training
         .union(_feature_counts(unlabelled).selectExpr("feature", "0L", "texts"))
         .groupBy("feature")
         .agg(F.expr("sum(toxic) AS toxic"), F.expr("sum(other) AS other"))
-        .where(f"toxic >= {training.min_examples} AND toxic > {share}D * (toxic + other)")
+        .where(f"toxic > 1 AND toxic > {share}D * (toxic + other)")
     )
     evidence = F.expr(
         f"toxic * ln(toxic / ({share}D * (toxic + other)))"
@@ -141,30 +151,48 @@ def _select_features(toxic: DataFrame, unlabelled: DataFrame, training: Training
     return np.sort(best.toArrow()["feature"].to_numpy())
 
 
-def _examples(texts: DataFrame, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _examples(texts: DataFrame, features: np.ndarray) -> Sparse:
     """A sample as a sparse matrix, its rows in a fixed order so that training repeats exactly."""
 
     def describe(batches: Batches) -> Batches:
         for rows in text_slices(batches):
-            present, offsets = _present_features(rows["text"], features)
+            present, offsets = _columns(rows["text"], features)
             yield pa.record_batch({"key": rows["key"], "present": as_lists(present.astype(np.int32), offsets)})
 
-    described = texts.select(F.xxhash64("text").alias("key"), "text").mapInArrow(describe, "key BIGINT, present ARRAY<INT>")
+    keyed = texts.select(F.xxhash64("text").alias("key"), "text")
+    described = keyed.mapInArrow(describe, "key BIGINT, present ARRAY<INT>")
     present = described.toArrow().sort_by("key")["present"].combine_chunks()
     return present.flatten().to_numpy(), list_offsets(present)
 
 
+def _telling_columns(toxic: Sparse, unlabelled: Sparse, width: int, prior: float, training: Training) -> np.ndarray:
+    """Which columns to fit. Among thousands, some always suit a few examples by chance."""
+    samples = [(columns, owners(offsets), np.ones(len(offsets) - 1, bool)) for columns, offsets in (toxic, unlabelled)]
+
+    def evidence(least_toxic_share: float) -> np.ndarray:
+        hits, others = (np.bincount(columns[left[rows]], minlength=width) for columns, rows, left in samples)
+        toxic_left, others_left = (max(left.sum(), 1) for _, _, left in samples)
+        rate = np.maximum(hits + others, 1) / (toxic_left + others_left)
+        ratio = hits * np.log(np.maximum(hits, 1) / (rate * toxic_left))
+        ratio += others * np.log(np.maximum(others, 1) / (rate * others_left))
+        is_toxic = prior * hits / (len(toxic[1]) - 1) >= least_toxic_share * others / (len(unlabelled[1]) - 1)
+        return np.where((hits > 1) & (hits > rate * toxic_left) & is_toxic, ratio, 0)
+
+    telling = evidence(least_toxic_share=0.9) >= training.sure_evidence
+    while (fresh := evidence(least_toxic_share=0.5)).max(initial=0) > training.new_evidence:
+        best = fresh.argmax()
+        telling[best] = True
+        for columns, rows, left in samples:
+            left[rows[columns == best]] = False
+    return telling
+
+
 def fit_non_negative_pu(
-    toxic: tuple[np.ndarray, np.ndarray],
-    unlabelled: tuple[np.ndarray, np.ndarray],
-    n_features: int,
-    prior: float,
-    training: Training = Training(),
+    toxic: Sparse, unlabelled: Sparse, width: int, prior: float, training: Training = Training()
 ) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the non-negative PU risk with the sigmoid loss, by projected Adam steps.
 
-    Each sample is its rows' feature numbers and their offsets. Whenever the estimated risk on clean
-    text is negative, the step raises it instead.
+    Whenever the estimated risk on clean text is negative, the step raises it instead.
     """
     n_toxic, n_unlabelled = len(toxic[1]) - 1, len(unlabelled[1]) - 1
     columns = np.concatenate([toxic[0], unlabelled[0]])
@@ -172,12 +200,12 @@ def fit_non_negative_pu(
     toxic_mass = np.repeat([prior / n_toxic, 0], [n_toxic, n_unlabelled])
     clean_mass = np.repeat([0, 1 / n_unlabelled], [n_toxic, n_unlabelled]) - toxic_mass
     price = training.sparsity * prior / n_toxic
-    bias = math.log(prior / (1 - prior))
-    weights, momentum, scale = np.zeros((3, n_features))
+    bias = math.log(prior / max(1 - prior, prior))
+    weights, momentum, scale = np.zeros((3, width))
     for step in range(1, training.steps + 1):
         scores = _sigmoid(bias + np.bincount(rows, weights[columns], len(toxic_mass)))
         mass = clean_mass - toxic_mass if clean_mass @ scores >= 0 else -clean_mass
-        gradient = np.bincount(columns, (mass * scores * (1 - scores))[rows], n_features) + price
+        gradient = np.bincount(columns, (mass * scores * (1 - scores))[rows], width) + price
         momentum += (1 - _MOMENTUM) * (gradient - momentum)
         scale += (1 - _SCALE_DECAY) * (gradient**2 - scale)
         direction = momentum / (1 - _MOMENTUM**step) / (np.sqrt(scale / (1 - _SCALE_DECAY**step)) + 1e-12)
@@ -191,20 +219,23 @@ def train_model(
     """Learn from the documents whose ``doc_id`` is among ``toxic_ids``, with all of ``docs`` as unlabelled text.
 
     ``prior`` is the share of toxic documents in the corpus. Both samples are bounded by ``training`` and
-    hold each text once. Without an example, or with a prior of 0, the model scores every text 0.
+    hold each text once. Without an example, or with a prior of 0, the model scores every text next to 0.
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior is a share, from 0 to 1")
-    untrained = ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -math.inf)
     with temporary_tables(docs.sparkSession):
         toxic = sample_texts(docs, training.max_toxic_chars, toxic_ids)
         unlabelled = sample_texts(docs, training.max_unlabelled_chars)
-        features = _select_features(toxic, unlabelled, training)
+        features = _candidate_features(toxic, unlabelled, training)
         samples = _examples(toxic, features), _examples(unlabelled, features)
     if not prior or min(len(offsets) for _, offsets in samples) == 1:
-        return untrained
-    weights, bias = fit_non_negative_pu(*samples, len(features), min(prior, 0.5), training)
-    return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
+        return ToxicityModel(features[:0], np.zeros((0, len(_DENSITIES))), -math.inf)
+    width = len(features) * len(_DENSITIES)
+    telling = _telling_columns(*samples, width, prior, training)
+    samples = [(columns[telling[columns]], offsets_of(telling[columns])[offsets]) for columns, offsets in samples]
+    weights, bias = fit_non_negative_pu(*samples, width, prior, training)
+    weights = weights.reshape(-1, len(_DENSITIES))
+    return ToxicityModel(features[weights.any(axis=1)], weights[weights.any(axis=1)], bias)
 
 
 def train_from_labels(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
