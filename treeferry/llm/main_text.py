@@ -36,9 +36,9 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:=|\s*$|\s+\w+=)|aria-hidden=["']?true|
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BOXES = frozenset("article body div main td".split())
 _PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
-_FURNITURE = frozenset("aside button dialog footer form header menu nav select svg".split())
+_FURNITURE = frozenset("aside button dialog footer header menu nav select svg".split())
 _BLOCKS = (_BOXES | _PROSE | _FURNITURE - {"button", "select", "svg"}) | frozenset(
-    "address br caption center dd details dl dt figcaption figure hr li ol section summary table th tr ul".split()
+    "address br caption center dd details dl dt figcaption figure form hr li ol section summary table th tr ul".split()
 )
 _FURNITURE_NAMES = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
@@ -55,26 +55,43 @@ class _Element:
     tag: str
     first_line: int = 0
     hidden: bool = False
+    form: bool = False
     link: bool = False
     prose: bool = False
+    title: bool = False
     article: int | None = None
 
+    def child(self, tag: str, attributes: str, line: int) -> _Element:
+        """Some sites wrap whole pages in a form, so a declared article ends a form's hiding."""
+        declares = tag in ("article", "main")
+        return _Element(
+            tag,
+            line,
+            hidden=self.hidden or _is_furniture(tag, attributes, self.article is not None),
+            form=tag == "form" or self.form and not declares,
+            link=self.link or tag == "a",
+            prose=self.prose or tag in _PROSE,
+            title=self.title or tag == "h1",
+            article=line if declares else self.article,
+        )
+
 
 class _Line(NamedTuple):
     """A block's text. ``article`` is the first line of the article or main element that holds it."""
 
-    text: str
-    article: int | None
+    text: str = ""
+    article: int | None = None
+    title: bool = False
 
 
-def _is_furniture(tag: str, attributes: str, parent: _Element) -> bool:
+def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in ("html", "body", "main"):
         return False
-    names = {name for value in _NAMING.findall(attributes) for name in re.findall("[a-z]+", value.lower())}
-    if parent.article is not None and (tag == "header" or "header" in names):
-        return bool((names - {"header"}) & _FURNITURE_NAMES)
-    names_layout = bool(names & {"has", "no", "with"})
-    return tag in _FURNITURE or bool(_HIDDEN.search(attributes)) or bool(names & _FURNITURE_NAMES and not names_layout)
+    naming = " ".join(_NAMING.findall(attributes))
+    names = {*re.findall("[a-z]+", naming.lower()), *map(str.lower, re.findall("[A-Z]?[a-z]+", naming))}
+    # An article's own header holds its title, and "has-sidebar" describes a layout rather than a sidebar.
+    kinds = {tag} & _FURNITURE | (set() if names & {"has", "no", "with"} else names & _FURNITURE_NAMES)
+    return bool(kinds - {"header"} if in_article else kinds) or bool(_HIDDEN.search(attributes))
 
 
 def _tokens(page: str) -> Iterator[tuple[str, bool, str, str]]:
@@ -86,37 +103,32 @@ def _tokens(page: str) -> Iterator[tuple[str, bool, str, str]]:
     yield page[at:], False, "br", ""
 
 
-def _strip_markup(page: str) -> tuple[list[_Line], set[int]]:
-    """The page's lines, and the numbers of those before which a box of several blocks begins or ends."""
-    lines, borders, pending, link_chars = [], set(), [], 0
+def _strip_markup(page: str) -> tuple[list[_Line], list[range]]:
+    """The page's lines, and which of them each layout box of several blocks holds, inner boxes first."""
+    lines, boxes, pending, link_chars = [], [], [], 0
     stack, open_tags = [_Element("")], Counter()
     for text, closes, tag, attributes in _tokens(page):
         current = stack[-1]
-        if text and not current.hidden:
+        if text and not (current.hidden or current.form):
             pending.append(html.unescape(text))
             link_chars += len(pending[-1].strip()) * current.link
         if tag in _BLOCKS:
             if line := " ".join("".join(pending).split()):
                 is_menu = link_chars > _MAX_LINK_SHARE * len(line) and not current.prose
-                lines.append(_Line("" if is_menu else line, current.article))
+                lines.append(_Line("" if is_menu else line, current.article, current.title))
             pending, link_chars = [], 0
         ended = tag if closes or tag in ("a", "p") else "p" if tag in _BLOCKS - _VOID else ""
         while open_tags[ended]:
             element = stack.pop()
             open_tags[element.tag] -= 1
             if element.tag in _BOXES and (element.tag == "article" or len(lines) - element.first_line > 1):
-                borders |= {element.first_line, len(lines)}
+                boxes.append(range(element.first_line, len(lines)))
             if element.tag == ended:
                 break
         if tag and not closes and tag not in _VOID and not (attributes.endswith("/") and tag != "a"):
-            parent = stack[-1]
-            hidden = parent.hidden or _is_furniture(tag, attributes, parent)
-            article = len(lines) if tag in ("article", "main") else parent.article
-            stack.append(
-                _Element(tag, len(lines), hidden, parent.link or tag == "a", parent.prose or tag in _PROSE, article)
-            )
+            stack.append(stack[-1].child(tag, attributes, len(lines)))
             open_tags[tag] += 1
-    return lines, borders | {element.first_line for element in stack if element.tag in _BOXES}
+    return lines, boxes + [range(element.first_line, len(lines)) for element in stack[::-1] if element.tag in _BOXES]
 
 
 def _dense_regions(lengths: list[int], window: int, surge: int) -> list[range]:
@@ -140,25 +152,33 @@ def _dense_regions(lengths: list[int], window: int, surge: int) -> list[range]:
 
 def main_text(page: str, window: int = 3, surge: int = 80) -> str:
     """One page's article, a block per line."""
-    stripped, borders = _strip_markup(page)
-    declared = any(line.text and line.article is not None for line in stripped)
-    lines: list[_Line] = []
-    for number, line in enumerate(stripped):
-        within_article = declared and number and line.article == stripped[number - 1].article
-        if number in borders and not within_article:
-            lines += [_Line("", None)] * window
-        lines.append(_Line("", None) if declared and line.article is None else line)
-    lengths = [len(line.text) for line in lines]
+    lines, boxes = _strip_markup(page)
+    if any(line.text and line.article is not None for line in lines):
+        lines = [line if line.article is not None else _Line() for line in lines]
+    borders = {number for box in boxes for number in (box.start, box.stop)}
+    lengths, numbers = [], []
+    for number, line in enumerate(lines):
+        goes_on = line.article is not None and number > 0 and line.article == lines[number - 1].article
+        gap = window if number in borders and not goes_on else 0
+        lengths += [0] * gap + [len(line.text)]
+        numbers += [number] * (gap + 1)
     regions = _dense_regions(lengths, window, surge)
     if not regions:
         return ""
     densest = max(regions, key=lambda region: sum(lengths[region.start : region.stop]))
-    article = lines[densest.stop - 1].article
+    first = next(place for place in densest if lengths[place])
+    kept = _whole_article(range(numbers[first], numbers[densest.stop - 1] + 1), lines, boxes)
+    return "\n".join(line.text for line in lines[kept.start : kept.stop] if line.text)
+
+
+def _whole_article(region: range, lines: list[_Line], boxes: list[range]) -> range:
+    """Go on over the dives that links or inner boxes cause within one article: a declared one, or a titled box."""
+    article = lines[region.start].article
     if article is not None:
-        # A list of links may interrupt a declared article, which then goes on to its last dive.
-        parts = [part for part in _dense_regions(lengths, window, 1) if lines[part.stop - 1].article == article]
-        densest = range(parts[0].start, parts[-1].stop)
-    return "\n".join(line.text for line in lines[densest.start : densest.stop] if line.text)
+        own = [number for number, line in enumerate(lines) if line.article == article]
+        return range(min(own[0], region.start), max(own[-1] + 1, region.stop))
+    titled = (box for box in boxes if region.start in box and region[-1] in box and lines[box.start].title)
+    return region if any(lines[number].title for number in region) else next(titled, region)
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> DataFrame:
