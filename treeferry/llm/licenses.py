@@ -7,13 +7,14 @@ discard most candidates before the overlap is counted. Everything runs as Spark
 
 from __future__ import annotations
 
+import json
 import math
 import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeferry.llm.frames import document_texts, text_key, with_findings
@@ -56,7 +57,7 @@ TEMPLATES = (
     Template("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
     Template("cc0", "CC0 1.0 Universal Public Domain Dedication"),
     Template("gpl", "This program is free software: you can redistribute it and/or modify it under the GNU GPL"),
-    Template("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"),
+    Template("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose"),
     Template("lgpl", "GNU Lesser General Public License"),
     Template("mit", "Released under the MIT License"),
     Template("mit", "Licensed under the MIT License"),
@@ -66,7 +67,8 @@ TEMPLATES = (
 )
 
 _PREFIX_SCHEMA = (
-    "word STRING, template INT, label STRING, phrase ARRAY<STRING>, wanted ARRAY<STRING>, needed INT, words_left INT"
+    "ARRAY<STRUCT<word STRING, template INT, label STRING, phrase ARRAY<STRING>, wanted ARRAY<STRING>, "
+    "needed INT, words_left INT>>"
 )
 
 
@@ -85,7 +87,7 @@ def _rarest_first(texts: DataFrame, vocabulary: set[str]) -> list[str]:
     return sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
 
 
-def _prefix_rows(templates: Sequence[Template], order: list[str], threshold: float) -> list[tuple]:
+def _prefixes(spark: SparkSession, templates: Sequence[Template], order: list[str], threshold: float) -> DataFrame:
     """Each template under each word of its prefix: if a block lacks them all, too few words remain."""
     rank = {word: position for position, word in enumerate(order)}
     rows = []
@@ -93,11 +95,12 @@ def _prefix_rows(templates: Sequence[Template], order: list[str], threshold: flo
         wanted = sorted(set(template.words), key=rank.get)
         needed = len(wanted) if template.phrase else math.ceil(round(threshold * len(wanted), 9))
         phrase = template.words if template.phrase else None
+        shared = {"template": number, "label": template.label, "phrase": phrase, "wanted": wanted, "needed": needed}
         rows += [
-            (word, number, template.label, phrase, wanted, needed, len(wanted) - position)
+            {**shared, "word": word, "words_left": len(wanted) - position}
             for position, word in enumerate(wanted[: len(wanted) - needed + 1])
         ]
-    return rows
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), _PREFIX_SCHEMA)))
 
 
 def block_stride(templates: Sequence[Template]) -> int:
@@ -117,7 +120,7 @@ def find_notices(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, thr
         raise ValueError(f"need a threshold in (0, 1] and templates with 1 to {MAX_TEMPLATE_WORDS} words in all")
     texts, stride = document_texts(docs), block_stride(templates)
     order = _rarest_first(texts, {word for template in templates for word in template.words})
-    prefixes = docs.sparkSession.createDataFrame(_prefix_rows(templates, order, threshold), _PREFIX_SCHEMA)
+    prefixes = _prefixes(docs.sparkSession, templates, order, threshold)
     block_words = (
         texts.select("doc_id", text_key(), _words().alias("words"))
         .withColumn("block_start", F.expr(f"explode_outer(sequence(0, greatest(size(words) - 1, 0), {stride}))"))
