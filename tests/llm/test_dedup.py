@@ -89,7 +89,8 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, tile_size):
             family.append(edited)
         texts += [" ".join(words) for words in family]
     long_text = " ".join(prose(rng, 40_000))
-    texts += [None, "", "?!", "Two words", "two, WORDS!", "two swords", "la " * 400, "la " * 380, long_text, long_text[9:]]
+    texts += [None, "", "?!", "Two words", "two, WORDS!", "two swords"]
+    texts += ["la " * 400, "la " * 380, long_text, long_text[9:]]
     rng.shuffle(texts)
     rows = [*enumerate(texts), (0, texts[0])]
     similarity = Similarity(bands=40, samples_per_band=4, rare_share=0.1, tile_size=tile_size)

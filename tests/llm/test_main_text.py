@@ -18,9 +18,10 @@ PAGES = "page_id BIGINT, url STRING, html STRING"
 LAYOUTS = {
     "semantic": f"<header><p>Daily News</p></header><nav>{LINKS}</nav><main><article>{STORY}</article>"
     f"<section id=comments>{REMARK * 5}</section></main><aside>{REMARK}</aside><footer>© News</footer>",
-    "named boxes": f"<div class='cookie-notice'>{REMARK}</div><div class='page has-sidebar'><div class=post>{STORY}</div>"
-    f"<div id='sideBar'>{REMARK * 4}</div><div class='commentList'>{REMARK * 4}</div></div>",
-    "unnamed boxes": f"<div>{LINKS}</div><div>Buy boots now</div><div>{STORY}</div><div>{REMARK}<p>Ann</p></div><div>©</div>",
+    "named boxes": f"<div class='cookie-notice'>{REMARK}</div><div class='page has-sidebar'>"
+    f"<div class=post>{STORY}</div><div id='sideBar'>{REMARK * 4}</div><div class='commentList'>{REMARK * 4}</div></div>",
+    "unnamed boxes": f"<div>{LINKS}</div><div>Buy boots now</div><div>{STORY}</div>"
+    f"<div>{REMARK}<p>Ann</p></div><div>©</div>",
     "a box per paragraph": f"{LINKS}<div>{''.join(f'<div>{block}</div>' for block in BLOCKS)}</div><div>Imprint</div>",
     "table": f"<table><tr><td>{LINKS}</td><td>{STORY}</td><td>Weather</td></tr></table>",
     "interrupted": f"<article><header><h1>Flood</h1></header><p>{FIRST}</p><div class='ad'>{REMARK}</div>{LINKS}"
@@ -39,7 +40,8 @@ def test_only_the_article_is_left(layout):
 
 
 def test_references_are_decoded_once_and_white_space_is_folded():
-    assert main_text("<p>  a&amp;amp;\n\t<b>b</b>c &#x1F600; 1 < 2 &lt;p&gt;<br>next") == "a&amp; bc 😀 1 < 2 <p>\nnext"
+    page = "<p>  a&amp;amp;\n\t<b>b</b>c &#x1F600; 1 < 2 &lt;p&gt;<br>next"
+    assert main_text(page) == "a&amp; bc 😀 1 < 2 <p>\nnext"
 
 
 def test_the_first_of_equal_regions_wins():
@@ -48,7 +50,8 @@ def test_the_first_of_equal_regions_wins():
 
 def test_every_row_gets_its_whole_text(spark):
     long_page = "<div>" * 5000 + f"<p>{FIRST}</p>" * 20_000
-    rows = [(1, "u", None), (2, None, ""), (3, "u", LINKS), (None, "u", "😀"), (4, "u", "x"), (4, "u", "x"), (5, "u", long_page)]
+    rows = [(1, "u", None), (2, None, ""), (3, "u", LINKS), (None, "u", "😀")]
+    rows += [(4, "u", "x"), (4, "u", "x"), (5, "u", long_page)]
     extracted = extract_main_text(frame(spark, PAGES, rows).selectExpr("*", "1 AS text", "2 AS n_chars"))
     assert tuples(extracted) == [
         (1, "u", "", 0),

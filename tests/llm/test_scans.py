@@ -42,8 +42,9 @@ def test_odd_rows_and_a_leak_at_the_end_of_a_very_long_text(spark, no_broadcasts
     rng = random.Random(8)
     item = " ".join(prose(rng, 20))
     benchmark = frame(spark, BENCHMARK, [(1, item), (1, item), (2, None), (None, "")])
-    docs = documents(spark, [(1, None), (2, ""), (3, "x " * 300_000 + item), (None, item), (4, item), (4, item), (4, "y")])
-    spans = flag_contaminated(docs, benchmark).selectExpr("doc_id", "contaminated", "`overlaps`.first_word", "item_share")
+    rows = [(1, None), (2, ""), (3, "x " * 300_000 + item), (None, item), (4, item), (4, item), (4, "y")]
+    docs = documents(spark, rows)
+    spans = flag_contaminated(docs, benchmark).select("doc_id", "contaminated", "overlaps.first_word", "item_share")
     clean, whole = (False, [], 0.0), (True, [0], 1.0)
     assert tuples(spans) == [
         (1, *clean), (2, *clean), (3, True, [300_000], 1.0), (4, *clean), (4, *whole), (4, *whole), (None, *whole)

@@ -107,7 +107,8 @@ def test_conversations_survive_the_round_trip(spark):
     rendered = tuples(formatted, "conv_id", "text")
     assert set(digests) == {1, 2, 3, 4, 5, None}
     for conv_id, found in digests.items():
-        turns = sorted((turn is None, turn, role or "", text or "") for owner, turn, role, text in rows if owner == conv_id)
+        own = [row[1:] for row in rows if row[0] == conv_id]
+        turns = sorted((turn is None, turn, role or "", text or "") for turn, role, text in own)
         loss = "".join(text for _, _, role, text in turns if role == "assistant")
         assert found == {
             "conv_id": conv_id,

@@ -188,16 +188,19 @@ def score_blocks(docs: WordBlocks, model: CountTables, alpha: float = 0.4) -> Da
 
     with shuffles_released(docs.frame.sparkSession):
         found = [save(_joined_counts(docs, table, shards, length)) for length, table in enumerate(model.tables, 1)]
-    by_block = docs.frame.groupBy("block").cogroup(reduce(lambda first, second: first.union(second), found).groupBy("block"))
+    counts = reduce(lambda first, second: first.union(second), found)
+    by_block = docs.frame.groupBy("block").cogroup(counts.groupBy("block"))
     return by_block.applyInArrow(add_up, _SCORE_SCHEMA).withColumn(
         "log10_per_token", F.expr("log10_score / (n_words + 1)")
     )
 
 
-def score_documents(docs: DataFrame, reference: DataFrame | None = None, order: int = 3, min_count: int = 2) -> DataFrame:
-    """Score documents as :func:`score_blocks` does, with the counts of all of ``reference`` or of their own corpus.
+def score_documents(
+    docs: DataFrame, counted: DataFrame | None = None, order: int = 3, min_count: int = 2
+) -> DataFrame:
+    """Score documents as :func:`score_blocks` does, with the counts of all of ``counted`` or of their own corpus.
 
-    An empty ``docs`` gives no rows; with an empty ``reference`` every word is unknown.
+    An empty ``docs`` gives no rows; with an empty ``counted`` every word is unknown.
     """
     blocks = word_blocks(docs)
-    return score_blocks(blocks, count_ngrams(blocks if reference is None else word_blocks(reference), order, min_count))
+    return score_blocks(blocks, count_ngrams(blocks if counted is None else word_blocks(counted), order, min_count))

@@ -177,7 +177,7 @@ def read_conversations(
             for rows in slices(batch, 4 * np.diff(list_offsets(batch["input_ids"]))):
                 yield _read_back(vocabulary.codec(), template, rows)
 
-    schema = f"{_PART_SCHEMA}, turns ARRAY<STRUCT<role: STRING, text: STRING>>, loss_text STRING, formatted_chars BIGINT"
+    schema = f"{_PART_SCHEMA}, turns ARRAY<STRUCT<role STRING, text STRING>>, loss_text STRING, formatted_chars BIGINT"
     return formatted.select(*_PART_KEY, "input_ids", "loss_mask").mapInArrow(read, schema)
 
 

@@ -66,7 +66,8 @@ def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
     """Left-join one row of ``findings`` per (``doc_id``, ``text_key``) to narrow rows with the same two columns."""
     found = findings.withColumnsRenamed({"doc_id": "found_id", "text_key": "found_key"})
-    return rows.join(found, F.expr("doc_id <=> found_id AND text_key = found_key"), "left").drop("found_id", "found_key")
+    same_document = F.expr("doc_id <=> found_id AND text_key = found_key")
+    return rows.join(found, same_document, "left").drop("found_id", "found_key")
 
 
 def sample_texts(docs: DataFrame, max_chars: int, among: DataFrame | None = None) -> DataFrame:

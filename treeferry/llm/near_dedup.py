@@ -100,7 +100,7 @@ def _sketches(texts: DataFrame, rarity: Broadcast, similarity: Similarity) -> Da
             keys = minhash.band_keys(minhash.weighted_samples(shingles, weights, len(rows), size), similarity.bands)
             counts = np.bincount(shingles.text, shingles.times, len(rows)).astype(np.int64)
             buckets = as_lists(keys[counts > 0].ravel(), offsets_of((counts > 0) * similarity.bands))
-            yield rows.drop_columns("text").append_column("shingles", pa.array(counts)).append_column("buckets", buckets)
+            yield pa.record_batch({**{name: rows[name] for name in _TEXT}, "shingles": counts, "buckets": buckets})
 
     return texts.select("doc_id", text_key(), "text").mapInArrow(sketch, _SKETCH_SCHEMA)
 

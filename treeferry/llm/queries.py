@@ -29,9 +29,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and report its token count and digests of the ids and the decoded text."""
+    documents = read_corpus_table(spark, data_dir, "documents")
     vocabulary = Vocabulary(spark, tokenizer_file(DOCUMENT_TOKENIZER))
-    encoded = encode_documents(read_corpus_table(spark, data_dir, "documents"), vocabulary, packed=True, round_trip=True)
-    return encoded.selectExpr("doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256")
+    return encode_documents(documents, vocabulary, packed=True, round_trip=True).selectExpr(
+        "doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+    )
 
 
 def audit_chat_format(turns: DataFrame) -> DataFrame:

@@ -97,7 +97,8 @@ class Codec:
         ids = np.concatenate([self._known_ids, new_ids])
         offsets = np.concatenate([self._known_offsets, self._known_offsets[-1] + new_offsets[1:]])
         if len(offsets) <= _MAX_REMEMBERED_PIECES and self._known.nbytes + new_pieces.nbytes <= _MAX_REMEMBERED_BYTES:
-            self._known, self._known_ids, self._known_offsets = pa.concat_arrays([self._known, new_pieces]), ids, offsets
+            self._known = pa.concat_arrays([self._known, new_pieces])
+            self._known_ids, self._known_offsets = ids, offsets
         encoded, ends = take_runs(ids, offsets, numbers[distinct.indices.to_numpy()])
         return encoded, ends[first_pieces]
 
@@ -119,8 +120,8 @@ class Codec:
         ids, offsets = ids[known], offsets_of(known)[list_offsets(id_lists)]
         if self._spelling is not None:
             return pc.binary_join(as_lists(self._spelling.take(ids), offsets), " ")
-        texts = [self._tokenizer.decode(run.tolist(), skip_special_tokens=False) for run in np.split(ids, offsets[1:-1])]
-        return pa.array(texts[: len(id_lists)], pa.string())
+        runs = (ids[start:stop].tolist() for start, stop in zip(offsets, offsets[1:]))
+        return pa.array([self._tokenizer.decode(run, skip_special_tokens=False) for run in runs], pa.string())
 
 
 class Vocabulary:

@@ -49,8 +49,8 @@ def shingle(texts: pa.Array, width: int) -> Shingles:
     is_end = place >= np.minimum(lengths, width)[text] - 1
     both = np.sort(text[is_end].astype(np.uint64) << _HASH_BITS | runs[is_end] >> _TEXT_BITS)
     starts = run_starts(both)
-    distinct = both[starts]
-    return Shingles((distinct >> _HASH_BITS).astype(np.int64), distinct << _TEXT_BITS, np.diff(starts, append=len(both)))
+    distinct, times = both[starts], np.diff(starts, append=len(both))
+    return Shingles((distinct >> _HASH_BITS).astype(np.int64), distinct << _TEXT_BITS, times)
 
 
 def term_weight(times: np.ndarray) -> np.ndarray:
