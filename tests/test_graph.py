@@ -7,8 +7,9 @@ from itertools import permutations
 
 import pytest
 
-from tests.support import frame, records, tuples
+from tests.support import folder, frame, records, tuples
 from treeferry.operators.graph import cycle_groups, folder_routes, reachable
+from treeferry.operators.tree import catalog_links, list_items, start_at
 
 
 def _tangle(seed: int, nodes: int = 14, edges: int = 20) -> list[tuple[str, str]]:
@@ -92,3 +93,13 @@ def test_long_cycle_is_followed_to_its_end(spark):
     edges = spark.range(1500).selectExpr("id AS source", "(id + 1) % 1500 AS target")
     found = reachable(edges, spark.range(1).selectExpr("id AS origin", "id AS node"))
     assert tuples(found.frame, "node", "depth") == sorted(((n, n) for n in range(1500)), key=repr)
+
+
+def test_stacked_same_named_diamonds_give_one_row_per_path(spark):
+    levels = [["root"], *([f"a{level}", f"b{level}"] for level in range(40))]
+    catalog = [folder(name, "d", *above) for above, level in zip(levels, levels[1:]) for name in level]
+    catalog += [folder("x", "x", "a39", "y"), folder("y", "y", "x", "y")]
+    listed = list_items(catalog_links(frame(spark, "source_catalog", catalog)), start_at(spark))
+    wanted = [(name, "/".join("d" * depth), depth) for depth, level in enumerate(levels) for name in level if depth]
+    wanted += [("x", "d/" * 40 + "x", 41), ("y", "d/" * 40 + "x/y", 42)]
+    assert tuples(listed, "file_id", "path", "depth") == sorted(wanted, key=repr)

@@ -7,9 +7,10 @@ doubles the second.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from treeferry.storage import Measured, checkpoint_measured, checkpoint_subsets
@@ -17,23 +18,43 @@ from treeferry.storage import Measured, checkpoint_measured, checkpoint_subsets
 # A tree has at most one span per link. Beyond this many, the graph is tangled and the stride stops growing.
 _MAX_SPANS_PER_LINK = 4
 
+# Beyond this many possible ways to one folder, a walk stops telling apart routes that give the same path.
+_MAX_WAYS = 64
+
 # Deeper than this, or with rows too large to broadcast, a traversal writes its steps as tables.
 _SHALLOW_REACH = 32
 
 
 def folder_routes(links: DataFrame, starts: DataFrame) -> Measured:
-    """Every way down from a start that meets no folder twice, the empty one included.
+    """The ways down from each start that meet no folder twice, the empty one included.
 
     ``links`` has distinct rows of (parent_id, folder_id, name) and ``starts`` distinct ``start_id``
     values. The result has ``start_id``, the ``folder_id`` reached, the ``prefix`` of its children's
-    paths, its ``depth``, and the ``route`` of folder ids below the start.
+    paths, its ``depth``, and a ``route`` that holds at least those folders on the way that lie on a cycle.
+
+    Folders with several parents multiply the ways, even where same names make their paths equal. The
+    product of the parent counts along a way bounds that. If it gets large, the walk starts again, now
+    remembering only folders on cycles and merging equal rows at every step, so it stays linear in its paths.
     """
+    links = links.where("parent_id <> folder_id")
+    parents = F.count("*").over(Window.partitionBy("folder_id")).cast("double")
+    routes = _walk(links.withColumns({"ways": parents, "route": F.array("folder_id")}), starts, merge=False)
+    if routes is not None:
+        return routes
+    edges = links.selectExpr("parent_id AS source", "folder_id AS target")
+    on_cycles = cycle_groups(edges, starts.selectExpr("start_id AS node"))
+    marked = links.join(on_cycles, F.expr("folder_id = node"), "left").selectExpr(
+        *links.columns, "1D AS ways", "array_compact(array(node)) AS route"
+    )
+    return _walk(marked, starts, merge=True)
+
+
+def _walk(links: DataFrame, starts: DataFrame, merge: bool) -> Measured | None:
+    """Double the stride until no route grows. Gives up, with None, once there may be too many ways."""
     seeds = starts.selectExpr(
         "true AS rooted", "start_id", "start_id AS folder_id", "'' AS prefix", "0 AS depth", "array() AS route"
-    )
-    first_spans = links.where("parent_id <> folder_id").selectExpr(
-        "false", "parent_id", "folder_id", "concat(name, '/')", "1", "array(folder_id)"
-    )
+    ).withColumn("ways", F.lit(1.0))
+    first_spans = links.selectExpr("false", "parent_id", "folder_id", "concat(name, '/')", "1", "route", "ways")
     step = checkpoint_subsets(seeds.union(first_spans), routes="rooted", spans="NOT rooted")
     found = frontier = step["routes"]
     spans = step["spans"]
@@ -42,26 +63,30 @@ def folder_routes(links: DataFrame, starts: DataFrame) -> Measured:
     while spans.rows:
         doubling = spans.rows <= span_budget
         reach += stride
+        longer = _extend_routes(frontier + spans if doubling else frontier, spans)
         step = checkpoint_subsets(
-            _extend_routes(frontier + spans if doubling else frontier, spans),
+            longer.withColumn("route", F.sort_array("route")).distinct() if merge else longer,
             as_table=reach > _SHALLOW_REACH or not spans.is_small,
             routes="rooted",
             spans="NOT rooted",
             deepest=f"rooted AND depth = {reach}",
+            tangled=f"ways > {_MAX_WAYS}",
         )
         found += step["routes"]
         if not step["deepest"].rows:
             break
+        if step["tangled"].rows:
+            return None
         if doubling:
             frontier, spans, stride = found, step["spans"], 2 * stride
         else:
             frontier = step["routes"]
-    return replace(found, frame=found.compacted().drop("rooted"))
+    return replace(found, frame=found.compacted().drop("rooted", "ways"))
 
 
 def _extend_routes(upper: Measured, spans: Measured) -> DataFrame:
     lower = spans.lookup_side().selectExpr(
-        "start_id AS top", "folder_id AS bottom", "prefix AS suffix", "depth AS length", "route AS rest"
+        "start_id AS top", "folder_id AS bottom", "prefix AS suffix", "depth AS length", "route AS rest", "ways AS more"
     )
     continues = "folder_id = top AND NOT array_contains(rest, start_id) AND NOT arrays_overlap(route, rest)"
     return (
@@ -74,6 +99,7 @@ def _extend_routes(upper: Measured, spans: Measured) -> DataFrame:
             "concat(prefix, suffix) AS prefix",
             "depth + length AS depth",
             "concat(route, rest) AS route",
+            "ways * more AS ways",
         )
     )
 
@@ -129,6 +155,29 @@ def reachable(edges: DataFrame, starts: DataFrame) -> Measured:
     return _traverse(edges, starts)[0]
 
 
+def subtree_sums(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Each ``node`` of a forest with the sums of ``values`` over itself and all below it.
+
+    ``parent`` is null for a root. At each step a node holds the sums down to the current stride and points
+    at the ancestor a stride above, to which it then adds them. There is only ever one row per node.
+    """
+    step = checkpoint_subsets(nodes.select("node", "parent", *values), nodes="true", open="parent IS NOT NULL")
+    stride = 1
+    while step["open"].rows:
+        above = step["nodes"].select("node AS parent", "parent AS further").lookup_side()
+        kept = step["nodes"].compacted().join(above, "parent", "left").selectExpr("node", "further AS parent", *values)
+        passed_up = step["open"].compacted().selectExpr("parent AS node", "NULL", *values)
+        sums = [F.sum(name).alias(name) for name in values]
+        stride *= 2
+        step = checkpoint_subsets(
+            kept.union(passed_up).groupBy("node").agg(F.max("parent").alias("parent"), *sums),
+            as_table=stride > _SHALLOW_REACH or not step["nodes"].is_small,
+            nodes="true",
+            open="parent IS NOT NULL",
+        )
+    return step["nodes"].frame.drop("parent")
+
+
 def _least_relatives(edges: DataFrame) -> Measured:
     """For each node, the least id that reaches it (``above``) and that it reaches (``below``), itself included."""
     both_ways = edges.selectExpr(
@@ -146,14 +195,14 @@ def _least_relatives(edges: DataFrame) -> Measured:
 
 
 def cycle_groups(edges: DataFrame, start: DataFrame) -> DataFrame:
-    """Each ``node`` on a cycle, the least node of its ``group_id``, and whether ``start`` makes it ``reachable``.
+    """Each ``node`` on a cycle, the least node of its ``group_id``, and if it is ``reachable`` from any ``start``.
 
     A group is the nodes that can all reach each other; they share their least relatives. An edge whose
     ends have different ones is on no cycle and is dropped, and where the two relatives are the same
     node, that node's group is complete. Repeating this settles every edge without pairing up a group's
     nodes, so a long cycle costs no more than a tree of its size.
     """
-    reached, spans = _traverse(edges, start.selectExpr("node AS origin", "node"))
+    reached, spans = _traverse(edges, start.selectExpr("nullif(node, node) AS origin", "node"))
     # Walks of any length begin and end at a node on a cycle, which rules out nearly all of a tree at once.
     ends = spans.lookup_side()
     unsettled = checkpoint_measured(

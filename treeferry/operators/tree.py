@@ -69,7 +69,7 @@ def folders_below(links: DataFrame, starts: DataFrame) -> Measured:
 
 def route_ends(links: DataFrame, routes: DataFrame) -> DataFrame:
     """Extend each route by every link that repeats no id on it, adding ``path`` and ``depth``."""
-    continues = "parent_id = folder_id AND file_id <> start_id AND NOT array_contains(route, file_id)"
+    continues = "parent_id = folder_id AND file_id NOT IN (start_id, folder_id) AND NOT array_contains(route, file_id)"
     carried = [name for name in links.columns if name != "parent_id"]
     return links.join(routes, F.expr(continues)).selectExpr(
         "start_id", "concat(prefix, name) AS path", "depth + 1 AS depth", *carried

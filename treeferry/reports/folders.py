@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treeferry.functions.items import IS_FOLDER, ROOT_ID
-from treeferry.operators.graph import cycle_groups, reachable
+from treeferry.operators.graph import cycle_groups, reachable, subtree_sums
 from treeferry.operators.skew import with_group_facts
 from treeferry.operators.tree import (
     catalog_links,
     drop_folders,
     folder_edges,
-    folders_below,
     live_files,
     parent_links,
     routes_from,
@@ -23,6 +22,8 @@ from treeferry.storage import checkpoint_measured, save
 # Two 60-bit pieces of each element's hash, summed, identify a set whatever the order of its rows.
 _HASH_PIECE_DIGITS = 15
 
+_SIZES = ("folders", "files", "total_bytes", "unsized_files")
+
 
 def _live_folders(catalog: DataFrame) -> DataFrame:
     return catalog.where(f"NOT trashed AND {IS_FOLDER}").selectExpr("file_id AS start_id")
@@ -31,10 +32,14 @@ def _live_folders(catalog: DataFrame) -> DataFrame:
 def folder_sizes(catalog: DataFrame) -> DataFrame:
     """Each untrashed folder's files, subfolders and bytes at any depth, every item counted once.
 
-    Files are first summed by their set of parents, so only those sums meet the folder hierarchy.
+    Files are first summed by their set of parents. Cutting the graph above whatever has several parents,
+    and at one folder of each cycle, leaves trees, which are summed bottom-up. Only the cut-off roots
+    are paired with their ancestors, so a deep chain or a long cycle costs no more than its length.
     """
-    below = folders_below(catalog_links(catalog), _live_folders(catalog))
-    by_parents = (
+    folders = catalog.where(f"NOT trashed AND {IS_FOLDER}").selectExpr(
+        "struct(true AS is_folder, file_id AS id) AS node", "array_remove(parents, file_id) AS parents", "1L AS folders"
+    )
+    file_sums = (
         live_files(catalog)
         .groupBy(F.expr("sort_array(parents) AS parents"))
         .agg(
@@ -42,19 +47,35 @@ def folder_sizes(catalog: DataFrame) -> DataFrame:
             F.expr("coalesce(sum(size), 0) AS total_bytes"),
             F.expr("count_if(size IS NULL) AS unsized_files"),
         )
+        .selectExpr("struct(false AS is_folder, to_json(struct(parents)) AS id) AS node", "*")
     )
-    file_totals = (
-        by_parents.selectExpr("*", "explode(array_distinct(parents)) AS folder_id")
-        .join(below.lookup_side(), "folder_id")
-        .select("start_id", *by_parents.columns)
-        .distinct()
-        .selectExpr("start_id", "files", "0L AS subfolders", "total_bytes", "unsized_files")
+    items = save(folders.unionByName(file_sums, allowMissingColumns=True).fillna(0))
+    edges = checkpoint_measured(
+        items.selectExpr("node AS target", "explode(array_distinct(parents)) AS id")
+        .selectExpr("struct(true AS is_folder, id) AS source", "target")
+        .join(items.selectExpr("node AS source"), "source", "left_semi")
+    ).frame
+    parents = edges.groupBy(F.col("target").alias("node")).agg(
+        F.expr("count(*) AS parent_count"), F.expr("min(source) AS only_parent")
     )
-    folder_totals = below.frame.selectExpr("start_id", "0L", "if(depth > 0, 1L, 0L)", "0L", "0L")
+    linked = save(items.join(parents, "node", "left"))
+    cycles = cycle_groups(edges.where("target.is_folder"), linked.where("only_parent IS NULL").select("node"))
+    placed = save(
+        linked.join(cycles.select("node", "group_id"), "node", "left")
+        .withColumn("is_cut", F.expr("coalesce(parent_count > 1 OR node = group_id, false)"))
+    )
+    sums = subtree_sums(placed.withColumn("parent", F.expr("if(is_cut, NULL, only_parent)")), _SIZES)
+    cut = placed.where("is_cut").selectExpr("node AS origin", "node")
+    ancestors = reachable(edges.selectExpr("target AS source", "source AS target"), cut).frame
+    from_cut = ancestors.join(sums.withColumnRenamed("node", "origin"), "origin").select("node", *_SIZES)
+    # A folder on a cycle reaches the root of its own tree, and so has been counted with that.
+    from_own_tree = sums.join(placed.where("NOT is_cut AND group_id IS NULL").select("node"), "node")
     return (
-        file_totals.union(folder_totals)
-        .groupBy(F.col("start_id").alias("folder_id"))
-        .agg(*(F.sum(name).alias(name) for name in file_totals.columns[1:]))
+        from_cut.unionByName(from_own_tree)
+        .where("node.is_folder")
+        .groupBy(F.col("node.id").alias("folder_id"))
+        .agg(*(F.sum(name).alias(name) for name in _SIZES))
+        .selectExpr("folder_id", "files", "folders - 1 AS subfolders", "total_bytes", "unsized_files")
     )
 
 
