@@ -88,7 +88,7 @@ def test_sync_with_scans_mostly_in_order_and_a_crash_before_the_results(spark, d
 
     job.publish(batches[0], "batch-0")
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(job.history, "upsert", crash)
+        patch.setattr(job.history, "append", crash)
         job.publish(batches[1], "batch-1")
     for number in (1, 2):
         job.publish(batches[number], f"batch-{number}")

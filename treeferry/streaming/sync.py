@@ -14,12 +14,13 @@ from treeferry.operators.tree import drop_folders
 from treeferry.options import InvalidOptions, SyncOptions
 from treeferry.reports.scans import file_timeline
 from treeferry.sinks.base import Destination
-from treeferry.sinks.versioned import KeyedTable
+from treeferry.sinks.versioned import Batch, BatchLog
 from treeferry.sources.base import Source
 from treeferry.storage import save
 from treeferry.streaming.base import StreamJob
 
 _SEEN = ("file_id", "scanned_at", "dest_key", "modified_time", "size")
+_VERDICT = ("status", "etag", "copy_failed", "prior")
 
 # ``prior`` is the fingerprint that was in force before the row, null if the file had none.
 _HISTORY_SCHEMA = (
@@ -35,9 +36,9 @@ class StreamingSync(StreamJob):
     """Copies each new version of a listed file to ``prefix/folder_id/name``, overwriting what is there.
 
     A file's rows take effect in the order of their scans, however late they arrive. A batch replays
-    its files' history from its own earliest scan on, so its cost follows its lateness and not the
-    age of the stream. Of ``options``, the bucket, prefix, globs, metadata prefix, encryption and
-    chunk size apply.
+    its files' history from its own earliest scan on. Each write of history is named after the newest scan
+    that it can hold, so older ones are never opened or rewritten; only the state is read whole.
+    Of ``options``, the bucket, prefix, globs, metadata prefix, encryption, concurrency and chunk size apply.
     """
 
     def __init__(
@@ -56,7 +57,7 @@ class StreamingSync(StreamJob):
         self.source = source
         self.destination = destination
         self.state = state_table(spark, f"{path}/state", initial_state)
-        self.history = KeyedTable(spark, f"{path}/results", _HISTORY_SCHEMA, ["file_id", "scanned_at"])
+        self.history = BatchLog(spark, f"{path}/results", _HISTORY_SCHEMA)
         self.journal = Journal(spark, path)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -66,9 +67,12 @@ class StreamingSync(StreamJob):
 
     def publish(self, rows: DataFrame, label: str) -> None:
         # The results are published last, so a batch that has them is complete.
-        if self.history.has(label):
+        if self.history.find(label):
             return
-        timeline = save(_judge(self._timeline(rows, label)))
+        scanned = F.unix_micros("scanned_at")
+        since, until = (bound or 0 for bound in rows.agg(F.min(scanned), F.max(scanned)).first())
+        affected = [batch for batch in self.history.batches() if int(batch.kind) >= since]
+        timeline = save(_judge(self._timeline(rows, self._published(affected, since), label)))
 
         def make_plan() -> DataFrame:
             return plan_copies(_newest_uploads(timeline, "file_id", "dest_key"), self.options)
@@ -76,19 +80,26 @@ class StreamingSync(StreamJob):
         _, copies = transfer_once(make_plan, self.source, self.destination, self.journal, label)
         settled = save(_judge(_with_outcomes(timeline, copies)))
         self.state.upsert(_newest_uploads(settled, "file_id").withColumn("uploaded_at", F.current_timestamp()), label)
-        self.history.upsert(settled.where(f"{_REVISED} OR NOT prior <=> published.prior"), label)
+        revised = settled.where(f"{_REVISED} OR NOT prior <=> published.prior").select(*_SEEN, *_VERDICT)
+        self.history.append(revised, label, str(max([until, *(int(batch.kind) for batch in affected)])))
 
     def result(self) -> DataFrame:
-        return self.history.read().select("scanned_at", "file_id", "dest_key", "status")
-
-    def _timeline(self, rows: DataFrame, label: str) -> DataFrame:
+        return self._published(self.history.batches()).select("scanned_at", "file_id", "dest_key", "status")
+
+    def _published(self, batches: list[Batch], since_micros: int | None = None) -> DataFrame:
+        """The last revision of each row in some writes of history."""
+        rows = self.history.read(batches, numbered=True)
+        if since_micros is not None:
+            rows = rows.where(F.unix_micros("scanned_at") >= since_micros)
+        if len(batches) <= 1:
+            return rows
+        newest = F.max("batch_no").over(Window.partitionBy("file_id", "scanned_at"))
+        return rows.withColumn("newest", newest).where("batch_no = newest")
+
+    def _timeline(self, rows: DataFrame, published: DataFrame, label: str) -> DataFrame:
         """The batch's rows and the published ones that they may affect, with each file's ``opening`` fingerprint."""
-        since = F.timestamp_micros(F.lit(rows.agg(F.min(F.unix_micros("scanned_at"))).first()[0]).cast("bigint"))
-        earlier = (
-            self.history.read()
-            .where(F.col("scanned_at") >= since)
-            .join(rows.select("file_id").distinct(), "file_id", "left_semi")
-            .selectExpr(*_SEEN, "etag", "copy_failed", "struct(status, prior) AS published")
+        earlier = published.join(rows.select("file_id").distinct(), "file_id", "left_semi").selectExpr(
+            *_SEEN, "etag", "copy_failed", "struct(status, prior) AS published"
         )
         fresh = rows.distinct().join(earlier, ["file_id", "scanned_at"], "left_anti")
         state = self.state.read(before=label).selectExpr("file_id", "struct(modified_time, size) AS latest")
