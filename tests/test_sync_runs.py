@@ -18,7 +18,6 @@ from treeferry.operators.manifest import limit_files
 from treeferry.operators.state import state_table
 from treeferry.operators.transfer import transfer_files
 from treeferry.plans.sync import plan_job
-from treeferry.sinks.base import Transfer
 from treeferry.sinks.folder import FolderClient, FolderStore
 from treeferry.sinks.table_store import TableStore
 from treeferry.sinks.versioned import BatchLog
@@ -136,7 +135,7 @@ def test_resumed_run_remembers_the_objects_of_its_first_attempt(spark, tmp_path)
     store, workspace = FolderStore(spark, str(tmp_path / "out")), Workspace(spark, str(tmp_path / "workspace"))
     source = _table_source(spark, {"a": b"a", "b": b"b"})
     plan = workspace.journal.plans.once("nightly", lambda: plan_job(OPTIONS, source, store, workspace))
-    records(transfer_files(plan.where("file_id = 'a'"), source, store, Transfer("nightly")))
+    records(transfer_files(plan.where("file_id = 'a'"), source, store, workspace.journal.transfer("nightly")))
     stored_first = (tmp_path / "out/lake/in/a").stat().st_ino
 
     report = run_sync(OPTIONS, source, store, workspace, run="nightly")

@@ -29,18 +29,22 @@ EXIT_INVALID = 2
 def _sync(arguments: argparse.Namespace) -> int:
     try:
         config = load_config(arguments.config)
+        if not arguments.source_dir:
+            config.require_credentials()
     except (InvalidOptions, FileNotFoundError) as error:
         print(error, file=sys.stderr)
         return EXIT_INVALID
     logging.basicConfig()
     logging.getLogger("treeferry").setLevel(config.log_level)
     spark, options = build_session(), config.options
-    tasks = arguments.max_tasks or options.concurrency
     if arguments.source_dir:
         source = directory_source(spark, arguments.source_dir)
     else:
-        source = drive_source(partial(open_service, config.credentials_file, config.scopes), tasks, options.page_size)
-    destination = FolderStore(spark, arguments.dest_dir) if arguments.dest_dir else s3_store(max_tasks=tasks)
+        source = drive_source(partial(open_service, config.credentials_file, config.scopes))
+    destination = FolderStore(spark, arguments.dest_dir) if arguments.dest_dir else s3_store()
+    if arguments.max_tasks:
+        source.max_tasks = destination.max_tasks = arguments.max_tasks
+    destination.throttled = not arguments.unthrottled
     has_document = config.state_document and matching_paths(spark, config.state_document)
     initial_state = read_state_document(spark, config.state_document) if has_document else None
     try:
@@ -76,7 +80,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     sync.add_argument("--workspace", required=True, help="a shared folder for the state, results and audit log")
     sync.add_argument("--source-dir", help="read this directory, as folder 'root', instead of Drive")
     sync.add_argument("--dest-dir", help="write under this directory instead of to S3")
-    sync.add_argument("--max-tasks", type=int, help="tasks that may call a service at once, in place of 'concurrency'")
+    sync.add_argument("--max-tasks", type=int, help="a cap on all requests in flight, probes and listings included")
+    sync.add_argument("--unthrottled", action="store_true", help="copy with the whole cluster, whatever 'concurrency'")
     sync.add_argument("--resume", metavar="RUN", help="finish the interrupted run of this name")
     sync.set_defaults(command=_sync)
 

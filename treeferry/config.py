@@ -34,6 +34,7 @@ SETTINGS = {
 
 # Each way of signing in to Drive, and the setting that names its file.
 CREDENTIAL_FILES = {"service_account": "service_account_file", "oauth": "oauth_token_file"}
+EXECUTOR_IDENTITY = "application_default"
 
 
 @dataclass(frozen=True)
@@ -42,10 +43,16 @@ class Config:
 
     options: SyncOptions
     state_document: str | None
+    sign_in_mode: str
     credentials_file: str | None
     scopes: tuple[str, ...]
     log_level: str
 
+    def require_credentials(self) -> None:
+        """Refuse to read Drive without the mode's file, rather than as whoever the executors happen to be."""
+        if not self.credentials_file and self.sign_in_mode in CREDENTIAL_FILES:
+            raise InvalidOptions([f"google_auth.{CREDENTIAL_FILES[self.sign_in_mode]}"])
+
 
 def parse_config(document: Mapping[str, Mapping | None]) -> Config:
     """Settings that are absent or null take their defaults, and unknown ones are ignored."""
@@ -54,12 +61,13 @@ def parse_config(document: Mapping[str, Mapping | None]) -> Config:
         return (document.get(section) or {}).get(name)
 
     mode = setting("google_auth", "mode") or "service_account"
-    if mode not in CREDENTIAL_FILES:
+    if mode not in (*CREDENTIAL_FILES, EXECUTOR_IDENTITY):
         raise InvalidOptions(["google_auth.mode"])
     return Config(
         options=SyncOptions.from_mapping({option: setting(*place) for option, place in SETTINGS.items()}),
         state_document=setting("behavior", "state_store_path"),
-        credentials_file=setting("google_auth", CREDENTIAL_FILES[mode]),
+        sign_in_mode=mode,
+        credentials_file=setting("google_auth", CREDENTIAL_FILES[mode]) if mode in CREDENTIAL_FILES else None,
         scopes=tuple(setting("google_auth", "scopes") or [READ_ONLY_SCOPE]),
         log_level=(setting("behavior", "log_level") or "INFO").upper(),
     )

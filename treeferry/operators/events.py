@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from treeferry.functions.text import json_number_to_long, with_json_object, with_parsed
@@ -93,22 +93,27 @@ def log_events(logs: DataFrame, fields: Sequence[str] = (), kinds: Sequence[str]
     )
 
 
-def audit_lines(results: DataFrame, summary: DataFrame, run_name: str, started_at: str) -> DataFrame:
-    """A run's events as one JSON ``line`` each, in the format that :func:`decode_lines` reads.
+def _line(run: str, event: str, level: str, members: str, time: str = "current_timestamp()") -> Column:
+    """One event as JSON, in the format that :func:`decode_lines` reads."""
+    timestamp = F.date_format(F.expr(time), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    heading = {"event": F.lit(event), "level": F.lit(level), "timestamp": timestamp, "run": F.lit(run)}
+    named = [value.alias(name) for name, value in heading.items()]
+    return F.to_json(F.struct(*named, "job_id", *map(F.expr, members.split(", "))))
 
-    ``summary`` has each job's ``discovered`` and ``failures``; ``started_at`` is RFC 3339 text.
-    """
-    now = "date_format(current_timestamp(), \"yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX\")"
-
-    def line(event: str, level: str, timestamp: str, members: str) -> str:
-        return (
-            f"to_json(struct('{event}' AS event, '{level}' AS level, {timestamp} AS timestamp, run, job_id, {members}))"
-        )
-
-    context = {"run": F.lit(run_name), "started_at": F.lit(started_at)}
-    failed = line("file_failed", "error", now, "file_id, path, error")
-    handled = line("file_result", "info", now, "status, file_id, dest_key AS s3_key, etag")
-    started = line("discovered_files", "info", "started_at", "discovered AS count")
-    completed = line("run_complete", "info", now, "discovered, failures")
-    file_lines = results.withColumns(context).selectExpr(f"if(status = 'failed', {failed}, {handled}) AS line")
-    return file_lines.union(summary.withColumns(context).selectExpr(f"explode(array({started}, {completed}))"))
+
+def file_lines(results: DataFrame, run: str) -> DataFrame:
+    """A ``line`` per file, timed when its copy ended or, for a file that needed none, now."""
+    time = "coalesce(finished_at, current_timestamp())"
+    failed = _line(run, "file_failed", "error", "file_id, path, error", time)
+    handled = _line(run, "file_result", "info", "status, file_id, dest_key AS s3_key, etag, path AS listed_as", time)
+    return results.select(F.when(F.col("status") == "failed", failed).otherwise(handled).alias("line"))
+
+
+def discovery_lines(summary: DataFrame, run: str) -> DataFrame:
+    """A ``discovered_files`` line per job of a summary."""
+    return summary.select(_line(run, "discovered_files", "info", "discovered AS count").alias("line"))
+
+
+def completion_lines(summary: DataFrame, run: str) -> DataFrame:
+    """A ``run_complete`` line per job of a summary."""
+    return summary.select(_line(run, "run_complete", "info", "discovered, failures").alias("line"))

@@ -51,7 +51,9 @@ def with_dest_key(files: DataFrame, prefix: str, preserve_path: bool = True) ->
 
 
 def with_provenance(files: DataFrame) -> DataFrame:
-    """Add the ``metadata`` map to store with each file, under the row's ``metadata_prefix``."""
+    """Add the ``metadata`` map to store with each file, under the row's ``metadata_prefix``, unless it has one."""
+    if "metadata" in files.columns:
+        return files
     inputs = map(F.col, ("metadata_prefix", "file_id", "modified_time", "size"))
     return files.withColumn("metadata", provenance(*inputs))
 
@@ -65,8 +67,10 @@ def job_manifest(links: DataFrame, options: SyncOptions) -> DataFrame:
 
 
 def job_starts(jobs: DataFrame) -> DataFrame:
-    """The jobs' distinct folders as ``start_id``, each with whether any job enters its subfolders."""
-    return jobs.groupBy(F.col("folder_id").alias("start_id")).agg(F.expr("bool_or(is_recursive) AS descend"))
+    """The jobs' distinct folders as ``start_id``: whether any job enters its subfolders, and their least page size."""
+    return jobs.groupBy(F.col("folder_id").alias("start_id")).agg(
+        F.expr("bool_or(is_recursive) AS descend"), F.expr("min(page_size) AS page_size")
+    )
 
 
 def fleet_candidates(links: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -77,9 +81,9 @@ def fleet_candidates(links: DataFrame, jobs: DataFrame) -> DataFrame:
     carried = [*ROW_OPTIONS, "state_path", "max_files"]
     name_regex = selection_regex_column(F.col("include_globs"), F.col("exclude_globs")).alias("name_regex")
     prepared = checkpoint_measured(
-        jobs.select("folder_id", "is_recursive", "prefix", "preserve_path", name_regex, *carried)
+        jobs.select("folder_id", "is_recursive", "page_size", "prefix", "preserve_path", name_regex, *carried)
     )
-    starts = checkpoint_subsets(job_starts(prepared.frame), deep="descend", shallow="NOT descend")
+    starts = checkpoint_subsets(job_starts(prepared.frame).drop("page_size"), deep="descend", shallow="NOT descend")
     files = list_direct_files(links, starts["shallow"].lookup_side(), _LISTED_COLUMNS)
     if starts["deep"].rows:
         files = files.unionByName(list_files(links, starts["deep"].frame, _LISTED_COLUMNS))

@@ -6,8 +6,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from treeferry.sinks.base import Destination, Transfer
+from treeferry.sinks.base import OUTCOME_SCHEMA, Destination, Transfer
 from treeferry.sinks.versioned import BatchLog
 from treeferry.sources.base import Source
 
@@ -17,15 +18,21 @@ _ATTEMPTED = "action IN ('copy', 'failed')"
 
 
 class Journal:
-    """The saved plans under ``path``, and the outcomes of carrying them out."""
+    """The saved plans under ``path``, the receipts of transfers under way, and the outcomes of finished ones."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.plans = BatchLog(spark, f"{path}/plans")
         self.outcomes = BatchLog(spark, f"{path}/outcomes")
+        self.path = path
+
+    def transfer(self, label: str, stop_on_error: bool = False) -> Transfer:
+        """The transfer of a saved plan, whose own id tells it from one that another job gave the same label."""
+        run = f"{label}-{self.plans.find(label).attempt}"
+        return Transfer(run, stop_on_error, f"{self.path}/receipts/{run}")
 
 
 def transfer_files(plan: DataFrame, source: Source, destination: Destination, transfer: Transfer) -> DataFrame:
-    """Copy what a saved plan says to copy. Rows that aren't skipped get a ``status``, ``bytes_copied`` and ``etag``.
+    """Copy what a saved plan says to copy. Rows that aren't skipped get the columns of ``OUTCOME_SCHEMA``.
 
     A file that fails becomes a ``failed`` row with an ``error`` and leaves the others alone, unless
     the transfer stops on errors. Write the result out once: evaluating it may do the copying.
@@ -33,6 +40,14 @@ def transfer_files(plan: DataFrame, source: Source, destination: Destination, tr
     return destination.store(plan.where(_ATTEMPTED), source, transfer)
 
 
+def transfer_saved(
+    plan: DataFrame, source: Source, destination: Destination, journal: Journal, label: str, stop_on_error: bool = False
+) -> DataFrame:
+    """Carry out the plan saved under ``label`` and save its outcomes, unless they are saved already."""
+    transfer = journal.transfer(label, stop_on_error)
+    return journal.outcomes.once(label, lambda: transfer_files(plan, source, destination, transfer))
+
+
 def transfer_once(
     make_plan: Callable[[], DataFrame],
     source: Source,
@@ -42,23 +57,24 @@ def transfer_once(
     stop_on_error: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Save a plan and then its transfer's outcomes under ``label``, and return both. Finished steps are skipped."""
-    resuming = journal.plans.find(label) is not None
     plan = journal.plans.once(label, make_plan)
-    # The plan's own id tells this transfer from one that another job gave the same label.
-    transfer = Transfer(f"{label}-{journal.plans.find(label).attempt}", stop_on_error, resuming)
-    return plan, journal.outcomes.once(label, lambda: transfer_files(plan, source, destination, transfer))
+    return plan, transfer_saved(plan, source, destination, journal, label, stop_on_error)
 
 
 def planned_results(plan: DataFrame) -> DataFrame:
     """Plan rows as results without a transfer: each row's status is its action."""
-    return plan.selectExpr(
-        "*", "action AS status", "CAST(NULL AS BIGINT) AS bytes_copied", "CAST(NULL AS STRING) AS etag"
-    )
+    unset = {field.name: F.lit(None).cast(field.dataType) for field in StructType.fromDDL(OUTCOME_SCHEMA)}
+    return plan.withColumns({**unset, "status": F.col("action")})
+
+
+def skipped_results(plan: DataFrame) -> DataFrame:
+    """The results of the rows that a plan settles without a transfer."""
+    return planned_results(plan.where(f"NOT ({_ATTEMPTED})"))
 
 
 def run_results(plan: DataFrame, outcomes: DataFrame) -> DataFrame:
     """One result per plan row: the transfer's saved outcomes, and the rows that the plan skipped."""
-    return outcomes.unionByName(planned_results(plan.where(f"NOT ({_ATTEMPTED})")))
+    return outcomes.unionByName(skipped_results(plan))
 
 
 def run_summary(results: DataFrame, by: Sequence[str] = ()) -> DataFrame:

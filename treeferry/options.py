@@ -29,6 +29,7 @@ ROW_OPTIONS = {
     "sse_mode": "string",
     "kms_key_id": "string",
     "chunk_size_bytes": "bigint",
+    "concurrency": "int",
 }
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeferry.operators.changes import mark_unchanged
-from treeferry.operators.events import EVENT_FIELDS, audit_lines, decode_lines
+from treeferry.operators.events import EVENT_FIELDS, completion_lines, decode_lines, discovery_lines, file_lines
 from treeferry.operators.manifest import job_manifest
 from treeferry.operators.planning import plan_actions
 from treeferry.operators.state import state_table, uploaded_state
@@ -28,17 +28,22 @@ from treeferry.operators.transfer import (
     planned_results,
     run_results,
     run_summary,
-    transfer_once,
+    skipped_results,
+    transfer_saved,
 )
 from treeferry.operators.tree import start_at
 from treeferry.options import SyncOptions
 from treeferry.sinks.base import Destination
+from treeferry.sinks.receipts import read_receipts
 from treeferry.sinks.versioned import BatchLog
 from treeferry.sources.base import Source
 from treeferry.storage import save
 
 logger = logging.getLogger(__name__)
 
+# Ends the label of the audit batch that a run publishes before its first copy.
+_PLANNED = "-planned"
+
 
 class Workspace:
     """The folder where a job keeps its state, and the plan, transfer outcomes and audit events of each run.
@@ -62,10 +67,39 @@ class Workspace:
         return run_results(plans.read([plans.find(run)]), outcomes.read([transferred]))
 
     def audit_events(self, run: str | None = None) -> DataFrame:
-        """The typed events of one run, or of all, each with its ``run`` and ``job_id``."""
-        batches = [batch for batch in self.audit.batches() if run in (None, batch.label)]
-        origin = "get_json_object(line, '$.run') AS run", "bigint(get_json_object(line, '$.job_id')) AS job_id"
-        return decode_lines(self.audit.read(batches)).selectExpr(*origin, "event", "event_time", *EVENT_FIELDS)
+        """The typed events of one run, or of all, each with its ``run``, ``job_id`` and the file's ``listed_as`` path.
+
+        A run that is under way or has crashed shows what it planned, and each copy that has a receipt.
+        """
+        batches = [batch for batch in self.audit.batches() if run in (None, batch.label.removesuffix(_PLANNED))]
+        lines, labels = self.audit.read(batches), {batch.label for batch in batches}
+        for unfinished in {label.removesuffix(_PLANNED) for label in labels} - labels:
+            if (receipts := read_receipts(self.spark, self.journal.transfer(unfinished).receipts)) is not None:
+                lines = lines.union(file_lines(receipts, unfinished))
+        return decode_lines(lines).selectExpr(
+            "get_json_object(line, '$.run') AS run",
+            "bigint(get_json_object(line, '$.job_id')) AS job_id",
+            "coalesce(get_json_object(line, '$.listed_as'), path) AS listed_as",
+            "event",
+            "event_time",
+            *EVENT_FIELDS,
+        )
+
+    def progress(self, run: str) -> DataFrame:
+        """Each row of a run's plan with the ``logged_status`` and ``logged_at`` of its event, null if it has none.
+
+        After a crash, a file to copy that has no event is in doubt: its object may or may not be stored.
+        """
+        events = self.audit_events(run).where("file_id IS NOT NULL")
+        logged = events.selectExpr(
+            "job_id",
+            "file_id",
+            "listed_as AS path",
+            "coalesce(status, 'failed') AS logged_status",
+            "event_time AS logged_at",
+        )
+        plans = self.journal.plans
+        return plans.read([plans.find(run)]).join(logged, ["job_id", "file_id", "path"], "left")
 
 
 @dataclass(frozen=True)
@@ -120,7 +154,8 @@ def compared_manifest(links: DataFrame, options: SyncOptions, state: DataFrame |
 
 def plan_job(options: SyncOptions, source: Source, destination: Destination, workspace: Workspace) -> DataFrame:
     """One ``action`` per selected file. A skip that is switched off costs no join and no probe."""
-    starts = start_at(workspace.spark, options.folder_id).withColumn("descend", F.lit(options.is_recursive))
+    listing = {"descend": options.is_recursive, "page_size": options.page_size, "concurrency": options.concurrency}
+    starts = start_at(workspace.spark, options.folder_id).withColumns({n: F.lit(v) for n, v in listing.items()})
     state = workspace.state.read() if options.skip_if_unchanged else None
     manifest = compared_manifest(source.links(starts), options, state)
     return plan_actions(manifest, destination if options.keep_existing else None)
@@ -139,14 +174,19 @@ def run_plan(
     run: str | None = None,
     stop_on_error: bool = False,
 ) -> SyncReport:
-    """Save a plan, copy, then publish the state and the audit events. Steps that ``run`` has finished are skipped."""
+    """Save a plan and log what it settles, copy, then publish the state and the remaining audit events.
+
+    Steps that ``run`` has finished are skipped.
+    """
     run = run or new_run_name()
-    started_at = datetime.now(timezone.utc).isoformat()
     logger.info("run %s: started", run)
-    plan, outcomes = transfer_once(make_plan, source, destination, workspace.journal, run, stop_on_error)
+    plan = workspace.journal.plans.once(run, make_plan)
+    discovered = discovery_lines(job_summaries(planned_results(plan), job_ids), run)
+    workspace.audit.append(discovered.union(file_lines(skipped_results(plan), run)), run + _PLANNED)
+    outcomes = transfer_saved(plan, source, destination, workspace.journal, run, stop_on_error)
     report = SyncReport(run, run_results(plan, outcomes), job_ids)
     workspace.state.upsert(uploaded_state(outcomes, workspace.state.key), run)
-    workspace.audit.append(audit_lines(report.results, report.jobs, run, started_at), run)
+    workspace.audit.append(file_lines(outcomes, run).union(completion_lines(report.jobs, run)), run)
     # The audit log has the counts already, so they are only computed again for someone who reads them.
     if logger.isEnabledFor(logging.INFO):
         _log_counts(report)
@@ -161,8 +201,10 @@ def run_sync(
     """Copy the files that ``options`` selects and that aren't skipped.
 
     Pass the name of an interrupted ``run`` to finish it: its saved plan is used, and objects that it
-    stored are recorded without being copied again. A dry run reads no body and writes to neither the
-    destination nor the workspace. Raises :class:`SyncFailed` if a file fails under ``stop_on_error``.
+    has receipts for are recorded without being copied again. A dry run reads no body and writes to
+    neither the destination nor the workspace.
+
+    Raises :class:`SyncFailed` if a file fails under ``stop_on_error``.
     """
     job_ids = single_job(workspace.spark, options)
 

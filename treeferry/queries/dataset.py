@@ -59,10 +59,10 @@ class Dataset:
         """A destination that holds the objects of ``dest_objects``, or none."""
         return TableStore(self.spark, f"{self.output}/objects", None if empty else self["dest_objects"])
 
-    def folder_store(self, empty: bool = False) -> FolderStore:
+    def folder_store(self, empty: bool = False, throttled: bool = True) -> FolderStore:
         """Like :meth:`table_store`, with one file per object."""
         inventory = None if empty else self["dest_objects"]
-        return FolderStore(self.spark, f"{self.output}/objects", plain_paths=False, inventory=inventory)
+        return FolderStore(self.spark, f"{self.output}/objects", False, inventory, throttled)
 
     def workspace(self, empty: bool = False) -> Workspace:
         """A workspace whose state starts as ``sync_state``, or empty."""

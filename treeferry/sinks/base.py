@@ -13,16 +13,17 @@ from treeferry.sources.base import Source
 PROBE_SCHEMA = "head_status INT, head_error STRING, object_etag STRING, object_size BIGINT"
 
 # What a transfer adds to a row, next to the plan's ``error``.
-OUTCOME_SCHEMA = "status STRING, bytes_copied BIGINT, etag STRING"
+OUTCOME_SCHEMA = "status STRING, bytes_copied BIGINT, etag STRING, started_at TIMESTAMP, finished_at TIMESTAMP"
+OUTCOME_COLUMNS = ("status", "bytes_copied", "etag", "started_at", "finished_at")
 
 
 @dataclass(frozen=True)
 class Transfer:
-    """How one run copies. ``resuming`` means that an earlier attempt may have stored some of its objects."""
+    """How one run copies. ``receipts`` is a folder where all its attempts may record what they have stored."""
 
     run: str
     stop_on_error: bool = False
-    resuming: bool = False
+    receipts: str | None = None
 
 
 class Destination(Protocol):

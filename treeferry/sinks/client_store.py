@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import threading
 import time
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
+from contextlib import closing
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from functools import partial
 from typing import Protocol
 
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from treeferry.functions.items import LISTING_ORDER
 from treeferry.operators.manifest import with_provenance
-from treeferry.operators.tasks import Record, balance_batches, describe_error, extended, map_records, task_count
-from treeferry.sinks.base import OUTCOME_SCHEMA, PROBE_SCHEMA, Transfer, probe_inventory
+from treeferry.operators.tasks import Record, describe_error, extended, map_records, task_count
+from treeferry.sinks.base import OUTCOME_COLUMNS, OUTCOME_SCHEMA, PROBE_SCHEMA, Transfer, probe_inventory
+from treeferry.sinks.receipts import RECEIPT_KEY, TaskReceipts, read_receipts
 from treeferry.sources.base import BodyReader, Source
 from treeferry.sources.filesystem import open_filesystem
 from treeferry.storage import new_folder, qualified, save
@@ -24,6 +31,9 @@ from treeferry.storage import new_folder, qualified, save
 NO_ANSWER = 0
 
 _SECONDS_BETWEEN_STOP_CHECKS = 0.5
+_THREADS_PER_TASK = 32
+_UNTHROTTLED_COPIES_PER_TASK = 4
+_BYTES_PER_TASK = 256 << 20
 
 
 @dataclass(frozen=True)
@@ -58,18 +68,26 @@ class ObjectClient(Protocol):
 
 
 class ClientStore:
-    """Probes and writes through ``connect()``, in at most ``max_tasks`` tasks at a time.
+    """Probes and writes through ``connect()``, with at most each job's ``concurrency`` of copies in flight.
 
-    An optional ``inventory`` table answers for the keys that it lists, which saves their probes.
-    If two jobs write one key in the same run, which of them lasts is open.
+    ``max_tasks``, like the source's, further caps the requests of all jobs together. ``throttled=False``
+    is for stores that take whatever a cluster can send: ``concurrency`` is then ignored, bodies in a
+    table are copied where they are read, and remote ones in tasks of bounded size. An optional
+    ``inventory`` table answers for the keys that it lists, which saves their probes. If two jobs write
+    one key in the same run, which of them lasts is open.
     """
 
     def __init__(
-        self, connect: Callable[[], ObjectClient], max_tasks: int | None = None, inventory: DataFrame | None = None
+        self,
+        connect: Callable[[], ObjectClient],
+        max_tasks: int | None = None,
+        inventory: DataFrame | None = None,
+        throttled: bool = True,
     ):
         self.connect = connect
         self.max_tasks = max_tasks
         self.inventory = inventory
+        self.throttled = throttled
 
     def probe(self, keys: DataFrame, needed: str = "true") -> DataFrame:
         asked = keys if self.inventory is None else probe_inventory(keys, self.inventory)
@@ -83,15 +101,42 @@ class ClientStore:
 
     def store(self, attempts: DataFrame, source: Source, transfer: Transfer) -> DataFrame:
         spark = attempts.sparkSession
-        tasks = task_count(attempts, self.max_tasks, source.max_tasks)
-        batches = balance_batches(attempts, tasks, ("file_id", "path", "job_id", "dest_key"))
-        work = source.stage(with_provenance(batches)).repartitionById(tasks, "batch_no")
+        folder = transfer.receipts or new_folder(spark, "receipts")
+        pending, stored = attempts, None
+        if (receipts := read_receipts(spark, folder)) is not None:
+            uploads = save(receipts.where("status = 'uploaded'").drop("error"))
+            pending = save(attempts.join(uploads, list(RECEIPT_KEY), "left_anti").select(*attempts.columns))
+            stored = attempts.join(uploads, list(RECEIPT_KEY))
+        work, threads = self._dealt(pending, source)
         stop_file = None
         if transfer.stop_on_error:
             work = work.sortWithinPartitions(*LISTING_ORDER)
             stop_file = f"{qualified(spark, new_folder(spark, 'transfer'))}/stopped"
-        copy = partial(_copy_files, source.open_reader, self.connect, transfer.resuming, stop_file)
-        return map_records(work, copy, extended(attempts.schema, OUTCOME_SCHEMA))
+        copy = partial(_copy_files, source.open_reader, self.connect, threads, qualified(spark, folder), stop_file)
+        outcomes = map_records(work, copy, extended(attempts.schema, OUTCOME_SCHEMA))
+        return outcomes if stored is None else outcomes.unionByName(stored)
+
+    def _dealt(self, files: DataFrame, source: Source) -> tuple[DataFrame, int]:
+        """The staged files in their tasks, and the threads of each task.
+
+        ``slots`` is how many of its job's copies a row's task may have open. A job has ``concurrency``
+        lanes, laid round the tasks in turn, so its slots add up to that number without any coordination.
+        """
+        tasks, is_capped = task_count(files, self.max_tasks, source.max_tasks), bool(self.max_tasks or source.max_tasks)
+        staged = source.stage(with_provenance(files))
+        if not self.throttled and not is_capped:
+            staged = staged.withColumn("slots", F.lit(_UNTHROTTLED_COPIES_PER_TASK))
+            if "content" not in staged.columns:
+                total_bytes = files.agg(F.sum(F.greatest("size", F.lit(0)).cast("double"))).first()[0] or 0
+                staged = staged.repartition(max(tasks, int(total_bytes // _BYTES_PER_TASK)), *RECEIPT_KEY)
+            return staged, _UNTHROTTLED_COPIES_PER_TASK
+        lane = f"pmod(xxhash64({', '.join(RECEIPT_KEY)}), concurrency) % {tasks}"
+        dealt = staged.selectExpr(
+            "*",
+            f"CAST((pmod(xxhash64(job_id), {tasks}) + {lane}) % {tasks} AS INT) AS task",
+            f"(concurrency - 1 - {lane}) DIV {tasks} + 1 AS slots",
+        )
+        return dealt.repartitionById(tasks, "task"), 1 if is_capped else _THREADS_PER_TASK
 
 
 def _probe_keys(connect: Callable[[], ObjectClient], keys: Iterator[Record]) -> Iterator[Record]:
@@ -112,9 +157,9 @@ def _probe_keys(connect: Callable[[], ObjectClient], keys: Iterator[Record]) ->
 class _StopSignal:
     """A file in the shared folder by which the first task to fail tells the others to stop."""
 
-    def __init__(self, uri: str, heed_others: bool):
+    def __init__(self, uri: str):
         self.filesystem, self.path = open_filesystem(uri)
-        self.next_check = 0.0 if heed_others else float("inf")
+        self.next_check = 0.0
         self.seen = False
 
     def send(self) -> None:
@@ -132,34 +177,49 @@ class _StopSignal:
 def _copy_files(
     open_reader: Callable[[], BodyReader],
     connect: Callable[[], ObjectClient],
-    resuming: bool,
+    threads: int,
+    receipts_folder: str,
     stop_file: str | None,
     files: Iterator[Record],
 ) -> Iterator[Record]:
-    read, client = open_reader(), connect()
-    # A repeated task must account for all that its lost attempt stored, so only its own failure stops it.
-    repeated = resuming or TaskContext.get().attemptNumber() > 0
-    stop = _StopSignal(stop_file, heed_others=not repeated) if stop_file else None
-    for file in files:
-        if file["action"] == "failed":
-            file["status"] = "failed"
-        elif stop and stop.received():
-            file["status"] = "not_attempted"
-        else:
-            try:
-                stored = _copy_file(file, read, client, repeated)
-                file.update(status="uploaded", bytes_copied=stored.size, etag=stored.etag)
-            except Exception as error:
-                file.update(status="failed", error=describe_error(error))
+    """Copy a task's files in threads, each with clients of its own, and record every outcome as it is known."""
+    own, stop = threading.local(), _StopSignal(stop_file) if stop_file else None
+    receipts = TaskReceipts(receipts_folder, TaskContext.get().partitionId())
+
+    def settle(file: Record) -> Record:
+        if not hasattr(own, "client"):
+            own.read, own.client = open_reader(), connect()
+        file["started_at"] = datetime.now(timezone.utc)
+        file.update({"status": "failed"} if file["action"] == "failed" else _copy_file(file, own.read, own.client))
+        file["finished_at"] = datetime.now(timezone.utc)
+        receipts.write(file)
         if stop and file["status"] == "failed" and not stop.seen:
             stop.send()
-        yield file
-
-
-def _copy_file(file: Record, read: BodyReader, client: ObjectClient, may_be_stored: bool) -> ObjectInfo:
-    metadata = dict(file["metadata"])
-    if may_be_stored:
-        found = client.head(file["bucket"], file["dest_key"])
-        if found is not None and found.metadata == metadata:
-            return found
-    return client.put(file["bucket"], file["dest_key"], read(file), metadata, file["sse_mode"], file["kms_key_id"])
+        return file
+
+    running: set[Future] = set()
+    open_copies = Counter()
+    with closing(receipts), ThreadPoolExecutor(threads) as pool:
+        for file in files:
+            while len(running) >= threads or open_copies[file["job_id"]] >= file["slots"]:
+                done, running = wait(running, return_when=FIRST_COMPLETED)
+                for settled in map(Future.result, done):
+                    open_copies[settled["job_id"]] -= 1
+                    yield settled
+            if receipt := receipts.earlier_upload(file):
+                yield {**file, **{name: receipt[name] for name in OUTCOME_COLUMNS}}
+            elif file["action"] != "failed" and stop and stop.received():
+                yield {**file, "status": "not_attempted"}
+            else:
+                open_copies[file["job_id"]] += 1
+                running.add(pool.submit(settle, file))
+        yield from map(Future.result, running)
+
+
+def _copy_file(file: Record, read: BodyReader, client: ObjectClient) -> Record:
+    try:
+        settings = dict(file["metadata"]), file["sse_mode"], file["kms_key_id"]
+        stored = client.put(file["bucket"], file["dest_key"], read(file), *settings)
+    except Exception as error:
+        return {"status": "failed", "error": describe_error(error)}
+    return {"status": "uploaded", "bytes_copied": stored.size, "etag": stored.etag}

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from treeferry.operators.tasks import Record, map_records
 from treeferry.sinks.client_store import ClientStore, ObjectInfo
 from treeferry.sources.filesystem import list_directory, open_filesystem, read_chunks
-from treeferry.storage import qualified
+from treeferry.storage import qualified, shuffle_partitions
 
 _INTERNAL = ".treeferry"
 _SHARDS = 256
@@ -32,6 +32,9 @@ class FolderClient:
     With ``plain_paths`` an object lies at ``root/bucket/key``, and a key that isn't a safe relative
     path fails. Without, files are named by a hash and any text is a key. Either way a small JSON file
     holds the object's key, etag, metadata and encryption settings.
+
+    That file is written first, and names the temporary body. While this exists, the previous description
+    still applies, so the one rename publishes the bytes and their description together.
     """
 
     def __init__(self, root_uri: str, plain_paths: bool):
@@ -54,8 +57,9 @@ class FolderClient:
             self.filesystem.create_dir(folder)
             self.known_folders.add(folder)
 
-    def _write_whole(self, path: str, chunks: Iterable[bytes], staging: str) -> tuple[int, str]:
-        temporary = f"{staging}.{uuid.uuid4().hex}.part"
+    def _stage(self, chunks: Iterable[bytes], beside: str) -> tuple[str, int, str]:
+        """Write a temporary file, and return its path, size and etag."""
+        temporary = f"{beside}.{uuid.uuid4().hex}.part"
         size, digest = 0, hashlib.md5(usedforsecurity=False)
         self._make_parent(temporary)
         output = self.filesystem.open_output_stream(temporary, compression=None)
@@ -65,21 +69,26 @@ class FolderClient:
                     output.write(chunk)
                     digest.update(chunk)
                     size += len(chunk)
-            self._make_parent(path)
-            self.filesystem.move(temporary, path)
         except Exception:
             self.filesystem.delete_file(temporary)
             raise
-        return size, f'"{digest.hexdigest()}"'
+        return temporary, size, f'"{digest.hexdigest()}"'
 
     def _description(self, path: str) -> dict:
-        return json.loads(b"".join(read_chunks(self.filesystem, path, _READ_SIZE)))
+        """The description of the body that is in place; empty if this store didn't write it."""
+        if not self.filesystem.get_file_info(path).is_file:
+            return {}
+        record = json.loads(b"".join(read_chunks(self.filesystem, path, _READ_SIZE)))
+        staged, previous = record.pop("staged", None), record.pop("previous", {})
+        is_pending = staged and self.filesystem.get_file_info(f"{path.rpartition('/')[0]}/{staged}").is_file
+        return previous if is_pending else record
 
     def head(self, bucket: str, key: str) -> ObjectInfo | None:
-        body, description = self.filesystem.get_file_info(list(self._paths(bucket, key)))
-        if body.type != fs.FileType.File:
+        body_path, description_path = self._paths(bucket, key)
+        body = self.filesystem.get_file_info(body_path)
+        if not body.is_file:
             return None
-        described = self._description(description.path) if description.is_file else {}
+        described = self._description(description_path)
         return ObjectInfo(described.get("etag"), body.size, described.get("metadata", {}))
 
     def put(
@@ -92,7 +101,7 @@ class FolderClient:
         kms_key_id: str | None,
     ) -> ObjectInfo:
         body_path, description_path = self._paths(bucket, key)
-        size, etag = self._write_whole(body_path, chunks, description_path)
+        staged, size, etag = self._stage(chunks, description_path)
         description = {
             "bucket": bucket,
             "dest_key": key,
@@ -101,27 +110,32 @@ class FolderClient:
             "metadata": dict(metadata),
             "sse_mode": sse_mode,
             "kms_key_id": kms_key_id,
+            "staged": staged.rpartition("/")[2],
+            "previous": self._description(description_path),
         }
-        self._write_whole(description_path, [json.dumps(description).encode()], description_path)
+        self.filesystem.move(self._stage([json.dumps(description).encode()], description_path)[0], description_path)
+        self._make_parent(body_path)
+        self.filesystem.move(staged, body_path)
         return ObjectInfo(etag, size, metadata)
 
-    def read_shard(self, shard: int) -> Iterator[Record]:
-        """Describe and hash the objects whose key hash starts with this byte."""
+    def list_shard(self, shard: int) -> Iterator[str]:
+        """The description files of the objects whose key hash starts with this byte."""
         folder = f"{self.root}/{_INTERNAL}/{shard:02x}"
-        if self.filesystem.get_file_info(folder).type == fs.FileType.NotFound:
-            return
-        for entry in list_directory(self.filesystem, folder):
-            if not entry.path.endswith(".json"):
-                continue
-            described = self._description(entry.path)
-            body_path = self._paths(described["bucket"], described["dest_key"])[0]
-            if not self.filesystem.get_file_info(body_path).is_file:
-                continue
-            size, digest = 0, hashlib.sha256()
-            for chunk in read_chunks(self.filesystem, body_path, _READ_SIZE):
-                digest.update(chunk)
-                size += len(chunk)
-            yield {**described, "stored_bytes": size, "sha256": digest.hexdigest()}
+        if self.filesystem.get_file_info(folder).type != fs.FileType.NotFound:
+            yield from (entry.path for entry in list_directory(self.filesystem, folder) if entry.path.endswith(".json"))
+
+    def read_object(self, description_path: str) -> Record | None:
+        """An object's description with the length and hash of its bytes, or None if it isn't in place."""
+        if not (described := self._description(description_path)):
+            return None
+        body_path = self._paths(described["bucket"], described["dest_key"])[0]
+        if not self.filesystem.get_file_info(body_path).is_file:
+            return None
+        size, digest = 0, hashlib.sha256()
+        for chunk in read_chunks(self.filesystem, body_path, _READ_SIZE):
+            digest.update(chunk)
+            size += len(chunk)
+        return {**described, "stored_bytes": size, "sha256": digest.hexdigest()}
 
 
 class FolderStore(ClientStore):
@@ -130,18 +144,30 @@ class FolderStore(ClientStore):
     Encryption settings are recorded with each object; encrypting is up to the file system.
     """
 
-    def __init__(self, spark: SparkSession, path: str, plain_paths: bool = True, inventory: DataFrame | None = None):
-        super().__init__(partial(FolderClient, qualified(spark, path), plain_paths), inventory=inventory)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        plain_paths: bool = True,
+        inventory: DataFrame | None = None,
+        throttled: bool = True,
+    ):
+        super().__init__(partial(FolderClient, qualified(spark, path), plain_paths), None, inventory, throttled)
         self.spark = spark
 
     def read_back(self) -> DataFrame:
         """Each written object's description, with ``stored_bytes`` and ``sha256`` taken from its bytes."""
         connect = self.connect
 
-        def read_shards(shards: Iterator[Record]) -> Iterator[Record]:
+        def list_shards(shards: Iterator[Record]) -> Iterator[Record]:
+            client = connect()
+            return ({"path": path} for shard in shards for path in client.list_shard(shard["id"]))
+
+        def read_objects(files: Iterator[Record]) -> Iterator[Record]:
             client = connect()
-            for shard in shards:
-                yield from client.read_shard(shard["id"])
+            return filter(None, (client.read_object(file["path"]) for file in files))
 
-        objects = map_records(self.spark.range(_SHARDS), read_shards, _READ_BACK_SCHEMA)
+        listed = map_records(self.spark.range(_SHARDS), list_shards, "path STRING")
+        spread = listed.repartition(shuffle_partitions(self.spark), "path")
+        objects = map_records(spread, read_objects, _READ_BACK_SCHEMA)
         return objects.selectExpr("* EXCEPT (written_micros)", "timestamp_micros(written_micros) AS last_modified")

@@ -1,24 +1,30 @@
 """A destination that keeps objects as Parquet rows: the fast way to land very many small files.
 
 Any text is a valid key. A run's objects appear all at once, and from a table source no byte passes
-through Python. An object must fit in one row; use an object service or a folder for very large files.
+through Python. A large object is a row per ``part``, of which only the last has its size and etag.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeferry.functions.items import LISTING_ORDER
 from treeferry.operators.manifest import with_provenance
-from treeferry.sinks.base import Transfer, probe_inventory
+from treeferry.operators.tasks import Record, extended, map_records
+from treeferry.sinks.base import OUTCOME_COLUMNS, Transfer, probe_inventory
 from treeferry.sinks.versioned import BatchLog
 from treeferry.sources.base import NO_BODY, Source
 from treeferry.storage import measure
 
 _SCHEMA = (
     "bucket STRING, dest_key STRING, job_id BIGINT, file_id STRING, size BIGINT, etag STRING, last_modified TIMESTAMP, "
-    "metadata MAP<STRING, STRING>, sse_mode STRING, kms_key_id STRING, content BINARY"
+    "metadata MAP<STRING, STRING>, sse_mode STRING, kms_key_id STRING, part INT, content BINARY"
 )
 _DESCRIPTION = ("etag", "last_modified", "metadata", "sse_mode", "kms_key_id")
 _KEY = ["bucket", "dest_key"]
@@ -38,17 +44,28 @@ class TableStore:
     def objects(self, *expressions: str) -> DataFrame:
         """The newest version of each written object, as its key and the given SQL expressions.
 
-        Expressions are evaluated at the scan, so a checksum of ``content`` doesn't shuffle the bytes.
+        Expressions see the object's last part, which for a small one is all of its ``content``. They are
+        evaluated at the scan, so a checksum doesn't shuffle the bytes.
         """
-        versions = self.log.read(numbered=True).selectExpr(
-            *_KEY, "struct(batch_no, job_id, file_id) AS version", f"struct({', '.join(expressions)}) AS object"
-        )
-        return versions.groupBy(*_KEY).agg(F.expr("max_by(object, version) AS object")).select(*_KEY, "object.*")
+        versions = self._parts().where("etag IS NOT NULL")
+        described = versions.selectExpr(*_KEY, "version", f"struct({', '.join(expressions)}) AS object")
+        return described.groupBy(*_KEY).agg(F.expr("max_by(object, version) AS object")).select(*_KEY, "object.*")
+
+    def _parts(self) -> DataFrame:
+        return self.log.read(numbered=True).selectExpr("*", "struct(batch_no, job_id, file_id) AS version")
 
     def read_back(self) -> DataFrame:
         """Each written object's description, with ``stored_bytes`` and ``sha256`` taken from its bytes."""
         stored_bytes = "CAST(octet_length(content) AS BIGINT) AS stored_bytes"
-        return self.objects(stored_bytes, "sha2(content, 256) AS sha256", *_DESCRIPTION)
+        objects = self.objects("version", stored_bytes, "sha2(content, 256) AS sha256", *_DESCRIPTION)
+        parts = self._parts().where("part > 0 OR etag IS NULL").select(*_KEY, "version", "part", "content")
+        if parts.select("part").isEmpty():
+            return objects.drop("version")
+        in_order = parts.repartition(*_KEY).sortWithinPartitions(*_KEY, "version", "part")
+        schema = extended(parts.select(*_KEY, "version").schema, "whole STRUCT<stored_bytes BIGINT, sha256 STRING>")
+        return objects.join(map_records(in_order, _hash_parts, schema), [*_KEY, "version"], "left").selectExpr(
+            *_KEY, *(f"coalesce(whole.{name}, {name}) AS {name}" for name in ("stored_bytes", "sha256")), *_DESCRIPTION
+        )
 
     def probe(self, keys: DataFrame, needed: str = "true") -> DataFrame:
         known = self.objects("200 AS head_status", "etag", "size")
@@ -70,18 +87,21 @@ class TableStore:
             *_KEY,
             "job_id",
             "file_id",
-            "CAST(octet_length(content) AS BIGINT) AS size",
-            "concat('\"', md5(content), '\"') AS etag",
+            "body_bytes AS size",
+            "if(body_bytes IS NULL, NULL, concat('\"', coalesce(body_md5, md5(content)), '\"')) AS etag",
             "current_timestamp() AS last_modified",
             "metadata",
             "sse_mode",
             "kms_key_id",
+            "part",
             "content",
         )
         stored = self.log.read([self.log.append(objects, transfer.run)])
 
         identity = ["job_id", "dest_key", "file_id"]
-        receipts = stored.selectExpr(*identity, "'copy' AS action", "size AS bytes_copied", "etag")
+        receipts = stored.where("etag IS NOT NULL").selectExpr(
+            *identity, "'copy' AS action", "size AS bytes_copied", "etag", "last_modified AS started_at"
+        )
         fetch_errors = bodies.where("fetch_error IS NOT NULL").select("file_id", "fetch_error")
         status = (
             F.when(F.col("bytes_copied").isNotNull(), "uploaded")
@@ -94,10 +114,22 @@ class TableStore:
             .join(fetch_errors, "file_id", "left")
             .withColumn("status", status)
             .withColumn("error", error)
-            .select(*attempts.columns, "status", "bytes_copied", "etag")
+            # The objects have appeared all at once, just now.
+            .withColumn("finished_at", F.current_timestamp())
+            .select(*attempts.columns, *OUTCOME_COLUMNS)
         )
 
 
+def _hash_parts(parts: Iterator[Record]) -> Iterator[Record]:
+    for (bucket, dest_key, version), own_parts in groupby(parts, itemgetter(*_KEY, "version")):
+        size, digest = 0, hashlib.sha256()
+        for part in own_parts:
+            digest.update(part["content"])
+            size += len(part["content"])
+        whole = {"stored_bytes": size, "sha256": digest.hexdigest()}
+        yield {"bucket": bucket, "dest_key": dest_key, "version": version, "whole": whole}
+
+
 def _after_first_failure(attempts: DataFrame, fetched: DataFrame) -> Column:
     """A condition for the rows that come after the first failure in listing order."""
     position = F.struct(*LISTING_ORDER)

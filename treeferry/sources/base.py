@@ -11,6 +11,8 @@ from treeferry.storage import Measured
 
 NO_BODY = "the source has no content for this file"
 
+BODY_SCHEMA = "file_id STRING, part INT, content BINARY, body_bytes BIGINT, body_md5 STRING, fetch_error STRING"
+
 # Given a staged row, yields the file's bytes in chunks or raises.
 BodyReader = Callable[[Mapping[str, object]], Iterator[bytes]]
 
@@ -20,11 +22,12 @@ class Source(Protocol):
     """How many tasks may call the source at once; None if there is no limit."""
 
     open_reader: Callable[[], BodyReader]
-    """Called once in each task that streams bodies. It must be picklable."""
+    """Called once in each thread that streams bodies. It must be picklable."""
 
     def links(self, starts: DataFrame) -> DataFrame:
         """Distinct parent-to-child links that cover each ``start_id``, and its subfolders if ``descend``.
 
+        ``starts`` may also give a ``page_size``, and a ``concurrency`` for all of its listing requests.
         Columns: parent_id, file_id, name, mime_type, modified_time, size.
         """
 
@@ -35,4 +38,9 @@ class Source(Protocol):
         """
 
     def bodies(self, files: Measured) -> DataFrame:
-        """At most one (file_id, content, fetch_error) row per id, covering the files that have a body."""
+        """The bodies of the files that have one, as rows of ``BODY_SCHEMA``.
+
+        A body is its parts from 0 up, so that no cell limits its size. Only the last has the whole body's
+        ``body_bytes`` and, if there are several parts, ``body_md5``. A failed download is one row with a
+        ``fetch_error``.
+        """

@@ -25,13 +25,14 @@ def _open_staged_reader() -> BodyReader:
 class TableSource:
     """``catalog`` has one row per item with its ``parents``; ``contents`` has (file_id, content).
 
-    Without ``contents`` the source can only be listed, which is all that a dry run needs.
+    Without ``contents`` the source can only be listed, which is all that a dry run needs. Without
+    ``catalog`` it can only be read by id.
     """
 
     max_tasks = None
     open_reader = staticmethod(_open_staged_reader)
 
-    def __init__(self, catalog: DataFrame, contents: DataFrame | None = None):
+    def __init__(self, catalog: DataFrame | None, contents: DataFrame | None = None):
         self.catalog = catalog
         self.contents = contents
 
@@ -49,4 +50,11 @@ class TableSource:
             raise ValueError("this source has no table of contents to copy from")
         # An incremental run wants few of the bodies, and the rest should never reach a shuffle.
         candidates = prefilter(self.contents, files, "file_id")
-        return candidates.selectExpr("file_id", "content", "CAST(NULL AS STRING) AS fetch_error")
+        return candidates.selectExpr(
+            "file_id",
+            "0 AS part",
+            "content",
+            "CAST(octet_length(content) AS BIGINT) AS body_bytes",
+            "CAST(NULL AS STRING) AS body_md5",
+            "CAST(NULL AS STRING) AS fetch_error",
+        )

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from treeferry.storage import stored_size
-
 SCHEMAS = {
     "source_catalog": (
         "file_id STRING, name STRING, mime_type STRING, modified_time STRING, size BIGINT, "
@@ -27,6 +25,7 @@ SCHEMAS = {
         "bucket STRING, dest_key STRING, size BIGINT, etag STRING, last_modified TIMESTAMP, "
         "metadata MAP<STRING, STRING>, sse_mode STRING, kms_key_id STRING, head_status INT"
     ),
+    "object_bodies": "bucket STRING, dest_key STRING, content BINARY",
     "sync_configs": (
         "job_id BIGINT, folder_id STRING, include_globs ARRAY<STRING>, exclude_globs ARRAY<STRING>, "
         "is_recursive BOOLEAN, preserve_path BOOLEAN, page_size INT, bucket STRING, prefix STRING, "
@@ -39,26 +38,9 @@ SCHEMAS = {
 }
 
 
-# The tables of JSON text, each with the columns that identify a row.
-_TEXT_TABLE_KEYS = {"run_logs": ("run_id", "line_no"), "listing_pages": ("request_id",), "state_files": ("state_path",)}
-_SMALL_BYTES_PER_CORE = 32 << 20
-
-
-def _spread_text(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Deal a small table of JSON text over all cores. It compresses so well that a few tasks would parse it all."""
-    if name not in _TEXT_TABLE_KEYS:
-        return rows
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files, size_bytes = stored_size(spark, f"{data_dir}/{name}.parquet")
-    if files >= cores or size_bytes >= cores * _SMALL_BYTES_PER_CORE:
-        return rows
-    return rows.repartition(cores, *_TEXT_TABLE_KEYS[name])
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The file or folder ``data_dir/name.parquet``, read with its declared schema."""
-    return _spread_text(spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet"), data_dir, name)
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -67,4 +49,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a folder or a glob, and this glob matches the table whether it is a file or a folder.
-    return _spread_text(reader.parquet(f"{data_dir}/{{{name}.parquet}}"), data_dir, name)
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -2,13 +2,14 @@
 
 Nothing here lives on an executor's own disk or memory, so a job survives the loss of any executor.
 Syncs and streams remove their own intermediate tables. Those behind a DataFrame that is handed to
-the caller must stay, so expire them with the shared folder's retention policy.
+the caller stay until the application ends, and only a job's own outputs outlast it.
 """
 
 from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -26,6 +27,8 @@ _BYTES_PER_HASH_TABLE = 64 << 20
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 
 _temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
+_scratch_folders: dict[str, str] = {}
+_scratch_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,9 +45,23 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def _scratch_folder(spark: SparkSession) -> str:
+    """A folder that this process makes for its intermediate tables, and that Hadoop removes when it ends."""
+    shared = shared_folder(spark)
+    with _scratch_lock:
+        if shared not in _scratch_folders:
+            folder = f"{shared}/treeferry/scratch-{uuid.uuid4().hex}"
+            filesystem, location = _resolve(spark, folder)
+            filesystem.mkdirs(location)
+            filesystem.deleteOnExit(location)
+            _scratch_folders[shared] = folder
+        return _scratch_folders[shared]
+
+
 def new_folder(spark: SparkSession, label: str, lasting: bool = False) -> str:
     """A path in the shared folder that nothing has used yet. A ``lasting`` one is never temporary."""
-    folder = f"{shared_folder(spark)}/treeferry/{label}-{uuid.uuid4().hex}"
+    parent = f"{shared_folder(spark)}/treeferry" if lasting else _scratch_folder(spark)
+    folder = f"{parent}/{label}-{uuid.uuid4().hex}"
     if not lasting and (temporary := _temporary_folders.get()) is not None:
         temporary.append(folder)
     return folder
@@ -81,13 +98,6 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
 
 
-def stored_size(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The number of files at or under ``path``, and their bytes."""
-    filesystem, location = _resolve(spark, path)
-    summary = filesystem.getContentSummary(location)
-    return summary.getFileCount(), summary.getLength()
-
-
 def save(rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as a new Parquet table, by default in the shared folder, and read it back.
 
