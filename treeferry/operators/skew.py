@@ -109,3 +109,17 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], group: Sequence[
     )
     numbered = ranged.join(offsets.lookup_side(), ["_part", *key])
     return numbered.selectExpr(*rows.columns, "_row + _offset AS position", "group_rows")
+
+
+def running_total(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add ``name``, the sum of a SQL ``value`` over all rows up to this one in ``order``, which must have no ties.
+
+    The rows are sorted across the cluster, and each partition starts from the total of those before it.
+    """
+    ranged = rows.repartitionByRange(*order)
+    ranged = save(ranged.selectExpr("*", "spark_partition_id() AS _part", f"{value} AS _value"))
+    before = F.sum("_total").over(Window.partitionBy("_whole").orderBy("_part")) - F.col("_total")
+    totals = ranged.groupBy("_part").agg(F.expr("sum(_value) AS _total"), F.expr("min(0) AS _whole"))
+    offsets = checkpoint_measured(totals.select("_part", before.alias("_offset")))
+    within = F.sum("_value").over(Window.partitionBy("_part").orderBy(*order))
+    return ranged.join(offsets.lookup_side(), "_part").select(*rows.columns, (within + F.col("_offset")).alias(name))

@@ -127,3 +127,9 @@ def nested_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs whose folder another job already covers."""
     data = Dataset(spark, data_dir)
     return jobs.nested_jobs(data.jobs(), data.links())
+
+
+def job_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many other jobs cover each job's folder, and the nearest one."""
+    data = Dataset(spark, data_dir)
+    return jobs.job_coverage(data.jobs(), data.links())

@@ -38,6 +38,11 @@ def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.failure_causes(Dataset(spark, data_dir)["run_logs"])
 
 
+def run_pileups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which runs of one job piled up, and whose saved state survived."""
+    return runs.run_pileups(Dataset(spark, data_dir)["run_logs"])
+
+
 def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of one job that were active at the same time."""
     return runs.overlapping_runs(Dataset(spark, data_dir)["run_logs"])

@@ -14,7 +14,7 @@ from treeferry.operators.skew import number_rows
 from treeferry.operators.state import label_changes
 from treeferry.operators.tree import live_files
 from treeferry.options import SyncOptions
-from treeferry.plans import repairs
+from treeferry.plans import repairs, upkeep
 from treeferry.plans.fleet import run_fleet
 from treeferry.plans.sync import SyncFailed, SyncReport, Workspace, new_run_name, plan_job, run_sync
 from treeferry.queries.dataset import MAIN_SYNC, Dataset
@@ -27,6 +27,7 @@ FLAT_SYNC = replace(
     MAIN_SYNC, include_globs=("*.csv", "*.txt"), exclude_globs=("_*",), prefix="/raw/flat/", preserve_path=False
 )
 TRIAL_SYNC = replace(MAIN_SYNC, include_globs=("*.csv",), max_files=250)
+SECURED_SYNC = replace(ENCRYPTED_SYNC, bucket="lake-secure", prefix="landing/")
 STRICT_SYNC = replace(MAIN_SYNC, stop_on_error=True)
 
 _FILE = ("file_id", "path", "dest_key")
@@ -145,7 +146,7 @@ def audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def transfer_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the main sync's waiting files one by one, in parallel, and return each attempt's outcome."""
     data = Dataset(spark, data_dir)
-    source, store = data.source(), data.folder_store()
+    source, store = data.source(), data.folder_store(throttled=False)
     plan = save(plan_job(MAIN_SYNC, source, store, data.workspace()).where("action = 'copy'"))
     results = data.publish("results", transfer.transfer_files(plan, source, store, Transfer(new_run_name())))
     return results.select(*_FILE, "status", "bytes_copied", "etag")
@@ -154,7 +155,7 @@ def transfer_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back up every untrashed file's body as its own object, keyed by id, and return the objects as read back."""
     data = Dataset(spark, data_dir)
-    store = data.folder_store(empty=True)
+    store = data.folder_store(empty=True, throttled=False)
     files = live_files(data["source_catalog"]).withColumn("dest_key", F.concat(F.lit("by-id/"), "file_id"))
     receipts = store.store(plan_copies(files, ENCRYPTED_SYNC), data.source(), Transfer(new_run_name()))
     data.publish("receipts", receipts)
@@ -210,3 +211,25 @@ def retry_failed_files(spark: SparkSession, data_dir: str) -> DataFrame:
         data["run_logs"], data.jobs(), data["source_catalog"], data.source(), data.table_store(), workspace
     )
     return report.results.select("job_id", "file_id", "dest_key", "status")
+
+
+def scrub_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the bytes of the main sync's objects, repair what the source allows, and read the repairs back."""
+    data = Dataset(spark, data_dir)
+    store = data.table_store()
+    verdicts = upkeep.scrub_objects(
+        MAIN_SYNC, data["dest_objects"], data["object_bodies"], data.source(), store, data.workspace()
+    )
+    return verdicts.join(store.read_back(), "dest_key", "left").selectExpr(
+        "dest_key", "verdict", "found_sha256", "coalesce(sha256, found_sha256) AS final_sha256"
+    )
+
+
+def migrate_destination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the main sync's copies and state to an encrypted bucket, and describe the new objects as read back."""
+    data = Dataset(spark, data_dir)
+    store, old = data.table_store(empty=True), (data[name] for name in ("sync_state", "dest_objects", "object_bodies"))
+    rows = upkeep.migrate_destination(MAIN_SYNC, SECURED_SYNC, *old, store, data.workspace(empty=True))
+    stored_time = provenance_entry(F.col("metadata"), MAIN_SYNC.metadata_prefix, "modified_time")
+    described = ["stored_bytes", "sha256", stored_time.alias("meta_modified_time"), "sse_mode", "kms_key_id"]
+    return rows.join(store.read_back(), F.expr("new_key = dest_key"), "left").select(*rows.columns, *described)

@@ -13,7 +13,7 @@ from treeferry.functions.times import MICROS_PER_HOUR
 from treeferry.operators.events import log_events
 from treeferry.operators.skew import fan_out_join
 from treeferry.operators.tree import folders_below
-from treeferry.storage import checkpoint
+from treeferry.storage import checkpoint, checkpoint_measured, save
 
 
 def _claimed_places(jobs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -78,6 +78,41 @@ def nested_jobs(jobs: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def job_coverage(jobs: DataFrame, links: DataFrame) -> DataFrame:
+    """For each valid job, how many others cover its folder, how many it covers, and the nearest that covers it.
+
+    This is :func:`nested_jobs` without its pairs: jobs are counted per folder, and only folders are related.
+    """
+    folders = save(
+        jobs.groupBy("folder_id").agg(
+            F.expr("count(*) AS jobs"),
+            F.expr("count_if(is_recursive) AS recursive_jobs"),
+            F.expr("min(job_id) AS first_job"),
+            F.expr("min(if(is_recursive, job_id, NULL)) AS first_recursive"),
+        )
+    )
+    outer = folders.where("recursive_jobs > 0").selectExpr("folder_id AS start_id", "recursive_jobs", "first_recursive")
+    below = folders_below(links, outer.select("start_id")).frame.where("depth > 0")
+    nested = save(below.join(folders.select("folder_id", "jobs"), "folder_id").join(outer, "start_id"))
+    from_above = nested.groupBy("folder_id").agg(
+        F.expr("sum(recursive_jobs) AS jobs_above"), F.expr("min(struct(depth, first_recursive)) AS nearest")
+    )
+    from_below = nested.groupBy(F.col("start_id").alias("folder_id")).agg(F.expr("sum(jobs) AS jobs_below"))
+    second = jobs.join(folders, "folder_id").where("job_id > first_job").groupBy("folder_id")
+    facts = checkpoint_measured(
+        folders.join(from_above, "folder_id", "left")
+        .join(from_below, "folder_id", "left")
+        .join(second.agg(F.expr("min(job_id) AS second_job")), "folder_id", "left")
+    )
+    return jobs.join(facts.lookup_side(), "folder_id").selectExpr(
+        "job_id",
+        "jobs - 1 + coalesce(jobs_above, 0) AS covered_by",
+        "jobs - 1 + if(is_recursive, coalesce(jobs_below, 0), 0) AS covers",
+        "coalesce(if(job_id = first_job, second_job, first_job), nearest.first_recursive) AS nearest_job",
+        "if(jobs > 1, 0, nearest.depth) AS levels",
+    )
+
+
 def job_freshness(configs: DataFrame, logs: DataFrame, silent_after_hours: int = 168) -> DataFrame:
     """When each configured job last completed, and its ``health`` as of the newest event of any job."""
     per_run = (

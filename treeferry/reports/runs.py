@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from treeferry.functions.times import utc_day
 from treeferry.operators.events import EVENT_ORDER, FILE_EVENTS, log_events
-from treeferry.operators.skew import number_rows, with_group_facts
+from treeferry.operators.skew import number_rows, running_total, with_group_facts
 from treeferry.storage import checkpoint, save
 
 # 2 ** 14 registers per sketch give a standard error below one percent.
@@ -93,21 +93,51 @@ def failure_causes(logs: DataFrame) -> DataFrame:
     )
 
 
-def overlapping_runs(logs: DataFrame) -> DataFrame:
-    """The pairs of runs of one job that were active at the same instant, and so could lose each other's state.
-
-    All starts and ends are put in order. A run overlaps exactly the runs that start between its own
-    two positions, so the work follows the number of overlaps, however many runs a job has.
-    """
-    runs = (
+def _run_periods(logs: DataFrame) -> DataFrame:
+    return (
         log_events(logs, ["status"])
         .groupBy("job_id", "run_id")
         .agg(
             F.expr("min(event_time) AS started_at"),
             F.expr("max(event_time) AS ended_at"),
             F.expr("bool_or(event = 'file_result' AND status <=> 'uploaded') AS uploaded"),
+            F.expr("max(if(event = 'run_complete', event_time, NULL)) AS completed_at"),
         )
     )
+
+
+def run_pileups(logs: DataFrame) -> DataFrame:
+    """The periods in which runs of one job overlapped, directly or in a chain; one row each, however many pairs.
+
+    ``peak_runs`` were active at once, and ``last_saver`` completed last, so its state survived. A sweep over
+    all starts and ends counts the active runs; a pile-up begins where that count goes from 0 to 1.
+    """
+    points = save(_run_periods(logs)).selectExpr("*", "posexplode(array(started_at, ended_at)) AS (is_end, instant)")
+    order = ["job_id", "instant", "is_end", "run_id"]
+    starts = save(running_total(points, order, "1 - 2 * is_end", "active").where("is_end = 0"))
+    return (
+        running_total(starts, order, "int(active = 1)", "pileup")
+        .groupBy("job_id", "pileup")
+        .agg(
+            F.expr("min(started_at) AS started_at"),
+            F.expr("max(ended_at) AS ended_at"),
+            F.expr("count(*) AS runs"),
+            F.expr("max(active) AS peak_runs"),
+            F.expr("count_if(uploaded) AS uploading_runs"),
+            F.expr("max(if(completed_at IS NULL, NULL, struct(completed_at, run_id))).run_id AS last_saver"),
+        )
+        .where("runs > 1")
+        .drop("pileup")
+    )
+
+
+def overlapping_runs(logs: DataFrame) -> DataFrame:
+    """The pairs of runs of one job that were active at the same instant, and so could lose each other's state.
+
+    All starts and ends are put in order. A run overlaps exactly the runs that start between its own
+    two positions, so the work follows the number of overlaps, however many runs a job has.
+    """
+    runs = _run_periods(logs).drop("completed_at")
     points = runs.selectExpr("*", "posexplode(array(started_at, ended_at)) AS (is_end, instant)")
     spans = checkpoint(
         number_rows(points, ["job_id", "instant", "is_end", "run_id"])
