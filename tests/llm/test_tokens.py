@@ -41,6 +41,7 @@ def test_remembered_words_give_the_ids_of_the_library(library_and_codec, texts):
     ids, offsets = codec.encode(pa.array(texts, pa.string()))
     found = [ids[start:stop].tolist() for start, stop in zip(offsets, offsets[1:])]
     assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
+    found += [run[1:-1] for run in found if len(run) % 2]
     decoded = codec.decode(pa.array(found, pa.list_(pa.int32()))).to_pylist()
     assert decoded == [library.decode(run, skip_special_tokens=False) for run in found]
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Sequence
+from contextlib import suppress
 from itertools import chain
 from pathlib import Path
 
@@ -24,6 +25,11 @@ _TEXTS_PER_CALL = 4096
 _WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # The bytes with which white space can begin in UTF-8.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+# A byte-level vocabulary writes a visible Latin-1 byte as itself, and the others as characters from 256 up.
+_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_OF = {chr(byte): byte for byte in _VISIBLE} | {
+    chr(256 + number): byte for number, byte in enumerate(sorted(set(range(256)) - set(_VISIBLE)))
+}
 
 
 def tokenizer_file(name: str) -> str:
@@ -31,6 +37,10 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _token_bytes(token: str) -> bytes:
+    return bytes(map(_BYTE_OF.get, token)) if set(token) <= _BYTE_OF.keys() else token.encode()
+
+
 def _encodes_words_alone(spec: dict) -> bool:
     """Whether a space and the word after it are encoded the same wherever they stand."""
     normalizer, splitter = spec["normalizer"] or {}, spec["pre_tokenizer"] or {}
@@ -69,8 +79,11 @@ class Codec:
         self._starts_word[_SPACE_LEADS + [token.encode()[0] for token in self.special_tokens]] = False
         self._known = pa.array([], pa.string())
         self._known_ids, self._known_offsets = np.zeros(0, np.int32), np.zeros(1, np.int64)
-        spelled = [self._tokenizer.id_to_token(number) for number in range(self.size)]
-        self._spelling = pa.array(spelled, pa.string()) if spec["decoder"] is None and None not in spelled else None
+        self._decoder = spec["decoder"] and spec["decoder"]["type"]
+        tokens = [self._tokenizer.id_to_token(number) for number in range(self.size)]
+        self._spelling = None
+        if self._decoder in (None, "ByteLevel") and None not in tokens:
+            self._spelling = pa.array(map(_token_bytes if self._decoder else str.encode, tokens), pa.binary())
 
     def encode_directly(self, texts: Sequence[str]) -> list[list[int]]:
         encoded = []
@@ -119,7 +132,10 @@ class Codec:
         known = (ids >= 0) & (ids < self.size)
         ids, offsets = ids[known], offsets_of(known)[list_offsets(id_lists)]
         if self._spelling is not None:
-            return pc.binary_join(as_lists(self._spelling.take(ids), offsets), " ")
+            joined = pc.binary_join(as_lists(self._spelling.take(ids), offsets), b"" if self._decoder else b" ")
+            with suppress(pa.ArrowInvalid):
+                return joined.cast(pa.string())
+        # Other decoders, and ids that end within a character, are left to the library.
         runs = (ids[start:stop].tolist() for start, stop in zip(offsets, offsets[1:]))
         return pa.array([self._tokenizer.decode(run, skip_special_tokens=False) for run in runs], pa.string())
 
