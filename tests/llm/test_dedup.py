@@ -8,16 +8,18 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.support import documents, prose, words_of
-from tests.support import frame, plan_text, tuples
+from tests.support import assert_same_rows, frame, plan_text, sample_dir, tuples
 from treeferry.llm import weighted_minhash as minhash
 from treeferry.llm.components import least_connected
 from treeferry.llm.exact_dedup import DigestIndex, drop_copies
 from treeferry.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
+from treeferry.llm.queries import EXACT_DUPLICATES_SQL, exact_duplicates
 
 DECISION = ("doc_id", "keep_id", "group_size", "kept")
 
@@ -49,10 +51,17 @@ def test_the_index_outlives_its_object_and_a_batch_can_be_added_again(spark, tmp
 
 
 def test_dropping_copies_leaves_one_of_repeated_rows(spark, tmp_path):
-    docs = documents(spark, [(1, "a"), (1, "a"), (2, "a"), (2, "b"), (None, "c"), (None, "c"), (3, None)])
+    docs = documents(spark, [(1, "a"), (1, "a"), (2, "a"), (2, "b"), (None, "c"), (None, "c"), (3, None), (3, "")])
     kept = drop_copies(docs, DigestIndex(spark, str(tmp_path)))
     assert kept.columns == docs.columns
-    assert tuples(kept, "doc_id", "text") == [(1, "a"), (2, "b"), (3, None), (None, "c")]
+    assert tuples(kept.fillna(""), "doc_id", "text") == [(1, "a"), (2, "b"), (3, ""), (None, "c")]
+
+
+def test_decisions_on_the_sample_corpus_equal_their_sql(spark):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{sample_dir('sf0.01')}/documents.parquet").create_view("documents")
+        wanted = connection.sql(EXACT_DUPLICATES_SQL).to_arrow_table()
+    assert_same_rows(exact_duplicates(spark, sample_dir("sf0.01")).toArrow(), wanted)
 
 
 def brute_force_classes(rows: list[tuple], similarity: Similarity) -> dict[int, int]:

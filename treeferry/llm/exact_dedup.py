@@ -119,4 +119,6 @@ def drop_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     repeated = save_measured(losers.where("one_stays").select("doc_id", "text_key"))
     if not repeated.rows:
         return survivors
-    return survivors.union(join_documents(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+    key = f"key_{uuid.uuid4().hex}"
+    repeats = join_documents(docs, repeated, "left_semi").withColumn(key, text_key())
+    return survivors.union(repeats.dropDuplicates(["doc_id", key]).drop(key))

@@ -22,6 +22,16 @@ DOCUMENT_TOKENIZER = "word_bpe_49k.json"
 # Conversations must decode to what was said, case and spacing included.
 CHAT_TOKENIZER = "byte_bpe_50k.json"
 
+# The result of exact_duplicates in DuckDB's SQL, for documents with distinct ids.
+EXACT_DUPLICATES_SQL = r"""
+    WITH digests AS (
+        SELECT doc_id, length(coalesce(text, '')) AS chars,
+               sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g')) AS text_sha256
+        FROM documents)
+    SELECT doc_id, first(doc_id) OVER copies AS keep_id, count(*) OVER (PARTITION BY text_sha256) AS group_size,
+           doc_id = first(doc_id) OVER copies AS kept, text_sha256
+    FROM digests WINDOW copies AS (PARTITION BY text_sha256 ORDER BY chars DESC, doc_id)"""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
