@@ -85,6 +85,8 @@ def document_entries(decoded: DataFrame) -> DataFrame:
     """State rows of the readable documents. The last entry of an id counts, unless it holds no value."""
     return (
         decoded.selectExpr("state_path", "posexplode(files) AS (position, file_id, entry)")
+        # One task must parse a document, but it hands the entries on before any other work is done on them.
+        .repartition("state_path", "file_id")
         .groupBy("state_path", "file_id")
         .agg(F.expr("max_by(entry, position) AS entry"))
         .select(

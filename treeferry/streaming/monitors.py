@@ -2,15 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from treeferry.functions.times import MICROS_PER_SECOND, utc_hour
 from treeferry.operators.events import FILE_EVENTS, RUN_EVENTS, log_events
 from treeferry.sinks.versioned import KeyedTable
 from treeferry.streaming.base import StreamJob
 
-_LINE = ["run_id", "line_no"]
+# A run's lines are ticked off in bitmaps of at most this many bits, so a huge run is spread over many keys.
+_LINES_PER_BITMAP = 1 << 16
+_EVENT_COLUMNS = {"job_id": "BIGINT", "event": "STRING", "status": "STRING", "event_micros": "BIGINT"}
+
+
+def _unseen_lines(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    seen = np.zeros(_LINES_PER_BITMAP, bool)
+    if state.exists:
+        known = np.unpackbits(np.frombuffer(state.get[0], np.uint8))
+        seen[: len(known)] = known
+    for lines in parts:
+        bits, first = np.unique(lines["bit"].to_numpy(), return_index=True)
+        yield lines.iloc[first[~seen[bits]]][list(_EVENT_COLUMNS)]
+        seen[bits] = True
+    state.update((np.packbits(seen).tobytes().rstrip(b"\0"),))
+
+
+def _file_events_once(logs: DataFrame) -> DataFrame:
+    """The stream's file events without repeats, however late. That costs one bit of state per line."""
+    bit = f"pmod(line_no, {_LINES_PER_BITMAP})"
+    schema = ", ".join(f"{name} {kind}" for name, kind in _EVENT_COLUMNS.items())
+    return (
+        log_events(logs, ["status"], FILE_EVENTS)
+        .selectExpr("*", "unix_micros(event_time) AS event_micros", f"{bit} AS bit", f"line_no - {bit} AS bitmap")
+        .select("run_id", "bitmap", "bit", *_EVENT_COLUMNS)
+        .groupBy("run_id", "bitmap")
+        .applyInPandasWithState(_unseen_lines, schema, "seen BINARY", "append", GroupStateTimeout.NoTimeout)
+        .withColumn("event_time", F.timestamp_micros("event_micros"))
+    )
 
 
 class _Monitor(StreamJob):
@@ -39,9 +72,8 @@ class StatusCounts(_Monitor):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
-            log_events(stream, ["status"], FILE_EVENTS)
+            _file_events_once(stream)
             .withColumn("outcome", F.expr("if(event = 'file_failed', 'failed', coalesce(status, 'unknown'))"))
-            .dropDuplicates(_LINE)
             .groupBy(utc_hour(F.col("event_time")).alias("hour_start"), "outcome")
             .agg(F.expr("count(*) AS events"), F.expr("max(event_time) AS last_event_at"))
         )
@@ -65,9 +97,8 @@ class FailureAlerts(_Monitor):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
-            log_events(stream, ["status"], FILE_EVENTS)
+            _file_events_once(stream)
             .where("event = 'file_failed' OR NOT status <=> 'skipped_unchanged'")
-            .dropDuplicates(_LINE)
             .groupBy("job_id", F.window("event_time", "60 minutes", "15 minutes"))
             .agg(F.expr("count(*) AS attempts"), F.expr("count_if(event = 'file_failed') AS failures"))
             # Failures only grow, so a window below the least number has never been an alert.
