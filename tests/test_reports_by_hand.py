@@ -56,6 +56,24 @@ def test_runs_overlap_even_in_one_instant(spark):
     ]
 
 
+def test_a_run_is_consistent_only_if_its_events_add_up(spark):
+    counted = [(1, 1, 0, "discovered_files", {"count": 2}), (1, 1, 1, "file_result", {"status": "uploaded"})]
+    counted += [(1, 1, 2, "file_failed"), (1, 1, 3, "run_complete", {"discovered": 2, "failures": 1})]
+    others = [(1, 2, 4, "run_complete", {"discovered": 0}), (2, 3, 5, "file_result")]
+    assert tuples(runs.run_history(log(spark, *counted, *others))) == [
+        (1, 1, at(0), at(3), 2, 1, 0, 1, "consistent"),
+        (1, 2, at(4), at(4), None, 0, 0, 0, "lines_missing"),
+        (2, 3, at(5), at(5), None, 0, 1, 0, "unfinished"),
+    ]
+
+
+def test_any_result_ends_a_streak_of_failures(spark):
+    kinds = ["file_failed", "file_result", "file_failed", "file_failed", "file_failed"]
+    events = [(1, n, n, kind, {"file_id": "f", "error": f"error {n}"}) for n, kind in enumerate(kinds)]
+    events += [(1, n // 2, n, "file_failed", {"file_id": "two runs only"}) for n in range(4)]
+    assert tuples(runs.persistent_failures(log(spark, *events))) == [(1, "f", 3, at(2), at(4), None, "error 4")]
+
+
 TREE = [
     folder("a", "a", "root", "b"),
     folder("b", "b", "a"),
