@@ -95,6 +95,8 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Slices with a bounded amount of ``text``, and a bounded number of rows however short they are."""
     for batch in batches:
         yield from slices(batch, pc.binary_length(batch["text"]).to_numpy() + ROW_BYTES)
+        # A worker outlives its task, and Arrow's allocator would hold on to what the batch needed.
+        pa.default_memory_pool().release_unused()
 
 
 def concatenated(strings: pa.Array) -> tuple[pa.Buffer, np.ndarray]:

@@ -30,7 +30,7 @@ from treeferry.llm.arrays import (
     unpack,
     unpack_sorted,
 )
-from treeferry.llm.frames import document_texts, shuffles_released
+from treeferry.llm.frames import bound_arrow_batches, document_texts, shuffles_released
 from treeferry.llm.ngrams import (
     COUNTS_SCHEMA,
     KEYS_PER_SHARD,
@@ -88,6 +88,7 @@ def word_blocks(docs: DataFrame) -> WordBlocks:
                 }
             )
 
+    bound_arrow_batches(docs.sparkSession)
     blocks = save(
         document_texts(docs).mapInArrow(split, _BLOCK_SCHEMA).withColumn("block", F.monotonically_increasing_id())
     )

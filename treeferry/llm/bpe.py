@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treeferry.llm.arrays import as_lists, list_offsets, slices, text_slices
-from treeferry.llm.frames import document_texts, shuffles_released
+from treeferry.llm.frames import bound_arrow_batches, document_texts, shuffles_released
 from treeferry.llm.vocabulary import Codec, Vocabulary
 from treeferry.storage import save
 
@@ -153,6 +153,7 @@ def encode_documents(
     """
     if leaf_chars < 1:
         raise ValueError("leaf_chars must be positive")
+    bound_arrow_batches(docs.sparkSession)
     build = _row_builder(vocabulary, packed, round_trip)
 
     def encode_whole(batches: Batches) -> Batches:
@@ -181,5 +182,6 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             for rows in slices(batch, 4 * np.diff(list_offsets(batch["ids"]))):
                 yield pa.record_batch({"doc_id": rows["doc_id"], "text": vocabulary.codec().decode(rows["ids"])})
 
+    bound_arrow_batches(encoded.sparkSession)
     rows = encoded.selectExpr("CAST(doc_id AS BIGINT)", "CAST(ids AS ARRAY<INT>)")
     return rows.mapInArrow(decode, "doc_id BIGINT, text STRING")

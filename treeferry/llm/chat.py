@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from treeferry.llm.arrays import as_lists, list_offsets, offsets_of, slices, take_runs, text_slices
-from treeferry.llm.frames import whole_text
+from treeferry.llm.frames import bound_arrow_batches, whole_text
 from treeferry.llm.vocabulary import Codec, Vocabulary
 
 _PART_KEY = ["conv_id", "part", "piece"]
@@ -102,6 +102,7 @@ def format_conversations(
     in order of turn (nulls last, in a null part), role and text. Null roles and texts are empty, and null
     ids form one conversation. An empty table gives no rows.
     """
+    bound_arrow_batches(turns.sparkSession)
     controls = [*template.marks, *vocabulary.codec().special_tokens]
     order = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
     marks = [F.lit(mark) for mark in template.marks]

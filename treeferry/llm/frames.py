@@ -8,16 +8,27 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from treeferry.llm.arrays import SLICE_BYTES
 from treeferry.storage import Measured, broadcast_limit, checkpoint_subsets, save
 
 # Texts are far wider than their keys, so a list of keys is worth broadcasting well beyond Spark's default.
 KEY_BROADCAST_BYTES = 64 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SAMPLE_SLOTS_PER_HALVING = 64
 _SAMPLE_CHARS_PER_ROW = 64
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, hand Python batches of about two slices from now on.
+
+    Spark's default is 64 MB, which the executor and its worker each hold, outside the heap, for every core.
+    """
+    if spark.conf.get(_ARROW_BATCH_LIMIT, None) is None:
+        spark.conf.set(_ARROW_BATCH_LIMIT, SLICE_BYTES * 7 // 4)
+
+
 def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treeferry.llm.frames import whole_text
+from treeferry.llm.frames import bound_arrow_batches, whole_text
 
 # Comments, elements whose content isn't page text, declarations, and tags. An unclosed one runs to the end.
 _MARKUP = re.compile(
@@ -196,5 +196,6 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> Dat
     def article(batch: pa.Array) -> pa.Array:
         return pa.array([main_text(page.as_py(), window, surge) for page in batch], pa.string())
 
+    bound_arrow_batches(pages.sparkSession)
     extracted = pages.select("page_id", "url", article(whole_text("html")).alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))

@@ -24,6 +24,7 @@ from treeferry.llm.arrays import ROW_BYTES, as_lists, list_offsets, offsets_of,
 from treeferry.llm.components import least_connected
 from treeferry.llm.frames import (
     beside_texts,
+    bound_arrow_batches,
     document_texts,
     join_documents,
     save_measured,
@@ -76,6 +77,7 @@ def shingle_rarity(docs: DataFrame, similarity: Similarity = Similarity()) -> mi
     No more shingles can exceed the floor than all occurrences divided by it, so the floor also rises
     as far as ``MAX_COMMON_SHINGLES`` demands, which happens only in a corpus of very long documents.
     """
+    bound_arrow_batches(docs.sparkSession)
     texts, width = document_texts(docs), similarity.width
     documents, most_words = texts.selectExpr("count(*)", "coalesce(sum((octet_length(text) + 1) DIV 2), 0)").first()
     floor = max(similarity.rare_share * documents, most_words / MAX_COMMON_SHINGLES, 1)

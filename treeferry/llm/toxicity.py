@@ -31,7 +31,7 @@ from treeferry.llm.arrays import (
     take_runs,
     text_slices,
 )
-from treeferry.llm.frames import document_texts, sample_texts, text_key, without_documents
+from treeferry.llm.frames import bound_arrow_batches, document_texts, sample_texts, text_key, without_documents
 from treeferry.storage import temporary_tables
 
 THRESHOLD = 0.7
@@ -223,6 +223,7 @@ def train_model(
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior is a share, from 0 to 1")
+    bound_arrow_batches(docs.sparkSession)
     with temporary_tables(docs.sparkSession):
         toxic = sample_texts(docs, training.max_toxic_chars, toxic_ids)
         unlabelled = sample_texts(docs, training.max_unlabelled_chars)
@@ -259,6 +260,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for rows in text_slices(batches):
             yield rows.drop_columns("text").append_column("score", pa.array(model.score(rows["text"])))
 
+    bound_arrow_batches(docs.sparkSession)
     return document_texts(docs, text_key()).mapInArrow(score, "doc_id BIGINT, text_key BIGINT, score DOUBLE")
 
 
