@@ -20,7 +20,7 @@ from treeferry.llm.chat import ChatTemplate, conversation_digests, format_conver
 from treeferry.llm.vocabulary import Codec, Vocabulary, tokenizer_file
 
 FILES = ("word_bpe_49k.json", "byte_bpe_50k.json")
-FRAGMENTS = [*" \n\t 　'!<>|1aséΣİ😀語̣́가", "  ", "'re", "the", " The", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t 　'!.,<>|1aséΣİ😀語̣́가", "  ", "'re", "the", " The", "<|endoftext|>"]
 TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 
 tricky_text = st.lists(st.tuples(st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 1, 2, 3, 70])), max_size=25).map(

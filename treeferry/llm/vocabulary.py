@@ -42,7 +42,7 @@ def _token_bytes(token: str) -> bytes:
 
 
 def _encodes_words_alone(spec: dict) -> bool:
-    """Whether a space and the word after it are encoded the same wherever they stand."""
+    """Whether a word with the space before it, or a stop after a letter, is encoded the same wherever it stands."""
     normalizer, splitter = spec["normalizer"] or {}, spec["pre_tokenizer"] or {}
     steps = [*normalizer.get("normalizers", [normalizer]), *splitter.get("pretokenizers", [splitter])]
     splits = False
@@ -55,7 +55,7 @@ def _encodes_words_alone(spec: dict) -> bool:
             if step != {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
                 return False
     return splits and not any(
-        token["lstrip"] or token["rstrip"] or token["normalized"] or " " in token["content"]
+        token["lstrip"] or token["rstrip"] or token["normalized"] or set(token["content"]) & set(" \n.,")
         for token in spec["added_tokens"]
     )
 
@@ -116,12 +116,14 @@ class Codec:
         return encoded, ends[first_pieces]
 
     def _cut_before_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The texts cut before each space that a word follows, and the number of each text's first piece."""
+        """The texts cut into words and the stops after them, and the number of each text's first piece."""
         buffer, offsets = concatenated(texts)
         content = np.frombuffer(buffer, np.uint8)
         is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[:-2] = (content[:-1] == ord(" ")) & self._starts_word[content[1:]]
+        this, following = content[:-1], content[1:]
+        is_cut[:-2] = ((this == ord(" ")) | (this == ord("\n"))) & self._starts_word[following]
         is_cut[offsets[offsets > 0] - 1] = False
+        is_cut[1:-1] |= (this >= ord("a")) & (this <= ord("z")) & ((following == ord(".")) | (following == ord(",")))
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), buffer), np.searchsorted(cuts, offsets)
