@@ -20,6 +20,8 @@ from treeferry.llm.components import least_connected
 from treeferry.llm.exact_dedup import DigestIndex, drop_copies
 from treeferry.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
 from treeferry.llm.queries import EXACT_DUPLICATES_SQL, exact_duplicates
+from treeferry.llm.unshared import unshared_weights
+from treeferry.storage import save
 
 DECISION = ("doc_id", "keep_id", "group_size", "kept")
 
@@ -129,6 +131,14 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(length):
     assert samples.all() and (samples[0] == samples[1]).mean() == pytest.approx(similarity, abs=0.05)
 
 
+def test_unshared_weight_leaves_out_what_any_other_text_has(spark):
+    texts = ["common one two", "common two three three", "common", "", "four five"]
+    rows = frame(spark, "doc_id BIGINT, text_key BIGINT, text STRING", [(n, 0, text) for n, text in enumerate(texts)])
+    rarity = spark.sparkContext.broadcast((np.zeros(0, np.uint64), np.zeros(0), 2.0))
+    found = tuples(unshared_weights(save(rows.repartition(3, "doc_id")), rarity, 1, 4), "doc_id", "unshared")
+    assert found == [(0, 2), (1, pytest.approx(2 * (1 + math.log(2)), abs=1 / 64)), (2, 0), (3, 0), (4, 4)]
+
+
 def test_components_of_a_shuffled_chain_and_a_star(spark):
     chain = random.Random(6).sample(range(100), 40)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 520))]

@@ -3,7 +3,9 @@
 Identical texts are first reduced to one. Texts that agree in a band share a bucket, and a task compares a
 bucket's texts exactly and emits only a spanning forest, never pairs. A crowded bucket is cut into tiles.
 Each tile is compared together with the bucket's most central text, which settles a family of copies in
-linear time; only the texts left over then meet the other tiles. So no bucket is capped and no link is lost.
+linear time. Texts with too much weight of their own to match anything, such as pages that share only
+boilerplate, are ruled out in linear time too. Only the rest meet the other tiles. So no bucket is capped
+and no link is lost.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ from treeferry.llm.frames import (
     without_documents,
 )
 from treeferry.llm.ngrams import COUNTS_SCHEMA, KEYS_PER_SHARD, partial_counts, total_counts, unpack_counts
+from treeferry.llm.unshared import unshared_weights
 from treeferry.operators.skew import with_group_facts
 from treeferry.storage import Measured, checkpoint_subsets, new_folder, save, shuffle_partitions, temporary_tables
 
@@ -42,7 +45,7 @@ MAX_COMMON_SHINGLES = 4_000_000
 _SHINGLES_PER_TILE = 250_000
 _ROUNDING = 1e-9
 _TEXT = ["doc_id", "text_key"]
-_SKETCH_SCHEMA = "doc_id BIGINT, text_key BIGINT, shingles BIGINT, buckets ARRAY<BIGINT>"
+_SKETCH_SCHEMA = "doc_id BIGINT, text_key BIGINT, shingles BIGINT, weight DOUBLE, buckets ARRAY<BIGINT>"
 _VERDICT_SCHEMA = "bucket BIGINT, doc_id BIGINT, text_key BIGINT, low BIGINT, settled BOOLEAN"
 
 Batches = Iterator[pa.RecordBatch]
@@ -92,7 +95,7 @@ def shingle_rarity(docs: DataFrame, similarity: Similarity = Similarity()) -> mi
 
 
 def _sketches(texts: DataFrame, rarity: Broadcast, similarity: Similarity) -> DataFrame:
-    """Each row's number of ``shingles`` and the ``buckets`` of its bands; a text without words has none."""
+    """Each row's number of ``shingles``, their ``weight`` and the ``buckets`` of its bands; a text without words has none."""
 
     def sketch(batches: Batches) -> Batches:
         for rows in text_slices(batches):
@@ -102,7 +105,8 @@ def _sketches(texts: DataFrame, rarity: Broadcast, similarity: Similarity) -> Da
             keys = minhash.band_keys(minhash.weighted_samples(shingles, weights, len(rows), size), similarity.bands)
             counts = np.bincount(shingles.text, shingles.times, len(rows)).astype(np.int64)
             buckets = as_lists(keys[counts > 0].ravel(), offsets_of((counts > 0) * similarity.bands))
-            yield pa.record_batch({**{name: rows[name] for name in _TEXT}, "shingles": counts, "buckets": buckets})
+            sizes = {"shingles": counts, "weight": np.bincount(shingles.text, weights, len(rows)).astype(float)}
+            yield pa.record_batch({**{name: rows[name] for name in _TEXT}, **sizes, "buckets": buckets})
 
     return texts.select("doc_id", text_key(), "text").mapInArrow(sketch, _SKETCH_SCHEMA)
 
@@ -122,8 +126,8 @@ def _bucket_members(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     members = save(
         sketches.where("doc_id IS NOT NULL")
         .groupBy("text_key", "shingles", "buckets")
-        .agg(F.min("doc_id").alias("doc_id"))
-    ).select(*_TEXT, "shingles", F.explode("buckets").alias("bucket"))
+        .agg(F.min("doc_id").alias("doc_id"), F.min("weight").alias("weight"))
+    ).select(*_TEXT, "shingles", "weight", F.explode("buckets").alias("bucket"))
     shared = save_measured(
         members.groupBy("bucket")
         .agg(
@@ -153,6 +157,27 @@ def _first_cells(members: DataFrame) -> DataFrame:
     return own.union(leaders)
 
 
+def _within_reach(crowded: DataFrame, texts: DataFrame, rarity: Broadcast, similarity: Similarity) -> DataFrame:
+    """The members of crowded buckets that share enough weight with any others to reach the threshold.
+
+    Two texts need an overlap of t / (1 + t) of their summed weights, and neither can weigh less than t
+    times the other, or than the lightest in the bucket.
+    """
+    members = save_measured(crowded.select(*_TEXT, "shingles").distinct())
+    total = members.frame.agg(F.sum("shingles")).first()[0]
+    shards = max(shuffle_partitions(texts.sparkSession), math.ceil(total / KEYS_PER_SHARD))
+    own_texts = save(join_documents(texts, members, "left_semi").select("doc_id", text_key(), "text"))
+    unshared = unshared_weights(own_texts, rarity, similarity.width, shards)
+    lightest = save_measured(crowded.groupBy("bucket").agg(F.min("weight").alias("lightest")))
+    least_partner = F.greatest("lightest", F.col("weight") * similarity.threshold)
+    needed = (F.col("weight") + least_partner) * similarity.threshold / (1 + similarity.threshold)
+    return save(
+        crowded.join(beside_texts(lightest), "bucket")
+        .join(unshared, _TEXT)
+        .where(F.col("weight") - F.col("unshared") >= needed * (1 - 2 * _ROUNDING))
+    )
+
+
 def _remaining_cells(crowded: DataFrame, similarity: Similarity) -> DataFrame:
     """One cell for each tile of unsettled members and each tile of the same bucket, settled or not."""
     tiles = _tiles(similarity, "NOT settled").alias("loose_tiles"), _tiles(similarity, "settled").alias("settled_tiles")
@@ -219,7 +244,7 @@ def _links(sketches: DataFrame, texts: DataFrame, rarity: Broadcast, similarity:
         members.where("tiles > 1").join(settled, ["bucket", *_TEXT]), as_table=True, all="true", loose="NOT settled"
     )
     if crowded["loose"].rows:
-        cells = _remaining_cells(crowded["all"].frame, similarity)
+        cells = _remaining_cells(_within_reach(crowded["all"].frame, candidates, rarity, similarity), similarity)
         verdicts = verdicts.union(_verify(cells, candidates, rarity, similarity))
     return verdicts.where("doc_id > low").selectExpr("doc_id AS high", "low")
 
