@@ -19,7 +19,8 @@ LAYOUTS = {
     "semantic": f"<header><p>Daily News</p></header><nav>{LINKS}</nav><main><article>{STORY}</article>"
     f"<section id=comments>{REMARK * 5}</section></main><aside>{REMARK}</aside><footer>© News</footer>",
     "named boxes": f"<div class='cookie-notice'>{REMARK}</div><div class='page has-sidebar'>"
-    f"<div class=post>{STORY}</div><div id='sideBar'>{REMARK * 4}</div><div class='commentList'>{REMARK * 4}</div></div>",
+    f"<div class=post>{STORY}</div><div id='sideBar'>{REMARK * 4}</div>"
+    f"<div class='commentList'>{REMARK * 4}</div></div>",
     "unnamed boxes": f"<div>{LINKS}</div><div>Buy boots now</div><div>{STORY}</div>"
     f"<div>{REMARK}<p>Ann</p></div><div>©</div>",
     "a box per paragraph": f"{LINKS}<div>{''.join(f'<div>{block}</div>' for block in BLOCKS)}</div><div>Imprint</div>",

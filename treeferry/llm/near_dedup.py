@@ -95,7 +95,7 @@ def shingle_rarity(docs: DataFrame, similarity: Similarity = Similarity()) -> mi
 
 
 def _sketches(texts: DataFrame, rarity: Broadcast, similarity: Similarity) -> DataFrame:
-    """Each row's number of ``shingles``, their ``weight`` and the ``buckets`` of its bands; a text without words has none."""
+    """Each row's number of ``shingles``, their ``weight`` and its bands' ``buckets``; a wordless text has none."""
 
     def sketch(batches: Batches) -> Batches:
         for rows in text_slices(batches):
