@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -82,21 +83,28 @@ def list_offsets(lists: pa.ListArray) -> np.ndarray:
     return offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
 
 
-def slices(batch: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The rows again, in slices whose ``sizes`` add up to at most ``SLICE_BYTES``. A larger row stands alone."""
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and allocators keep their peak."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
+def slices(batch: pa.RecordBatch, sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows again, in slices whose ``sizes`` add up to at most ``limit``. A larger row stands alone."""
     ends, start = offsets_of(sizes), 0
     while start < batch.num_rows:
-        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + SLICE_BYTES, "right")) - 1)
+        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + limit, "right")) - 1)
         yield batch.slice(start, stop - start)
         start = stop
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices with a bounded amount of ``text``, and a bounded number of rows however short they are."""
     for batch in batches:
-        yield from slices(batch, pc.binary_length(batch["text"]).to_numpy() + ROW_BYTES)
-        # A worker outlives its task, and Arrow's allocator would hold on to what the batch needed.
+        yield from slices(batch, pc.binary_length(batch["text"]).to_numpy() + ROW_BYTES, limit)
         pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def concatenated(strings: pa.Array) -> tuple[pa.Buffer, np.ndarray]:

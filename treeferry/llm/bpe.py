@@ -22,6 +22,8 @@ from treeferry.storage import save
 
 LEAF_CHARS = 1 << 15
 
+# Ids and decoded text are several times the size of their text, and a worker also holds the tokenizer.
+_SLICE_BYTES = 1 << 20
 _FIRST_WINDOW = 64
 _AGREEING_TOKENS = 8
 _TEXT_KEY = ("doc_id", "digest", "copies")
@@ -78,7 +80,7 @@ def _leaves(texts: DataFrame, vocabulary: Vocabulary, leaf_chars: int) -> DataFr
     """The encoded leaves of each text, with the ``depth`` of its tree. Repeated rows share theirs."""
 
     def encode_leaves(batches: Batches) -> Batches:
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, _SLICE_BYTES):
             yield rows.append_column("ids", _packed(*vocabulary.codec().encode(rows["text"])))
 
     cut = F.regexp_extract_all("text", F.lit(rf"(?s).{{1,{leaf_chars}}}+\p{{M}}*+"), 0)
@@ -157,7 +159,7 @@ def encode_documents(
     build = _row_builder(vocabulary, packed, round_trip)
 
     def encode_whole(batches: Batches) -> Batches:
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, _SLICE_BYTES):
             yield build(rows["doc_id"], *vocabulary.codec().encode(rows["text"]))
 
     def join_roots(batches: Batches) -> Batches:

@@ -22,7 +22,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from treeferry.llm import weighted_minhash as minhash
-from treeferry.llm.arrays import ROW_BYTES, as_lists, list_offsets, offsets_of, slices, take_runs, text_slices
+from treeferry.llm.arrays import (
+    ROW_BYTES,
+    as_lists,
+    list_offsets,
+    offsets_of,
+    release_memory,
+    slices,
+    take_runs,
+    text_slices,
+)
 from treeferry.llm.components import least_connected
 from treeferry.llm.frames import (
     beside_texts,
@@ -42,6 +51,8 @@ from treeferry.storage import Measured, checkpoint_subsets, new_folder, save, sh
 # The table of common shingles goes to every task, and can never have more entries than this.
 MAX_COMMON_SHINGLES = 4_000_000
 
+# Sampling and verifying keep a few dozen numbers per shingle.
+_SLICE_BYTES = 2 << 20
 _SHINGLES_PER_TILE = 250_000
 _ROUNDING = 1e-9
 _TEXT = ["doc_id", "text_key"]
@@ -98,7 +109,7 @@ def _sketches(texts: DataFrame, rarity: Broadcast, similarity: Similarity) -> Da
     """Each row's number of ``shingles``, their ``weight`` and its bands' ``buckets``; a wordless text has none."""
 
     def sketch(batches: Batches) -> Batches:
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, _SLICE_BYTES):
             shingles = minhash.shingle(rows["text"], similarity.width)
             weights = minhash.term_weight(shingles.times) * minhash.Rarity(*rarity.value).of(shingles.key)
             size = similarity.bands * similarity.samples_per_band
@@ -220,8 +231,9 @@ def _verify(cells: DataFrame, texts: DataFrame, rarity: Broadcast, similarity: S
     def verify(batches: Batches) -> Batches:
         for batch in batches:
             sizes = pc.binary_length(batch["members"].flatten().field("text")).to_numpy() + ROW_BYTES
-            for rows in slices(batch, np.diff(offsets_of(sizes)[list_offsets(batch["members"])])):
+            for rows in slices(batch, np.diff(offsets_of(sizes)[list_offsets(batch["members"])]), _SLICE_BYTES):
                 yield _verify_cells(rows, minhash.Rarity(*rarity.value), similarity)
+        release_memory()
 
     # Each text travels once to its list of cells, and from there once to each cell.
     wanted = save_measured(cells.groupBy(*_TEXT).agg(F.expr("collect_list(struct(bucket, cell, leads)) AS cells")))

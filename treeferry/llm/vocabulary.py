@@ -15,11 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from treeferry.llm.arrays import as_lists, concatenated, list_offsets, offsets_of, take_runs
+from treeferry.llm.arrays import as_lists, concatenated, list_offsets, offsets_of, release_memory, take_runs
 
 _MAX_REMEMBERED_PIECES = 400_000
 _MAX_REMEMBERED_BYTES = 16 << 20
-_TEXTS_PER_CALL = 4096
+_TEXTS_PER_CALL = 1024
 
 # The usual pattern that keeps words, digits and runs of symbols, and drops white space.
 _WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -71,7 +71,7 @@ class Codec:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        spec = json.loads(definition)
+        spec = json.loads(definition, object_hook=lambda members: None if "merges" in members else members)
         self.special_tokens = [token["content"] for token in spec["added_tokens"]]
         self.size = max(self._tokenizer.get_vocab().values()) + 1
         self._by_words = _encodes_words_alone(spec)
@@ -102,7 +102,10 @@ class Codec:
             return self._encode_flat(texts)
         pieces, first_pieces = self._cut_before_words(texts)
         distinct = pieces.dictionary_encode()
-        numbers = pc.index_in(distinct.dictionary, self._known).fill_null(-1).to_numpy().copy()
+        # Looking the remembered pieces up among these needs a far smaller hash table than the other way round.
+        here = pc.index_in(self._known, distinct.dictionary).fill_null(-1).to_numpy()
+        numbers = np.full(len(distinct.dictionary), -1)
+        numbers[here[here >= 0]] = np.flatnonzero(here >= 0)
         is_new = numbers < 0
         new_pieces = distinct.dictionary.filter(is_new)
         new_ids, new_offsets = self._encode_flat(new_pieces)
@@ -153,4 +156,5 @@ class Vocabulary:
         held = self._shared.value
         if "codec" not in held:
             held["codec"] = Codec(held["definition"])
+            release_memory()
         return held["codec"]
