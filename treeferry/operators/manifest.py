@@ -13,7 +13,7 @@ from treeferry.functions.keys import dest_key
 from treeferry.operators.skew import number_rows
 from treeferry.operators.tree import list_direct_files, list_files, start_at
 from treeferry.options import ROW_OPTIONS, SyncOptions
-from treeferry.storage import checkpoint_measured, checkpoint_subsets, save
+from treeferry.storage import checkpoint_subsets, save
 
 MANIFEST_COLUMNS = ("file_id", "path", "depth", "modified_time", "size", "dest_key")
 
@@ -73,29 +73,30 @@ def job_starts(jobs: DataFrame) -> DataFrame:
     )
 
 
-def fleet_candidates(links: DataFrame, jobs: DataFrame) -> DataFrame:
+def _fleet_candidates(links: DataFrame, jobs: DataFrame) -> DataFrame:
     """The files that match each of a table of valid jobs, with the job's row options, state path and ``max_files``.
 
     All folders are walked together, and a folder that several jobs share is walked once.
     """
     carried = [*ROW_OPTIONS, "state_path", "max_files"]
     name_regex = selection_regex_column(F.col("include_globs"), F.col("exclude_globs")).alias("name_regex")
-    prepared = checkpoint_measured(
-        jobs.select("folder_id", "is_recursive", "page_size", "prefix", "preserve_path", name_regex, *carried)
-    )
-    starts = checkpoint_subsets(job_starts(prepared.frame).drop("page_size"), deep="descend", shallow="NOT descend")
-    files = list_direct_files(links, starts["shallow"].lookup_side(), _LISTED_COLUMNS)
-    if starts["deep"].rows:
-        files = files.unionByName(list_files(links, starts["deep"].frame, _LISTED_COLUMNS))
+    prepared = jobs.select("folder_id", "is_recursive", "prefix", "preserve_path", name_regex, *carried)
+    # The jobs and their distinct folders share a table, so that one pass measures both.
+    both = prepared.unionByName(job_starts(jobs).drop("page_size"), allowMissingColumns=True)
+    parts = checkpoint_subsets(both, jobs="descend IS NULL", deep="descend", shallow="NOT descend")
+    files = list_direct_files(links, parts["shallow"].select("start_id").lookup_side(), _LISTED_COLUMNS)
+    if parts["deep"].rows:
+        files = files.unionByName(list_files(links, parts["deep"].frame.select("start_id"), _LISTED_COLUMNS))
+    job_rows = parts["jobs"].select(*prepared.columns).lookup_side()
     return (
-        files.join(prepared.lookup_side(), F.expr("start_id = folder_id AND (is_recursive OR depth = 1)"))
+        files.join(job_rows, F.expr("start_id = folder_id AND (is_recursive OR depth = 1)"))
         .where(matches_selection(F.col("name"), F.col("name_regex")))
         .withColumn("dest_key", dest_key(F.col("prefix"), F.col("path"), F.col("preserve_path")))
         .select(*carried, *MANIFEST_COLUMNS)
     )
 
 
-def limit_each_job(candidates: DataFrame) -> DataFrame:
+def _limit_each_job(candidates: DataFrame) -> DataFrame:
     """Keep each job's first ``max_files`` rows in listing order. The result is cheap to read repeatedly."""
     saved = save(candidates)
     limited = number_rows(saved.where("max_files IS NOT NULL"), LISTING_ORDER, ["job_id"])
@@ -105,4 +106,4 @@ def limit_each_job(candidates: DataFrame) -> DataFrame:
 
 def fleet_manifest(links: DataFrame, jobs: DataFrame) -> DataFrame:
     """The files that each of a table of valid jobs selects."""
-    return limit_each_job(fleet_candidates(links, jobs))
+    return _limit_each_job(_fleet_candidates(links, jobs))
