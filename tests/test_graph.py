@@ -8,7 +8,7 @@ from itertools import permutations
 import pytest
 
 from tests.support import folder, frame, records, tuples
-from treeferry.operators.graph import cycle_groups, folder_routes, reachable
+from treeferry.operators.graph import cycle_groups, folder_routes, nearest_least_labels, reachable
 from treeferry.operators.tree import catalog_links, list_items, start_at
 
 
@@ -68,6 +68,22 @@ def test_least_depths_in_a_graph_too_dense_to_double(spark):
     assert tuples(found.frame, "node", "depth") == [(f"n{n}", n) for n in range(8)]
 
 
+def test_nearest_least_labels_in_a_tangle(spark):
+    rng = random.Random(4)
+    lengths = {edge: rng.randint(1, 9) for edge in _tangle(4, edges=24)}
+    labels = [(f"n{rng.randrange(14)}", rng.randrange(3), rng.randrange(5)) for _ in range(6)]
+    expected = {}
+    for node, label, distance in labels:
+        for route in _simple_routes(lengths, (node,)):
+            offer = label, distance + sum(map(lengths.get, zip(route, route[1:])))
+            expected[route[-1]] = min(offer, expected.get(route[-1], offer))
+    found = nearest_least_labels(
+        frame(spark, "source STRING, target STRING, distance BIGINT", [(*edge, n) for edge, n in lengths.items()]),
+        frame(spark, "node STRING, label INT, distance BIGINT", labels),
+    )
+    assert {node: (label, distance) for node, label, distance in tuples(found)} == expected
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_cycle_groups_are_the_nodes_that_reach_each_other(spark, seed):
     edges = _tangle(seed, nodes=60, edges=80) + [("n1", "z1"), ("z1", "z2"), ("z2", "z1"), ("z2", "n2"), ("z3", "z3")]

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
+from datetime import date, timedelta
 
 from tests.support import folder, frame, item, tuples, utc
 from treeferry.operators.jobs import valid_jobs
 from treeferry.operators.tree import catalog_links
-from treeferry.reports import folders, jobs, runs
+from treeferry.reports import folders, jobs, objects, runs
 
 
 def at(minute: int):
@@ -74,6 +76,53 @@ def test_any_result_ends_a_streak_of_failures(spark):
     assert tuples(runs.persistent_failures(log(spark, *events))) == [(1, "f", 3, at(2), at(4), None, "error 4")]
 
 
+def test_a_cause_is_an_exact_status_and_its_share_counts_all_file_events(spark):
+    errors = ["HTTP 429 slow down", "HTTP 4290", " HTTP 429", "http 500", "HTTP 50", "", None]
+    events = [(n % 2, n, n, "file_failed", {"file_id": "f", "error": error}) for n, error in enumerate(errors)]
+    events += [(1, 9, 9, "file_result"), (1, 9, 9, "run_complete")]
+    assert tuples(runs.failure_causes(log(spark, *events))) == [
+        (date(2025, 1, 1), "HTTP 429", 2, 1, 2, 2 / 8),
+        (date(2025, 1, 1), "other", 3, 1, 2, 3 / 8),
+        (date(2025, 1, 1), "unknown", 2, 1, 2, 2 / 8),
+    ]
+
+
+def test_takeovers_are_counted_across_the_jobs_of_one_bucket(spark):
+    uploads = [(1, 0, "a"), (2, 1, "a"), (1, 2, "b"), (2, 2, "a"), (3, 3, "b"), (4, 4, "c"), (1, 5, None)]
+    events = [
+        (job_id, run_id, minute, "file_result", {"status": "uploaded", "file_id": file_id, "s3_key": "k"})
+        for run_id, (job_id, minute, file_id) in enumerate(uploads)
+    ]
+    buckets = {1: "one", 2: "one", 3: "two", 4: None}
+    configs = frame(spark, "sync_configs", [{"job_id": n, "bucket": bucket} for n, bucket in buckets.items()])
+    assert tuples(runs.overwritten_keys(log(spark, *events), configs)) == [("one", "k", 4, 2, 2, 2, "a", at(2))]
+
+
+def test_lag_percentiles_are_real_lags_and_keep_negative_ones(spark):
+    def landed(name: str, seconds: float, edited: str = "2025-02-01T01:00:00+01:00", head_status: int = 200) -> dict:
+        written = {"last_modified": utc(2025, 2, 1) + timedelta(seconds=seconds), "head_status": head_status}
+        return {"bucket": "b", "dest_key": name, "metadata": [("drive_modified_time", edited)], **written}
+
+    rows = [landed(f"k{seconds}", seconds) for seconds in (-0.5, 1, 2, 86400, 86401)]
+    rows += [landed("no such day", 9, "2025-02-30T00:00:00Z"), landed("unreadable", 9, head_status=403)]
+    assert tuples(objects.sync_lag(frame(spark, "dest_objects", rows))) == [
+        ("b", date(2025, 1, 1), 1, -0.5, -0.5, -0.5, 0),
+        ("b", date(2025, 2, 1), 4, 2.0, 86401.0, 86401.0, 1),
+    ]
+
+
+def test_every_bucket_with_a_readable_object_is_in_the_sample(spark):
+    keys = sorted((f"k{n}" for n in range(51)), key=lambda key: hashlib.sha256(key.encode()).hexdigest())
+    rows = [{"bucket": "large", "dest_key": key, "head_status": 200} for key in keys]
+    rows += [{"bucket": f"answers {status}", "dest_key": "k", "head_status": status} for status in (200, 403)]
+    sample = objects.spot_check_sample(frame(spark, "dest_objects", rows))
+    assert set(tuples(sample, "bucket", "dest_key", "bucket_objects", "weight")) == {
+        ("large", keys[0], 51, 25.5),
+        ("large", keys[1], 51, 25.5),
+        ("answers 200", "k", 1, 1.0),
+    }
+
+
 TREE = [
     folder("a", "a", "root", "b"),
     folder("b", "b", "a"),
@@ -103,6 +152,44 @@ def test_jobs_are_covered_through_cycles_but_not_through_the_bin(spark):
     ]
 
 
+def test_only_recursive_jobs_cover_other_folders_than_their_own(spark):
+    places = [(1, "b", True), (2, "c", False), (3, "a", False), (4, "lost", True), (5, "c", None)]
+    configs = [{"job_id": n, "folder_id": place, "bucket": "b", "is_recursive": deep} for n, place, deep in places]
+    links = catalog_links(frame(spark, "source_catalog", TREE))
+    found = jobs.nested_jobs(valid_jobs(frame(spark, "sync_configs", configs)), links)
+    assert tuples(found) == [(1, 2, 1), (1, 3, 1), (1, 5, 1), (2, 5, 0), (5, 2, 0)]
+
+
+ASTRAY = [
+    folder("ring", "ring", "ring", "ring"),
+    item("orphan", "orphan", None),
+    item("stray", "stray", "nowhere", "top"),
+    item("rescued", "rescued", "nowhere", "bin", "c"),
+]
+
+
+def test_an_unreachable_item_has_the_first_reason_that_applies(spark):
+    found = folders.unreachable_items(frame(spark, "source_catalog", TREE + ASTRAY))
+    assert tuples(found, "file_id", "is_folder", "reason") == [
+        ("bin", True, "trashed"),
+        ("gone", False, "trashed"),
+        ("lost", True, "under_trash"),
+        ("orphan", False, "no_parent"),
+        ("ring", True, "cut_off"),
+        ("stray", False, "lost_parent"),
+    ]
+
+
+def test_a_folder_below_a_cycle_is_not_on_it(spark):
+    found = folders.folder_cycles(frame(spark, "source_catalog", TREE + ASTRAY))
+    assert tuples(found) == [("a", "a", 2, True), ("b", "a", 2, True), ("ring", "ring", 1, False)]
+
+
+def test_crowding_counts_distinct_untrashed_links(spark):
+    found = folders.crowded_folders(frame(spark, "source_catalog", TREE), one_in=5)
+    assert tuples(found) == [("a", 3, 10), ("b", 3, 10), ("c", 2, 10)]
+
+
 def test_folder_sizes_count_every_item_once(spark):
     assert tuples(folders.folder_sizes(frame(spark, "source_catalog", TREE))) == [
         ("a", 3, 2, 11, 1),
@@ -119,6 +206,31 @@ def test_folder_sizes_of_a_very_deep_chain(spark):
     assert set(sizes) == {(f"d{n}", 1, depth - 1 - n, 7, 0) for n in range(depth)}
 
 
+def test_folders_are_copies_by_their_paths_however_these_are_split_or_repeated(spark):
+    catalog = [folder(name, name, "root") for name in ("flat", "nested", "twice", "other", "unsure", "void", "void2")]
+    catalog += [folder(name, "d", above) for name, above in [("n", "nested"), ("t1", "twice"), ("t2", "twice")]]
+    catalog += [folder("e", "empty", "nested"), item("f0", "d/x", "flat", "unsure", md5_checksum="1")]
+    catalog += [item("f1", "x", "n", "t1", md5_checksum="1"), item("f2", "x", "t2", md5_checksum="1")]
+    catalog += [item("f3", "e/x", "other", md5_checksum="1"), item("f4", "y", "unsure")]
+    assert tuples(folders.duplicate_folders(frame(spark, "source_catalog", catalog))) == [
+        ("flat", "flat", 3, 1),
+        ("n", "n", 3, 1),
+        ("nested", "flat", 3, 1),
+        ("t1", "n", 3, 1),
+        ("t2", "n", 3, 1),
+        ("twice", "flat", 3, 1),
+    ]
+
+
+def test_duplicate_folders_beside_a_very_deep_chain(spark):
+    depth = 20_000
+    catalog = [folder(f"d{n}", "d", f"d{n - 1}") for n in range(depth)] + [folder("copy", "copy", "root")]
+    catalog += [item(f"f{n}", "f", f"d{n}", md5_checksum=str(n)) for n in range(depth)]
+    catalog += [item("f", "f", "copy", md5_checksum=str(depth - 1))]
+    found = tuples(folders.duplicate_folders(frame(spark, "source_catalog", catalog)))
+    assert found == [("copy", "copy", 2, 1), (f"d{depth - 1}", "copy", 2, 1)]
+
+
 def test_jobs_are_silent_failing_or_healthy(spark):
     clean, failing = {"failures": 0}, {"failures": 1}
     events = [(1, 1, 1, "run_complete", clean), (1, 2, 2, "run_complete", failing), (2, 3, 3, "discovered_files")]

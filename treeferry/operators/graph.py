@@ -178,6 +178,40 @@ def subtree_sums(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
     return step["nodes"].frame.drop("parent")
 
 
+def nearest_least_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """For each ``node`` that a label reaches, the least such ``label``, nulls first, and its least ``distance``.
+
+    ``labels`` has (node, label, distance) and ``edges`` has (source, target, distance), with positive
+    distances that add up along the way. There is only ever one rooted row per node.
+    """
+    seeds = labels.selectExpr("true AS rooted", "node AS origin", "node", "label", "distance", "true AS fresh")
+    first_spans = edges.selectExpr("false", "source", "target", "NULL", "distance", "true")
+
+    def keep_least(rows: DataFrame, as_table: bool) -> dict[str, Measured]:
+        least = rows.groupBy("rooted", "origin", "node").agg(F.expr("min(struct(label, distance, fresh)) AS least"))
+        subsets = {"found": "rooted", "spans": "NOT rooted", "improved": "rooted AND fresh"}
+        return checkpoint_subsets(least.select("rooted", "origin", "node", "least.*"), as_table, **subsets)
+
+    step = keep_least(seeds.union(first_spans), as_table=False)
+    spans, span_budget = step["spans"], _MAX_SPANS_PER_LINK * step["spans"].rows
+    stride, reach = 1, 0
+    while step["improved"].rows and spans.rows:
+        found, doubling = step["found"], spans.rows <= span_budget
+        reach += stride
+        lower = spans.lookup_side().selectExpr("origin AS top", "node AS bottom", "distance AS further")
+        longer = (
+            (found + spans if doubling else found)
+            .compacted()
+            .join(lower, F.expr("node = top"))
+            .selectExpr("rooted", "if(rooted, bottom, origin)", "bottom", "label", "distance + further", "true")
+        )
+        known = found.compacted().withColumn("fresh", F.lit(False))
+        step = keep_least(known.union(longer), as_table=reach > _SHALLOW_REACH or not (found + spans).is_small)
+        if doubling:
+            spans, stride = step["spans"], 2 * stride
+    return step["found"].frame.select("node", "label", "distance")
+
+
 def _least_relatives(edges: DataFrame) -> Measured:
     """For each node, the least id that reaches it (``above``) and that it reaches (``below``), itself included."""
     both_ways = edges.selectExpr(

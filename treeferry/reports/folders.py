@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treeferry.functions.items import IS_FOLDER, ROOT_ID
-from treeferry.operators.graph import cycle_groups, reachable, subtree_sums
+from treeferry.operators.graph import cycle_groups, nearest_least_labels, reachable, subtree_sums
 from treeferry.operators.skew import with_group_facts
 from treeferry.operators.tree import (
     catalog_links,
@@ -124,34 +124,43 @@ def folder_cycles(catalog: DataFrame, root_id: str = ROOT_ID) -> DataFrame:
     return sized.selectExpr("node AS folder_id", "group_id", "group_size", "reachable")
 
 
-def duplicate_folders(catalog: DataFrame) -> DataFrame:
-    """The folders whose files, as a set of (relative path, checksum), equal those of another folder.
+def _possible_copies(catalog: DataFrame) -> DataFrame:
+    """The folders, as ``start_id``, that agree with another in their least file and the length of its path.
 
-    Folders without files, or with a file of unknown checksum, are left out. Equal folders share their
-    least and greatest checksum, which is cheap to find; only those that do have their files expanded.
+    Files are ordered by a hash of their checksum and last path piece, unknown checksums first. Equal
+    folders always agree, while a folder and its parent rarely do, and no route is listed to find out.
     """
     links = catalog_links(catalog)
-    routes = routes_from(links, _live_folders(catalog)).lookup_side().select("start_id", "folder_id", "prefix")
-    files = drop_folders(links).selectExpr("parent_id AS folder_id", "name", "md5_checksum")
-
-    def checksum_range(rows: DataFrame, by: str) -> DataFrame:
-        return rows.groupBy(by).agg(
-            F.min("least").alias("least"), F.max("most").alias("most"), F.bool_or("unknown").alias("unknown")
-        )
-
-    own = files.selectExpr("folder_id", "md5_checksum AS least", "md5_checksum AS most", "isnull(md5_checksum) unknown")
-    ranges = save(checksum_range(checksum_range(own, "folder_id").join(routes, "folder_id"), "start_id"))
-    candidates = with_group_facts(
-        ranges.where("NOT unknown"),
-        ["least", "most"],
+    labels = drop_folders(links).selectExpr(
+        "parent_id AS node",
+        "if(md5_checksum IS NULL, NULL, xxhash64(md5_checksum, substring_index(name, '/', -1))) AS label",
+        "bigint(length(name)) AS distance",
+    )
+    upwards = links.where(IS_FOLDER).selectExpr(
+        "file_id AS source", "parent_id AS target", "length(name) + 1L AS distance"
+    )
+    least = nearest_least_labels(upwards, labels).where("label IS NOT NULL").withColumnRenamed("node", "start_id")
+    return with_group_facts(
+        least.join(_live_folders(catalog), "start_id", "left_semi"),
+        ["label", "distance"],
         [F.expr("count(*) AS folders")],
         ["start_id"],
         refine=lambda groups: groups.where("folders > 1"),
-    )
+    ).select("start_id")
+
+
+def duplicate_folders(catalog: DataFrame) -> DataFrame:
+    """The folders whose files, as a set of (relative path, checksum), equal those of another folder.
+
+    Folders without files, or with a file of unknown checksum, are left out. Only the folders that may
+    be copies are walked and have their files expanded; all others cost one row each.
+    """
+    links = catalog_links(catalog)
+    routes = routes_from(links, _possible_copies(catalog)).select("start_id", "folder_id", "prefix")
+    files = drop_folders(links).selectExpr("parent_id AS folder_id", "name", "md5_checksum")
     pieces = [f"conv(substr(element, {start}, {_HASH_PIECE_DIGITS}), 16, 10)" for start in (1, 1 + _HASH_PIECE_DIGITS)]
-    candidate_routes = checkpoint_measured(routes.join(candidates.select("start_id"), "start_id"))
     signatures = save(
-        files.join(candidate_routes.lookup_side(), "folder_id")
+        files.join(routes.lookup_side(), "folder_id")
         .selectExpr("start_id", "sha2(concat(length(md5_checksum), ':', md5_checksum, prefix, name), 256) AS element")
         .distinct()
         .groupBy(F.col("start_id").alias("folder_id"))
