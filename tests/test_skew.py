@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import frame, records, session_settings, tuples
+from treeferry.functions.items import FOLDER_TYPE
 from treeferry.operators.key_filter import prefilter
 from treeferry.operators.skew import fan_out_join, number_rows, split_repeated, with_group_facts
 from treeferry.operators.tasks import balance_batches
-from treeferry.storage import checkpoint_measured
+from treeferry.operators.tree import list_files, route_ends, routes_from, start_at
+from treeferry.storage import checkpoint_measured, save
 
 
 @pytest.fixture
@@ -56,6 +60,26 @@ def test_fan_out_join_equals_a_join(rows):
     assert _tasks_holding_hot_key(joined) == 8
 
 
+def test_a_hot_inbox_is_listed_by_many_tasks(spark, no_broadcasts):
+    folders = spark.range(40).selectExpr("'root'", "concat('d', id)", f"'{FOLDER_TYPE}'")
+    files = spark.range(0, 30_000, 1, 8).selectExpr("concat('d', id % 2 * (id % 40))", "md5(string(id))", "NULL")
+    links = save(folders.union(files).toDF("parent_id", "file_id", "mime_type").withColumn("name", F.col("file_id")))
+    # The sizes at which a partition counts as large are scaled down with the data.
+    small_sizes = {
+        "spark.sql.files.maxPartitionBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with session_settings(spark, small_sizes):
+        joined = route_ends(links, routes_from(links, start_at(spark)).lookup_side())
+        for listed in (joined, list_files(links, start_at(spark), ["name"])):
+            placed = tuples(listed.select("path", F.spark_partition_id()))
+            tasks = Counter(task for path, task in placed if path.startswith("d0/"))
+            assert tasks.total() == 15_000 and max(tasks.values()) < 5_000
+
+
 def test_batches_are_even_in_bytes_and_files(spark):
     sizes = [None, 0, -5, 10**12, 10**12, *range(1, 5000, 37)]
     files = [(f"f{n}", size) for n, size in enumerate(sizes)]
