@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from fnmatch import fnmatchcase
 
 from hypothesis import given, settings
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tests.support import frame, records, utc
+from tests.support import frame, records, tuples, utc
 from treeferry.functions import globs, keys, text, times
 from treeferry.functions.items import provenance
 
@@ -136,3 +137,22 @@ def test_json_numbers_may_have_any_notation(spark):
     numbers = [("12",), ("12.0",), ("1.2e1",), ("9223372036854775807",), ("1e30",), ("x",)]
     found = evaluate(spark, "n STRING", numbers, text.json_number_to_long(F.col("n")))
     assert found == [12, 12, 12, 2**63 - 1, None, None]
+
+
+def test_globs_in_a_table_select_what_the_same_fixed_globs_do(spark):
+    rng, alphabet = random.Random(7), [*"ab-z!^%$|\\\n😀[]?*", "[a-", "[!", "[]", "*", "]"]
+
+    def characters(most: int) -> str:
+        return "".join(rng.choices(alphabet, k=rng.randint(0, most)))
+
+    def some_globs() -> list[str | None] | None:
+        starred = f"*{characters(2)}*{characters(2)}*"
+        return rng.choice([None, [], [None], ["*"], [characters(6)], [f"[{characters(4)}]*", None, starred]])
+
+    rules = [(some_globs(), some_globs()) for _ in range(1500)]
+    rows = [(*rule, globs.selection_regex(*rule), [characters(3) for _ in range(30)]) for rule in rules]
+    table = frame(spark, "include ARRAY<STRING>, exclude ARRAY<STRING>, fixed STRING, names ARRAY<STRING>", rows)
+    regex = globs.selection_regex_column(F.col("include"), F.col("exclude"))
+    named = table.select("fixed", regex.alias("regex"), "names").withColumn("name", F.explode("names"))
+    verdicts = named.select(*(globs.matches_selection(F.col("name"), F.col(kind)) for kind in ("fixed", "regex")))
+    assert tuples(verdicts.distinct()) == [(False, False), (True, True)]

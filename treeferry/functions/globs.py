@@ -10,13 +10,14 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Sequence
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _TOKEN = re.compile(r"\*+|\[(?:!.|[^!])[^\]]*\]|.", re.DOTALL)
 _SET_MEMBER = re.compile(r"(.)(?:-(.))?", re.DOTALL)
 _NEVER = "(?!)"
+# Stands for a star while a glob is translated in SQL, where every literal character is escaped.
+_STAR = "%"
 
 
 def _literal(character: str) -> str:
@@ -74,14 +75,48 @@ def name_selected(name: Column, include: Iterable[str] | None, exclude: Iterable
     return F.lit(True) if regex is None else name.rlike(regex)
 
 
-def selection_regex_column(include: Column, exclude: Column) -> Column:
-    """:func:`selection_regex` for glob lists held in a table. Apply it per job, not per file."""
+def _literal_column(text: Column) -> Column:
+    """The first character of ``text``, escaped."""
+    return F.concat(F.lit("\\x{"), F.hex(F.ascii(text)), F.lit("}"))
+
+
+def _token_column(token: Column) -> Column:
+    negated = token.startswith("[!")
+    spans = F.regexp_extract_all(F.regexp_replace(token, r"\A\[!?|\]\z", ""), F.lit(f"(?s){_SET_MEMBER.pattern}"), 0)
+
+    def member(span: Column) -> Column:
+        high = F.substring(span, -1, 1)
+        return F.when(F.ascii(span) <= F.ascii(high), F.concat_ws("-", _literal_column(span), _literal_column(high)))
+
+    members = F.array_join(F.transform(spans, member), "")
+    return (
+        F.when(token.startswith("*"), _STAR)
+        .when(token == "?", ".")
+        .when(F.length(token) == 1, _literal_column(token))
+        .when(members == "", F.when(negated, ".").otherwise(_NEVER))
+        .otherwise(F.concat(F.when(negated, "[^").otherwise("["), members, F.lit("]")))
+    )
 
-    @F.pandas_udf("string")
-    def translate(includes: pd.Series, excludes: pd.Series) -> pd.Series:
-        return pd.Series([selection_regex(*lists) for lists in zip(includes, excludes)], dtype=object)
 
-    return translate(include, exclude)
+def _any_of_column(globs: Column) -> Column:
+    def translate(glob: Column) -> Column:
+        tokens = F.regexp_extract_all(glob, F.lit(f"(?s){_TOKEN.pattern}"), 0)
+        starred = F.array_join(F.transform(tokens, _token_column), "")
+        return F.regexp_replace(starred, f"{_STAR}([^{_STAR}]*)(?={_STAR})", "(?>.*?$1)")
+
+    choices = F.replace(F.array_join(F.transform(globs, translate), "|"), F.lit(_STAR), F.lit(".*"))
+    return F.when(F.size(globs) > 0, F.concat(F.lit("(?:"), choices, F.lit(r")\z")))
+
+
+def selection_regex_column(include: Column, exclude: Column) -> Column:
+    """:func:`selection_regex` for glob lists held in a table, without Python. Apply it per job, not per file."""
+    wanted, unwanted = F.array_compact(include), F.array_compact(exclude)
+    tests = F.concat_ws(
+        "",
+        F.concat(F.lit("(?!"), _any_of_column(unwanted), F.lit(")")),
+        F.when(~F.array_contains(wanted, "*"), _any_of_column(wanted)),
+    )
+    return F.when(tests != "", F.concat(F.lit(r"(?s)\A"), tests))
 
 
 def matches_selection(name: Column, regex: Column) -> Column:
