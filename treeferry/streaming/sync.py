@@ -16,7 +16,7 @@ from treeferry.reports.scans import file_timeline
 from treeferry.sinks.base import Destination
 from treeferry.sinks.versioned import Batch, BatchLog
 from treeferry.sources.base import Source
-from treeferry.storage import save
+from treeferry.storage import checkpoint_measured, save
 from treeferry.streaming.base import StreamJob
 
 _SEEN = ("file_id", "scanned_at", "dest_key", "modified_time", "size")
@@ -37,7 +37,8 @@ class StreamingSync(StreamJob):
 
     A file's rows take effect in the order of their scans, however late they arrive. A batch replays
     its files' history from its own earliest scan on. Each write of history is named after the newest scan
-    that it can hold, so older ones are never opened or rewritten; only the state is read whole.
+    that it can hold, so older ones are never opened or rewritten. The state is scanned whole, but a small
+    batch keeps only its own files' rows of it, before any shuffle.
     Of ``options``, the bucket, prefix, globs, metadata prefix, encryption, concurrency and chunk size apply.
     """
 
@@ -98,11 +99,13 @@ class StreamingSync(StreamJob):
 
     def _timeline(self, rows: DataFrame, published: DataFrame, label: str) -> DataFrame:
         """The batch's rows and the published ones that they may affect, with each file's ``opening`` fingerprint."""
-        earlier = published.join(rows.select("file_id").distinct(), "file_id", "left_semi").selectExpr(
+        files = checkpoint_measured(rows.select("file_id").distinct()).lookup_side()
+        earlier = published.join(files, "file_id", "left_semi").selectExpr(
             *_SEEN, "etag", "copy_failed", "struct(status, prior) AS published"
         )
         fresh = rows.distinct().join(earlier, ["file_id", "scanned_at"], "left_anti")
-        state = self.state.read(before=label).selectExpr("file_id", "struct(modified_time, size) AS latest")
+        remembered = self.state.read(before=label).join(files, "file_id", "left_semi")
+        state = remembered.selectExpr("file_id", "struct(modified_time, size) AS latest")
         whole_file = file_timeline().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         first_published = F.first("published", ignorenulls=True).over(whole_file)
         return (
