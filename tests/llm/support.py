@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,3 +33,30 @@ def documents(spark: SparkSession, rows: Iterable[Sequence], partitions: int = 3
     """Rows of (doc_id, text) or (doc_id, text, lang), with extra columns of clashing names."""
     table = frame(spark, DOCUMENTS, [(*row, "en")[:3] for row in rows]).repartition(partitions)
     return table.selectExpr("*", *(f"'extra' AS {name}" for name in CLASHING))
+
+
+def awkward_texts() -> list[str | None]:
+    """Every kind of white space, contractions, special tokens' strings and rare scripts, in random order."""
+    rng = random.Random(14)
+    parts = [" ", " ", " ", "  ", "\n", "\r\n", "\t", "\xa0", "\u3000", "\x1c", "\x85", "\0", "'s", "'ll", "'", "the"]
+    parts += ["Über", "é", "e\u0301", "ﬁ", "世界", "😀", "½", "2024", "...", "—", "\ufffd"]
+    parts += ["<|endoftext|>", "<s>", "<0x41>"]
+    mixed = ["".join(rng.choices(parts, k=rng.randrange(1, 25))) for _ in range(400)]
+    return [None, "", " ", "a", "a ", "lower▁block", "a\u0558's \U00011de0't", *mixed]
+
+
+def brute_force_variants(counts: Mapping[str, int], min_length: int = 7) -> list[tuple]:
+    """The rows of ``group_variants``, from trying every edit of every word."""
+    words = {word: n for word, n in counts.items() if len(word) >= min_length and n >= 2}
+    letters, near, forms = {"", *"".join(words)}, {}, {}
+    for word, n in words.items():
+        cuts = [(word[:at], word[at + skip :]) for at in range(len(word) + 1) for skip in (0, 1)]
+        near[word] = ({head + letter + tail for head, tail in cuts for letter in letters} - {word}) & words.keys()
+        best = min(near[word], key=lambda other: (-words[other], other), default=None)
+        forms[word] = best if best is not None and words[best] >= 10 * n else None
+
+    def root(word: str) -> str:
+        return word if forms[word] is None else root(forms[word])
+
+    rows = [(word, forms[word], root(word), n, len(near[word]), words.get(forms[word])) for word, n in words.items()]
+    return sorted(rows, key=repr)

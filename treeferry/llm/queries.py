@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from treeferry.llm.backoff import score_documents
 from treeferry.llm.bpe import encode_documents
+from treeferry.llm.byte_bpe import ByteVocabulary, encode_texts, read_ranks
 from treeferry.llm.chat import conversation_digests, format_conversations, read_conversations
 from treeferry.llm.decontamination import flag_contaminated
 from treeferry.llm.exact_dedup import DigestIndex
@@ -14,6 +15,8 @@ from treeferry.llm.kneser_ney import classify_quality
 from treeferry.llm.licenses import scan_licenses
 from treeferry.llm.main_text import extract_main_text
 from treeferry.llm.near_dedup import near_duplicate_classes
+from treeferry.llm.token_alignment import align_documents
+from treeferry.llm.tokenizer_pair import TokenizerPair
 from treeferry.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_from_labels
 from treeferry.llm.vocabulary import Vocabulary, tokenizer_file
 from treeferry.storage import new_folder
@@ -21,6 +24,8 @@ from treeferry.storage import new_folder
 DOCUMENT_TOKENIZER = "word_bpe_49k.json"
 # Conversations must decode to what was said, case and spacing included.
 CHAT_TOKENIZER = "byte_bpe_50k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 # The result of exact_duplicates in DuckDB's SQL, for documents with distinct ids.
 EXACT_DUPLICATES_SQL = r"""
@@ -114,3 +119,21 @@ def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce each web page to its article."""
     return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align two tokenizations of each document, and report how usual its links are and a digest of its groups."""
+    tokenizers = TokenizerPair(spark, *map(tokenizer_file, ALIGNED_TOKENIZERS))
+    aligned = align_documents(read_corpus_table(spark, data_dir, "documents"), tokenizers)
+    return aligned.selectExpr("* EXCEPT (groups)", "if(groups = '', '', sha2(groups, 256)) AS groups_sha256")
+
+
+def byte_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each document byte by byte and decode it, and report its token count and digests of both results."""
+    vocabulary = ByteVocabulary(spark, read_ranks(tokenizer_file(MULTILINGUAL_RANKS)))
+    return encode_texts(read_corpus_table(spark, data_dir, "documents"), vocabulary, round_trip=True).selectExpr(
+        "doc_id",
+        "n_tokens",
+        "sha2(concat_ws(',', CAST(ids AS ARRAY<STRING>)), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )

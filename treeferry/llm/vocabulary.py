@@ -37,7 +37,7 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _token_bytes(token: str) -> bytes:
+def token_bytes(token: str) -> bytes:
     return bytes(map(_BYTE_OF.get, token)) if set(token) <= _BYTE_OF.keys() else token.encode()
 
 
@@ -83,7 +83,7 @@ class Codec:
         tokens = [self._tokenizer.id_to_token(number) for number in range(self.size)]
         self._spelling = None
         if self._decoder in (None, "ByteLevel") and None not in tokens:
-            self._spelling = pa.array(map(_token_bytes if self._decoder else str.encode, tokens), pa.binary())
+            self._spelling = pa.array(map(token_bytes if self._decoder else str.encode, tokens), pa.binary())
 
     def encode_directly(self, texts: Sequence[str]) -> list[list[int]]:
         encoded = []
