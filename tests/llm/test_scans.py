@@ -17,8 +17,9 @@ BENCHMARK = "item_id BIGINT, text STRING"
 
 def leaks(item: list[str], words: list[str]) -> bool:
     window = min(13, len(item))
-    return len(item) >= 8 and any(
-        sum(a != b for a, b in zip(item[i : i + window], words[j : j + window], strict=True)) <= 2 * window // 13
+    allowed = 2 * window // 13 if len(item) >= 8 else 0
+    return any(
+        sum(a != b for a, b in zip(item[i : i + window], words[j : j + window], strict=True)) <= allowed
         for i in range(len(item) - window + 1)
         for j in range(len(words) - window + 1)
     )
@@ -26,7 +27,7 @@ def leaks(item: list[str], words: list[str]) -> bool:
 
 def test_seeds_find_every_leak_that_brute_force_finds(spark):
     rng = random.Random(7)
-    items, rows = [prose(rng, length) for length in (7, 8, 10, 12, 13, 14, 20, 30)], []
+    items, rows = [prose(rng, length) for length in (2, 6, 7, 8, 10, 12, 13, 14, 20, 30)], []
     for doc_id in range(200):
         passage = [word if rng.random() > 0.15 else "other" for word in rng.choice(items)]
         passage = passage[rng.choice([0, 0, 3]) : rng.choice([None, None, -2])]
@@ -53,6 +54,15 @@ def test_odd_rows_and_a_leak_at_the_end_of_a_very_long_text(spark, no_broadcasts
     assert kept.columns == docs.columns and tuples(kept, "doc_id", "text") == [(1, None), (2, ""), (4, "y")]
 
 
+def test_a_repetitive_text_has_one_span_per_item_and_separate_leaks_stay_apart(spark):
+    items = [(n, "la " * (12 + n)) for n in range(3)] + [(3, "just six words in this item")]
+    benchmark = frame(spark, BENCHMARK, items)
+    rows = [(1, "la " * 20_000), (2, "Just six words in this item, and just six words in this item.")]
+    found = find_overlaps(documents(spark, rows), benchmark.selectExpr("*", "0 AS words", "0 AS item", "0 AS doc_id"))
+    wanted = [*((1, n, 0, 20_000) for n in range(3)), (2, 3, 0, 6), (2, 3, 7, 6)]
+    assert tuples(found, "doc_id", "item_id", "first_word", "n_words") == wanted
+
+
 def test_empty_tables_have_no_findings(spark):
     nothing, benchmark = documents(spark, []), frame(spark, BENCHMARK, [])
     assert tuples(flag_contaminated(documents(spark, [(1, "a " * 20)]), benchmark), "contaminated") == [(False,)]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from treeferry.llm.frames import (
@@ -25,6 +25,7 @@ from treeferry.llm.frames import (
 )
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
+_ALIGNMENTS_PER_ROW = 4096
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,7 @@ class OverlapRule:
     """A leak is ``window`` aligned words with at most ``substitutions`` differences, ignoring case and punctuation.
 
     A shorter item must align as a whole, with proportionally fewer differences. One of fewer than
-    ``min_words`` words is too common a phrase to be evidence. Masks that could miss a leak are refused.
+    ``min_words`` words must appear whole and unchanged. Masks that could miss a leak are refused.
     """
 
     window: int = 13
@@ -71,9 +72,9 @@ def _seeds(texts: DataFrame, masks: tuple[str, ...]) -> DataFrame:
     hashes = [
         F.when(
             place + len(mask) <= F.size("words"),
-            F.xxhash64(F.lit(number), *(F.get("words", place + offset) for offset in _read_offsets(mask))),
+            F.xxhash64(F.lit(int(mask, 2)), *(F.get("words", place + offset) for offset in _read_offsets(mask))),
         )
-        for number, mask in enumerate(masks)
+        for mask in masks
     ]
     placed = texts.select("*", F.posexplode_outer("words").alias("place", "word"))
     return placed.select(*others, "place", F.explode_outer(F.array(*hashes)).alias("seed"))
@@ -82,28 +83,33 @@ def _seeds(texts: DataFrame, masks: tuple[str, ...]) -> DataFrame:
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """One row per place where a ``benchmark`` item (``item_id``, ``text``) has leaked into a document.
 
-    Gives ``doc_id``, ``text_key``, ``item_id``, the ``first_word`` (from 0) and ``n_words`` of the
-    alignment's longest stretch within the rule, the earliest on a tie, and ``item_share``, the part of
-    the item's words that agree. Repeated rows on either side count once, null ids are ids like any
-    other, and null or empty texts match nothing.
+    Each alignment within the rule contributes its longest stretch, the earliest on a tie, and an item's stretches
+    that touch are one place. Gives ``doc_id``, ``text_key``, ``item_id``, the place's ``first_word`` (from 0) and
+    ``n_words``, and ``item_share``, the greatest part of the item's words that agree in one alignment. Repeated
+    rows on either side count once, null ids are ids like any other, and texts without words match nothing.
     """
     items = save_measured(
         benchmark.select("item_id", _words())
-        .where(F.size("words") >= rule.min_words)
+        .where(F.size("words") > 0)
         .distinct()
         .withColumn("item", F.monotonically_increasing_id())
     )
-    item_seeds = save_measured(
-        _seeds(items.frame.select("item", F.size("words").alias("item_words"), "words"), rule.masks)
-        .withColumnRenamed("place", "item_place")
-        .where("seed IS NOT NULL")
-    )
+    sized = items.frame.select("item", F.size("words").alias("item_words"), "words")
+    # A short item has one seed, all of its words. Documents get such a seed for each length that occurs.
+    short = sized.where(F.col("item_words") < rule.min_words).select("item_words").distinct().collect()
+    whole = tuple(sorted("1" * length for (length,) in short))
+    seeds = _seeds(sized.where(F.col("item_words") >= rule.min_words), rule.masks)
+    for mask in whole:
+        seeds = seeds.union(_seeds(sized.where(F.col("item_words") == len(mask)), (mask,)))
+    item_seeds = save_measured(seeds.withColumnRenamed("place", "item_place").where("seed IS NOT NULL"))
+    number = F.row_number().over(Window.partitionBy("doc_id", "text_key").orderBy("item", "shift"))
     alignments = save_measured(
-        _seeds(document_texts(docs).select("doc_id", text_key(), _words()), rule.masks)
+        _seeds(document_texts(docs).select("doc_id", text_key(), _words()), rule.masks + whole)
         .join(beside_texts(item_seeds), "seed")
         .selectExpr("doc_id", "text_key", "item", "item_words", "place - item_place AS shift")
         .distinct()
-        .groupBy("doc_id", "text_key")
+        .withColumn("lot", F.floor(number / _ALIGNMENTS_PER_ROW))
+        .groupBy("doc_id", "text_key", "lot")
         .agg(F.expr("collect_list(struct(item, item_words, shift)) AS alignments"))
     )
     passages = (
@@ -118,7 +124,21 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
             "slice(words, greatest(shift, 0) + 1, item_words + least(shift, 0)) AS passage",
         )
     )
-    return _verify(passages.join(beside_texts(items), "item"), rule).distinct()
+    return _merge_touching(_verify(passages.join(beside_texts(items), "item"), rule))
+
+
+def _merge_touching(stretches: DataFrame) -> DataFrame:
+    """Repetitive text aligns with an item at every shift, which is still only one leak."""
+    key = ["doc_id", "text_key", "item_id"]
+    in_order, end = Window.partitionBy(*key).orderBy("first_word"), F.col("first_word") + F.col("n_words")
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        stretches.withColumn("after_gap", F.col("first_word") > reached)
+        .withColumn("place", F.count_if("after_gap").over(in_order))
+        .groupBy(*key, "place")
+        .agg(F.min("first_word").alias("first_word"), F.max(end).alias("last"), F.max("item_share").alias("item_share"))
+        .selectExpr(*key, "first_word", "last - first_word AS n_words", "item_share")
+    )
 
 
 def _verify(aligned: DataFrame, rule: OverlapRule) -> DataFrame:
