@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import random
+from itertools import groupby
+
 import pytest
 
 from tests.support import frame, tuples
+from treeferry.llm import main_text as extraction
 from treeferry.llm.main_text import extract_main_text, main_text
 
 FIRST = "The river rose through the night, and by morning the lower fields lay under a sheet of brown water."
@@ -32,6 +36,15 @@ LAYOUTS = {
     "wrapped in a form": f"<form>{LINKS}<article>{STORY}</article></form>",
     "code and comments": "<head><title>T</title><style>p{}</style></head><script>s='</p><p>no'</script>"
     f"<!-- <p>no</p> --><article title='a>b'>{STORY}<p hidden>no</p><script>never closed",
+    "a category that sounds like furniture": f"<article class='post category-social'>{STORY}</article>",
+    "a wrapper that sounds like furniture": f"<div class='content-sidebar-wrap'><article>{STORY}</article></div>",
+    "a section that sounds like furniture": f"<article><h1>Flood</h1><p>{FIRST}<p>Nobody was hurt.</p>"
+    f"<section id='related-work'><p>{LAST}<p>End.</section></article>",
+    "untitled sibling boxes": f"{LINKS}<div><p>Flood<p>{FIRST}</div><div><p>Nobody was hurt.<p>{LAST}<p>End.</div>"
+    f"{LINKS}<div>{REMARK}</div>",
+    "comments with a second class": f"<main>{STORY}<div class='comments has-replies'>{REMARK * 3}</div></main>",
+    "an unnamed advert after links": f"<main>{STORY}{LINKS * 2}<p>More<div>{REMARK}</div></main>",
+    "unnamed text around an article": f"<div>{REMARK}</div><article>{STORY}</article><div>{REMARK * 9}</div>",
 }
 
 
@@ -40,6 +53,21 @@ def test_only_the_article_is_left(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("layout", ["an unnamed advert after links", "unnamed text around an article"])
+def test_it_is_the_dives_that_end_a_declared_article(layout, monkeypatch):
+    monkeypatch.setattr(extraction, "_regions", lambda lengths, _: [(0, len(lengths), max(lengths))])
+    assert "forty years" in main_text(LAYOUTS[layout])
+
+
+@pytest.mark.parametrize("window", [1, 2, 3, 5])
+def test_regions_equal_those_of_summing_every_window(window):
+    lengths = random.Random(window).choices([0, 0, 0, 0, 7, 90], k=300)
+    sums = [sum(lengths[place : place + window]) for place in range(len(lengths))]
+    runs = [[place for place in run if lengths[place]] for _, run in groupby(range(300), lambda place: sums[place] > 0)]
+    wanted = [(run[0], run[-1] + 1, max(sums[run[0] : run[-1] + 1])) for run in runs if run]
+    assert extraction._regions(lengths, window) == wanted
+
+
 def test_references_are_decoded_once_and_white_space_is_folded():
     page = "<p>  a&amp;amp;\n\t<b>b</b>c &#x1F600; 1 < 2 &lt;p&gt;<br>next"
     assert main_text(page) == "a&amp; bc 😀 1 < 2 <p>\nnext"

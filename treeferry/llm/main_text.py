@@ -45,6 +45,12 @@ _FURNITURE_NAMES = frozenset(
     contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination
     popup promo related replies share sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
+# Words that only say where a piece of furniture is or what holds it, as in "site-footer" or "commentList".
+_PLACING_NAMES = frozenset(
+    """area articles bar block body bottom box button buttons column container form global inner item items left link
+    links list main page panel post posts primary right section site slot stories thread top unit wrap
+    wrapper""".split()
+)
 _MAX_LINK_SHARE = 0.5
 
 
@@ -60,6 +66,7 @@ class _Element:
     prose: bool = False
     title: bool = False
     article: int | None = None
+    in_story: bool = False
 
     def child(self, tag: str, attributes: str, line: int) -> _Element:
         """Some sites wrap whole pages in a form, so a declared article ends a form's hiding."""
@@ -73,24 +80,32 @@ class _Element:
             prose=self.prose or tag in _PROSE,
             title=self.title or tag == "h1",
             article=line if declares else self.article,
+            in_story=self.in_story or tag == "article",
         )
 
 
 class _Line(NamedTuple):
-    """A block's text. ``article`` is the first line of the article or main element that holds it."""
+    """A block's text, empty for links. ``article`` is the first line of the article or main element that holds it.
+
+    ``in_story`` says that it is within an article element.
+    """
 
     text: str = ""
     article: int | None = None
     title: bool = False
+    in_story: bool = False
 
 
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in ("html", "body", "main"):
         return False
-    naming = " ".join(_NAMING.findall(attributes))
-    names = {*re.findall("[a-z]+", naming.lower()), *map(str.lower, re.findall("[A-Z]?[a-z]+", naming))}
-    # An article's own header holds its title, and "has-sidebar" describes a layout rather than a sidebar.
-    kinds = {tag} & _FURNITURE | (set() if names & {"has", "no", "with"} else names & _FURNITURE_NAMES)
+    kinds = {tag} & _FURNITURE
+    # A name counts only as a whole: "has-sidebar" and "category-social" describe a wrapper, which may hold anything.
+    for name in re.findall(r"[\w-]+", " ".join(_NAMING.findall(attributes))):
+        for words in (re.findall("[a-z]+", name.lower()), re.findall("[A-Z]?[a-z]+", name)):
+            if (telling := set(map(str.lower, words)) - _PLACING_NAMES) <= _FURNITURE_NAMES:
+                kinds |= telling
+    # An article's own header holds its title.
     return bool(kinds - {"header"} if in_article else kinds) or bool(_HIDDEN.search(attributes))
 
 
@@ -115,7 +130,7 @@ def _strip_markup(page: str) -> tuple[list[_Line], list[range]]:
         if tag in _BLOCKS:
             if line := " ".join("".join(pending).split()):
                 is_menu = link_chars > _MAX_LINK_SHARE * len(line) and not current.prose
-                lines.append(_Line("" if is_menu else line, current.article, current.title))
+                lines.append(_Line("" if is_menu else line, current.article, current.title, current.in_story))
             pending, link_chars = [], 0
         ended = tag if closes or tag in ("a", "p") else "p" if tag in _BLOCKS - _VOID else ""
         while open_tags[ended]:
@@ -131,54 +146,76 @@ def _strip_markup(page: str) -> tuple[list[_Line], list[range]]:
     return lines, boxes + [range(element.first_line, len(lines)) for element in stack[::-1] if element.tag in _BOXES]
 
 
-def _dense_regions(lengths: list[int], window: int, surge: int) -> list[range]:
-    """The stretches between two dives of the window sum to nothing, within which it surges to ``surge``.
+class _Region(NamedTuple):
+    """The places ``start`` to ``stop`` between two dives, and the ``peak`` of the window sum among them."""
 
-    On a page that never gets that dense, its own peak counts as a surge.
-    """
+    start: int
+    stop: int
+    peak: int
+
+
+def _regions(lengths: list[int], window: int) -> list[_Region]:
+    """The stretches of text between the points where the sum over ``window`` lines dives to nothing."""
     totals = [0, *accumulate(lengths + [0] * window)]
-    sums = [totals[line + window] - totals[line] for line in range(len(lengths) + 1)]
-    surge = min(surge, max(sums))
+    sums = [totals[place + window] - totals[place] for place in range(len(lengths) + 1)]
     regions, start = [], None
-    for line, total in enumerate(sums):
-        if start is None and total:
-            start = line
+    for place, total in enumerate(sums):
+        if start is None and total and lengths[place]:
+            start = place
         elif start is not None and not total:
-            if max(sums[start:line]) >= surge:
-                regions.append(range(start, line))
+            regions.append(_Region(start, place, max(sums[start:place])))
             start = None
     return regions
 
 
-def main_text(page: str, window: int = 3, surge: int = 80) -> str:
-    """One page's article, a block per line."""
-    lines, boxes = _strip_markup(page)
-    if any(line.text and line.article is not None for line in lines):
-        lines = [line if line.article is not None else _Line() for line in lines]
+def _line_regions(lines: list[_Line], boxes: list[range], window: int) -> list[_Region]:
+    """The regions in line numbers. The border of a layout box counts as a window of empty lines."""
     borders = {number for box in boxes for number in (box.start, box.stop)}
     lengths, numbers = [], []
     for number, line in enumerate(lines):
-        goes_on = line.article is not None and number > 0 and line.article == lines[number - 1].article
-        gap = window if number in borders and not goes_on else 0
+        before = lines[number - 1].article if number else None
+        gap = window if line.article != before or number in borders and line.article is None else 0
         lengths += [0] * gap + [len(line.text)]
         numbers += [number] * (gap + 1)
-    regions = _dense_regions(lengths, window, surge)
-    if not regions:
-        return ""
-    densest = max(regions, key=lambda region: sum(lengths[region.start : region.stop]))
-    first = next(place for place in densest if lengths[place])
-    kept = _whole_article(range(numbers[first], numbers[densest.stop - 1] + 1), lines, boxes)
-    return "\n".join(line.text for line in lines[kept.start : kept.stop] if line.text)
+    return [_Region(numbers[start], numbers[stop - 1] + 1, peak) for start, stop, peak in _regions(lengths, window)]
+
+
+def _enclosing_text(region: _Region, lines: list[_Line], boxes: list[range]) -> range | None:
+    """The lines of the declared article or the titled box that a region is part of, if there is one."""
+    if (article := lines[region.start].article) is not None:
+        return range(article, 1 + max(number for number, line in enumerate(lines) if line.article == article))
+    if any(line.title for line in lines[region.start : region.stop]):
+        return range(region.start, region.stop)
+    around = (box for box in boxes if region.start in box and region.stop - 1 in box)
+    return next((box for box in around if lines[box.start].title), None)
+
 
+def main_text(page: str, window: int = 3, surge: int = 80) -> str:
+    """One page's article, a block per line: the heaviest region that surges, and those that carry on from it.
 
-def _whole_article(region: range, lines: list[_Line], boxes: list[range]) -> range:
-    """Go on over the dives that links or inner boxes cause within one article: a declared one, or a titled box."""
-    article = lines[region.start].article
-    if article is not None:
-        own = [number for number, line in enumerate(lines) if line.article == article]
-        return range(min(own[0], region.start), max(own[-1] + 1, region.stop))
-    titled = (box for box in boxes if region.start in box and region[-1] in box and lines[box.start].title)
-    return region if any(lines[number].title for number in region) else next(titled, region)
+    Regions in a declared article outweigh all others. If none gets as dense as ``surge``, their peak counts as one.
+    """
+    lines, boxes = _strip_markup(page)
+    if not (regions := _line_regions(lines, boxes, window)):
+        return ""
+    rivals = [region for region in regions if lines[region.start].article is not None] or regions
+    least_peak = min(surge, max(region.peak for region in rivals))
+    surging = (region for region in rivals if region.peak >= least_peak)
+    heaviest = max(surging, key=lambda region: sum(len(line.text) for line in lines[region.start : region.stop]))
+    whole = _enclosing_text(heaviest, lines, boxes)
+
+    def carries_on(region: _Region, dive: int) -> bool:
+        """Within one text a short dive is passed over. Else it takes a new surge, and after links an article too."""
+        if whole is None:
+            return region.peak >= surge and dive < window
+        return region.start in whole and (dive <= 2 * window or region.peak >= surge and lines[region.start].in_story)
+
+    first = last = regions.index(heaviest)
+    while first > 0 and carries_on(regions[first - 1], regions[first].start - regions[first - 1].stop):
+        first -= 1
+    while last + 1 < len(regions) and carries_on(regions[last + 1], regions[last + 1].start - regions[last].stop):
+        last += 1
+    return "\n".join(line.text for line in lines[regions[first].start : regions[last].stop] if line.text)
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> DataFrame:
@@ -188,6 +225,7 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> Dat
     decoded, white space within a block becomes one space, and blocks are joined by line feeds. Of equally
     dense regions the first wins. A null, empty or textless page gives an empty text, and broken markup is
     read as far as it goes. Ids and urls pass through, null or repeated; other columns are ignored.
+    An empty table gives no rows.
     """
     if window < 1 or surge < 1:
         raise ValueError("window and surge must be positive")
