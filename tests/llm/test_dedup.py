@@ -88,8 +88,16 @@ def brute_force_classes(rows: list[tuple], similarity: Similarity) -> dict[int,
     return classes
 
 
-@pytest.mark.parametrize("tile_size", [4, 256])
-def test_classes_equal_those_of_comparing_all_pairs(spark, tile_size):
+@pytest.mark.parametrize(
+    "similarity",
+    [
+        Similarity(bands=40, samples_per_band=4, rare_share=0.1, tile_size=4),
+        Similarity(bands=40, samples_per_band=4, rare_share=0.1),
+        Similarity(),
+        Similarity(rare_share=0, tile_size=4, max_shared_shingles=0),
+    ],
+)
+def test_classes_equal_those_of_comparing_all_pairs(spark, similarity):
     rng, texts = random.Random(5), []
     for members in (40, 12, 2, 2, 1, 1, 1):
         family = [prose(rng, 150)]
@@ -104,7 +112,6 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, tile_size):
     texts += ["la " * 400, "la " * 380, long_text, long_text[9:]]
     rng.shuffle(texts)
     rows = [*enumerate(texts), (0, texts[0])]
-    similarity = Similarity(bands=40, samples_per_band=4, rare_share=0.1, tile_size=tile_size)
     wanted = brute_force_classes(rows, similarity)
     assert 10 < len(set(wanted.values())) < len(texts) - 20
     found = tuples(near_duplicate_classes(documents(spark, rows), similarity), "doc_id", "class_id", "kept")
@@ -134,6 +141,7 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(length):
 def test_unshared_weight_leaves_out_what_any_other_text_has(spark):
     texts = ["common one two", "common two three three", "common", "", "four five"]
     rows = frame(spark, "doc_id BIGINT, text_key BIGINT, text STRING", [(n, 0, text) for n, text in enumerate(texts)])
+    rows = rows.selectExpr("*", "CAST(NULL AS ARRAY<STRUCT<key BIGINT, weight DOUBLE>>) AS common")
     rarity = spark.sparkContext.broadcast((np.zeros(0, np.uint64), np.zeros(0), 2.0))
     found = tuples(unshared_weights(save(rows.repartition(3, "doc_id")), rarity, 1, 4), "doc_id", "unshared")
     assert found == [(0, 2), (1, pytest.approx(2 * (1 + math.log(2)), abs=1 / 64)), (2, 0), (3, 0), (4, 4)]

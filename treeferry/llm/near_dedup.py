@@ -35,7 +35,6 @@ from treeferry.llm.arrays import (
 from treeferry.llm.components import least_connected
 from treeferry.llm.frames import (
     beside_texts,
-    bound_arrow_batches,
     document_texts,
     join_documents,
     save_measured,
@@ -43,14 +42,12 @@ from treeferry.llm.frames import (
     text_key,
     without_documents,
 )
-from treeferry.llm.ngrams import COUNTS_SCHEMA, KEYS_PER_SHARD, partial_counts, total_counts, unpack_counts
+from treeferry.llm.ngrams import KEYS_PER_SHARD
+from treeferry.llm.rarity import MAX_SHARED_SHINGLES, rarity_for, with_rarity
 from treeferry.llm.unshared import unshared_weights
 from treeferry.operators.skew import with_group_facts
 from treeferry.storage import Measured, checkpoint_subsets, new_folder, save, shuffle_partitions, temporary_tables
 
-# The table of common shingles goes to every task, and can never have more entries than this.
-MAX_COMMON_SHINGLES = 4_000_000
-
 # Sampling and verifying keep a few dozen numbers per shingle.
 _SLICE_BYTES = 2 << 20
 _SHINGLES_PER_TILE = 250_000
@@ -69,8 +66,9 @@ class Similarity:
     A shingle of ``width`` words weighs (1 + ln tf) * (1 + ln(N / df)), with exact counts over all
     documents. A df below ``rare_share`` of them counts as that share. Without this floor, the shingles
     that tell a family's members apart would far outweigh those they share, and large families would split.
+    A ``rare_share`` of 0 gives plain TF-IDF, at any size.
     With the default bands a pair at the threshold shares a bucket 99.8% of the time.
-    ``tile_size`` changes only how the work is divided.
+    ``tile_size`` and ``max_shared_shingles`` change only how the work is divided.
     """
 
     threshold: float = 0.8
@@ -79,39 +77,20 @@ class Similarity:
     samples_per_band: int = 6
     rare_share: float = 0.005
     tile_size: int = 256
+    max_shared_shingles: int = MAX_SHARED_SHINGLES
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or min(self.width, self.bands, self.samples_per_band, self.tile_size) < 1:
             raise ValueError("the threshold must be in (0, 1], and all sizes positive")
 
 
-def shingle_rarity(docs: DataFrame, similarity: Similarity = Similarity()) -> minhash.Rarity:
-    """Count in how many documents each shingle occurs, and weigh those above the floor.
-
-    No more shingles can exceed the floor than all occurrences divided by it, so the floor also rises
-    as far as ``MAX_COMMON_SHINGLES`` demands, which happens only in a corpus of very long documents.
-    """
-    bound_arrow_batches(docs.sparkSession)
-    texts, width = document_texts(docs), similarity.width
-    documents, most_words = texts.selectExpr("count(*)", "coalesce(sum((octet_length(text) + 1) DIV 2), 0)").first()
-    floor = max(similarity.rare_share * documents, most_words / MAX_COMMON_SHINGLES, 1)
-    shards = max(shuffle_partitions(docs.sparkSession), math.ceil(most_words / KEYS_PER_SHARD / 2))
-
-    def count(batches: Batches) -> Batches:
-        return (partial_counts(minhash.shingle(rows["text"], width).key, shards) for rows in text_slices(batches))
-
-    common = save(total_counts(texts.select("text").mapInArrow(count, COUNTS_SCHEMA), math.floor(floor) + 1))
-    keys, counts = unpack_counts(common.toArrow().sort_by("shard"))
-    return minhash.Rarity(keys, 1 + np.log(documents / counts), 1 + math.log(max(documents / floor, 1)))
-
-
 def _sketches(texts: DataFrame, rarity: Broadcast, similarity: Similarity) -> DataFrame:
     """Each row's number of ``shingles``, their ``weight`` and its bands' ``buckets``; a wordless text has none."""
 
     def sketch(batches: Batches) -> Batches:
         for rows in text_slices(batches, _SLICE_BYTES):
             shingles = minhash.shingle(rows["text"], similarity.width)
-            weights = minhash.term_weight(shingles.times) * minhash.Rarity(*rarity.value).of(shingles.key)
+            weights = minhash.term_weight(shingles.times) * rarity_for(rarity, rows["common"]).of(shingles.key)
             size = similarity.bands * similarity.samples_per_band
             keys = minhash.band_keys(minhash.weighted_samples(shingles, weights, len(rows), size), similarity.bands)
             counts = np.bincount(shingles.text, shingles.times, len(rows)).astype(np.int64)
@@ -119,7 +98,7 @@ def _sketches(texts: DataFrame, rarity: Broadcast, similarity: Similarity) -> Da
             sizes = {"shingles": counts, "weight": np.bincount(shingles.text, weights, len(rows)).astype(float)}
             yield pa.record_batch({**{name: rows[name] for name in _TEXT}, **sizes, "buckets": buckets})
 
-    return texts.select("doc_id", text_key(), "text").mapInArrow(sketch, _SKETCH_SCHEMA)
+    return texts.select("doc_id", text_key(), "text", "common").mapInArrow(sketch, _SKETCH_SCHEMA)
 
 
 def _tiles(similarity: Similarity, among: str = "true") -> Column:
@@ -177,7 +156,7 @@ def _within_reach(crowded: DataFrame, texts: DataFrame, rarity: Broadcast, simil
     members = save_measured(crowded.select(*_TEXT, "shingles").distinct())
     total = members.frame.agg(F.sum("shingles")).first()[0]
     shards = max(shuffle_partitions(texts.sparkSession), math.ceil(total / KEYS_PER_SHARD))
-    own_texts = save(join_documents(texts, members, "left_semi").select("doc_id", text_key(), "text"))
+    own_texts = save(join_documents(texts, members, "left_semi").select("doc_id", text_key(), "text", "common"))
     unshared = unshared_weights(own_texts, rarity, similarity.width, shards)
     lightest = save_measured(crowded.groupBy("bucket").agg(F.min("weight").alias("lightest")))
     least_partner = F.greatest("lightest", F.col("weight") * similarity.threshold)
@@ -203,10 +182,10 @@ def _remaining_cells(crowded: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _verify_cells(cells: pa.RecordBatch, rarity: minhash.Rarity, similarity: Similarity) -> pa.RecordBatch:
+def _verify_cells(cells: pa.RecordBatch, shared: Broadcast, similarity: Similarity) -> pa.RecordBatch:
     """For each member of each cell: the least id it is connected to there, and whether it is to the leader."""
     members, bounds = cells["members"].flatten(), list_offsets(cells["members"])
-    distinct = members.field("text").dictionary_encode()
+    distinct, rarity = members.field("text").dictionary_encode(), rarity_for(shared, members.field("common"))
     text, elements, weights = minhash.occurrences(minhash.shingle(distinct.dictionary, similarity.width), rarity)
     offsets, codes = np.searchsorted(text, np.arange(len(distinct.dictionary) + 1)), distinct.indices.to_numpy()
     entries, ends = take_runs(np.arange(len(text)), offsets, codes)
@@ -232,16 +211,16 @@ def _verify(cells: DataFrame, texts: DataFrame, rarity: Broadcast, similarity: S
         for batch in batches:
             sizes = pc.binary_length(batch["members"].flatten().field("text")).to_numpy() + ROW_BYTES
             for rows in slices(batch, np.diff(offsets_of(sizes)[list_offsets(batch["members"])]), _SLICE_BYTES):
-                yield _verify_cells(rows, minhash.Rarity(*rarity.value), similarity)
+                yield _verify_cells(rows, rarity, similarity)
         release_memory()
 
     # Each text travels once to its list of cells, and from there once to each cell.
     wanted = save_measured(cells.groupBy(*_TEXT).agg(F.expr("collect_list(struct(bucket, cell, leads)) AS cells")))
-    filled = join_documents(texts, wanted, "inner").selectExpr(*_TEXT, "text", "inline(cells)")
+    filled = join_documents(texts, wanted, "inner").selectExpr(*_TEXT, "text", "common", "inline(cells)")
     gathered = (
         filled.repartition(shuffle_partitions(texts.sparkSession), "bucket", "cell")
         .groupBy("bucket", "cell")
-        .agg(F.expr("sort_array(collect_set(struct(doc_id, text_key, leads, text))) AS members"))
+        .agg(F.expr("sort_array(collect_set(struct(doc_id, text_key, leads, text, common))) AS members"))
     )
     return save(gathered.select("bucket", "members").mapInArrow(verify, _VERDICT_SCHEMA))
 
@@ -284,7 +263,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     """
     spark, texts = docs.sparkSession, document_texts(docs)
     with temporary_tables(spark), shuffles_released(spark):
-        rarity = spark.sparkContext.broadcast(tuple(shingle_rarity(texts, similarity)))
+        texts, rarity = with_rarity(texts, similarity.width, similarity.rare_share, similarity.max_shared_shingles)
         sketches = save(_sketches(texts, rarity, similarity))
         roots = least_connected(_links(sketches, texts, rarity, similarity))
         return save(_classes(sketches, roots), new_folder(spark, "near-duplicates", lasting=True))

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from treeferry.llm import weighted_minhash as minhash
 from treeferry.llm.arrays import offsets_of, pack, pack_sorted, run_starts, text_slices, unpack, unpack_sorted
 from treeferry.llm.ngrams import binary_rows, shard_runs
+from treeferry.llm.rarity import rarity_for
 
 # Weights travel as whole numbers of this unit, rounded down, so the result never overstates.
 _UNIT = 1 / 64
@@ -37,7 +38,7 @@ def _postings(block: int, rows: pa.RecordBatch, rarity: minhash.Rarity, width: i
         for shard, run in shard_runs(keys, shards)
     ]
     nothing = pack(np.zeros(0))
-    names = rows.drop_columns("text").to_pylist()
+    names = rows.select(["doc_id", "text_key"]).to_pylist()
     return binary_rows([*packed, (block, -1, nothing, nothing, nothing, names)], **_POSTINGS)
 
 
@@ -68,8 +69,8 @@ def unshared_weights(texts: DataFrame, rarity: Broadcast, width: int, shards: in
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, rows in enumerate(text_slices(batches)):
             block = TaskContext.get().partitionId() << 32 | number
-            yield _postings(block, rows, minhash.Rarity(*rarity.value), width, shards)
+            yield _postings(block, rows, rarity_for(rarity, rows["common"]), width, shards)
 
-    postings = texts.select("doc_id", "text_key", "text").mapInArrow(explode, from_arrow_schema(pa.schema(_POSTINGS)))
+    postings = texts.mapInArrow(explode, from_arrow_schema(pa.schema(_POSTINGS)))
     sums = postings.groupBy("shard").applyInArrow(_shard_sums, _SUMS)
     return sums.groupBy("block").applyInArrow(_text_sums, "doc_id BIGINT, text_key BIGINT, unshared DOUBLE")
