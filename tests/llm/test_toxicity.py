@@ -6,11 +6,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from tests.llm.support import documents, prose
 from tests.support import frame, sample_dir, tuples
+from treeferry.llm.examples import Examples
 from treeferry.llm.queries import read_corpus_table, toxicity_model, toxicity_scores
-from treeferry.llm.toxicity import drop_toxic, score_toxicity, train_model
+from treeferry.llm.toxicity import ToxicityModel, drop_toxic, non_negative_risk, score_toxicity, train_model
 
 LABELS = "doc_id BIGINT, toxic INT"
 INSULTS = ("zorkwit", "zorkface", "quaxhead", "vuzzle")
@@ -45,7 +47,7 @@ def test_a_few_confirmed_examples_expose_the_unlabelled_ones(spark):
 def test_held_out_labels_change_nothing(spark):
     docs, held_out = documents(spark, insulting_corpus(600)), "crc32(CAST(doc_id AS STRING)) % 3 = 1"
     labels = frame(spark, LABELS, [(n, int(n % 10 == 0)) for n in range(600)] + [(0, 1), (7, None), (None, 1)])
-    flipped = labels.selectExpr("doc_id", f"if({held_out}, 1 - toxic, toxic) AS toxic")
+    flipped = labels.selectExpr("doc_id", f"if({held_out}, 1 - toxic, toxic) AS toxic", "0 AS text", "0 AS text_key")
     first, second = toxicity_model(docs, labels), toxicity_model(docs, flipped)
     assert first.weights.any() and np.array_equal(first.weights, second.weights)
 
@@ -54,3 +56,27 @@ def test_without_examples_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "zorkwit"), (2, None)])
     scores = tuples(score_toxicity(docs, toxicity_model(docs, frame(spark, LABELS, []))), "score")
     assert len(scores) == 2 and max(scores)[0] < 1e-9
+
+
+@pytest.mark.parametrize("max_held_bytes", [0, 1 << 20])
+def test_the_risk_and_its_gradient_equal_a_dense_version_on_both_branches(spark, max_held_bytes):
+    rng = np.random.default_rng(15)
+    dense, parameters = (rng.random((40, 5)) < 0.7, rng.random((900, 5)) < 0.1), np.append(rng.random(5) * 2, -2)
+    rows = ([(np.flatnonzero(row).tolist(),) for row in matrix] for matrix in dense)
+    toxic, unlabelled = (Examples(frame(spark, "present ARRAY<INT>", own), max_held_bytes) for own in rows)
+
+    def risks(at: np.ndarray, prior: float) -> np.ndarray:
+        on_toxic, on_all = (np.mean(1 / (1 + np.exp(-matrix.astype(float) @ at[:-1] - at[-1]))) for matrix in dense)
+        return np.array([prior * (1 - on_toxic), on_all - prior * on_toxic])
+
+    for prior, descended in ((0.05, [1, 1]), (0.6, [0, -1])):
+        missed, clean = risks(parameters, prior)
+        changes = [risks(parameters + step, prior) - risks(parameters - step, prior) for step in np.eye(6) * 1e-6]
+        risk, gradient = non_negative_risk(toxic, unlabelled, prior, parameters)
+        assert np.sign(clean) == descended[1] and risk == pytest.approx(missed + max(clean, 0))
+        assert gradient == pytest.approx(np.array(changes) @ descended / 2e-6, abs=1e-8)
+
+
+def test_a_score_that_ties_with_the_threshold_is_toxic(spark):
+    undecided, docs = ToxicityModel(np.zeros(0, np.int64), np.zeros((0, 3)), 0.0), documents(spark, [(1, "a")])
+    assert [drop_toxic(docs, undecided, threshold).count() for threshold in (0.5, 0.51)] == [0, 1]

@@ -22,6 +22,7 @@ from treeferry.llm.arrays import (
     find,
     hash_strings,
     offsets_of,
+    owners,
     pack,
     pack_sorted,
     run_starts,
@@ -65,11 +66,16 @@ class WordBlocks:
 
 @dataclass(frozen=True)
 class CountTables:
-    """The count table of each n-gram length from 1, and the number of tokens counted."""
+    """The count table of each n-gram length from 1, and the number of tokens counted.
+
+    Tables ``for_own_corpus`` can score only the corpus that was counted. Each of its n-grams occurs at least once,
+    so a count of 1 is known without being stored.
+    """
 
     tables: list[DataFrame]
     shards: int
     tokens: int
+    for_own_corpus: bool
 
 
 def word_blocks(docs: DataFrame) -> WordBlocks:
@@ -108,13 +114,10 @@ def _exploded(batches: Batches, length: int) -> Iterator[tuple[int, np.ndarray]]
             yield batch["block"][row].as_py(), grams[-1][place >= length - 1]
 
 
-def count_ngrams(corpus: WordBlocks, order: int = 3, min_count: int = 2) -> CountTables:
-    """Count all n-grams of up to ``order`` words, and keep those seen at least ``min_count`` times.
-
-    When a corpus scores itself, an n-gram seen once is its own only evidence, hence the default of 2.
-    """
-    if order < 1 or min_count < 1:
-        raise ValueError("order and min_count must be positive")
+def count_ngrams(corpus: WordBlocks, order: int = 3, for_own_corpus: bool = False) -> CountTables:
+    """Count every n-gram of up to ``order`` words."""
+    if order < 1:
+        raise ValueError("order must be positive")
     spark = corpus.frame.sparkSession
     shards = max(shuffle_partitions(spark), math.ceil(corpus.tokens / KEYS_PER_SHARD))
 
@@ -122,10 +125,11 @@ def count_ngrams(corpus: WordBlocks, order: int = 3, min_count: int = 2) -> Coun
         def count(batches: Batches) -> Batches:
             return (partial_counts(keys, shards) for _, keys in _exploded(batches, length))
 
-        return save(total_counts(corpus.frame.drop("doc_ids").mapInArrow(count, COUNTS_SCHEMA), min_count))
+        partial = corpus.frame.drop("doc_ids").mapInArrow(count, COUNTS_SCHEMA)
+        return save(total_counts(partial, min_count=2 if for_own_corpus else 1))
 
     with shuffles_released(spark):
-        return CountTables([table(length) for length in range(1, order + 1)], shards, corpus.tokens)
+        return CountTables([table(length) for length in range(1, order + 1)], shards, corpus.tokens, for_own_corpus)
 
 
 def _joined_counts(docs: WordBlocks, table: DataFrame, shards: int, length: int) -> DataFrame:
@@ -154,27 +158,41 @@ def _joined_counts(docs: WordBlocks, table: DataFrame, shards: int, length: int)
     return joined.withColumn("length", F.lit(length))
 
 
+def _in_other_documents(counts: np.ndarray, gram: np.ndarray, document: np.ndarray) -> np.ndarray:
+    """For each occurrence, its n-gram's stored count less its own document's. One that isn't stored is nowhere else."""
+    stored = np.flatnonzero(counts)
+    _, pair, own = np.unique(gram[stored] << 32 | document[stored], return_inverse=True, return_counts=True)
+    counts[stored] -= own[pair]
+    return counts
+
+
 def score_blocks(docs: WordBlocks, model: CountTables, alpha: float = 0.4) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_backoffs``, ``log10_score`` and ``log10_per_token`` for each document.
 
     A token scores the relative frequency of its longest counted n-gram, times ``alpha`` for each word of
     context that had to be given up. An uncounted word counts as seen once. The end of a document is a
     token too, so a null or empty text has a finite score. Repeated rows and null ids each get their row.
+    In its own corpus a row is scored by the counts of all other rows, so that no text is evidence for itself.
     """
-    order, shards, total = len(model.tables), model.shards, max(model.tokens, 1)
+    order, shards, tokens, is_own = len(model.tables), model.shards, model.tokens, model.for_own_corpus
 
     def add_up(block: pa.Table, found: pa.Table) -> pa.Table:
         grams, place, offsets = _block_ngrams(block, order)
         answers = found.sort_by("shard").to_pylist()
-        share, matched, shorter = np.full(len(place), 1 / total), np.ones(len(place), np.int64), None
+        document = owners(offsets)
+        shorter = np.maximum(tokens - is_own * (np.diff(offsets) - 1), 1)[document]
+        share, matched = 1 / shorter, np.ones(len(place), np.int64)
         for length, keys in enumerate(grams, 1):
             exists = place >= length - 1
             distinct = [unpack(answer["counts"]) for answer in answers if answer["length"] == length]
             counts = np.zeros(len(place))
             if distinct:
-                counts[exists] = np.concatenate(distinct)[np.unique(keys[exists], return_inverse=True)[1]]
+                gram = np.unique(keys[exists], return_inverse=True)[1]
+                counts[exists] = np.concatenate(distinct)[gram]
+                if is_own:
+                    counts[exists] = _in_other_documents(counts[exists], gram, document[exists])
             seen = np.flatnonzero(counts)
-            share[seen], matched[seen] = counts[seen] / (total if shorter is None else shorter[seen - 1]), length
+            share[seen], matched[seen] = counts[seen] / shorter[seen - 1], length
             shorter = counts
         backoffs = np.minimum(place + 1, order) - matched
         scores = np.where(place > 0, np.log10(share) + backoffs * math.log10(alpha), 0)
@@ -196,12 +214,11 @@ def score_blocks(docs: WordBlocks, model: CountTables, alpha: float = 0.4) -> Da
     )
 
 
-def score_documents(
-    docs: DataFrame, counted: DataFrame | None = None, order: int = 3, min_count: int = 2
-) -> DataFrame:
+def score_documents(docs: DataFrame, counted: DataFrame | None = None, order: int = 3) -> DataFrame:
     """Score documents as :func:`score_blocks` does, with the counts of all of ``counted`` or of their own corpus.
 
     An empty ``docs`` gives no rows; with an empty ``counted`` every word is unknown.
     """
     blocks = word_blocks(docs)
-    return score_blocks(blocks, count_ngrams(blocks if counted is None else word_blocks(counted), order, min_count))
+    corpus = blocks if counted is None else word_blocks(counted)
+    return score_blocks(blocks, count_ngrams(corpus, order, for_own_corpus=counted is None))

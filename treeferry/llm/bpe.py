@@ -151,7 +151,7 @@ def encode_documents(
     Special tokens that a text spells out are recognised and none is added. A null or empty text has no
     ids. ``packed`` gives them as little-endian 32-bit integers in one binary, as training shards store
     them, instead of an array. ``round_trip`` adds the ``decoded`` ids in the same pass. ``leaf_chars``
-    changes only how the work is divided.
+    changes only how the work is divided. An empty table gives no rows.
     """
     if leaf_chars < 1:
         raise ValueError("leaf_chars must be positive")

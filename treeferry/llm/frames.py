@@ -16,8 +16,6 @@ KEY_BROADCAST_BYTES = 64 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ARROW_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
-_SAMPLE_SLOTS_PER_HALVING = 64
-_SAMPLE_CHARS_PER_ROW = 64
 
 
 def bound_arrow_batches(spark: SparkSession) -> None:
@@ -81,26 +79,15 @@ def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
     return rows.join(found, same_document, "left").drop("found_id", "found_key")
 
 
-def sample_texts(docs: DataFrame, max_chars: int, among: DataFrame | None = None) -> DataFrame:
-    """A repeatable random sample of whole, distinct texts that hold at most ``max_chars`` characters in all.
+def sample_texts(docs: DataFrame, max_rows: int, among: DataFrame | None = None) -> DataFrame:
+    """The whole, distinct texts of a repeatable random sample of at most ``max_rows`` documents.
 
-    ``among`` limits it to some ``doc_id`` values. Each id hashes to a slot, and slots shrink
-    geometrically, so a few thousand totals suffice to fill the sample from a corpus of any size.
+    Only ids decide who is drawn, so a text's length never does. ``among`` limits them to some ``doc_id`` values.
     """
     texts = document_texts(docs)
-    draw = (F.shiftrightunsigned(F.xxhash64("doc_id"), 11) + 1) / float(1 << 53)
-    costs = texts.where("doc_id IS NOT NULL").select(
-        "doc_id",
-        F.floor(-F.log2(draw) * _SAMPLE_SLOTS_PER_HALVING).alias("slot"),
-        (F.length("text") + _SAMPLE_CHARS_PER_ROW).alias("cost"),
-    )
-    costs = save(costs if among is None else costs.join(among.select("doc_id"), "doc_id", "left_semi"))
-    slots, room = [], max_chars
-    for slot, cost in sorted(costs.groupBy("slot").agg(F.sum("cost")).collect(), reverse=True):
-        if cost <= room:
-            slots.append(slot)
-            room -= cost
-    chosen = save_measured(costs.where(F.col("slot").isin(slots)).select("doc_id"))
+    ids = texts.select("doc_id").dropna()
+    ids = ids if among is None else ids.join(among.select("doc_id"), "doc_id", "left_semi")
+    chosen = save_measured(ids.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     return save(texts.join(beside_texts(chosen), "doc_id", "left_semi").select("text").distinct())
 
 

@@ -155,7 +155,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
 
     Gives ``doc_id``, ``n_words``, the sorted ``phrase_starts`` and ``phrase_labels`` of the set phrases,
     the ``labels`` of all matches, and their best containment as ``score``. A text without a match, such
-    as a null or empty one, has empty lists and score 0.
+    as a null or empty one, has empty lists and score 0. An empty table gives no rows.
     """
     found = (
         find_notices(docs, templates, threshold)

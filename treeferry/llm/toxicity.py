@@ -22,7 +22,6 @@ from treeferry.llm.arrays import (
     as_lists,
     find,
     hash_strings,
-    list_offsets,
     mix,
     offsets_of,
     owners,
@@ -31,8 +30,10 @@ from treeferry.llm.arrays import (
     take_runs,
     text_slices,
 )
+from treeferry.llm.examples import Examples, Matrix
 from treeferry.llm.frames import bound_arrow_batches, document_texts, sample_texts, text_key, without_documents
-from treeferry.storage import temporary_tables
+from treeferry.operators.skew import with_group_facts
+from treeferry.storage import save, temporary_tables
 
 THRESHOLD = 0.7
 
@@ -41,7 +42,8 @@ _PREFIX_LENGTHS = (3, 4, 5, 6, 7, 8)
 _SUFFIX_LENGTHS = (3, 4, 5)
 # Each feature has a column for being present, and one for being in at least each of these shares of the words.
 _DENSITIES = np.array([0, 1 / 400, 1 / 150])
-_LEARNING_RATE = 0.1
+_COUNTING_SLICE_BYTES = 2 << 20
+_LEARNING_RATE, _BIAS_LEARNING_RATE = 0.1, 0.01
 _MOMENTUM, _SCALE_DECAY = 0.9, 0.99
 _CERTAIN_LOGIT = 30.0
 
@@ -52,15 +54,15 @@ Sparse = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds of the two samples and of the model, and how it is fitted.
+    """The bounds of the confirmed examples and of the model, and how it is fitted. Unlabelled text has no bound.
 
     Evidence is a log likelihood ratio. A column is used if it has ``sure_evidence`` and nearly all texts
     with it are toxic, or ``new_evidence`` on the examples that stronger columns leave unexplained.
     ``sparsity`` is the price of a unit of weight, in confirmed examples.
     """
 
-    max_toxic_chars: int = 8_000_000
-    max_unlabelled_chars: int = 24_000_000
+    max_toxic_rows: int = 2400
+    max_tested_features: int = 100_000
     max_features: int = 1024
     sure_evidence: float = 12.0
     new_evidence: float = 4.0
@@ -115,102 +117,118 @@ def _columns(texts: pa.Array, features: np.ndarray) -> Sparse:
     return columns[reaches], offsets_of(reaches.sum(axis=1))[offsets]
 
 
-def _feature_counts(texts: DataFrame) -> DataFrame:
-    """Each ``feature`` with the number of ``texts`` that have it."""
+def _feature_counts(texts: DataFrame, among: np.ndarray | None = None) -> DataFrame:
+    """Each ``feature``, or each of the sorted ones ``among``, with the number of ``texts`` that have it."""
 
-    def count(batches: Batches) -> Batches:
-        for rows in text_slices(batches):
-            words = split_words(rows["text"])
-            hashes, offsets = _word_features(words.vocabulary)
-            features, numbers = np.unique(hashes, return_inverse=True)
-            codes, text_offsets, _ = _counted_per_text(words.codes, words.offsets, len(words.vocabulary))
-            hits, ends = take_runs(numbers, offsets, codes)
-            present = _counted_per_text(hits, ends[text_offsets], len(features))[0]
-            yield pa.record_batch({"feature": features, "texts": np.bincount(present, minlength=len(features))})
+    def count(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        words = split_words(rows["text"])
+        hashes, offsets = _word_features(words.vocabulary)
+        features = np.unique(hashes) if among is None else among
+        found, numbers = find(features, hashes)
+        codes, text_offsets, _ = _counted_per_text(words.codes, words.offsets, len(words.vocabulary))
+        hits, ends = take_runs(numbers.astype(np.int32), offsets_of(found)[offsets], codes)
+        present = _counted_per_text(hits, ends[text_offsets], len(features))[0]
+        return features, np.bincount(present, minlength=len(features))
+
+    def count_all(batches: Batches) -> Batches:
+        counted = map(count, text_slices(batches, _COUNTING_SLICE_BYTES))
+        if among is not None:
+            counted = [(among, sum((own for _, own in counted), np.zeros_like(among)))]
+        return (pa.record_batch({"feature": features, "texts": own}).filter(own > 0) for features, own in counted)
+
+    partial = texts.select("text").mapInArrow(count_all, "feature BIGINT, texts BIGINT")
+    return partial.groupBy("feature").agg(F.sum("texts").alias("texts"))
 
-    return texts.mapInArrow(count, "feature BIGINT, texts BIGINT")
+
+def _best_features(counts: DataFrame, merit: str, most: int) -> np.ndarray:
+    best = counts.orderBy(F.expr(merit).desc(), "feature").limit(most).select("feature")
+    return np.sort(best.toArrow()["feature"].to_numpy())
 
 
 def _candidate_features(toxic: DataFrame, unlabelled: DataFrame, training: Training) -> np.ndarray:
     """The features most surely more common in confirmed examples, by a likelihood-ratio test."""
     toxic_chars, other_chars = (texts.agg(F.sum(F.length("text") + 1)).first()[0] or 1 for texts in (toxic, unlabelled))
     share = toxic_chars / (toxic_chars + other_chars)
-    counts = (
-        _feature_counts(toxic)
-        .selectExpr("feature", "texts AS toxic", "0L AS other")
-        .union(_feature_counts(unlabelled).selectExpr("feature", "0L", "texts"))
-        .groupBy("feature")
-        .agg(F.expr("sum(toxic) AS toxic"), F.expr("sum(other) AS other"))
-        .where(f"toxic > 1 AND toxic > {share}D * (toxic + other)")
+    repeated = save(_feature_counts(toxic).where("texts > 1").toDF("feature", "toxic"))
+    others = _feature_counts(unlabelled, _best_features(repeated, "toxic", training.max_tested_features))
+    counts = repeated.join(others.toDF("feature", "other"), "feature").where(f"toxic > {share}D * (toxic + other)")
+    evidence = (
+        f"toxic * ln(toxic / ({share}D * (toxic + other))) + other * ln(other / ({1 - share}D * (toxic + other)))"
     )
-    evidence = F.expr(
-        f"toxic * ln(toxic / ({share}D * (toxic + other)))"
-        f" + other * ln(greatest(other, 1) / ({1 - share}D * (toxic + other)))"
-    )
-    best = counts.orderBy(evidence.desc(), "feature").limit(training.max_features).select("feature")
-    return np.sort(best.toArrow()["feature"].to_numpy())
+    return _best_features(counts, evidence, training.max_features)
 
 
-def _examples(texts: DataFrame, features: np.ndarray) -> Sparse:
-    """A sample as a sparse matrix, its rows in a fixed order so that training repeats exactly."""
+def _examples(texts: DataFrame, features: np.ndarray) -> DataFrame:
+    """The saved ``present`` columns of each text."""
 
     def describe(batches: Batches) -> Batches:
         for rows in text_slices(batches):
             present, offsets = _columns(rows["text"], features)
-            yield pa.record_batch({"key": rows["key"], "present": as_lists(present.astype(np.int32), offsets)})
+            yield pa.record_batch({"present": as_lists(present.astype(np.int32), offsets)})
 
-    keyed = texts.select(F.xxhash64("text").alias("key"), "text")
-    described = keyed.mapInArrow(describe, "key BIGINT, present ARRAY<INT>")
-    present = described.toArrow().sort_by("key")["present"].combine_chunks()
-    return present.flatten().to_numpy(), list_offsets(present)
+    return save(texts.select("text").mapInArrow(describe, "present ARRAY<INT>"))
 
 
-def _telling_columns(toxic: Sparse, unlabelled: Sparse, width: int, prior: float, training: Training) -> np.ndarray:
+def _telling_columns(toxic: Examples, unlabelled: Examples, width: int, prior: float, training: Training) -> np.ndarray:
     """Which columns to fit. Among thousands, some always suit a few examples by chance."""
-    samples = [(columns, owners(offsets), np.ones(len(offsets) - 1, bool)) for columns, offsets in (toxic, unlabelled)]
+    chosen = np.zeros(width)
 
     def evidence(least_toxic_share: float) -> np.ndarray:
-        hits, others = (np.bincount(columns[left[rows]], minlength=width) for columns, rows, left in samples)
-        toxic_left, others_left = (max(left.sum(), 1) for _, _, left in samples)
+        left = (own.sum(lambda matrix: matrix.totals(matrix.times(chosen) == 0, width)) for own in (toxic, unlabelled))
+        (hits, toxic_left), (others, others_left) = ((totals[:-1], max(totals[-1], 1)) for totals in left)
         rate = np.maximum(hits + others, 1) / (toxic_left + others_left)
         ratio = hits * np.log(np.maximum(hits, 1) / (rate * toxic_left))
         ratio += others * np.log(np.maximum(others, 1) / (rate * others_left))
-        is_toxic = prior * hits / (len(toxic[1]) - 1) >= least_toxic_share * others / (len(unlabelled[1]) - 1)
+        is_toxic = prior * hits / toxic.texts >= least_toxic_share * others / unlabelled.texts
         return np.where((hits > 1) & (hits > rate * toxic_left) & is_toxic, ratio, 0)
 
-    telling = evidence(least_toxic_share=0.9) >= training.sure_evidence
+    is_sure = evidence(least_toxic_share=0.9) >= training.sure_evidence
     while (fresh := evidence(least_toxic_share=0.5)).max(initial=0) > training.new_evidence:
-        best = fresh.argmax()
-        telling[best] = True
-        for columns, rows, left in samples:
-            left[rows[columns == best]] = False
-    return telling
+        chosen[fresh.argmax()] = 1
+    return np.flatnonzero(is_sure + chosen)
 
 
-def fit_non_negative_pu(
-    toxic: Sparse, unlabelled: Sparse, width: int, prior: float, training: Training = Training()
-) -> tuple[np.ndarray, float]:
-    """Weights and bias that minimise the non-negative PU risk with the sigmoid loss, by projected Adam steps.
+def non_negative_risk(
+    toxic: Examples, unlabelled: Examples, prior: float, parameters: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """The risk under the sigmoid loss of some weights followed by a bias, and the gradient to descend.
 
-    Whenever the estimated risk on clean text is negative, the step raises it instead.
+    Whenever the estimated risk on clean text is negative, descending raises that estimate instead.
     """
-    n_toxic, n_unlabelled = len(toxic[1]) - 1, len(unlabelled[1]) - 1
-    columns = np.concatenate([toxic[0], unlabelled[0]])
-    rows = np.concatenate([owners(toxic[1]), owners(unlabelled[1]) + n_toxic])
-    toxic_mass = np.repeat([prior / n_toxic, 0], [n_toxic, n_unlabelled])
-    clean_mass = np.repeat([0, 1 / n_unlabelled], [n_toxic, n_unlabelled]) - toxic_mass
-    price = training.sparsity * prior / n_toxic
-    bias = math.log(prior / max(1 - prior, prior))
-    weights, momentum, scale = np.zeros((3, width))
+
+    def scores_and_slopes(matrix: Matrix) -> np.ndarray:
+        scores = _sigmoid(parameters[-1] + matrix.times(parameters))
+        return np.append(scores @ matrix.texts, matrix.totals(scores * (1 - scores), len(parameters) - 1))
+
+    on_toxic = prior * toxic.sum(scores_and_slopes) / toxic.texts
+    on_clean = unlabelled.sum(scores_and_slopes) / unlabelled.texts - on_toxic
+    risk = prior - on_toxic[0] + max(on_clean[0], 0)
+    return risk, (on_clean - on_toxic if on_clean[0] >= 0 else -on_clean)[1:]
+
+
+def fit_non_negative_pu(
+    toxic: Examples, unlabelled: Examples, width: int, prior: float, training: Training = Training()
+) -> tuple[np.ndarray, float]:
+    """Weights and bias that minimise :func:`non_negative_risk`, by projected Adam steps."""
+    is_weight = np.arange(width + 1) < width
+    price = is_weight * training.sparsity * prior / toxic.texts
+    rates = np.where(is_weight, _LEARNING_RATE, _BIAS_LEARNING_RATE)
+    parameters, momentum, scale = np.zeros((3, width + 1))
+    parameters[-1] = math.log(prior / max(1 - prior, prior))
     for step in range(1, training.steps + 1):
-        scores = _sigmoid(bias + np.bincount(rows, weights[columns], len(toxic_mass)))
-        mass = clean_mass - toxic_mass if clean_mass @ scores >= 0 else -clean_mass
-        gradient = np.bincount(columns, (mass * scores * (1 - scores))[rows], width) + price
+        gradient = non_negative_risk(toxic, unlabelled, prior, parameters)[1] + price
         momentum += (1 - _MOMENTUM) * (gradient - momentum)
         scale += (1 - _SCALE_DECAY) * (gradient**2 - scale)
         direction = momentum / (1 - _MOMENTUM**step) / (np.sqrt(scale / (1 - _SCALE_DECAY**step)) + 1e-12)
-        weights = np.maximum(weights - _LEARNING_RATE * direction, 0)
-    return weights, bias
+        parameters = np.maximum(parameters - rates * direction, np.where(is_weight, 0, -np.inf))
+    return parameters[:-1], float(parameters[-1])
+
+
+def _without_copies(docs: DataFrame) -> DataFrame:
+    """Each text only under its least id, so that a much-copied one doesn't outweigh the others."""
+    keys = save(document_texts(docs).select("doc_id", text_key()))
+    ranked = with_group_facts(keys, ["text_key"], [F.min("doc_id").alias("least")], spread_by=["doc_id"])
+    return without_documents(document_texts(docs), ranked.where("NOT doc_id <=> least"))
 
 
 def train_model(
@@ -218,23 +236,23 @@ def train_model(
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` is among ``toxic_ids``, with all of ``docs`` as unlabelled text.
 
-    ``prior`` is the share of toxic documents in the corpus. Both samples are bounded by ``training`` and
-    hold each text once. Without an example, or with a prior of 0, the model scores every text next to 0.
+    ``prior`` is the share of toxic documents in the corpus. Copies of a text under other ids count once.
+    Without an example, or with a prior of 0, the model scores every text next to 0.
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior is a share, from 0 to 1")
     bound_arrow_batches(docs.sparkSession)
     with temporary_tables(docs.sparkSession):
-        toxic = sample_texts(docs, training.max_toxic_chars, toxic_ids)
-        unlabelled = sample_texts(docs, training.max_unlabelled_chars)
+        toxic = sample_texts(docs, training.max_toxic_rows, toxic_ids)
+        if not prior or toxic.isEmpty():
+            return ToxicityModel(np.zeros(0, np.int64), np.zeros((0, len(_DENSITIES))), -math.inf)
+        unlabelled = _without_copies(docs)
         features = _candidate_features(toxic, unlabelled, training)
-        samples = _examples(toxic, features), _examples(unlabelled, features)
-    if not prior or min(len(offsets) for _, offsets in samples) == 1:
-        return ToxicityModel(features[:0], np.zeros((0, len(_DENSITIES))), -math.inf)
-    width = len(features) * len(_DENSITIES)
-    telling = _telling_columns(*samples, width, prior, training)
-    samples = [(columns[telling[columns]], offsets_of(telling[columns])[offsets]) for columns, offsets in samples]
-    weights, bias = fit_non_negative_pu(*samples, width, prior, training)
+        described = [_examples(texts, features) for texts in (toxic, unlabelled)]
+        width = len(features) * len(_DENSITIES)
+        telling = _telling_columns(*map(Examples, described), width, prior, training).tolist()
+        kept = F.filter("present", lambda column: column.isin(telling)).alias("present")
+        weights, bias = fit_non_negative_pu(*(Examples(own.select(kept)) for own in described), width, prior, training)
     weights = weights.reshape(-1, len(_DENSITIES))
     return ToxicityModel(features[weights.any(axis=1)], weights[weights.any(axis=1)], bias)
 
@@ -253,7 +271,7 @@ def train_from_labels(docs: DataFrame, labels: DataFrame, training: Training = T
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``text_key`` and a ``score`` from 0 to 1 for each input row, repeats and null ids included.
 
-    Only the text counts. A null or empty one gets the model's lowest score.
+    Only the text counts. A null or empty one gets the model's lowest score, and an empty table gives no rows.
     """
 
     def score(batches: Batches) -> Batches:
