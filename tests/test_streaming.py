@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, frame, run_sql, session_settings, tuples, utc
+from tests.support import assert_same_rows, frame, plan_text, run_sql, session_settings, tuples, utc
 from treeferry.queries import streams_sql
 from treeferry.queries.dataset import Dataset
 from treeferry.queries.streams import WATCH_SYNC
@@ -107,3 +107,44 @@ def test_late_listing_leaves_the_newest_version_in_the_store_and_the_state(spark
     assert tuples(job.state.read(), "modified_time", "dest_key") == [("t2", "raw/watch/d/n")]
     stored = store.objects("content", "metadata['drive_modified_time'] AS time")
     assert tuples(stored, "content", "time") == [(b"body", "t2")]
+
+
+def test_a_sync_batch_needs_only_its_own_bucket_of_the_state_and_no_older_history(spark, tmp_path):
+    source = TableSource(None, frame(spark, "file_bodies", [("f1", b"body")]))
+    job = StreamingSync(spark, str(tmp_path), WATCH_SYNC, source, TableStore(spark, str(tmp_path / "objects")))
+    job.state.bucket_bytes = 100_000
+    known = ["concat('f', id) file_id", "'t1' modified_time", "1L size", "md5(string(id)) dest_key", "'e' etag"]
+    job.state.replace(spark.range(10_000).selectExpr(*known, "now() uploaded_at"))
+    (needed,) = job.state.rows_for(frame(spark, "file_id STRING", [("f1",)])).inputFiles()
+    assert len(job.state.layout()) >= 8
+
+    def damage(folder: str) -> None:
+        """Files that a batch must not open are corrupted on purpose."""
+        for file in (tmp_path / folder).rglob("*.parquet"):
+            if not needed.endswith(str(file)):
+                file.write_bytes(b"not Parquet")
+
+    damage("state")
+    for day, status in ((1, "skipped_unchanged"), (2, "uploaded")):
+        damage("results")
+        seen = dict(file_id="f1", folder_id="d", name="n", scanned_at=utc(2025, 3, day), size=1)
+        job.publish(job.transform(frame(spark, "listing_scans", [{**seen, "modified_time": f"t{day}"}])), f"day-{day}")
+        assert tuples(job.history.read([job.history.find(f"day-{day}")]), "status") == [(status,)]
+
+
+@pytest.mark.parametrize("monitor", [StatusCounts, FailureAlerts])
+def test_a_line_counts_once_after_a_crash_between_the_totals_and_the_bitmaps(spark, tmp_path, monkeypatch, monitor):
+    line = '{"event": "file_failed", "timestamp": "2025-03-01T10:00:00Z"}'
+    job = monitor(spark, str(tmp_path))
+
+    def batch(*line_nos: int):
+        logs = [{"job_id": 1, "run_id": 1, "line_no": line_no, "line": line} for line_no in line_nos]
+        return job.transform(frame(spark, "run_logs", logs))
+
+    first = batch(-1, 0, 63, 63, 64, 2**31 - 1)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(job.seen, "upsert", None)
+        job.publish(first, "batch-0")
+    job.publish(first, "batch-0")
+    job.publish(batch(-1, 63, 127, 2**31 - 1), "batch-1")
+    assert set(tuples(job.result(), job.table.columns[2])) == {(6,)} and "Pandas" not in plan_text(first)

@@ -5,29 +5,32 @@ from __future__ import annotations
 import pytest
 
 from tests.support import frame, tuples
+from treeferry import storage
 from treeferry.operators.state import read_state_document
-from treeferry.sinks.versioned import BatchLog, KeyedTable
+from treeferry.sinks.keyed import KeyedTable
+from treeferry.sinks.versioned import BatchLog, ConcurrentWrite
 
 SCHEMA = "key STRING, value INT"
 
 
 def test_upserts_overlay_the_snapshot_and_are_folded_into_the_next(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], frame(spark, SCHEMA, [("a", 0), ("b", 0)]), 3)
-    expected = {"a": 0, "b": 0}
+    expected, depths = {"a": 0, "b": 0}, []
     for value, key in enumerate("accb", start=1):
         before, earlier = table.read(), sorted(expected.items())
         table.upsert(frame(spark, SCHEMA, [(key, value)]))
         expected[key] = value
         assert tuples(table.read()) == sorted(expected.items())
         assert tuples(before) == earlier
-    assert [batch.kind for batch in table.log.batches()] == ["snapshot", "changes", "changes", "snapshot"]
+        depths += map(len, table.layout().values())
+    assert depths == [1, 2, 3, 1]
 
 
 def test_missing_table_is_empty_and_an_unfinished_write_is_ignored(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"])
     assert tuples(table.read()) == []
     table.replace(frame(spark, SCHEMA, [("a", 1)]))
-    unfinished = tmp_path / "table" / "0000000002.snapshot.run-2.cafe"
+    unfinished = tmp_path / "table" / "0000000002.run-2.cafe"
     unfinished.mkdir()
     (unfinished / "part-0.parquet").write_bytes(b"PAR1")
     assert tuples(table.read()) == [("a", 1)] and not table.has("run-2")
@@ -44,6 +47,71 @@ def test_label_is_written_once(spark, tmp_path):
         log.append(log.read(), "../elsewhere")
 
 
+def numbered(spark, start: int, stop: int):
+    return spark.range(start, stop, 1, 2).selectExpr("md5(string(id)) AS key", "int(id) AS value")
+
+
+def bucket_folders(files) -> set[str]:
+    return {str(file).split("/")[-2] for file in files}
+
+
+def test_a_small_batch_reads_and_rewrites_only_its_own_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_layers=2, bucket_bytes=100_000)
+    table.replace(numbered(spark, 0, 20_000))
+    before, files, one = table.layout(), set(tmp_path.rglob("*.parquet")), numbered(spark, 7, 8)
+    assert len(before) == len(table.read().inputFiles()) == 16
+
+    opened = []
+    for value in (-1, -2, -3):
+        table.upsert(one.selectExpr("key", f"{value} AS value"), f"write{value}")
+        opened.append(len(table.rows_for(one).inputFiles()))
+        assert tuples(table.rows_for(one), "value") == [(value,)]
+    assert opened == [2, 1, 2] and sum(layers != before[bucket] for bucket, layers in table.layout().items()) == 1
+    assert len(bucket_folders(set(tmp_path.rglob("*.parquet")) - files)) == 1
+    assert tuples(table.rows_for(one, before="write-1"), "value") == [(7,)]
+    changes = table.changes_since("write-1")
+    assert tuples(changes.selectExpr("old.value AS old", "new.value AS new")) == [(7, -3)]
+    assert len(bucket_folders(changes.inputFiles())) == 1
+
+
+def test_buckets_split_one_by_one_as_the_table_grows_and_removed_keys_stay_removed(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], numbered(spark, 0, 3000), 2, bucket_bytes=100_000)
+    table.remove(numbered(spark, 0, 10))
+    coarse = set(table.layout())
+    lopsided = numbered(spark, 3000, 15_000).where(f"pmod(xxhash64(key), {len(coarse)}) = 1")
+    table.upsert(lopsided)
+    assert len(coarse - set(table.layout())) == 1 and len(table.layout()) > len(coarse) > 1
+
+    table.remove(numbered(spark, 2990, 4000), "removal")
+    table.upsert(numbered(spark, 5, 100))
+    added = [value for (value,) in tuples(lopsided, "value")]
+    kept = [*range(5, 2990), *sorted(value for value in added if value >= 4000)]
+    for rows in (table.read(), table.rows_for(numbered(spark, 0, 15_000))):
+        assert sorted(value for (value,) in tuples(rows, "value")) == kept
+    assert table.changes_since("removal").count() == 5 + 10 + sum(value < 4000 for value in added)
+
+
+def test_a_write_opens_a_few_records_however_many_batches_there_are(spark, tmp_path, monkeypatch):
+    log = BatchLog(spark, str(tmp_path), SCHEMA)
+    for number in range(150):
+        log.commit(log.begin(f"batch-{number}"))
+    touched, resolve = [], storage._resolve
+    monkeypatch.setattr(storage, "_resolve", lambda session, path: touched.append(path) or resolve(session, path))
+    restarted = BatchLog(spark, str(tmp_path), SCHEMA)
+    assert restarted.append(frame(spark, SCHEMA, []), "next").number == 151 and restarted.find("batch-3").number == 4
+    assert len(touched) < 25 and not any("*" in path for path in touched)
+
+
+def test_the_slower_of_two_writers_and_a_label_without_its_commit_do_not_count(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), SCHEMA)
+    slower = log.begin("slower")
+    log.commit(log.begin("faster"))
+    with pytest.raises(ConcurrentWrite):
+        log.commit(slower)
+    (tmp_path / "labels" / "crashed").write_text("1")
+    assert [log.find(label) is not None for label in ("faster", "slower", "crashed")] == [True, False, False]
+
+
 def test_unreadable_state_document_is_not_taken_for_empty(spark, tmp_path):
     # A deliberately cut-off document, made up for this test.
     (tmp_path / "state.json").write_text('{"files": {"a": {"size": 1')

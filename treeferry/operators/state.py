@@ -11,7 +11,7 @@ from treeferry.functions.items import LISTING_ORDER, provenance_entry
 from treeferry.functions.keys import normal_prefix
 from treeferry.functions.text import digits_to_long, json_number_to_long, with_json_object
 from treeferry.options import SyncOptions
-from treeferry.sinks.versioned import KeyedTable
+from treeferry.sinks.keyed import KeyedTable
 
 STATE_VALUES = ("modified_time", "size", "dest_key", "etag")
 STATE_SCHEMA = "file_id STRING, modified_time STRING, size BIGINT, dest_key STRING, etag STRING, uploaded_at TIMESTAMP"

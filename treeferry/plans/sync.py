@@ -71,7 +71,7 @@ class Workspace:
 
         A run that is under way or has crashed shows what it planned, and each copy that has a receipt.
         """
-        batches = [batch for batch in self.audit.batches() if run in (None, batch.label.removesuffix(_PLANNED))]
+        batches = list(filter(None, map(self.audit.find, (run + _PLANNED, run)))) if run else self.audit.batches()
         lines, labels = self.audit.read(batches), {batch.label for batch in batches}
         for unfinished in {label.removesuffix(_PLANNED) for label in labels} - labels:
             if (receipts := read_receipts(self.spark, self.journal.transfer(unfinished).receipts)) is not None:

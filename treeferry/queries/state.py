@@ -50,6 +50,16 @@ def upsert_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.label_changes(table.read(), data["sync_state"])
 
 
+def state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging the upload receipts changes in the published state, from its versions before and after."""
+    data = Dataset(spark, data_dir)
+    table = data.workspace().state
+    table.replace(table.read())
+    state.merge_receipts(table, data["upload_receipts"], "receipts")
+    values = (f"{side}.{name} AS {side}_{name}" for side in ("old", "new") for name in state.STATE_VALUES)
+    return table.changes_since("receipts").selectExpr("file_id", "old IS NULL AS is_new", *values)
+
+
 def rebuild_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main sync's state, recovered from its objects' provenance and published for the next run."""
     data = Dataset(spark, data_dir)

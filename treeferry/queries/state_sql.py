@@ -32,6 +32,14 @@ UPSERT_STATE = statement(
        ANTI JOIN upload_receipts USING (file_id)""",
 )
 
+STATE_CHANGES = statement(
+    NEWEST_RECEIPTS,
+    """SELECT r.file_id, s.file_id IS NULL AS is_new, s.modified_time AS old_modified_time, s.size AS old_size,
+              s.dest_key AS old_dest_key, s.etag AS old_etag, r.modified_time AS new_modified_time,
+              r.size AS new_size, r.dest_key AS new_dest_key, r.etag AS new_etag
+       FROM newest_receipts r LEFT JOIN sync_state s ON s.file_id = r.file_id""",
+)
+
 REBUILD_STATE = statement(
     MAIN_OBJECTS,
     f"""SELECT metadata['drive_file_id'] AS file_id, metadata['drive_modified_time'] AS modified_time,

@@ -1,81 +1,127 @@
-"""Tables that are published all at once on any Hadoop file system.
+"""An append-only table whose batches are published all at once on any Hadoop file system.
 
-Every write goes to a new folder, which counts only once Spark has marked it ``_SUCCESS``. Readers
-see the old table or the new one, an interrupted write is ignored, and nothing is overwritten. A
-write may carry a label, such as a run's name; repeating it with the same label changes nothing.
+Every write goes to a new folder, which counts only once a numbered record under ``commits`` names it. Readers
+see the old table or the new one, an interrupted write is ignored, and no data is overwritten. A write may carry
+a label, such as a run's name; repeating it with the same label changes nothing. No step lists the batches, so
+a write costs the same after a million of them as after ten.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from itertools import takewhile
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from treeferry.storage import matching_paths, temporary_tables
+from treeferry.storage import exists, publish_text, read_text, temporary_tables, write_text
 
 _LABEL = re.compile(r"[A-Za-z0-9_-]+")
 _BATCH_NUMBER = r"CAST(regexp_extract(_metadata.file_path, '/(\\d+)\\.[^/]+/[^/]+$', 1) AS BIGINT) AS batch_no"
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another writer published a batch while this one was being written. This one doesn't count."""
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class Batch:
-    """One completed write, in a folder named ``number.kind.label.attempt``."""
+    """One write to the ``table`` at a path, with whatever ``facts`` its writer recorded about it."""
 
+    table: str
     number: int
-    kind: str
     label: str
     attempt: str
-    path: str
+    facts: Mapping = field(default_factory=dict)
+
+    @property
+    def folder(self) -> str:
+        return f"{self.number:010d}.{self.label}.{self.attempt}"
+
+    @property
+    def path(self) -> str:
+        return f"{self.table}/{self.folder}"
 
 
 class BatchLog:
-    """An append-only table: the union of its completed batches."""
+    """The union of the committed batches under ``path``, which are numbered from 1 without gaps."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None, file_format: str = "parquet"):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.file_format = file_format
+        self._newest_seen = 0
+
+    def _record_path(self, number: int) -> str:
+        return f"{self.path}/commits/{number:010d}.json"
+
+    def _label_path(self, label: str) -> str:
+        if not _LABEL.fullmatch(label):
+            raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
+        return f"{self.path}/labels/{label}"
+
+    def batch(self, number: int) -> Batch | None:
+        """The committed batch with this number, if any."""
+        record = read_text(self.spark, self._record_path(number)) if number > 0 else None
+        return None if record is None else Batch(self.path, number, **json.loads(record))
+
+    def newest_number(self) -> int:
+        """The number of batches, found by galloping on from the last one that this object has seen."""
+        step, is_growing = 1, True
+        while step:
+            if exists(self.spark, self._record_path(self._newest_seen + step)):
+                self._newest_seen += step
+            else:
+                is_growing = False
+            step = 2 * step if is_growing else step // 2
+        return self._newest_seen
+
+    def newest_first(self) -> Iterator[Batch]:
+        """The committed batches from the newest back. A record is read only when it is reached."""
+        return map(self.batch, range(self.newest_number(), 0, -1))
 
     def batches(self) -> list[Batch]:
-        """The completed batches, oldest first."""
-        found = []
-        for marker in matching_paths(self.spark, f"{self.path}/[0-9]*.*.*.*/_SUCCESS"):
-            folder = marker.rpartition("/")[0]
-            number, kind, label, attempt = folder.rpartition("/")[2].split(".")
-            found.append(Batch(int(number), kind, label, attempt, folder))
-        return sorted(found)
+        """All committed batches, oldest first."""
+        return list(self.newest_first())[::-1]
 
     def find(self, label: str) -> Batch | None:
-        """The completed batch with this label, if any."""
-        return next((batch for batch in self.batches() if batch.label == label), None)
-
-    def append(self, rows: DataFrame, label: str | None = None, kind: str = "rows") -> Batch:
-        """Publish ``rows`` as the next batch, unless a batch with this label is complete already."""
+        """The committed batch with this label, if any."""
+        number = read_text(self.spark, self._label_path(label))
+        # A write that died just before its commit leaves a number that another batch may have taken since.
+        batch = self.batch(int(number or 0))
+        return batch if batch and batch.label == label else None
+
+    def begin(self, label: str | None = None) -> Batch:
+        """The next batch. Nothing written under its path counts until it is given to :meth:`commit`."""
         attempt = uuid.uuid4().hex[:12]
-        label = label or attempt
-        if not _LABEL.fullmatch(label):
-            raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
-        earlier = self.batches()
-        for batch in earlier:
-            if batch.label == label:
-                return batch
-        number = earlier[-1].number + 1 if earlier else 1
-        batch = Batch(number, kind, label, attempt, f"{self.path}/{number:010d}.{kind}.{label}.{attempt}")
-        writer = rows.write.format(self.file_format)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(batch.path)
-        return batch
+        return Batch(self.path, self.newest_number() + 1, label or attempt, attempt)
+
+    def commit(self, batch: Batch, **facts) -> Batch:
+        """Publish a batch that was begun, or raise :class:`ConcurrentWrite`."""
+        record_path = self._record_path(batch.number)
+        if not exists(self.spark, record_path):
+            write_text(self.spark, self._label_path(batch.label), str(batch.number))
+            record = json.dumps({"label": batch.label, "attempt": batch.attempt, "facts": facts})
+            if publish_text(self.spark, record_path, record):
+                return replace(batch, facts=facts)
+        raise ConcurrentWrite(f"batch {batch.number} of {self.path} was published by another writer")
+
+    def append(self, rows: DataFrame, label: str | None = None, **facts) -> Batch:
+        """Publish ``rows`` as the next batch, unless a batch with this label is complete already."""
+        if label and (earlier := self.find(label)):
+            return earlier
+        batch = self.begin(label)
+        rows.write.format(self.file_format).save(batch.path)
+        return self.commit(batch, **facts)
 
     def once(self, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """The rows saved under ``label``. ``compute`` runs only if there are none; what it saves is temporary."""
@@ -99,70 +145,3 @@ class BatchLog:
     def _load(self, batches: Sequence[Batch], schema: StructType | str | None) -> DataFrame:
         reader = self.spark.read.format(self.file_format)
         return (reader if schema is None else reader.schema(schema)).load([batch.path for batch in batches])
-
-
-class KeyedTable:
-    """A table updated by key: a full snapshot, overlaid by the changes published since.
-
-    An upsert writes only its own rows, and every ``snapshot_every``-th one rewrites the table so that
-    reads stay cheap; batches before the newest snapshot are then only history. Keys must not be null.
-    A table takes one writer at a time.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str],
-        initial: DataFrame | None = None,
-        snapshot_every: int = 16,
-    ):
-        self.log = BatchLog(spark, path, schema)
-        self.key = list(key)
-        self.columns = StructType.fromDDL(schema).fieldNames()
-        self.initial = initial
-        self.snapshot_every = snapshot_every
-
-    def _current_batches(self, before: str | None = None) -> list[Batch]:
-        batches = list(takewhile(lambda batch: batch.label != before, self.log.batches()))
-        snapshots = [index for index, batch in enumerate(batches) if batch.kind == "snapshot"]
-        return batches[snapshots[-1] :] if snapshots else []
-
-    def _overlaid(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        return base.join(changes.select(*self.key), self.key, "left_anti").unionByName(changes).select(*self.columns)
-
-    def read(self, before: str | None = None) -> DataFrame:
-        """The table as last published, or as it was ``before`` the write with that label, if there is one.
-
-        Until the first write it is ``initial``, or empty.
-        """
-        batches = self._current_batches(before)
-        if not batches and self.initial is not None:
-            return self.initial.select(*self.columns)
-        snapshot = self.log.read(batches[:1])
-        if len(batches) <= 1:
-            return snapshot
-        newest = F.max("batch_no").over(Window.partitionBy(*self.key))
-        changes = self.log.read(batches[1:], numbered=True).withColumn("current", F.col("batch_no") == newest)
-        return self._overlaid(snapshot, changes.where("current").select(*self.columns))
-
-    def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``keys``."""
-        return self.read().join(keys.select(*self.key).distinct(), self.key, "left_semi")
-
-    def has(self, label: str) -> bool:
-        """Whether a write with this label has been published."""
-        return self.log.find(label) is not None
-
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        """Publish ``rows`` as the whole table."""
-        self.log.append(rows.select(*self.columns), label, "snapshot")
-
-    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        """Publish ``rows`` in place of all rows with the same keys, and keep the others."""
-        rows = rows.select(*self.columns)
-        if 0 < len(self._current_batches()) < self.snapshot_every:
-            self.log.append(rows, label, "changes")
-        else:
-            self.replace(self._overlaid(self.read(), rows), label)

@@ -12,7 +12,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
 
@@ -82,7 +82,7 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -98,6 +98,40 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
 
 
+def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The bytes of each file that matches a Hadoop glob."""
+    filesystem, location = _resolve(spark, pattern)
+    return {status.getPath().toString(): status.getLen() for status in filesystem.globStatus(location) or []}
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _resolve(spark, path)
+    return filesystem.exists(location)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """A small file's text, or None if there is no such file."""
+    filesystem, location = _resolve(spark, path)
+    if not filesystem.exists(location):
+        return None
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.create(location)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a small file appear whole, unless it exists. Returns whether it was made."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_text(spark, draft, text)
+    filesystem, location = _resolve(spark, path)
+    return not filesystem.exists(location) and filesystem.rename(_resolve(spark, draft)[1], location)
+
+
 def save(rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as a new Parquet table, by default in the shared folder, and read it back.
 

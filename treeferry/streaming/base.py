@@ -17,8 +17,6 @@ _STATE_STORE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Spark refuses to chain stateful steps lest a watermark drop the first one's output. No job here has a watermark.
-    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
 

@@ -1,6 +1,6 @@
 """Tables kept current from streams whose rows arrive late, repeated and out of order.
 
-Each batch is merged with the published rows of its own keys, and only those keys are written.
+Each batch is merged with the published rows of its own keys, and only their buckets are read and written.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from treeferry.functions.times import MICROS_PER_HOUR, parse_time
 from treeferry.operators.pages import decode_pages, latest_entries, page_entries, rejected_pages
 from treeferry.operators.state import merge_receipts, state_table
 from treeferry.operators.tree import ITEM_COLUMNS, drop_folders
-from treeferry.sinks.versioned import BatchLog, KeyedTable
+from treeferry.sinks.keyed import KeyedTable
+from treeferry.sinks.versioned import BatchLog
 from treeferry.streaming.base import StreamJob
 
 

@@ -2,54 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from abc import abstractmethod
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from treeferry.functions.times import MICROS_PER_SECOND, utc_hour
 from treeferry.operators.events import FILE_EVENTS, RUN_EVENTS, log_events
-from treeferry.sinks.versioned import KeyedTable
+from treeferry.sinks.keyed import KeyedTable
+from treeferry.storage import save
 from treeferry.streaming.base import StreamJob
 
-# A run's lines are ticked off in bitmaps of at most this many bits, so a huge run is spread over many keys.
-_LINES_PER_BITMAP = 1 << 16
-_EVENT_COLUMNS = {"job_id": "BIGINT", "event": "STRING", "status": "STRING", "event_micros": "BIGINT"}
-
-
-def _unseen_lines(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    seen = np.zeros(_LINES_PER_BITMAP, bool)
-    if state.exists:
-        known = np.unpackbits(np.frombuffer(state.get[0], np.uint8))
-        seen[: len(known)] = known
-    for lines in parts:
-        bits, first = np.unique(lines["bit"].to_numpy(), return_index=True)
-        yield lines.iloc[first[~seen[bits]]][list(_EVENT_COLUMNS)]
-        seen[bits] = True
-    state.update((np.packbits(seen).tobytes().rstrip(b"\0"),))
-
-
-def _file_events_once(logs: DataFrame) -> DataFrame:
-    """The stream's file events without repeats, however late. That costs one bit of state per line."""
-    bit = f"pmod(line_no, {_LINES_PER_BITMAP})"
-    schema = ", ".join(f"{name} {kind}" for name, kind in _EVENT_COLUMNS.items())
-    return (
-        log_events(logs, ["status"], FILE_EVENTS)
-        .selectExpr("*", "unix_micros(event_time) AS event_micros", f"{bit} AS bit", f"line_no - {bit} AS bitmap")
-        .select("run_id", "bitmap", "bit", *_EVENT_COLUMNS)
-        .groupBy("run_id", "bitmap")
-        .applyInPandasWithState(_unseen_lines, schema, "seen BINARY", "append", GroupStateTimeout.NoTimeout)
-        .withColumn("event_time", F.timestamp_micros("event_micros"))
-    )
+_BITMAP_KEY = ["run_id", "word_no"]
 
 
 class _Monitor(StreamJob):
-    """A streaming aggregation whose changed rows are upserted into a table."""
+    """A view of the log that is kept in a table, where each batch replaces the rows that it changes."""
 
-    output_mode = "update"
     schema: str
     key: tuple[str, ...]
 
@@ -57,64 +26,93 @@ class _Monitor(StreamJob):
         super().__init__(spark, path)
         self.table = KeyedTable(spark, f"{path}/table", self.schema, self.key)
 
-    def publish(self, rows: DataFrame, label: str) -> None:
-        self.table.upsert(rows, label)
-
     def result(self) -> DataFrame:
         return self.table.read()
 
 
-class StatusCounts(_Monitor):
+class _EventCounter(_Monitor):
+    """Totals over the stream's file events, each counted once however late its repeats come.
+
+    A run's lines are ticked off in 64-bit words, so a line costs a bit and a huge run spreads over many keys.
+    A batch reads only the words and the totals that it touches, as they were before it.
+    """
+
+    totals: tuple[str, ...]
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.seen = KeyedTable(spark, f"{path}/seen", "run_id BIGINT, word_no INT, bits BIGINT", _BITMAP_KEY)
+
+    @abstractmethod
+    def tally(self, events: DataFrame) -> DataFrame:
+        """What each event adds, as rows of the table. ``totals`` are the SQL aggregates that combine them."""
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        events = log_events(stream, ["status"], FILE_EVENTS)
+        return events.selectExpr("* EXCEPT (line_no)", "line_no >> 6 AS word_no", "1L << (line_no & 63) AS bit")
+
+    def publish(self, rows: DataFrame, label: str) -> None:
+        seen = save(self.seen.rows_for(rows, before=label))
+        unseen = rows.distinct().join(seen, _BITMAP_KEY, "left").where("coalesce(bits & bit, 0) = 0")
+        added = save(self._combined(self.tally(unseen)))
+        self.table.upsert(self._combined(added.unionByName(self.table.rows_for(added, before=label))), label)
+        ticked = seen.union(rows.select(*_BITMAP_KEY, "bit")).groupBy(*_BITMAP_KEY).agg(F.expr("bit_or(bits) AS bits"))
+        self.seen.upsert(ticked, label)
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.key).agg(*map(F.expr, self.totals))
+
+
+class StatusCounts(_EventCounter):
     """File outcomes per UTC hour, over all jobs."""
 
     schema = "hour_start TIMESTAMP, outcome STRING, events BIGINT, last_event_at TIMESTAMP"
     key = ("hour_start", "outcome")
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            _file_events_once(stream)
-            .withColumn("outcome", F.expr("if(event = 'file_failed', 'failed', coalesce(status, 'unknown'))"))
-            .groupBy(utc_hour(F.col("event_time")).alias("hour_start"), "outcome")
-            .agg(F.expr("count(*) AS events"), F.expr("max(event_time) AS last_event_at"))
+    totals = ("sum(events) AS events", "max(last_event_at) AS last_event_at")
+
+    def tally(self, events: DataFrame) -> DataFrame:
+        return events.select(
+            utc_hour(F.col("event_time")).alias("hour_start"),
+            F.expr("if(event = 'file_failed', 'failed', coalesce(status, 'unknown')) AS outcome"),
+            F.lit(1).alias("events"),
+            F.col("event_time").alias("last_event_at"),
         )
 
 
-class FailureAlerts(_Monitor):
+class FailureAlerts(_EventCounter):
     """The hours, starting at every quarter, in which enough of a job's attempts failed.
 
-    Late successes can disprove an alert. Its row then stays in the table with ``active`` false.
+    The table keeps the counts of every such hour, since late events can raise an alert or disprove one.
     """
 
-    schema = (
-        "job_id BIGINT, window_start TIMESTAMP, attempts BIGINT, failures BIGINT, failure_share DOUBLE, active BOOLEAN"
-    )
+    schema = "job_id BIGINT, window_start TIMESTAMP, attempts BIGINT, failures BIGINT"
     key = ("job_id", "window_start")
+    totals = ("sum(attempts) AS attempts", "sum(failures) AS failures")
 
     def __init__(self, spark: SparkSession, path: str, least_failures: int = 5, least_share: float = 0.5):
         super().__init__(spark, path)
         self.least_failures = least_failures
         self.least_share = least_share
 
-    def transform(self, stream: DataFrame) -> DataFrame:
+    def tally(self, events: DataFrame) -> DataFrame:
         return (
-            _file_events_once(stream)
-            .where("event = 'file_failed' OR NOT status <=> 'skipped_unchanged'")
-            .groupBy("job_id", F.window("event_time", "60 minutes", "15 minutes"))
-            .agg(F.expr("count(*) AS attempts"), F.expr("count_if(event = 'file_failed') AS failures"))
-            # Failures only grow, so a window below the least number has never been an alert.
-            .where(F.col("failures") >= self.least_failures)
-            .selectExpr("job_id", "window.start AS window_start", "attempts", "failures")
-            .withColumn("failure_share", F.col("failures") / F.col("attempts"))
-            .withColumn("active", F.col("failure_share") >= self.least_share)
+            events.where("event = 'file_failed' OR NOT status <=> 'skipped_unchanged'")
+            .withColumn("hour", F.window("event_time", "60 minutes", "15 minutes"))
+            .selectExpr("job_id", "hour.start AS window_start", "1 AS attempts", "int(event = 'file_failed') failures")
         )
 
     def result(self) -> DataFrame:
-        return self.table.read().where("active").drop("active")
+        return (
+            self.table.read()
+            .withColumn("failure_share", F.col("failures") / F.col("attempts"))
+            .where((F.col("failures") >= self.least_failures) & (F.col("failure_share") >= self.least_share))
+        )
 
 
 class RunMonitor(_Monitor):
     """Each run's start matched with its completion, which may arrive in either order and any time apart."""
 
+    output_mode = "update"
     schema = "job_id BIGINT, run_id BIGINT, started_at TIMESTAMP, completed_at TIMESTAMP, verdict STRING"
     key = ("job_id", "run_id")
 
@@ -138,3 +136,6 @@ class RunMonitor(_Monitor):
                          ELSE 'on_time' END AS verdict""",
             )
         )
+
+    def publish(self, rows: DataFrame, label: str) -> None:
+        self.table.upsert(rows, label)

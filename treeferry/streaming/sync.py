@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,9 +38,8 @@ class StreamingSync(StreamJob):
     """Copies each new version of a listed file to ``prefix/folder_id/name``, overwriting what is there.
 
     A file's rows take effect in the order of their scans, however late they arrive. A batch replays
-    its files' history from its own earliest scan on. Each write of history is named after the newest scan
-    that it can hold, so older ones are never opened or rewritten. The state is scanned whole, but a small
-    batch keeps only its own files' rows of it, before any shuffle.
+    its files' history from its own earliest scan on. Each write of history records the newest scan so far,
+    so older ones are never opened or rewritten. Of the state, a batch reads and writes only its files' buckets.
     Of ``options``, the bucket, prefix, globs, metadata prefix, encryption, concurrency and chunk size apply.
     """
 
@@ -71,8 +72,10 @@ class StreamingSync(StreamJob):
         if self.history.find(label):
             return
         scanned = F.unix_micros("scanned_at")
-        since, until = (bound or 0 for bound in rows.agg(F.min(scanned), F.max(scanned)).first())
-        affected = [batch for batch in self.history.batches() if int(batch.kind) >= since]
+        since, until = rows.agg(F.min(scanned), F.max(scanned)).first()
+        if since is None:
+            return
+        affected = list(takewhile(lambda batch: batch.facts["until"] >= since, self.history.newest_first()))
         timeline = save(_judge(self._timeline(rows, self._published(affected, since), label)))
 
         def make_plan() -> DataFrame:
@@ -82,7 +85,7 @@ class StreamingSync(StreamJob):
         settled = save(_judge(_with_outcomes(timeline, copies)))
         self.state.upsert(_newest_uploads(settled, "file_id").withColumn("uploaded_at", F.current_timestamp()), label)
         revised = settled.where(f"{_REVISED} OR NOT prior <=> published.prior").select(*_SEEN, *_VERDICT)
-        self.history.append(revised, label, str(max([until, *(int(batch.kind) for batch in affected)])))
+        self.history.append(revised, label, until=max([until, *(batch.facts["until"] for batch in affected)]))
 
     def result(self) -> DataFrame:
         return self._published(self.history.batches()).select("scanned_at", "file_id", "dest_key", "status")
@@ -104,8 +107,7 @@ class StreamingSync(StreamJob):
             *_SEEN, "etag", "copy_failed", "struct(status, prior) AS published"
         )
         fresh = rows.distinct().join(earlier, ["file_id", "scanned_at"], "left_anti")
-        remembered = self.state.read(before=label).join(files, "file_id", "left_semi")
-        state = remembered.selectExpr("file_id", "struct(modified_time, size) AS latest")
+        state = self.state.rows_for(files, before=label).selectExpr("file_id", "struct(modified_time, size) AS latest")
         whole_file = file_timeline().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         first_published = F.first("published", ignorenulls=True).over(whole_file)
         return (
