@@ -6,6 +6,7 @@ import hashlib
 import json
 import re
 import sys
+import uuid
 from collections.abc import Callable
 from pathlib import Path
 
@@ -84,9 +85,10 @@ class FakeDrive:
 class FakeS3:
     """Keys that contain ``secret`` can't be probed. The first upload of ``crash_key`` ends its task."""
 
-    def __init__(self, folder: str, crash_key: str | None = None):
+    def __init__(self, folder: str, crash_key: str | None = None, page_size: int = 1000):
         self.folder = Path(folder)
         self.crash_key = crash_key
+        self.page_size = page_size
 
     def _path(self, bucket: str, key: str) -> Path:
         return self.folder / f"{hashlib.sha256(f'{bucket}/{key}'.encode()).hexdigest()}.json"
@@ -103,19 +105,53 @@ class FakeS3:
         if not self._path(Bucket, Key).exists():
             raise ServiceError(404)
         stored = json.loads(self._path(Bucket, Key).read_text())
-        return {"ETag": stored["etag"], "ContentLength": len(stored["hex"]) // 2, "Metadata": stored["Metadata"]}
+        return {"ETag": stored["etag"], "ContentLength": len(stored["hex"]) // 2, "Metadata": stored.get("Metadata")}
 
-    def upload_fileobj(self, stream, bucket: str, key: str, ExtraArgs: dict) -> None:
+    def list_objects_v2(self, Bucket: str, Prefix: str, StartAfter: str) -> dict:
+        keys = sorted(key for key in self.objects() if key.startswith(Prefix) and key > StartAfter)
+        return {"Contents": [{"Key": key} for key in keys[: self.page_size]], "IsTruncated": len(keys) > self.page_size}
+
+    def put_object(self, Bucket: str, Key: str, Body: bytes, IfNoneMatch: str | None = None, **settings) -> None:
         crashed = self.folder / "crashed"
-        if key == self.crash_key and not crashed.exists():
+        if Key == self.crash_key and not crashed.exists():
             crashed.touch()
             raise SystemExit(1)
-        content = b"".join(iter(lambda: stream.read(5), b""))
-        uploads = 1 + self.objects().get(key, {}).get("uploads", 0)
-        stored = {"key": key, "hex": content.hex(), "etag": f'"tag-{len(content)}"', "uploads": uploads, **ExtraArgs}
-        partial = self._path(bucket, key).with_suffix(".part")
-        partial.write_text(json.dumps(stored))
-        partial.replace(self._path(bucket, key))
+        path = self._path(Bucket, Key)
+        if IfNoneMatch == "*" and path.exists():
+            raise ServiceError(412)
+        uploads = 1 + (json.loads(path.read_text())["uploads"] if path.exists() else 0)
+        stored = {"key": Key, "hex": Body.hex(), "etag": f'"tag-{len(Body)}"', "uploads": uploads, **settings}
+        path.with_suffix(".part").write_text(json.dumps(stored))
+        path.with_suffix(".part").replace(path)
+
+    def create_multipart_upload(self, Bucket: str, Key: str, **settings) -> dict:
+        upload = f"upload-{uuid.uuid4().hex}"
+        (self.folder / f"{upload}.0").write_text(json.dumps(settings))
+        return {"UploadId": upload}
+
+    def _parts(self, upload: str) -> dict[int, Path]:
+        if not (self.folder / f"{upload}.0").exists():
+            raise ServiceError(404)
+        return {int(path.suffix[1:]): path for path in self.folder.glob(f"{upload}.*")}
+
+    def upload_part(self, UploadId: str, PartNumber: int, Body: bytes, **place) -> dict:
+        (self.folder / f"{UploadId}.{PartNumber}").write_bytes(Body)
+        return {"ETag": f"part-{PartNumber}"}
+
+    def list_parts(self, UploadId: str, PartNumberMarker: int, MaxParts: int, **place) -> dict:
+        numbers = sorted(number for number in self._parts(UploadId) if number > PartNumberMarker)
+        return {"Parts": [{"PartNumber": number, "ETag": f"part-{number}"} for number in numbers[:MaxParts]]}
+
+    def complete_multipart_upload(self, UploadId: str, MultipartUpload: dict, **arguments) -> None:
+        parts, named = self._parts(UploadId), MultipartUpload["Parts"]
+        assert all(part["ETag"] == f"part-{part['PartNumber']}" for part in named)
+        body = b"".join(parts[part["PartNumber"]].read_bytes() for part in named)
+        self.put_object(Body=body, **arguments, **json.loads(parts[0].read_text()))
+        self.abort_multipart_upload(UploadId)
+
+    def abort_multipart_upload(self, UploadId: str, **place) -> None:
+        for path in self._parts(UploadId).values():
+            path.unlink()
 
     def objects(self) -> dict[str, dict]:
         found = (json.loads(path.read_text()) for path in self.folder.glob("*.json"))

@@ -18,6 +18,7 @@ from treeferry.operators.manifest import limit_files
 from treeferry.operators.state import state_table
 from treeferry.operators.transfer import transfer_files
 from treeferry.plans.sync import plan_job
+from treeferry.sinks.client import Write
 from treeferry.sinks.folder import FolderClient, FolderStore
 from treeferry.sinks.table_store import TableStore
 from treeferry.sinks.versioned import BatchLog
@@ -181,10 +182,10 @@ def test_folder_store_exposes_no_partial_object_and_stays_inside_its_root(tmp_pa
 
     client = FolderClient((tmp_path / "out").as_uri(), plain_paths=True)
     with pytest.raises(ConnectionError):
-        client.put("lake", "a", broken_download(), {}, None, None)
+        client.put(Write("lake", "a"), broken_download())
     for bucket, key in [("lake", "../../a"), ("lake", "a//b"), ("lake", "a/"), ("..", "a")]:
         with pytest.raises(ValueError, match="safe"):
-            client.put(bucket, key, [b"x"], {}, None, None)
+            client.put(Write(bucket, key), [b"x"])
     assert client.head("lake", "a") is None and _read_tree(tmp_path) == {}
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import io
 import sys
 import time
 from dataclasses import replace
@@ -19,7 +18,8 @@ from treeferry import InvalidOptions, SyncFailed, SyncOptions, Workspace, run_fl
 from treeferry.config import parse_config
 from treeferry.operators.transfer import transfer_files
 from treeferry.plans.sync import plan_job
-from treeferry.sinks.client_store import ClientStore, ObjectInfo
+from treeferry.sinks.client import ObjectInfo, Write
+from treeferry.sinks.client_store import ClientStore
 from treeferry.sinks.folder import FolderClient, FolderStore
 from treeferry.sinks.s3 import s3_store
 from treeferry.sinks.table_store import TableStore
@@ -38,8 +38,8 @@ class SlowStore:
     def __init__(self, seconds: float):
         self.seconds = seconds
 
-    def put(self, bucket, key, chunks, *settings) -> ObjectInfo:
-        if key == "fatal":
+    def put(self, write, chunks) -> ObjectInfo:
+        if write.key == "fatal":
             raise SystemExit(1)
         size = len(b"".join(chunks))
         time.sleep(self.seconds)
@@ -79,7 +79,7 @@ def test_each_job_keeps_to_its_concurrency_even_above_the_number_of_cores(spark,
 
 def test_a_resumed_forced_copy_replaces_an_old_object_with_equal_provenance(spark, tmp_path):
     s3, workspace = FakeS3(str(tmp_path)), Workspace(spark, str(tmp_path / "workspace"))
-    s3.upload_fileobj(io.BytesIO(b"old"), "lake", "a", {"Metadata": {"drive_file_id": "a"}})
+    s3.put_object("lake", "a", b"old", Metadata={"drive_file_id": "a"})
     options, store = replace(OPTIONS, sse_mode="aws:kms"), s3_store(partial(FakeS3, str(tmp_path)))
     source = source_of(spark, {"a": b"new"})
     workspace.journal.plans.once("nightly", lambda: plan_job(options, source, store, workspace))
@@ -120,7 +120,7 @@ def test_a_run_that_dies_in_its_transfer_leaves_its_events_with_their_own_times(
 @pytest.mark.parametrize("plain_paths", [True, False])
 def test_a_crash_between_description_and_body_publishes_neither(tmp_path, plain_paths):
     client = FolderClient(tmp_path.as_uri(), plain_paths)
-    old = client.put("lake", "old", [b"old bytes"], {"version": "1"}, None, None)
+    old = client.put(Write("lake", "old", {"version": "1"}), [b"old bytes"])
     working = client.filesystem
 
     class DiesBeforeTheBody:
@@ -135,10 +135,10 @@ def test_a_crash_between_description_and_body_publishes_neither(tmp_path, plain_
     client.filesystem = DiesBeforeTheBody()
     for key in ("old", "old", "new"):
         with pytest.raises(SystemExit):
-            client.put("lake", key, [b"new"], {"version": "2"}, "aws:kms", None)
+            client.put(Write("lake", key, {"version": "2"}, "aws:kms"), [b"new"])
     assert client.head("lake", "old") == old and client.head("lake", "new") is None
     client.filesystem = working
-    assert client.put("lake", "old", [b"new"], {"version": "2"}, None, None) == client.head("lake", "old")
+    assert client.put(Write("lake", "old", {"version": "2"}), [b"new"]) == client.head("lake", "old")
 
 
 def test_bodies_larger_than_a_part_reach_a_table_whole_or_not_at_all(spark, tmp_path):

@@ -25,6 +25,7 @@ SETTINGS = {
     "kms_key_id": ("s3", "server_side_encryption_kms_key_id"),
     "concurrency": ("behavior", "concurrency"),
     "chunk_size_bytes": ("behavior", "chunk_size_bytes"),
+    "part_size_bytes": ("behavior", "part_size_bytes"),
     "max_files": ("behavior", "max_files"),
     "dry_run": ("behavior", "dry_run"),
     "stop_on_error": ("behavior", "stop_on_error"),

@@ -12,8 +12,10 @@ from treeferry.options import DEFAULTS, LIMITS, REQUIRED
 def check_jobs(configs: DataFrame) -> DataFrame:
     """Fill in defaults and add ``problems`` (the options at fault), ``is_valid`` and ``normal_prefix``.
 
-    A ``max_files`` of 0 means no limit and becomes null.
+    A ``max_files`` of 0 means no limit and becomes null. The table may lack ``part_size_bytes``.
     """
+    if "part_size_bytes" not in configs.columns:
+        configs = configs.withColumn("part_size_bytes", F.lit(None).cast("bigint"))
     defaults = {
         name: default
         for name, default in DEFAULTS.items()

@@ -60,7 +60,7 @@ def with_key_claims(
         F.expr(f"if(count(*) > 1, struct(min({claim}) AS first, max({claim}) AS last), NULL) AS claims"),
         F.expr(f"bool_or({probe_if}) AS needs_probe"),
     ]
-    ranked = with_group_facts(rivals, _KEY, facts, order, keep, probe).selectExpr(
+    ranked = with_group_facts(rivals, [*_KEY, "concurrency"], facts, order, keep, probe).selectExpr(
         *manifest.columns,
         f"coalesce(claims.first = {claim}, true) AS is_first",
         f"coalesce(claims.last = {claim}, true) AS is_last",
@@ -92,7 +92,8 @@ def plan_actions(manifest: DataFrame, destination: Destination | None) -> DataFr
 def plan_copies(files: DataFrame, options: SyncOptions) -> DataFrame:
     """A plan that copies each row of (file_id, dest_key, modified_time, size), chosen by other means than a listing.
 
-    The key stands in for the path, so listing order is the order of the keys.
+    The key stands in for the path, so listing order is the order of the keys. Existing objects are replaced
+    only if ``options`` has ``keep_existing`` off.
     """
     return files.selectExpr(
         "file_id",

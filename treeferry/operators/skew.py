@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from treeferry.storage import checkpoint_measured, save, shuffle_partitions
+from treeferry.storage import Measured, checkpoint_measured, save, shuffle_partitions
 
 SALTS = 1024
 
@@ -111,15 +111,35 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], group: Sequence[
     return numbered.selectExpr(*rows.columns, "_row + _offset AS position", "group_rows")
 
 
-def running_total(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add ``name``, the sum of a SQL ``value`` over all rows up to this one in ``order``, which must have no ties.
+def prefix_sums(rows: Measured, order: Sequence[str], value: str, group: Sequence[str] = ()) -> DataFrame:
+    """Add the sum of a SQL ``value`` over the rows of each group that come ``before`` this one, and its ``total``.
 
-    The rows are sorted across the cluster, and each partition starts from the total of those before it.
+    Rows that are measured to be few need no shuffle. Others are sorted across the cluster, and each partition
+    starts from the sums of those before it. Rows that tie in ``order`` take any order among themselves.
     """
-    ranged = rows.repartitionByRange(*order)
-    ranged = save(ranged.selectExpr("*", "spark_partition_id() AS _part", f"{value} AS _value"))
-    before = F.sum("_total").over(Window.partitionBy("_whole").orderBy("_part")) - F.col("_total")
-    totals = ranged.groupBy("_part").agg(F.expr("sum(_value) AS _total"), F.expr("min(0) AS _whole"))
-    offsets = checkpoint_measured(totals.select("_part", before.alias("_offset")))
-    within = F.sum("_value").over(Window.partitionBy("_part").orderBy(*order))
-    return ranged.join(offsets.lookup_side(), "_part").select(*rows.columns, (within + F.col("_offset")).alias(name))
+    if not rows.is_small:
+        return _ranged_sums(rows.frame, order, value, group)
+    valued = rows.frame.coalesce(1).selectExpr("*", "spark_partition_id() AS _part", f"{value} AS _value")
+    return valued.select(*rows.frame.columns, *_window_sums(["_part", *group], order))
+
+
+def _window_sums(group: Sequence[str], order: Sequence[str]) -> tuple[Column, Column]:
+    whole = Window.partitionBy(*group)
+    so_far = F.sum("_value").over(whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    return (so_far - F.col("_value")).alias("before"), F.sum("_value").over(whole).alias("total")
+
+
+def _ranged_sums(rows: DataFrame, order: Sequence[str], value: str, group: Sequence[str]) -> DataFrame:
+    key = list(group) or ["_whole"]
+    ranged = rows.repartitionByRange(*group, *order)
+    ranged = save(ranged.selectExpr("*", "spark_partition_id() AS _part", f"{value} AS _value", "0 AS _whole"))
+    parts = ranged.groupBy("_part", *key).agg(F.expr("sum(_value) AS _value"))
+    offsets = checkpoint_measured(parts.select("_part", *key, *_window_sums(key, ["_part"])))
+    within = ranged.withColumn("_within", _window_sums(["_part", *key], order)[0])
+    summed = within.join(offsets.lookup_side(), ["_part", *key])
+    return summed.selectExpr(*rows.columns, "before + _within AS before", "total")
+
+
+def running_total(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add ``name``, the sum of a SQL ``value`` over all rows up to this one in ``order``, which must have no ties."""
+    return _ranged_sums(rows, order, value, ()).selectExpr(*rows.columns, f"before + ({value}) AS {name}")

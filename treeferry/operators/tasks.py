@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +23,11 @@ def extended(schema: StructType, ddl: str) -> StructType:
     return StructType([*schema.toNullable(), *StructType.fromDDL(ddl)])
 
 
+def unset_columns(ddl: str) -> dict[str, Column]:
+    """The columns of a DDL text, all null."""
+    return {field.name: F.lit(None).cast(field.dataType) for field in StructType.fromDDL(ddl)}
+
+
 def map_records(
     rows: DataFrame, process: Callable[[Iterator[Record]], Iterable[Record]], schema: StructType | str
 ) -> DataFrame:

@@ -6,8 +6,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from treeferry.operators.tasks import unset_columns
 from treeferry.sinks.base import OUTCOME_SCHEMA, Destination, Transfer
 from treeferry.sinks.versioned import BatchLog
 from treeferry.sources.base import Source
@@ -35,7 +35,7 @@ def transfer_files(plan: DataFrame, source: Source, destination: Destination, tr
     """Copy what a saved plan says to copy. Rows that aren't skipped get the columns of ``OUTCOME_SCHEMA``.
 
     A file that fails becomes a ``failed`` row with an ``error`` and leaves the others alone, unless
-    the transfer stops on errors. Write the result out once: evaluating it may do the copying.
+    the transfer stops on errors. The copying is done by the time this returns.
     """
     return destination.store(plan.where(_ATTEMPTED), source, transfer)
 
@@ -63,8 +63,7 @@ def transfer_once(
 
 def planned_results(plan: DataFrame) -> DataFrame:
     """Plan rows as results without a transfer: each row's status is its action."""
-    unset = {field.name: F.lit(None).cast(field.dataType) for field in StructType.fromDDL(OUTCOME_SCHEMA)}
-    return plan.withColumns({**unset, "status": F.col("action")})
+    return plan.withColumns({**unset_columns(OUTCOME_SCHEMA), "status": F.col("action")})
 
 
 def skipped_results(plan: DataFrame) -> DataFrame:

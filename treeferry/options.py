@@ -16,6 +16,7 @@ LIMITS = {
     "concurrency": (1, 32),
     "chunk_size_bytes": (1, None),
     "max_files": (0, None),
+    "part_size_bytes": (1, None),
 }
 
 # The options that planning and copying read from each row, so that one plan can serve many jobs.
@@ -29,6 +30,7 @@ ROW_OPTIONS = {
     "sse_mode": "string",
     "kms_key_id": "string",
     "chunk_size_bytes": "bigint",
+    "part_size_bytes": "bigint",
     "concurrency": "int",
 }
 
@@ -67,6 +69,7 @@ class SyncOptions:
     page_size: int = 1000
     concurrency: int = 4
     chunk_size_bytes: int = 8 * 1024 * 1024
+    part_size_bytes: int = 64 * 1024 * 1024
     job_id: int = 0
 
     def __post_init__(self):

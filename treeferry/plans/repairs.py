@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +46,7 @@ def restore_missing_objects(
         keys = remembered.groupBy("dest_key").agg(
             F.expr("min(if(unchanged, struct(file_id, modified_time, size), NULL)) AS file")
         )
-        missing = destination.probe(keys.withColumn("bucket", F.lit(options.bucket))).where("head_status IS NULL")
+        missing = destination.probe(keys.withColumns(options.columns())).where("head_status IS NULL")
         plan = plan_copies(missing.select("dest_key", "file.*"), options)
         return plan.withColumn("action", F.expr("if(file_id IS NULL, 'source_changed', action)"))
 
@@ -67,7 +68,7 @@ def refresh_stale_objects(
     """
 
     def make_plan() -> DataFrame:
-        return plan_copies(outdated_copies(catalog, objects, options), options)
+        return plan_copies(outdated_copies(catalog, objects, options), replace(options, keep_existing=False))
 
     return _run_repair(make_plan, options, source, destination, workspace)
 

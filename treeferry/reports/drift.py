@@ -37,7 +37,7 @@ def reconcile(catalog: DataFrame, state: DataFrame, destination: Destination, op
         .agg(F.expr("bool_or(dest_key = remembered_key) AS in_place"))
     )
     current = catalog.selectExpr("file_id", "modified_time AS time_now", "size AS size_now", "true AS in_catalog")
-    probed = destination.probe(state.withColumn("bucket", F.lit(options.bucket)))
+    probed = destination.probe(state.withColumns(options.columns()))
     return (
         probed.join(current, "file_id", "left")
         .join(listed, "file_id", "left")
@@ -129,6 +129,7 @@ def plan_moved_files(catalog: DataFrame, state: DataFrame, destination: Destinat
     moved = with_key_claims(marked, destination, keep="old_key IS NOT NULL").selectExpr(
         "file_id",
         "bucket",
+        "concurrency",
         "etag",
         "old_key AS dest_key",
         "dest_key AS new_key",

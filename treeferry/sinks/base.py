@@ -12,9 +12,13 @@ from treeferry.sources.base import Source
 # What a probe adds to a key. All are null if there is no object; a status other than 200 is an error.
 PROBE_SCHEMA = "head_status INT, head_error STRING, object_etag STRING, object_size BIGINT"
 
-# What a transfer adds to a row, next to the plan's ``error``.
-OUTCOME_SCHEMA = "status STRING, bytes_copied BIGINT, etag STRING, started_at TIMESTAMP, finished_at TIMESTAMP"
-OUTCOME_COLUMNS = ("status", "bytes_copied", "etag", "started_at", "finished_at")
+# What a transfer adds to a row, next to the plan's ``error``. Of a file's ``parts``, the attempt that
+# finished the transfer had to copy ``parts_sent``.
+OUTCOME_SCHEMA = (
+    "status STRING, bytes_copied BIGINT, etag STRING, parts BIGINT, parts_sent BIGINT, "
+    "started_at TIMESTAMP, finished_at TIMESTAMP"
+)
+OUTCOME_COLUMNS = tuple(column.split()[0] for column in OUTCOME_SCHEMA.split(","))
 
 
 @dataclass(frozen=True)
@@ -31,13 +35,15 @@ class Destination(Protocol):
         """Add the columns of ``PROBE_SCHEMA`` to rows that have ``bucket`` and ``dest_key``.
 
         No request is spent on a row that doesn't meet the SQL condition ``needed``; ignore its answer.
+        Requests keep to the ``concurrency`` of each ``job_id``, or to the default if the rows have none.
         """
 
     def store(self, attempts: DataFrame, source: Source, transfer: Transfer) -> DataFrame:
         """Copy the plan rows whose action is ``copy``; add ``OUTCOME_SCHEMA`` and fill in ``error``.
 
         Rows whose action is ``failed`` stay failed, and count as failures under ``stop_on_error``.
-        ``attempts`` is read several times. Evaluating the result may do the copying, so write it out once.
+        A row with ``keep_existing`` whose key has been taken since the plan becomes ``skipped_exists``.
+        ``attempts`` is read several times.
         """
 
 

@@ -1,225 +1,203 @@
-"""A destination that is written one object at a time, by a client that each Spark task opens for itself."""
+"""A destination that is probed and written object by object, through clients that the Spark tasks open."""
 
 from __future__ import annotations
 
-import threading
-import time
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
-from contextlib import closing
-from dataclasses import dataclass
-from datetime import datetime, timezone
+import uuid
+from collections.abc import Callable, Iterator
+from dataclasses import replace
 from functools import partial
-from typing import Protocol
 
-from pyarrow import fs
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from treeferry.functions.items import LISTING_ORDER
 from treeferry.operators.manifest import with_provenance
-from treeferry.operators.tasks import Record, describe_error, extended, map_records, task_count
+from treeferry.operators.tasks import Record, extended, map_records, task_count, unset_columns
+from treeferry.operators.waves import LANES_PER_UNCAPPED_TASK, cut_waves, run_lanes
+from treeferry.options import DEFAULTS
 from treeferry.sinks.base import OUTCOME_COLUMNS, OUTCOME_SCHEMA, PROBE_SCHEMA, Transfer, probe_inventory
-from treeferry.sinks.receipts import RECEIPT_KEY, TaskReceipts, read_receipts
-from treeferry.sources.base import BodyReader, Source
-from treeferry.sources.filesystem import open_filesystem
-from treeferry.storage import new_folder, qualified, save
+from treeferry.sinks.client import ObjectClient, ObjectInfo, PartLimits, Write
+from treeferry.sinks.copying import Copier, CopyTask
+from treeferry.sinks.probing import probe_lane
+from treeferry.sinks.receipts import BEGUN, RECEIPT_KEY, read_receipts
+from treeferry.sources.base import Source
+from treeferry.storage import Measured, checkpoint_subsets, new_folder, qualified, save
 
-# The head_status of a probe that failed without an HTTP answer.
-NO_ANSWER = 0
+KEYS_PER_TASK = 60_000
+# What a request costs a task apart from its bytes. This bounds a task's rows however small the files are.
+REQUEST_BYTES = 8 << 10
 
-_SECONDS_BETWEEN_STOP_CHECKS = 0.5
 _THREADS_PER_TASK = 32
-_UNTHROTTLED_COPIES_PER_TASK = 4
-_BYTES_PER_TASK = 256 << 20
+_MOST_ROWS_PER_TASK = 50_000
 
 
-@dataclass(frozen=True)
-class ObjectInfo:
-    etag: str | None
-    size: int | None
-    metadata: Mapping[str, str]
-
-
-class ProbeError(Exception):
-    """The store answered a probe, but not with the object or with "not found"."""
-
-    def __init__(self, status: int, message: str):
-        super().__init__(message)
-        self.status = status
-
-
-class ObjectClient(Protocol):
-    def head(self, bucket: str, key: str) -> ObjectInfo | None:
-        """Describe an object; None means that it is absent. Any other outcome raises."""
-
-    def put(
-        self,
-        bucket: str,
-        key: str,
-        chunks: Iterable[bytes],
-        metadata: Mapping[str, str],
-        sse_mode: str | None,
-        kms_key_id: str | None,
-    ) -> ObjectInfo:
-        """Store an object whole or not at all, and describe it as stored."""
+def _saved(rows: DataFrame) -> Measured:
+    return checkpoint_subsets(rows, as_table=True, everything="true")["everything"]
 
 
 class ClientStore:
-    """Probes and writes through ``connect()``, with at most each job's ``concurrency`` of copies in flight.
+    """Probes and writes through ``connect()``, with at most each job's ``concurrency`` of requests in flight.
 
-    ``max_tasks``, like the source's, further caps the requests of all jobs together. ``throttled=False``
-    is for stores that take whatever a cluster can send: ``concurrency`` is then ignored, bodies in a
-    table are copied where they are read, and remote ones in tasks of bounded size. An optional
-    ``inventory`` table answers for the keys that it lists, which saves their probes. If two jobs write
+    Work is cut into :mod:`waves <treeferry.operators.waves>` of tasks that copy at most ``task_bytes``, by
+    default what suits the source. A file above its job's ``part_size_bytes`` goes in parts, within the store's
+    ``part_limits``, and different tasks may copy those. Under ``keep_existing`` every write is conditional.
+
+    ``max_tasks``, like the source's, further caps the requests of all jobs together. ``throttled=False`` is for
+    stores that take whatever a cluster can send: ``concurrency`` is then ignored, and bodies in a table are copied
+    where they are read. An optional ``inventory`` table answers for the keys that it lists. If two jobs write
     one key in the same run, which of them lasts is open.
     """
 
+    # A SQL expression that sorts a bucket's keys as the store's listings do.
+    listed_order = "dest_key"
+
     def __init__(
         self,
         connect: Callable[[], ObjectClient],
         max_tasks: int | None = None,
         inventory: DataFrame | None = None,
         throttled: bool = True,
+        part_limits: PartLimits = PartLimits(),
+        task_bytes: int | None = None,
     ):
         self.connect = connect
         self.max_tasks = max_tasks
         self.inventory = inventory
         self.throttled = throttled
+        self.part_limits = part_limits
+        self.task_bytes = task_bytes
 
     def probe(self, keys: DataFrame, needed: str = "true") -> DataFrame:
-        asked = keys if self.inventory is None else probe_inventory(keys, self.inventory)
-        answers = map_records(
-            asked.selectExpr("*", f"{needed} AS _needed").repartition(task_count(keys, self.max_tasks)),
-            partial(_probe_keys, self.connect),
-            extended(keys.schema, PROBE_SCHEMA),
-        )
-        # Saved at once, so that no key is asked for again and no two probes share the cap on tasks.
-        return save(answers)
+        if self.inventory is None:
+            known = keys.withColumns(unset_columns(PROBE_SCHEMA))
+        else:
+            known = probe_inventory(keys, self.inventory)
+        is_open = f"(({needed}) AND head_status IS NULL) <=> true"
+        rows = checkpoint_subsets(known, as_table=True, open=is_open, answered=f"NOT {is_open}")
+        if not rows["open"].rows:
+            return rows["answered"].frame
+        defaults = {name: F.lit(DEFAULTS[name]) for name in ("job_id", "concurrency") if name not in keys.columns}
+        work = self.costed(rows["open"], "1L", listed_as=F.expr(self.listed_order), **defaults)
+        waves = cut_waves(work, ["bucket", "listed_as"], KEYS_PER_TASK, self.max_tasks)
+        ask = partial(run_lanes, threads=_threads(self.max_tasks), serve=partial(probe_lane, self.connect))
+        return waves.run(ask, extended(keys.schema, PROBE_SCHEMA)).union(rows["answered"].frame)
 
     def store(self, attempts: DataFrame, source: Source, transfer: Transfer) -> DataFrame:
-        spark = attempts.sparkSession
-        folder = transfer.receipts or new_folder(spark, "receipts")
-        pending, stored = attempts, None
-        if (receipts := read_receipts(spark, folder)) is not None:
-            uploads = save(receipts.where("status = 'uploaded'").drop("error"))
-            pending = save(attempts.join(uploads, list(RECEIPT_KEY), "left_anti").select(*attempts.columns))
-            stored = attempts.join(uploads, list(RECEIPT_KEY))
-        work, threads = self._dealt(pending, source)
-        stop_file = None
-        if transfer.stop_on_error:
-            work = work.sortWithinPartitions(*LISTING_ORDER)
-            stop_file = f"{qualified(spark, new_folder(spark, 'transfer'))}/stopped"
-        copy = partial(_copy_files, source.open_reader, self.connect, threads, qualified(spark, folder), stop_file)
-        outcomes = map_records(work, copy, extended(attempts.schema, OUTCOME_SCHEMA))
-        return outcomes if stored is None else outcomes.unionByName(stored)
-
-    def _dealt(self, files: DataFrame, source: Source) -> tuple[DataFrame, int]:
-        """The staged files in their tasks, and the threads of each task.
-
-        ``slots`` is how many of its job's copies a row's task may have open. A job has ``concurrency``
-        lanes, laid round the tasks in turn, so its slots add up to that number without any coordination.
+        spark, results = attempts.sparkSession, [*attempts.columns, *OUTCOME_COLUMNS]
+        transfer = replace(transfer, receipts=transfer.receipts or new_folder(spark, "receipts"))
+        if (receipts := read_receipts(spark, transfer.receipts)) is None:
+            pending = attempts.withColumns(unset_columns("upload STRING"))
+            return _Copy(self, source, transfer, pending).outcomes().select(*results)
+        known = save(attempts.join(receipts.drop("error"), list(RECEIPT_KEY), "left"))
+        pending = known.where("NOT status <=> 'uploaded'")
+        pending = pending.selectExpr(*attempts.columns, f"if(status = '{BEGUN}', etag, NULL) AS upload")
+        stored = known.where("status = 'uploaded'").withColumn("parts_sent", F.lit(0))
+        return _Copy(self, source, transfer, pending).outcomes().select(*results).union(stored.select(*results))
+
+    def costed(self, rows: Measured, cost: str, **columns: Column) -> Measured:
+        """Rows ready to be cut into waves."""
+        uncapped = {} if self.throttled else unset_columns("concurrency INT")
+        return replace(rows, frame=rows.frame.withColumns({"cost": F.expr(cost), **columns, **uncapped}))
+
+    def write_object(self, write: Write, pieces: DataFrame, part_bytes: int = 16 << 20) -> ObjectInfo:
+        """Write one object of any size from many tasks, and publish it all at once.
+
+        ``pieces`` are saved rows of small ``content`` values, each with the ``first_byte`` where it belongs.
         """
-        tasks, is_capped = task_count(files, self.max_tasks, source.max_tasks), bool(self.max_tasks or source.max_tasks)
-        staged = source.stage(with_provenance(files))
-        if not self.throttled and not is_capped:
-            staged = staged.withColumn("slots", F.lit(_UNTHROTTLED_COPIES_PER_TASK))
-            if "content" not in staged.columns:
-                total_bytes = files.agg(F.sum(F.greatest("size", F.lit(0)).cast("double"))).first()[0] or 0
-                staged = staged.repartition(max(tasks, int(total_bytes // _BYTES_PER_TASK)), *RECEIPT_KEY)
-            return staged, _UNTHROTTLED_COPIES_PER_TASK
-        lane = f"pmod(xxhash64({', '.join(RECEIPT_KEY)}), concurrency) % {tasks}"
-        dealt = staged.selectExpr(
-            "*",
-            f"CAST((pmod(xxhash64(job_id), {tasks}) + {lane}) % {tasks} AS INT) AS task",
-            f"(concurrency - 1 - {lane}) DIV {tasks} + 1 AS slots",
+        size = pieces.agg(F.sum(F.octet_length("content"))).first()[0]
+        part_bytes = max(part_bytes, 2 * self.part_limits.least_bytes, size // self.part_limits.most_parts + 1)
+        parts = (
+            pieces.withColumn("part", F.expr(f"first_byte DIV {part_bytes} + 1"))
+            .repartition(min(task_count(pieces, self.max_tasks), size // part_bytes + 1), "part")
+            .groupBy("part")
+            .agg(F.expr("min(first_byte) AS start"), F.expr("listagg(content) WITHIN GROUP (ORDER BY first_byte) body"))
+        )
+        connect, client = self.connect, self.connect()
+        upload = client.begin(write)
+
+        def send(rows: Iterator[Record]) -> Iterator[Record]:
+            own = connect()
+            for row in rows:
+                yield row | {"tag": own.put_part(write, upload, row["part"], row["start"], [row["body"]])}
+
+        try:
+            return client.complete(write, upload, dict(map_records(parts, send, "part BIGINT, tag STRING").collect()))
+        finally:
+            client.abort(write, upload)
+
+
+def _threads(max_tasks: int | None) -> int:
+    return 1 if max_tasks else _THREADS_PER_TASK
+
+
+class _Copy:
+    """One attempt at the ``pending`` files of a transfer: open the large ones' uploads, copy, and complete those."""
+
+    def __init__(self, store: ClientStore, source: Source, transfer: Transfer, pending: DataFrame):
+        spark = pending.sparkSession
+        self.store, self.source, self.pending = store, source, pending
+        self.max_tasks = min(filter(None, (store.max_tasks, source.max_tasks)), default=None)
+        self.task = CopyTask(
+            source.open_reader,
+            store.connect,
+            transfer.run,
+            f"{qualified(spark, transfer.receipts)}/attempt-{uuid.uuid4().hex}",
+            f"{qualified(spark, new_folder(spark, 'transfer'))}/stopped" if transfer.stop_on_error else None,
+            _threads(self.max_tasks),
+            store.task_bytes or source.task_bytes,
+        )
+        self.request_bytes = max(REQUEST_BYTES, self.task.task_bytes // _MOST_ROWS_PER_TASK)
+
+    def outcomes(self) -> DataFrame:
+        limits = self.store.part_limits
+        wanted = f"least(part_size_bytes, {self.task.task_bytes // 3 - self.request_bytes})"
+        sized = self.source.sized(with_provenance(self.pending)).selectExpr(
+            "* EXCEPT (body_bytes)",
+            "if(action = 'copy', coalesce(body_bytes, 0), 0) AS body_bytes",
+            f"greatest({wanted}, {limits.least_bytes}, (body_bytes - 1) DIV {limits.most_parts} + 1) AS part_bytes",
+        )
+        is_large = "(body_bytes > part_bytes OR upload IS NOT NULL)"
+        files = checkpoint_subsets(sized, as_table=True, large=is_large, small=f"NOT {is_large}")
+        if not files["large"].rows:
+            return self._copy(replace(files["small"], frame=_pieces(files["small"].frame)))
+        begun = self._step(Copier.begin, files["large"], sized.schema.toNullable())
+        copied = self._copy(_saved(_pieces(files["small"].frame.union(begun))))
+        gathered = (
+            copied.where("part IS NOT NULL")
+            .groupBy(*RECEIPT_KEY)
+            .agg(
+                F.expr("map_from_entries(collect_list(if(etag IS NULL, NULL, struct(part, etag)))) AS tags"),
+                F.expr("min(error) AS part_error"),
+                F.expr("count(*) AS pieces"),
+                F.expr("sum(parts_sent) AS pieces_sent"),
+                F.expr("min(started_at) AS started_at"),
+            )
         )
-        return dealt.repartitionById(tasks, "task"), 1 if is_capped else _THREADS_PER_TASK
-
-
-def _probe_keys(connect: Callable[[], ObjectClient], keys: Iterator[Record]) -> Iterator[Record]:
-    client = connect()
-    for key in keys:
-        if key["_needed"] and key.get("head_status") is None:
-            try:
-                found = client.head(key["bucket"], key["dest_key"])
-            except Exception as error:
-                status = error.status if isinstance(error, ProbeError) else NO_ANSWER
-                key.update(head_status=status, head_error=describe_error(error))
-            else:
-                if found is not None:
-                    key.update(head_status=200, object_etag=found.etag, object_size=found.size)
-        yield key
-
-
-class _StopSignal:
-    """A file in the shared folder by which the first task to fail tells the others to stop."""
-
-    def __init__(self, uri: str):
-        self.filesystem, self.path = open_filesystem(uri)
-        self.next_check = 0.0
-        self.seen = False
-
-    def send(self) -> None:
-        self.seen = True
-        self.filesystem.create_dir(self.path.rpartition("/")[0])
-        self.filesystem.open_output_stream(self.path).close()
-
-    def received(self) -> bool:
-        if not self.seen and time.monotonic() >= self.next_check:
-            self.seen = self.filesystem.get_file_info(self.path).type != fs.FileType.NotFound
-            self.next_check = time.monotonic() + _SECONDS_BETWEEN_STOP_CHECKS
-        return self.seen
-
-
-def _copy_files(
-    open_reader: Callable[[], BodyReader],
-    connect: Callable[[], ObjectClient],
-    threads: int,
-    receipts_folder: str,
-    stop_file: str | None,
-    files: Iterator[Record],
-) -> Iterator[Record]:
-    """Copy a task's files in threads, each with clients of its own, and record every outcome as it is known."""
-    own, stop = threading.local(), _StopSignal(stop_file) if stop_file else None
-    receipts = TaskReceipts(receipts_folder, TaskContext.get().partitionId())
-
-    def settle(file: Record) -> Record:
-        if not hasattr(own, "client"):
-            own.read, own.client = open_reader(), connect()
-        file["started_at"] = datetime.now(timezone.utc)
-        file.update({"status": "failed"} if file["action"] == "failed" else _copy_file(file, own.read, own.client))
-        file["finished_at"] = datetime.now(timezone.utc)
-        receipts.write(file)
-        if stop and file["status"] == "failed" and not stop.seen:
-            stop.send()
-        return file
-
-    running: set[Future] = set()
-    open_copies = Counter()
-    with closing(receipts), ThreadPoolExecutor(threads) as pool:
-        for file in files:
-            while len(running) >= threads or open_copies[file["job_id"]] >= file["slots"]:
-                done, running = wait(running, return_when=FIRST_COMPLETED)
-                for settled in map(Future.result, done):
-                    open_copies[settled["job_id"]] -= 1
-                    yield settled
-            if receipt := receipts.earlier_upload(file):
-                yield {**file, **{name: receipt[name] for name in OUTCOME_COLUMNS}}
-            elif file["action"] != "failed" and stop and stop.received():
-                yield {**file, "status": "not_attempted"}
-            else:
-                open_copies[file["job_id"]] += 1
-                running.add(pool.submit(settle, file))
-        yield from map(Future.result, running)
-
-
-def _copy_file(file: Record, read: BodyReader, client: ObjectClient) -> Record:
-    try:
-        settings = dict(file["metadata"]), file["sse_mode"], file["kms_key_id"]
-        stored = client.put(file["bucket"], file["dest_key"], read(file), *settings)
-    except Exception as error:
-        return {"status": "failed", "error": describe_error(error)}
-    return {"status": "uploaded", "bytes_copied": stored.size, "etag": stored.etag}
+        completed = self._step(Copier.complete, _saved(begun.join(gathered, list(RECEIPT_KEY))), copied.schema)
+        return copied.where("part IS NULL").union(completed)
+
+    def _step(self, step: Callable[[Copier, Record], Record], files: Measured, schema: StructType) -> DataFrame:
+        work = self.store.costed(files, f"{self.request_bytes}L")
+        waves = cut_waves(work, LISTING_ORDER, self.task.task_bytes, self.max_tasks)
+        return waves.run(partial(self.task.run, step), schema)
+
+    def _copy(self, pieces: Measured) -> DataFrame:
+        work = self.store.costed(pieces, f"least(piece_bytes, {self.task.task_bytes}) + {self.request_bytes}")
+        copy, schema = partial(self.task.run, Copier.copy), extended(self.pending.schema, f"{OUTCOME_SCHEMA}, part INT")
+        if not (self.store.throttled or self.max_tasks or self.source.is_remote):
+            lane = f"pmod(xxhash64(dest_key, part), {LANES_PER_UNCAPPED_TASK}) AS lane"
+            in_place = self.source.stage(work.frame.selectExpr("*", "0 AS wave", lane, "0 AS place"))
+            return save(map_records(in_place, copy, schema))
+        waves = cut_waves(work, [*LISTING_ORDER, "part"], self.task.task_bytes, self.max_tasks)
+        return replace(waves, rows=self.source.stage(waves.rows)).run(copy, schema)
+
+
+def _pieces(files: DataFrame) -> DataFrame:
+    """A row per ``part`` of each file with an upload, and a row with a null ``part`` for each other file."""
+    return (
+        files.selectExpr("*", "if(upload IS NULL, 1, (greatest(body_bytes, 1) - 1) DIV part_bytes + 1) AS pieces")
+        .selectExpr("*", "explode_outer(if(upload IS NULL, NULL, sequence(1, int(pieces)))) AS part")
+        .selectExpr("*", "coalesce((part - 1) * part_bytes, 0) AS first_byte")
+        .selectExpr("*", "if(part IS NULL, body_bytes, least(part_bytes, body_bytes - first_byte)) AS piece_bytes")
+    )

@@ -2,23 +2,35 @@
 
 from __future__ import annotations
 
+import fcntl
 import hashlib
 import json
+import os
 import time
+import unicodedata
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from functools import partial
+from itertools import islice
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from treeferry.operators.tasks import Record, map_records
-from treeferry.sinks.client_store import ClientStore, ObjectInfo
-from treeferry.sources.filesystem import list_directory, open_filesystem, read_chunks
+from treeferry.sinks.client import ObjectExists, ObjectInfo, PartLimits, Write
+from treeferry.sinks.client_store import ClientStore
+from treeferry.sources.filesystem import list_directory, list_names, open_filesystem, read_chunks
 from treeferry.storage import qualified, shuffle_partitions
 
 _INTERNAL = ".treeferry"
 _SHARDS = 256
+_MOST_PARTS = 1_000_000
+# A listing is given up once it has read this many names for each key that it could settle.
+_NAMES_PER_KEY = 1000
+# The usual limits on the bytes of a file's name and of its path.
+_MOST_NAME_BYTES, _MOST_PATH_BYTES = 255, 4095
 _READ_SIZE = 8 << 20
 _READ_BACK_SCHEMA = (
     "bucket STRING, dest_key STRING, stored_bytes BIGINT, sha256 STRING, etag STRING, written_micros BIGINT, "
@@ -26,6 +38,17 @@ _READ_BACK_SCHEMA = (
 )
 
 
+def _is_legal(path: str) -> bool:
+    spelled = path.encode()
+    longest_name = max(map(len, spelled.split(b"/")))
+    return b"\0" not in spelled and len(spelled) <= _MOST_PATH_BYTES and longest_name <= _MOST_NAME_BYTES
+
+
+def _folded(name: str) -> str:
+    """Some file systems take names that differ in case or Unicode form for the same."""
+    return unicodedata.normalize("NFC", name).casefold()
+
+
 class FolderClient:
     """Writes each body under a temporary name and renames it, so no reader sees part of an object.
 
@@ -35,15 +58,21 @@ class FolderClient:
 
     That file is written first, and names the temporary body. While this exists, the previous description
     still applies, so the one rename publishes the bytes and their description together.
+
+    On a mounted file system, writers of one key take turns under a lock, a conditional write is a hard link that
+    fails on any existing file, and parts are written in place into one temporary body. Other file systems take
+    no parts, and the key is only checked just before the rename.
     """
 
     def __init__(self, root_uri: str, plain_paths: bool):
         self.filesystem, self.root = open_filesystem(root_uri)
         self.plain_paths = plain_paths
+        self.is_mounted = isinstance(self.filesystem, fs.LocalFileSystem)
         self.known_folders: set[str] = set()
 
-    def _paths(self, bucket: str, key: str) -> tuple[str, str]:
-        digest = hashlib.sha256(json.dumps([bucket, key]).encode()).hexdigest()
+    def paths(self, bucket: str, key: str) -> tuple[str, str]:
+        """Where an object's body and its description lie."""
+        digest = hashlib.sha256(f"{len(bucket)}:{bucket}{key}".encode()).hexdigest()
         hashed = f"{self.root}/{_INTERNAL}/{digest[:2]}/{digest}"
         if not self.plain_paths:
             return f"{hashed}.body", f"{hashed}.json"
@@ -80,43 +109,148 @@ class FolderClient:
             return {}
         record = json.loads(b"".join(read_chunks(self.filesystem, path, _READ_SIZE)))
         staged, previous = record.pop("staged", None), record.pop("previous", {})
-        is_pending = staged and self.filesystem.get_file_info(f"{path.rpartition('/')[0]}/{staged}").is_file
-        return previous if is_pending else record
+        return previous if staged and self._is_pending(f"{self.root}/{staged}") else record
+
+    def _is_pending(self, staged: str) -> bool:
+        if not self.is_mounted:
+            return self.filesystem.get_file_info(staged).is_file
+        with suppress(FileNotFoundError):
+            return os.stat(staged).st_nlink == 1
+        return False
+
+    def _write_whole(self, path: str, text: str) -> None:
+        self.filesystem.move(self._stage([text.encode()], path)[0], path)
 
     def head(self, bucket: str, key: str) -> ObjectInfo | None:
-        body_path, description_path = self._paths(bucket, key)
+        body_path, description_path = self.paths(bucket, key)
         body = self.filesystem.get_file_info(body_path)
         if not body.is_file:
             return None
         described = self._description(description_path)
-        return ObjectInfo(described.get("etag"), body.size, described.get("metadata", {}))
+        return ObjectInfo(described.get("etag"), body.size, described.get("metadata", {}), described.get("writer"))
 
-    def put(
-        self,
-        bucket: str,
-        key: str,
-        chunks: Iterable[bytes],
-        metadata: Mapping[str, str],
-        sse_mode: str | None,
-        kms_key_id: str | None,
-    ) -> ObjectInfo:
-        body_path, description_path = self._paths(bucket, key)
-        staged, size, etag = self._stage(chunks, description_path)
-        description = {
-            "bucket": bucket,
-            "dest_key": key,
-            "etag": etag,
-            "written_micros": time.time_ns() // 1000,
-            "metadata": dict(metadata),
-            "sse_mode": sse_mode,
-            "kms_key_id": kms_key_id,
-            "staged": staged.rpartition("/")[2],
-            "previous": self._description(description_path),
-        }
-        self.filesystem.move(self._stage([json.dumps(description).encode()], description_path)[0], description_path)
+    def find_absent(self, bucket: str, keys: Sequence[str]) -> Iterator[str]:
+        """List each directory that should hold several of the keys. Keys that can't be paths are left to fail."""
+        wanted = defaultdict(list)
+        for key in keys:
+            with suppress(ValueError):
+                if _is_legal(path := self.paths(bucket, key)[0]):
+                    folder, _, name = path.rpartition("/")
+                    wanted[folder].append((_folded(name), key))
+        for folder, own in wanted.items():
+            if len(own) > 1:
+                names = map(_folded, list_names(self.filesystem, folder))
+                listed = {name for name, _ in own}.intersection(islice(names, _NAMES_PER_KEY * len(own)))
+                if next(names, None) is None:
+                    yield from (key for name, key in own if name not in listed)
+
+    @contextmanager
+    def _turn(self, description_path: str) -> Iterator[None]:
+        """Keep other writers of this shard of the keys waiting. The lock ends with its process."""
+        if not self.is_mounted:
+            yield
+            return
+        self._make_parent(description_path)
+        with open(f"{description_path.rpartition('/')[0]}/lock", "w") as lock:
+            fcntl.flock(lock, fcntl.LOCK_EX)
+            yield
+
+    def _refuse_if_taken(self, write: Write, body_path: str) -> None:
+        if write.if_absent and self.filesystem.get_file_info(body_path).is_file:
+            raise ObjectExists(write.key)
+
+    def _move_into_place(self, write: Write, staged: str, body_path: str) -> None:
         self._make_parent(body_path)
+        if write.if_absent and self.is_mounted:
+            try:
+                os.link(staged, body_path)
+            except OSError:
+                # Either a rival came first, or this mount has no hard links.
+                self._refuse_if_taken(write, body_path)
+            else:
+                self.filesystem.delete_file(staged)
+                return
         self.filesystem.move(staged, body_path)
-        return ObjectInfo(etag, size, metadata)
+
+    def _publish(self, write: Write, staged: str, size: int, etag: str) -> ObjectInfo:
+        body_path, description_path = self.paths(write.bucket, write.key)
+        with self._turn(description_path):
+            self._refuse_if_taken(write, body_path)
+            description = {
+                "bucket": write.bucket,
+                "dest_key": write.key,
+                "etag": etag,
+                "written_micros": time.time_ns() // 1000,
+                "metadata": dict(write.metadata),
+                "sse_mode": write.sse_mode,
+                "kms_key_id": write.kms_key_id,
+                "writer": write.writer,
+                "staged": staged.removeprefix(f"{self.root}/"),
+                "previous": {} if write.if_absent else self._description(description_path),
+            }
+            self._write_whole(description_path, json.dumps(description))
+            try:
+                self._move_into_place(write, staged, body_path)
+            except Exception:
+                self._forget_pending(description_path)
+                raise
+        return ObjectInfo(etag, size, write.metadata, write.writer)
+
+    def _forget_pending(self, description_path: str) -> None:
+        """Write down the description that applies, so that it no longer depends on a temporary body."""
+        self._write_whole(description_path, json.dumps(self._description(description_path)))
+
+    def put(self, write: Write, chunks: Iterable[bytes]) -> ObjectInfo:
+        body_path, description_path = self.paths(write.bucket, write.key)
+        self._refuse_if_taken(write, body_path)
+        staged, size, etag = self._stage(chunks, description_path)
+        try:
+            return self._publish(write, staged, size, etag)
+        except Exception:
+            self.filesystem.delete_file(staged)
+            raise
+
+    def _upload_folder(self, upload: str) -> str:
+        """The folder that :meth:`begin` made. No other text than one of its ids names a folder here."""
+        return f"{self.root}/{_INTERNAL}/uploads/{uuid.UUID(upload).hex}"
+
+    def begin(self, write: Write) -> str:
+        if not self.is_mounted:
+            raise ValueError("only a mounted file system takes an object in parts")
+        self._refuse_if_taken(write, self.paths(write.bucket, write.key)[0])
+        upload = uuid.uuid4().hex
+        self.filesystem.create_dir(self._upload_folder(upload))
+        self.filesystem.open_output_stream(f"{self._upload_folder(upload)}/body").close()
+        return upload
+
+    def stored_part(self, write: Write, upload: str, number: int) -> str | None:
+        with suppress(FileNotFoundError), open(f"{self._upload_folder(upload)}/{number}") as marker:
+            return marker.read()
+        return None
+
+    def put_part(self, write: Write, upload: str, number: int, first_byte: int, chunks: Iterable[bytes]) -> str:
+        digest = hashlib.md5(usedforsecurity=False)
+        with open(f"{self._upload_folder(upload)}/body", "r+b") as body:
+            body.seek(first_byte)
+            for chunk in chunks:
+                body.write(chunk)
+                digest.update(chunk)
+        self._write_whole(f"{self._upload_folder(upload)}/{number}", digest.hexdigest())
+        return digest.hexdigest()
+
+    def complete(self, write: Write, upload: str, tags: Mapping[int, str]) -> ObjectInfo:
+        """No byte is read again. As on S3, the etag is the digest of the parts' digests, and their number."""
+        staged = f"{self._upload_folder(upload)}/body"
+        digest = hashlib.md5(bytes.fromhex("".join(tag for _, tag in sorted(tags.items()))), usedforsecurity=False)
+        return self._publish(write, staged, os.path.getsize(staged), f'"{digest.hexdigest()}-{len(tags)}"')
+
+    def abort(self, write: Write, upload: str) -> None:
+        folder, description_path = self._upload_folder(upload), self.paths(write.bucket, write.key)[1]
+        if self._is_pending(f"{folder}/body") and self.filesystem.get_file_info(description_path).is_file:
+            with self._turn(description_path), suppress(json.JSONDecodeError):
+                self._forget_pending(description_path)
+        with suppress(FileNotFoundError):
+            self.filesystem.delete_dir(folder)
 
     def list_shard(self, shard: int) -> Iterator[str]:
         """The description files of the objects whose key hash starts with this byte."""
@@ -128,7 +262,7 @@ class FolderClient:
         """An object's description with the length and hash of its bytes, or None if it isn't in place."""
         if not (described := self._description(description_path)):
             return None
-        body_path = self._paths(described["bucket"], described["dest_key"])[0]
+        body_path = self.paths(described["bucket"], described["dest_key"])[0]
         if not self.filesystem.get_file_info(body_path).is_file:
             return None
         size, digest = 0, hashlib.sha256()
@@ -152,8 +286,12 @@ class FolderStore(ClientStore):
         inventory: DataFrame | None = None,
         throttled: bool = True,
     ):
-        super().__init__(partial(FolderClient, qualified(spark, path), plain_paths), None, inventory, throttled)
+        uri = qualified(spark, path)
+        limits = PartLimits(most_parts=_MOST_PARTS if uri.startswith("file:") else 1)
+        super().__init__(partial(FolderClient, uri, plain_paths), None, inventory, throttled, limits)
         self.spark = spark
+        if not plain_paths:
+            self.listed_order = "sha2(concat(length(bucket), ':', bucket, dest_key), 256)"
 
     def read_back(self) -> DataFrame:
         """Each written object's description, with ``stored_bytes`` and ``sha256`` taken from its bytes."""

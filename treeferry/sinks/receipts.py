@@ -1,14 +1,14 @@
 """A running record of a transfer, written by its tasks as each file is settled.
 
-A repeated task or a resumed run takes from it which objects this very transfer has stored, instead of
-guessing from what lies at their keys. After a crash it also shows how far the run got.
+A repeated task or a resumed run takes from it which objects this very transfer has stored and which uploads it
+has opened. After a crash it also shows how far the run got: a lane doesn't go on until its receipt is in a
+closed file, so only the copies that were open can be missing, also where unclosed files are never seen.
 """
 
 from __future__ import annotations
 
 import json
 import threading
-import time
 import uuid
 from datetime import datetime
 
@@ -18,63 +18,85 @@ from pyspark.sql import functions as F
 
 from treeferry.operators.tasks import Record
 from treeferry.sinks.base import OUTCOME_COLUMNS, OUTCOME_SCHEMA
-from treeferry.sources.filesystem import list_directory, open_filesystem, read_chunks
-from treeferry.storage import matching_paths
+from treeferry.sources.filesystem import list_directory, read_chunks
+from treeferry.storage import exists
 
 RECEIPT_KEY = ("job_id", "file_id", "path", "dest_key")
+# The status of a receipt for an upload in parts that is open. Its etag names the upload.
+BEGUN = "begun"
+
 _SCHEMA = f"job_id BIGINT, file_id STRING, path STRING, dest_key STRING, error STRING, {OUTCOME_SCHEMA}"
 _TIMES = ("started_at", "finished_at")
+_SEGMENT_BYTES = 256 << 10
+_CAN_APPEND = ("local", "hdfs")
+
 
-# An object store shows a file only once it is closed, so a crash there loses at most this much of the record.
-_SECONDS_PER_FILE = 30
-_READ_SIZE = 8 << 20
+def _key(file: Record) -> tuple:
+    return tuple(file[name] for name in RECEIPT_KEY)
 
 
 class TaskReceipts:
-    """One task's part of the record, as JSON lines. Its threads may share it."""
+    """One task's part of the record, as JSON lines in ``folder``. Its threads share it.
 
-    def __init__(self, folder_uri: str, task: int):
-        self.filesystem, root = open_filesystem(folder_uri)
-        self.folder = f"{root}/task-{task}"
-        self.uploaded = self._earlier_uploads()
-        self.lock = threading.Lock()
-        self.stream, self.close_at = None, 0.0
+    Receipts that arrive while one write is under way are committed together by the next. They extend the task's
+    current segment file: in place where files can grow, and else by replacing it whole in one request.
+    """
 
-    def _earlier_uploads(self) -> dict[tuple, Record]:
+    def __init__(self, filesystem: fs.FileSystem, folder: str):
+        self.filesystem, self.folder = filesystem, folder
+        self._earlier = self._read_earlier()
+        self._queue_lock, self._commit_lock = threading.Lock(), threading.Lock()
+        self._waiting: list[bytes] = []
+        self._queued = self._committed = 0
+        self._segment, self._segment_path = b"", ""
+
+    def _read_earlier(self) -> dict[tuple, Record]:
         if self.filesystem.get_file_info(self.folder).type == fs.FileType.NotFound:
             return {}
-        uploads = {}
+        outcomes = {}
         for entry in list_directory(self.filesystem, self.folder):
             # What follows the last line break is empty, or was cut off by the crash.
-            for line in b"".join(read_chunks(self.filesystem, entry.path, _READ_SIZE)).split(b"\n")[:-1]:
-                if (receipt := json.loads(line))["status"] == "uploaded":
-                    times = {name: datetime.fromisoformat(receipt[name]) for name in _TIMES}
-                    uploads[tuple(receipt[name] for name in RECEIPT_KEY)] = {**receipt, **times}
-        return uploads
+            for line in b"".join(read_chunks(self.filesystem, entry.path, _SEGMENT_BYTES)).split(b"\n")[:-1]:
+                if (receipt := json.loads(line))["status"] in ("uploaded", BEGUN):
+                    times = {name: datetime.fromisoformat(receipt[name]) for name in _TIMES if receipt[name]}
+                    outcomes[_key(receipt)] = {name: receipt[name] for name in OUTCOME_COLUMNS} | times
+        return outcomes
 
-    def earlier_upload(self, file: Record) -> Record | None:
-        """The receipt with which a lost attempt of this task stored the file, if it did."""
-        return self.uploaded.get(tuple(file[name] for name in RECEIPT_KEY))
+    def earlier(self, file: Record) -> Record | None:
+        """The outcome with which a lost attempt of this task stored the file or opened its upload, if it did."""
+        return self._earlier.get(_key(file))
 
     def write(self, file: Record) -> None:
+        """Return once the file's receipt would survive a crash."""
         receipt = {name: file.get(name) for name in (*RECEIPT_KEY, "error", *OUTCOME_COLUMNS)}
-        with self.lock:
-            if time.monotonic() >= self.close_at:
-                self.close()
-                self.filesystem.create_dir(self.folder)
-                self.stream = self.filesystem.open_output_stream(f"{self.folder}/{uuid.uuid4().hex}.jsonl")
-                self.close_at = time.monotonic() + _SECONDS_PER_FILE
-            self.stream.write(f"{json.dumps(receipt, default=datetime.isoformat)}\n".encode())
-            self.stream.flush()
-
-    def close(self) -> None:
-        if self.stream is not None:
-            self.stream.close()
+        with self._queue_lock:
+            self._waiting.append(f"{json.dumps(receipt, default=datetime.isoformat)}\n".encode())
+            self._queued = ticket = self._queued + 1
+        with self._commit_lock:
+            if self._committed < ticket:
+                with self._queue_lock:
+                    group = list(self._waiting)
+                self._commit(b"".join(group))
+                with self._queue_lock:
+                    del self._waiting[: len(group)]
+                self._committed += len(group)
+
+    def _commit(self, lines: bytes) -> None:
+        # A write that fails may leave half a line, so whoever comes next starts a new segment.
+        before, self._segment = self._segment, b""
+        if not 0 < len(before) < _SEGMENT_BYTES:
+            self.filesystem.create_dir(self.folder)
+            before, self._segment_path = b"", f"{self.folder}/{uuid.uuid4().hex}.jsonl"
+        appends = bool(before) and self.filesystem.type_name in _CAN_APPEND
+        open_segment = self.filesystem.open_append_stream if appends else self.filesystem.open_output_stream
+        with open_segment(self._segment_path) as stream:
+            stream.write(lines if appends else before + lines)
+        self._segment = before + lines
 
 
 def read_receipts(spark: SparkSession, folder: str) -> DataFrame | None:
-    """Each settled file's upload or, without one, its last failure. None if nothing has been recorded."""
-    if not matching_paths(spark, f"{folder}/task-*"):
+    """Each recorded file's upload or, without one, its last receipt. None if nothing has been recorded."""
+    if not exists(spark, folder):
         return None
     receipts = spark.read.schema(_SCHEMA).option("recursiveFileLookup", "true").json(folder, mode="DROPMALFORMED")
     best = f"max(struct(status = 'uploaded', finished_at, error, {', '.join(OUTCOME_COLUMNS[:-1])})) AS best"

@@ -2,12 +2,13 @@
 
 Any text is a valid key. A run's objects appear all at once, and from a table source no byte passes
 through Python. A large object is a row per ``part``, of which only the last has its size and etag.
+No row is ever removed: a newer version or a delete marker hides the older ones.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 
@@ -18,13 +19,13 @@ from treeferry.functions.items import LISTING_ORDER
 from treeferry.operators.manifest import with_provenance
 from treeferry.operators.tasks import Record, extended, map_records
 from treeferry.sinks.base import OUTCOME_COLUMNS, Transfer, probe_inventory
-from treeferry.sinks.versioned import BatchLog
+from treeferry.sinks.versioned import Batch, BatchLog
 from treeferry.sources.base import NO_BODY, Source
-from treeferry.storage import measure
+from treeferry.storage import measure, save
 
 _SCHEMA = (
     "bucket STRING, dest_key STRING, job_id BIGINT, file_id STRING, size BIGINT, etag STRING, last_modified TIMESTAMP, "
-    "metadata MAP<STRING, STRING>, sse_mode STRING, kms_key_id STRING, part INT, content BINARY"
+    "metadata MAP<STRING, STRING>, sse_mode STRING, kms_key_id STRING, part INT, content BINARY, deleted BOOLEAN"
 )
 _DESCRIPTION = ("etag", "last_modified", "metadata", "sse_mode", "kms_key_id")
 _KEY = ["bucket", "dest_key"]
@@ -47,9 +48,15 @@ class TableStore:
         Expressions see the object's last part, which for a small one is all of its ``content``. They are
         evaluated at the scan, so a checksum doesn't shuffle the bytes.
         """
-        versions = self._parts().where("etag IS NOT NULL")
-        described = versions.selectExpr(*_KEY, "version", f"struct({', '.join(expressions)}) AS object")
-        return described.groupBy(*_KEY).agg(F.expr("max_by(object, version) AS object")).select(*_KEY, "object.*")
+        return self._newest(expressions).where("object IS NOT NULL").select(*_KEY, "object.*")
+
+    def _newest(self, expressions: Sequence[str], before_batch: int | None = None) -> DataFrame:
+        """Each key that was ever written or deleted, with its ``object``, null if that is deleted."""
+        versions = self._parts().where("etag IS NOT NULL OR deleted")
+        if before_batch is not None:
+            versions = versions.where(F.col("batch_no") < before_batch)
+        described = versions.selectExpr(*_KEY, "version", f"if(deleted, NULL, struct({', '.join(expressions)})) object")
+        return described.groupBy(*_KEY).agg(F.expr("max_by(object, version) AS object"))
 
     def _parts(self) -> DataFrame:
         return self.log.read(numbered=True).selectExpr("*", "struct(batch_no, job_id, file_id) AS version")
@@ -68,19 +75,40 @@ class TableStore:
         )
 
     def probe(self, keys: DataFrame, needed: str = "true") -> DataFrame:
-        known = self.objects("200 AS head_status", "etag", "size")
+        written = self._newest(["200 AS head_status", "etag", "size"])
+        known = written.where("object IS NOT NULL").select(*_KEY, "object.*")
         if self.inventory is not None:
-            untouched = self.inventory.select(*known.columns).join(known.select(*_KEY), _KEY, "left_anti")
+            untouched = self.inventory.select(*known.columns).join(written.select(*_KEY), _KEY, "left_anti")
             known = untouched.unionByName(known)
         return probe_inventory(keys, known)
 
+    def delete(self, keys: DataFrame, label: str) -> None:
+        """Hide the objects at each (bucket, dest_key), all at once. A repeat with the same label changes nothing."""
+        markers = keys.select(*_KEY, F.current_timestamp().alias("last_modified"), F.lit(True).alias("deleted"))
+        self.log.append(markers, label)
+
+    def _mark_taken(self, attempts: DataFrame, batch: Batch) -> DataFrame:
+        """Add ``taken``: the row must keep existing objects, and a batch before this one has filled its key."""
+        if batch.number == 1:
+            return attempts.withColumn("taken", F.lit(False))
+        existing = self._newest(["size"], batch.number)
+        return save(
+            attempts.join(existing, _KEY, "left").selectExpr(
+                *attempts.columns, "action = 'copy' AND keep_existing AND object IS NOT NULL AS taken"
+            )
+        )
+
     def store(self, attempts: DataFrame, source: Source, transfer: Transfer) -> DataFrame:
-        copies = measure(attempts.where("action = 'copy'"))
+        """Raises ``ConcurrentWrite`` if another writer publishes meanwhile; resuming the run then checks again."""
+        committed = self.log.find(transfer.run)
+        batch, planned = committed or self.log.begin(transfer.run), attempts.columns
+        attempts = self._mark_taken(attempts, batch)
+        copies = measure(attempts.where("action = 'copy' AND NOT taken"))
         bodies = source.bodies(copies)
         fetched = bodies.where("fetch_error IS NULL")
         wanted, stopped = copies.build_side(), F.lit(False)
         if transfer.stop_on_error:
-            stopped = _after_first_failure(attempts, fetched)
+            stopped = _after_first_failure(attempts.where("NOT taken"), fetched)
             wanted = wanted.where(~stopped)
 
         objects = with_provenance(wanted.join(fetched, "file_id")).selectExpr(
@@ -96,15 +124,25 @@ class TableStore:
             "part",
             "content",
         )
-        stored = self.log.read([self.log.append(objects, transfer.run)])
+        if committed is None:
+            objects.write.parquet(batch.path)
+            self.log.commit(batch)
+        stored = self.log.read([batch])
 
         identity = ["job_id", "dest_key", "file_id"]
         receipts = stored.where("etag IS NOT NULL").selectExpr(
-            *identity, "'copy' AS action", "size AS bytes_copied", "etag", "last_modified AS started_at"
+            *identity,
+            "'copy' AS action",
+            "size AS bytes_copied",
+            "etag",
+            "part + 1L AS parts",
+            "part + 1L AS parts_sent",
+            "last_modified AS started_at",
         )
         fetch_errors = bodies.where("fetch_error IS NOT NULL").select("file_id", "fetch_error")
         status = (
             F.when(F.col("bytes_copied").isNotNull(), "uploaded")
+            .when(F.col("taken"), "skipped_exists")
             .when((F.col("action") == "copy") & stopped, "not_attempted")
             .otherwise("failed")
         )
@@ -116,7 +154,7 @@ class TableStore:
             .withColumn("error", error)
             # The objects have appeared all at once, just now.
             .withColumn("finished_at", F.current_timestamp())
-            .select(*attempts.columns, *OUTCOME_COLUMNS)
+            .select(*planned, *OUTCOME_COLUMNS)
         )
 
 

@@ -13,11 +13,22 @@ NO_BODY = "the source has no content for this file"
 
 BODY_SCHEMA = "file_id STRING, part INT, content BINARY, body_bytes BIGINT, body_md5 STRING, fetch_error STRING"
 
-# Given a staged row, yields the file's bytes in chunks or raises.
-BodyReader = Callable[[Mapping[str, object]], Iterator[bytes]]
+
+class BodyReader(Protocol):
+    def read(self, piece: Mapping[str, object]) -> Iterator[bytes]:
+        """A staged row's bytes in chunks: all of the file or, for a ``part``, ``piece_bytes`` from ``first_byte``."""
+
+    def is_as_listed(self, file: Mapping[str, object]) -> bool:
+        """Whether the file is exactly ``body_bytes`` long now, and hasn't been edited since it was listed."""
 
 
 class Source(Protocol):
+    is_remote: bool
+    """Whether each folder and each body costs requests of its own, rather than being part of a scan."""
+
+    task_bytes: int
+    """How many bytes one task should copy at most."""
+
     max_tasks: int | None
     """How many tasks may call the source at once; None if there is no limit."""
 
@@ -31,8 +42,14 @@ class Source(Protocol):
         Columns: parent_id, file_id, name, mime_type, modified_time, size.
         """
 
+    def list_folders(self, folders: DataFrame, concurrency: int | None = None) -> DataFrame:
+        """Only the links that leave each distinct ``folder_id``, which may come with a ``page_size``."""
+
+    def sized(self, files: DataFrame) -> DataFrame:
+        """Add ``body_bytes``, each file's length as well as it is known without a request; null if not at all."""
+
     def stage(self, files: DataFrame) -> DataFrame:
-        """Add to each file whatever the reader needs beyond ``file_id`` and ``chunk_size_bytes``.
+        """Add to each file, or piece of one, whatever the reader needs beyond ``file_id`` and ``chunk_size_bytes``.
 
         ``files`` may be read several times.
         """

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from contextlib import suppress
 
 from pyarrow import fs
 
@@ -33,6 +34,23 @@ def list_directory(filesystem: fs.FileSystem, path: str) -> Iterator[fs.FileInfo
                 yield filesystem.get_file_info(entry.path)
 
 
+def list_names(filesystem: fs.FileSystem, path: str) -> Iterator[str]:
+    """Only the names in a directory, which needs no look at each entry. There are none if there is no directory."""
+    with suppress(FileNotFoundError, NotADirectoryError):
+        if isinstance(filesystem, fs.LocalFileSystem):
+            with os.scandir(path) as entries:
+                yield from (entry.name for entry in entries)
+        else:
+            yield from (entry.base_name for entry in list_directory(filesystem, path))
+
+
+def read_range(filesystem: fs.FileSystem, path: str, start: int, stop: int, chunk_size: int) -> Iterator[bytes]:
+    """A file's bytes from ``start`` up to ``stop``, or up to its end if that comes first."""
+    with filesystem.open_input_file(path) as file:
+        for first_byte in range(start, min(stop, file.size()), chunk_size):
+            yield file.read_at(min(chunk_size, stop - first_byte), first_byte)
+
+
 def read_chunks(filesystem: fs.FileSystem, path: str, chunk_size: int) -> Iterator[bytes]:
     """A file's bytes as stored, whatever its extension."""
     with filesystem.open_input_stream(path, compression=None) as stream:

@@ -5,21 +5,24 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from treeferry.operators.key_filter import prefilter
 from treeferry.operators.tree import ITEM_COLUMNS, catalog_links
-from treeferry.sources.base import NO_BODY, BodyReader
+from treeferry.sources.base import NO_BODY
 from treeferry.storage import Measured, measure
 
 
-def _read_staged(file: Mapping[str, object]) -> Iterator[bytes]:
-    if file["content"] is None:
-        raise FileNotFoundError(NO_BODY)
-    yield file["content"]
+class _StagedReader:
+    """The bytes come with the row, and a table doesn't change under a job."""
 
+    def read(self, piece: Mapping[str, object]) -> Iterator[bytes]:
+        if piece["content"] is None:
+            raise FileNotFoundError(NO_BODY)
+        yield piece["content"]
 
-def _open_staged_reader() -> BodyReader:
-    return _read_staged
+    def is_as_listed(self, file: Mapping[str, object]) -> bool:
+        return True
 
 
 class TableSource:
@@ -29,8 +32,11 @@ class TableSource:
     ``catalog`` it can only be read by id.
     """
 
+    is_remote = False
+    # A task holds its bodies in memory.
+    task_bytes = 256 << 20
     max_tasks = None
-    open_reader = staticmethod(_open_staged_reader)
+    open_reader = _StagedReader
 
     def __init__(self, catalog: DataFrame | None, contents: DataFrame | None = None):
         self.catalog = catalog
@@ -39,17 +45,29 @@ class TableSource:
     def links(self, starts: DataFrame) -> DataFrame:
         return catalog_links(self.catalog).select("parent_id", "file_id", *ITEM_COLUMNS)
 
+    def list_folders(self, folders: DataFrame, concurrency: int | None = None) -> DataFrame:
+        return self.links(folders).join(folders.selectExpr("folder_id AS parent_id"), "parent_id", "left_semi")
+
+    def sized(self, files: DataFrame) -> DataFrame:
+        lengths = self._contents().selectExpr("file_id", "CAST(octet_length(content) AS BIGINT) AS body_bytes")
+        return files.join(lengths, "file_id", "left")
+
     def stage(self, files: DataFrame) -> DataFrame:
         wanted = measure(files)
         found = wanted.build_side().join(self.bodies(wanted).select("file_id", "content"), "file_id")
+        if "first_byte" in files.columns:
+            found = found.withColumn("content", F.expr("substring(content, int(first_byte) + 1, int(piece_bytes))"))
         missing = files.join(self.contents.select("file_id"), "file_id", "left_anti")
         return found.unionByName(missing, allowMissingColumns=True)
 
-    def bodies(self, files: Measured) -> DataFrame:
+    def _contents(self) -> DataFrame:
         if self.contents is None:
             raise ValueError("this source has no table of contents to copy from")
+        return self.contents
+
+    def bodies(self, files: Measured) -> DataFrame:
         # An incremental run wants few of the bodies, and the rest should never reach a shuffle.
-        candidates = prefilter(self.contents, files, "file_id")
+        candidates = prefilter(self._contents(), files, "file_id")
         return candidates.selectExpr(
             "file_id",
             "0 AS part",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,7 +41,7 @@ class StreamingSync(StreamJob):
     A file's rows take effect in the order of their scans, however late they arrive. A batch replays
     its files' history from its own earliest scan on. Each write of history records the newest scan so far,
     so older ones are never opened or rewritten. Of the state, a batch reads and writes only its files' buckets.
-    Of ``options``, the bucket, prefix, globs, metadata prefix, encryption, concurrency and chunk size apply.
+    Of ``options``, the bucket, prefix, globs, metadata prefix, encryption, concurrency and sizes apply.
     """
 
     def __init__(
@@ -55,7 +56,7 @@ class StreamingSync(StreamJob):
         if options.dry_run:
             raise InvalidOptions(["dry_run"])
         super().__init__(spark, path)
-        self.options = options
+        self.options = replace(options, keep_existing=False)
         self.source = source
         self.destination = destination
         self.state = state_table(spark, f"{path}/state", initial_state)
