@@ -1,4 +1,4 @@
-"""Work on objects that are stored already: checking their bytes, and moving them to another destination."""
+"""Work on objects that are stored already: checking their bytes, moving them, and deleting those of lost files."""
 
 from __future__ import annotations
 
@@ -11,10 +11,13 @@ from treeferry.functions.keys import normal_prefix
 from treeferry.operators.planning import plan_copies
 from treeferry.operators.state import job_objects
 from treeferry.operators.transfer import transfer_once
+from treeferry.operators.tree import drop_folders, folders_below, start_at
 from treeferry.options import SyncOptions
 from treeferry.plans.sync import Workspace, new_run_name
 from treeferry.sinks.base import Destination
+from treeferry.sinks.table_store import TableStore
 from treeferry.sinks.versioned import BatchLog
+from treeferry.sources.base import Source
 from treeferry.sources.table_source import TableSource
 from treeferry.storage import save
 
@@ -85,7 +88,7 @@ def scrub_objects(
 
     def make_plan() -> DataFrame:
         repairable = judged.where("verdict = 'repairable'")
-        plan = plan_copies(repairable, options).drop("sse_mode", "kms_key_id")
+        plan = plan_copies(repairable, replace(options, keep_existing=False)).drop("sse_mode", "kms_key_id")
         return plan.join(repairable.select("dest_key", "encryption.*"), "dest_key")
 
     _, outcomes = transfer_once(make_plan, source, destination, workspace.journal, run)
@@ -111,7 +114,8 @@ def migrate_destination(
     Changing those options alone would copy nothing, as every file counts as unchanged. Returns each state
     row's ``old_key``, ``status`` and ``new_key``. Only objects whose provenance names the row's file are
     ``copied``; the others are ``outside`` the old prefix, ``missing``, ``unreadable``, ``not_ours`` or
-    ``failed``. The new ``workspace`` gets a state of the copied files, and nothing old is changed.
+    ``failed``, which includes a new key that is taken and must be kept. The new ``workspace`` gets a state of the
+    copied files, and nothing old is changed.
     """
     run, old_prefix = new_run_name(), normal_prefix(F.lit(old.prefix))
     bodies = stored_bytes.where(F.col("bucket") == old.bucket).selectExpr("dest_key AS file_id", "content")
@@ -152,3 +156,62 @@ def migrate_destination(
         "coalesce(refusal, if(copied_key IS NULL, 'failed', 'copied')) AS status",
         "if(copied_key IS NULL, NULL, new_key) AS new_key",
     )
+
+
+def plan_deletions(options: SyncOptions, source: Source, state: DataFrame, objects: DataFrame) -> DataFrame:
+    """A ``status`` for each (file_id, dest_key) that the state or an object's provenance has for a lost file.
+
+    A file is lost if it is under no path of the job's folder; globs and limits lose none. Its object is ``deleted``
+    only if that names the file as its source. Else it is ``outside`` the prefix, ``missing``, ``unreadable``
+    or ``not_ours``. ``forgets`` says that this settles the file's state row.
+    """
+    start = start_at(state.sparkSession, options.folder_id)
+    links = source.links(start.withColumns({"descend": F.lit(True), "concurrency": F.lit(options.concurrency)}))
+    reached = folders_below(links, start).select("folder_id AS parent_id").lookup_side()
+    listed = drop_folders(links).join(reached, "parent_id", "left_semi").where(F.col("file_id") != options.folder_id)
+    own = job_objects(objects, options)
+    claims = own.where("head_status = 200 AND file_id IS NOT NULL").selectExpr("file_id", "dest_key", "false")
+    status = (
+        F.when(~F.col("dest_key").startswith(normal_prefix(F.lit(options.prefix))), "outside")
+        .when(F.col("head_status").isNull(), "missing")
+        .when(F.col("head_status") != 200, "unreadable")
+        .when(F.expr("NOT owner <=> file_id"), "not_ours")
+        .otherwise("deleted")
+    )
+    forgets = "remembered AND status IN ('missing', 'not_ours', 'deleted') AS forgets"
+    return (
+        state.selectExpr("file_id", "dest_key", "true AS remembered")
+        .union(claims)
+        .join(listed, "file_id", "left_anti")
+        .groupBy("file_id", "dest_key")
+        .agg(F.bool_or("remembered").alias("remembered"))
+        .join(own.selectExpr("dest_key", "head_status", "file_id AS owner"), "dest_key", "left")
+        .withColumn("status", status)
+        .selectExpr("file_id", "dest_key", "status", forgets)
+    )
+
+
+def mirror_deletions(
+    options: SyncOptions,
+    source: Source,
+    objects: DataFrame,
+    store: TableStore,
+    workspace: Workspace,
+    run: str | None = None,
+) -> DataFrame:
+    """Carry out :func:`plan_deletions` against the inventory ``objects``, and return the plan.
+
+    The plan is saved first, so an interrupted ``run`` can be finished. Objects go before the state forgets them,
+    and both are hidden by markers rather than erased. A dry run changes nothing.
+    """
+
+    def make_plan() -> DataFrame:
+        return plan_deletions(options, source, workspace.state.read(), objects)
+
+    if options.dry_run:
+        return make_plan()
+    run = run or new_run_name()
+    plan = BatchLog(workspace.spark, f"{workspace.path}/deletions").once(run, make_plan)
+    store.delete(plan.where("status = 'deleted'").withColumn("bucket", F.lit(options.bucket)), run)
+    workspace.state.remove(plan.where("forgets"), run)
+    return plan

@@ -144,9 +144,9 @@ def audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transfer_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the main sync's waiting files one by one, in parallel, and return each attempt's outcome."""
+    """Copy the main sync's waiting files one by one, within its concurrency, and return each attempt's outcome."""
     data = Dataset(spark, data_dir)
-    source, store = data.source(), data.folder_store(throttled=False)
+    source, store = data.source(), data.folder_store()
     plan = save(plan_job(MAIN_SYNC, source, store, data.workspace()).where("action = 'copy'"))
     results = data.publish("results", transfer.transfer_files(plan, source, store, Transfer(new_run_name())))
     return results.select(*_FILE, "status", "bytes_copied", "etag")
@@ -233,3 +233,17 @@ def migrate_destination(spark: SparkSession, data_dir: str) -> DataFrame:
     stored_time = provenance_entry(F.col("metadata"), MAIN_SYNC.metadata_prefix, "modified_time")
     described = ["stored_bytes", "sha256", stored_time.alias("meta_modified_time"), "sse_mode", "kms_key_id"]
     return rows.join(store.read_back(), F.expr("new_key = dest_key"), "left").select(*rows.columns, *described)
+
+
+def mirror_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete the main sync's own copies of files that have left the source, forget them, and show what is left."""
+    data = Dataset(spark, data_dir)
+    store, workspace = data.table_store(), data.workspace()
+    decided = upkeep.mirror_deletions(MAIN_SYNC, data.source(), data["dest_objects"], store, workspace)
+    remembered = workspace.state.rows_for(decided).selectExpr("file_id", "true AS known")
+    return (
+        store.probe(decided.withColumn("bucket", F.lit(MAIN_SYNC.bucket)))
+        .join(remembered, "file_id", "left")
+        .withColumns({"object_left": F.isnotnull("head_status"), "state_left": F.isnotnull("known")})
+        .select("file_id", "dest_key", "status", "object_left", "state_left")
+    )

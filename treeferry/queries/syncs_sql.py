@@ -213,3 +213,27 @@ RETRY_FAILED_FILES = statement(
        LEFT JOIN dest_objects o ON o.bucket = r.bucket AND o.dest_key = r.dest_key
        LEFT JOIN file_bodies b ON b.file_id = r.file_id""",
 )
+
+MIRROR_DELETIONS = statement(
+    MAIN_FILES,
+    MAIN_OBJECTS,
+    """claims AS (
+           SELECT file_id, dest_key FROM sync_state
+           UNION
+           SELECT metadata['drive_file_id'], dest_key FROM objects
+           WHERE head_status = 200 AND starts_with(dest_key, 'raw/drive/')
+             AND metadata['drive_file_id'] IS NOT NULL)""",
+    """decided AS (
+           SELECT c.file_id, c.dest_key, head_status,
+                  CASE WHEN NOT starts_with(c.dest_key, 'raw/drive/') THEN 'outside'
+                       WHEN head_status IS NULL THEN 'missing' WHEN head_status <> 200 THEN 'unreadable'
+                       WHEN metadata['drive_file_id'] IS DISTINCT FROM c.file_id THEN 'not_ours'
+                       ELSE 'deleted' END AS status
+           FROM claims c ANTI JOIN files f ON f.file_id = c.file_id LEFT JOIN objects o ON o.dest_key = c.dest_key)""",
+    """kept AS (
+           SELECT file_id FROM sync_state
+           ANTI JOIN (FROM decided WHERE status IN ('missing', 'not_ours', 'deleted')) USING (file_id, dest_key))""",
+    """SELECT file_id, dest_key, status, head_status IS NOT NULL AND status <> 'deleted' AS object_left,
+              file_id IN (FROM kept) AS state_left
+       FROM decided""",
+)
