@@ -16,6 +16,8 @@ from treeferry.options import ROW_OPTIONS, SyncOptions
 from treeferry.storage import checkpoint_subsets, save
 
 MANIFEST_COLUMNS = ("file_id", "path", "depth", "modified_time", "size", "dest_key")
+_JOB_COLUMNS = (*ROW_OPTIONS, "state_path", "max_files")
+FLEET_COLUMNS = (*_JOB_COLUMNS, *MANIFEST_COLUMNS)
 
 _LISTED_COLUMNS = ("name", "modified_time", "size")
 
@@ -73,14 +75,13 @@ def job_starts(jobs: DataFrame) -> DataFrame:
     )
 
 
-def _fleet_candidates(links: DataFrame, jobs: DataFrame) -> DataFrame:
+def fleet_candidates(links: DataFrame, jobs: DataFrame) -> DataFrame:
     """The files that match each of a table of valid jobs, with the job's row options, state path and ``max_files``.
 
     All folders are walked together, and a folder that several jobs share is walked once.
     """
-    carried = [*ROW_OPTIONS, "state_path", "max_files"]
     name_regex = selection_regex_column(F.col("include_globs"), F.col("exclude_globs")).alias("name_regex")
-    prepared = jobs.select("folder_id", "is_recursive", "prefix", "preserve_path", name_regex, *carried)
+    prepared = jobs.select("folder_id", "is_recursive", "prefix", "preserve_path", name_regex, *_JOB_COLUMNS)
     # The jobs and their distinct folders share a table, so that one pass measures both.
     both = prepared.unionByName(job_starts(jobs).drop("page_size"), allowMissingColumns=True)
     parts = checkpoint_subsets(both, jobs="descend IS NULL", deep="descend", shallow="NOT descend")
@@ -92,11 +93,11 @@ def _fleet_candidates(links: DataFrame, jobs: DataFrame) -> DataFrame:
         files.join(job_rows, F.expr("start_id = folder_id AND (is_recursive OR depth = 1)"))
         .where(matches_selection(F.col("name"), F.col("name_regex")))
         .withColumn("dest_key", dest_key(F.col("prefix"), F.col("path"), F.col("preserve_path")))
-        .select(*carried, *MANIFEST_COLUMNS)
+        .select(*FLEET_COLUMNS)
     )
 
 
-def _limit_each_job(candidates: DataFrame) -> DataFrame:
+def limit_each_job(candidates: DataFrame) -> DataFrame:
     """Keep each job's first ``max_files`` rows in listing order. The result is cheap to read repeatedly."""
     saved = save(candidates)
     limited = number_rows(saved.where("max_files IS NOT NULL"), LISTING_ORDER, ["job_id"])
@@ -106,4 +107,4 @@ def _limit_each_job(candidates: DataFrame) -> DataFrame:
 
 def fleet_manifest(links: DataFrame, jobs: DataFrame) -> DataFrame:
     """The files that each of a table of valid jobs selects."""
-    return _limit_each_job(_fleet_candidates(links, jobs))
+    return limit_each_job(fleet_candidates(links, jobs))

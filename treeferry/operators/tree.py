@@ -16,6 +16,9 @@ from treeferry.storage import Measured
 
 ITEM_COLUMNS = ("name", "mime_type", "modified_time", "size")
 
+# The condition on which a link extends a route: it leaves the route's end, and repeats no id.
+CONTINUES_ROUTE = "parent_id = folder_id AND NOT (file_id IN (start_id, folder_id) OR array_contains(route, file_id))"
+
 
 def parent_links(items: DataFrame) -> DataFrame:
     """One row per item and distinct non-null ``parent_id``."""
@@ -69,9 +72,8 @@ def folders_below(links: DataFrame, starts: DataFrame) -> Measured:
 
 def route_ends(links: DataFrame, routes: DataFrame) -> DataFrame:
     """Extend each route by every link that repeats no id on it, adding ``path`` and ``depth``."""
-    continues = "parent_id = folder_id AND file_id NOT IN (start_id, folder_id) AND NOT array_contains(route, file_id)"
     carried = [name for name in links.columns if name != "parent_id"]
-    return links.join(routes, F.expr(continues)).selectExpr(
+    return links.join(routes, F.expr(CONTINUES_ROUTE)).selectExpr(
         "start_id", "concat(prefix, name) AS path", "depth + 1 AS depth", *carried
     )
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeferry.operators.changes import mark_unchanged
+from treeferry.operators.early_stop import limited_manifest
 from treeferry.operators.events import EVENT_FIELDS, completion_lines, decode_lines, discovery_lines, file_lines
 from treeferry.operators.manifest import job_manifest
 from treeferry.operators.planning import plan_actions
@@ -34,10 +35,10 @@ from treeferry.operators.transfer import (
 from treeferry.operators.tree import start_at
 from treeferry.options import SyncOptions
 from treeferry.sinks.base import Destination
-from treeferry.sinks.receipts import read_receipts
+from treeferry.sinks.receipts import BEGUN, read_receipts
 from treeferry.sinks.versioned import BatchLog
 from treeferry.sources.base import Source
-from treeferry.storage import save
+from treeferry.storage import checkpoint_measured, save
 
 logger = logging.getLogger(__name__)
 
@@ -75,7 +76,7 @@ class Workspace:
         lines, labels = self.audit.read(batches), {batch.label for batch in batches}
         for unfinished in {label.removesuffix(_PLANNED) for label in labels} - labels:
             if (receipts := read_receipts(self.spark, self.journal.transfer(unfinished).receipts)) is not None:
-                lines = lines.union(file_lines(receipts, unfinished))
+                lines = lines.union(file_lines(receipts.where(F.col("status") != BEGUN), unfinished))
         return decode_lines(lines).selectExpr(
             "get_json_object(line, '$.run') AS run",
             "bigint(get_json_object(line, '$.job_id')) AS job_id",
@@ -152,12 +153,21 @@ def compared_manifest(links: DataFrame, options: SyncOptions, state: DataFrame |
     return save(mark_unchanged(job_manifest(links, options), state)).withColumns(options.columns())
 
 
-def plan_job(options: SyncOptions, source: Source, destination: Destination, workspace: Workspace) -> DataFrame:
-    """One ``action`` per selected file. A skip that is switched off costs no join and no probe."""
+def _listed_and_compared(options: SyncOptions, source: Source, workspace: Workspace) -> DataFrame:
+    """A limited run lists no deeper than it must, and opens only its own files' buckets of the state."""
+    if options.max_files and options.is_recursive:
+        files = checkpoint_measured(limited_manifest(workspace.spark, source, options))
+        state = workspace.state.rows_for(files.lookup_side()) if options.skip_if_unchanged else None
+        return save(mark_unchanged(files.frame, state)).withColumns(options.columns())
     listing = {"descend": options.is_recursive, "page_size": options.page_size, "concurrency": options.concurrency}
     starts = start_at(workspace.spark, options.folder_id).withColumns({n: F.lit(v) for n, v in listing.items()})
     state = workspace.state.read() if options.skip_if_unchanged else None
-    manifest = compared_manifest(source.links(starts), options, state)
+    return compared_manifest(source.links(starts), options, state)
+
+
+def plan_job(options: SyncOptions, source: Source, destination: Destination, workspace: Workspace) -> DataFrame:
+    """One ``action`` per selected file. A skip that is switched off costs no join and no probe."""
+    manifest = _listed_and_compared(options, source, workspace)
     return plan_actions(manifest, destination if options.keep_existing else None)
 
 
@@ -201,8 +211,8 @@ def run_sync(
     """Copy the files that ``options`` selects and that aren't skipped.
 
     Pass the name of an interrupted ``run`` to finish it: its saved plan is used, and objects that it
-    has receipts for are recorded without being copied again. A dry run reads no body and writes to
-    neither the destination nor the workspace.
+    has receipts for are recorded without being copied again, as are the stored parts of large files.
+    A dry run reads no body and writes to neither the destination nor the workspace.
 
     Raises :class:`SyncFailed` if a file fails under ``stop_on_error``.
     """

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from treeferry.functions.items import IS_FOLDER
-from treeferry.operators import manifest, pages, tree
+from treeferry.operators import early_stop, manifest, pages, tree
 from treeferry.operators.jobs import check_jobs
 from treeferry.queries.dataset import MAIN_SYNC, Dataset
 from treeferry.storage import checkpoint_measured
@@ -96,7 +96,14 @@ def glob_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def limit_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that the main sync would select with ``max_files`` set: the shallowest first."""
-    return Dataset(spark, data_dir).manifest(replace(MAIN_SYNC, max_files=PREVIEW_FILES))
+    preview = replace(MAIN_SYNC, max_files=PREVIEW_FILES)
+    return early_stop.limited_manifest(spark, Dataset(spark, data_dir).source(), preview)
+
+
+def early_stop_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each valid job's folder only as deep as its ``max_files`` needs, and report what was read."""
+    data = Dataset(spark, data_dir)
+    return early_stop.listing_effort(data.source(), data.jobs())
 
 
 def preserved_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,3 +116,24 @@ PROVENANCE_METADATA = statement(
        UNION SELECT job_id, file_id, metadata_prefix || 'size', CAST(size AS VARCHAR) FROM selected
              WHERE size IS NOT NULL""",
 )
+
+EARLY_STOP_LISTING = statement(
+    SELECTED,
+    """reach AS (
+           SELECT j.job_id, j.folder_id, j.is_recursive, count(s.file_id) AS files,
+                  coalesce(files = j.max_files, false) AS limit_reached,
+                  max({'depth': s.depth, 'path': s.path, 'file_id': s.file_id}) AS final
+           FROM jobs j LEFT JOIN selected s ON s.job_id = j.job_id
+           GROUP BY j.job_id, j.folder_id, j.is_recursive, j.max_files)""",
+    """opened AS (
+           SELECT job_id, folder_id FROM reach
+           UNION
+           SELECT job_id, l.file_id FROM reach JOIN listed l ON l.start_id = folder_id
+           WHERE is_recursive AND is_folder AND (NOT limit_reached OR l.depth < final.depth))""",
+    """effort AS (
+           SELECT job_id, count(DISTINCT folder_id) AS folders_opened, count(file_id) AS entries_read
+           FROM opened LEFT JOIN links ON parent_id = folder_id GROUP BY job_id)""",
+    """SELECT job_id, files, limit_reached, final.file_id AS last_file_id, final.path AS last_path,
+              final.depth AS last_depth, folders_opened, entries_read
+       FROM reach JOIN effort USING (job_id)""",
+)
