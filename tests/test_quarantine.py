@@ -7,7 +7,7 @@ from datetime import date
 from tests.support import frame, tuples, utc
 from treeferry.operators.events import load_events
 from treeferry.operators.pages import decode_pages, rejected_pages
-from treeferry.operators.state import decode_documents, unreadable_documents
+from treeferry.operators.state_documents import decode_documents, unreadable_documents
 from treeferry.streaming.ingest import ListingIngest
 
 ANSWERS = [

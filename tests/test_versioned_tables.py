@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import frame, tuples
 from treeferry import storage
-from treeferry.operators.state import read_state_document
+from treeferry.operators.state_documents import read_state_document
 from treeferry.sinks.keyed import KeyedTable
 from treeferry.sinks.versioned import BatchLog, ConcurrentWrite
 

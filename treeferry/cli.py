@@ -1,4 +1,4 @@
-"""The command line: ``sync`` runs one configured sync, and ``query`` one of the ready-made jobs."""
+"""The command line: ``sync`` runs one configured sync, ``export-state`` saves its state, ``query`` runs a job."""
 
 from __future__ import annotations
 
@@ -11,16 +11,17 @@ from collections.abc import Sequence
 from functools import partial
 
 from treeferry.config import load_config
-from treeferry.operators.state import read_state_document
+from treeferry.operators.state_documents import export_state, read_state_document
 from treeferry.options import InvalidOptions
 from treeferry.plans.sync import SyncFailed, Workspace, run_sync
 from treeferry.queries import all_queries
 from treeferry.session import build_session
+from treeferry.sinks.client import Write
 from treeferry.sinks.folder import FolderStore
 from treeferry.sinks.s3 import s3_store
 from treeferry.sources.directory import directory_source
 from treeferry.sources.drive import drive_source, open_service
-from treeferry.storage import matching_paths
+from treeferry.storage import exists
 
 EXIT_STOPPED = 1
 EXIT_INVALID = 2
@@ -45,10 +46,10 @@ def _sync(arguments: argparse.Namespace) -> int:
     if arguments.max_tasks:
         source.max_tasks = destination.max_tasks = arguments.max_tasks
     destination.throttled = not arguments.unthrottled
-    has_document = config.state_document and matching_paths(spark, config.state_document)
-    initial_state = read_state_document(spark, config.state_document) if has_document else None
+    workspace = Workspace(spark, arguments.workspace)
+    if config.state_document and not workspace.state.layout() and exists(spark, config.state_document):
+        workspace = Workspace(spark, arguments.workspace, read_state_document(spark, config.state_document))
     try:
-        workspace = Workspace(spark, arguments.workspace, initial_state)
         report, status = run_sync(options, source, destination, workspace, arguments.resume), 0
     except SyncFailed as failure:
         report, status = failure.report, EXIT_STOPPED
@@ -56,6 +57,18 @@ def _sync(arguments: argparse.Namespace) -> int:
     return status
 
 
+def _export_state(arguments: argparse.Namespace) -> int:
+    spark = build_session()
+    state = Workspace(spark, arguments.workspace).state
+    if not state.layout():
+        print(f"no state has been published under {arguments.workspace}", file=sys.stderr)
+        return EXIT_INVALID
+    store = FolderStore(spark, arguments.dest_dir) if arguments.dest_dir else s3_store()
+    written = export_state(state.read(), store, Write(arguments.bucket, arguments.key))
+    print(json.dumps({"bytes": written.size, "etag": written.etag}))
+    return 0
+
+
 def _query(arguments: argparse.Namespace) -> int:
     result = all_queries()[arguments.name](build_session(), arguments.data)
     if arguments.output:
@@ -85,6 +98,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     sync.add_argument("--resume", metavar="RUN", help="finish the interrupted run of this name")
     sync.set_defaults(command=_sync)
 
+    export = commands.add_parser("export-state", help="save a workspace's state as one JSON document")
+    export.add_argument("--workspace", required=True, help="the workspace of the sync")
+    export.add_argument("--bucket", required=True, help="the bucket to write to")
+    export.add_argument("--key", required=True, help="the document's key; an earlier one is replaced")
+    export.add_argument("--dest-dir", help="write under this directory instead of to S3")
+    export.set_defaults(command=_export_state)
+
     query = commands.add_parser("query", help="run a ready-made job over a folder of tables")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
     query.add_argument("--data", required=True, help="the folder that holds the tables")

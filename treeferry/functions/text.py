@@ -1,4 +1,4 @@
-"""Strict readers for numbers and JSON held in text. Bad input gives null, never an error."""
+"""Numbers and JSON held in text. The readers are strict: bad input gives null, never an error."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
 }
+# The control characters that JSON writes as a backslash and a letter.
+_SHORT_ESCAPES = {"\b": "b", "\f": "f", "\n": "n", "\r": "r", "\t": "t"}
 
 
 def digits_to_long(text: Column) -> Column:
@@ -38,3 +40,18 @@ def with_json_object(rows: DataFrame, text: Column, members: str, name: str) ->
     parsed = F.from_json(wrapped, f"`values` ARRAY<STRUCT<{members}>>, malformed STRING", _STRICT_JSON)
     only_value = f"if({name}.malformed IS NULL AND size({name}.values) = 2, {name}.values[0], NULL)"
     return with_parsed(rows, name, parsed).withColumn(name, F.expr(only_value))
+
+
+def json_string(text: Column) -> Column:
+    """Text as a JSON string of printable ASCII, or ``null``. Other characters are escaped by their UTF-16 units."""
+
+    def escape(run: Column) -> Column:
+        escaped = F.when(F.ascii(run).between(ord(" "), ord("~")), run)
+        for character, letter in _SHORT_ESCAPES.items():
+            escaped = escaped.when(run == character, f"\\{letter}")
+        return escaped.otherwise(F.regexp_replace(F.lower(F.hex(F.encode(run, "UTF-16BE"))), "....", r"\\u$0"))
+
+    quoted = F.concat(F.lit('"'), F.regexp_replace(text, r'["\\]', r"\\$0"), F.lit('"'))
+    runs = F.regexp_extract_all(quoted, F.lit("[ -~]+|[^ -~]"), 0)
+    spelled = F.when(quoted.rlike("[^ -~]"), F.array_join(F.transform(runs, escape), "")).otherwise(quoted)
+    return F.coalesce(spelled, F.lit("null"))

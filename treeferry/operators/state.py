@@ -1,4 +1,4 @@
-"""The sync state: one row per file that was ever copied. Uploads replace rows; nothing removes them."""
+"""The sync state: one row per file that was ever copied. Uploads replace rows, and a sync removes none."""
 
 from __future__ import annotations
 
@@ -9,16 +9,13 @@ from pyspark.sql import functions as F
 
 from treeferry.functions.items import LISTING_ORDER, provenance_entry
 from treeferry.functions.keys import normal_prefix
-from treeferry.functions.text import digits_to_long, json_number_to_long, with_json_object
+from treeferry.functions.text import digits_to_long
 from treeferry.options import SyncOptions
 from treeferry.sinks.keyed import KeyedTable
 
 STATE_VALUES = ("modified_time", "size", "dest_key", "etag")
 STATE_SCHEMA = "file_id STRING, modified_time STRING, size BIGINT, dest_key STRING, etag STRING, uploaded_at TIMESTAMP"
 
-# The members of a job's JSON state document.
-DOCUMENT_MEMBERS = "files MAP<STRING, STRUCT<modified_time STRING, size STRING, s3_key STRING, etag STRING>>"
-
 
 def state_table(spark: SparkSession, path: str, initial: DataFrame | None = None, shared: bool = False) -> KeyedTable:
     """The state at ``path``, which reads as ``initial`` (or empty) until its first version is published.
@@ -69,47 +66,6 @@ def label_changes(state: DataFrame, before: DataFrame) -> DataFrame:
     )
 
 
-def decode_documents(documents: DataFrame) -> DataFrame:
-    """Add ``files`` and ``readable`` to JSON state documents given as (state_path, body)."""
-    return with_json_object(documents, F.col("body"), DOCUMENT_MEMBERS, "document").selectExpr(
-        *documents.columns, "document.files AS files", "document IS NOT NULL AS readable"
-    )
-
-
-def unreadable_documents(decoded: DataFrame) -> DataFrame:
-    """The documents to quarantine. Taking one for empty would make its job copy everything again."""
-    return decoded.where("NOT readable").drop("files", "readable").withColumn("problem", F.lit("not one JSON object"))
-
-
-def document_entries(decoded: DataFrame) -> DataFrame:
-    """State rows of the readable documents. The last entry of an id counts, unless it holds no value."""
-    return (
-        decoded.selectExpr("state_path", "posexplode(files) AS (position, file_id, entry)")
-        # One task must parse a document, but it hands the entries on before any other work is done on them.
-        .repartition("state_path", "file_id")
-        .groupBy("state_path", "file_id")
-        .agg(F.expr("max_by(entry, position) AS entry"))
-        .select(
-            "state_path",
-            "file_id",
-            "entry.modified_time",
-            json_number_to_long(F.col("entry.size")).alias("size"),
-            F.col("entry.s3_key").alias("dest_key"),
-            "entry.etag",
-        )
-        .dropna(how="all", subset=list(STATE_VALUES))
-    )
-
-
-def read_state_document(spark: SparkSession, path: str) -> DataFrame:
-    """The state rows of one JSON document on disk. An unreadable document fails the job that reads them."""
-    text = spark.read.text(path, wholetext=True).select(F.lit(path).alias("state_path"), F.col("value").alias("body"))
-    checked = decode_documents(text).withColumn(
-        "files", F.expr("if(readable, files, raise_error(concat('unreadable state document: ', state_path)))")
-    )
-    return document_entries(checked).drop("state_path")
-
-
 def job_objects(objects: DataFrame, options: SyncOptions) -> DataFrame:
     """The objects under a job's prefix, with their provenance as ``file_id``, ``stored_time`` and ``stored_size``."""
     entries = {"file_id": "file_id", "stored_time": "modified_time", "stored_size": "size"}

@@ -7,12 +7,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treeferry.operators import changes, planning, state
+from treeferry.operators import changes, planning, state, state_documents
 from treeferry.operators.key_filter import build_key_filter, mark_maybe_exists
 from treeferry.operators.tree import live_files
 from treeferry.plans.sync import compared_manifest
 from treeferry.queries.dataset import MAIN_SYNC, Dataset
 from treeferry.reports.drift import probe_keys
+from treeferry.sinks.client import Write
+from treeferry.sinks.folder import FolderStore
 
 _STATE_COLUMNS = ("file_id", *state.STATE_VALUES)
 
@@ -20,20 +22,29 @@ _STATE_COLUMNS = ("file_id", *state.STATE_VALUES)
 def import_state_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs' JSON state documents as one state table. Unreadable ones are quarantined."""
     data = Dataset(spark, data_dir)
-    decoded = state.decode_documents(data["state_files"])
-    data.publish("quarantined_documents", state.unreadable_documents(decoded))
+    decoded = state_documents.decode_documents(data["state_files"])
+    data.publish("quarantined_documents", state_documents.unreadable_documents(decoded))
     table = state.state_table(spark, f"{data.output}/state", shared=True)
-    table.replace(state.document_entries(decoded).withColumn("uploaded_at", F.lit(None).cast("timestamp")))
+    table.replace(state_documents.document_entries(decoded).withColumn("uploaded_at", F.lit(None).cast("timestamp")))
     return table.read().select("state_path", *_STATE_COLUMNS)
 
 
 def read_job_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state that each valid job starts from. A job without a document starts with none."""
     data = Dataset(spark, data_dir)
-    entries = state.document_entries(state.decode_documents(data["state_files"]))
+    entries = state_documents.document_entries(state_documents.decode_documents(data["state_files"]))
     return data.jobs().select("job_id", "state_path").join(entries, "state_path").select("job_id", *_STATE_COLUMNS)
 
 
+def export_state_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the main sync's state as one JSON document, and return its entries as read back, with their offsets."""
+    data = Dataset(spark, data_dir)
+    store, target = FolderStore(spark, data.output), Write("export", "state.json")
+    written = state_documents.export_state(data.workspace().state.read(), store, target)
+    entries = state_documents.read_state_document(spark, f"{data.output}/export/state.json", with_offsets=True)
+    return entries.withColumn("document_bytes", F.lit(written.size).cast("long"))
+
+
 def publish_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish ``sync_state`` as a workspace's first state, and read it back as a later run would."""
     data = Dataset(spark, data_dir)
