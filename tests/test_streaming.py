@@ -83,7 +83,7 @@ def test_sync_with_scans_mostly_in_order_and_a_crash_before_the_results(spark, d
     rows = rows.selectExpr("*", "CASE WHEN day > 25 THEN 0 WHEN day < 4 THEN int(late) + 1 ELSE 2 - int(late) END part")
     batches = [rows.where(f"part = {part}").drop("day", "late", "part") for part in range(3)]
 
-    def crash(*_):
+    def crash(*_, **__):
         raise ConnectionError
 
     job.publish(batches[0], "batch-0")

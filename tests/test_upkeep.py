@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import hashlib
+from dataclasses import replace
 
-from tests.support import item, tuples, utc, write_tables
+import pytest
+
+from tests.support import frame, item, tuples, utc, write_tables
+from treeferry import SyncOptions, Workspace, run_sync
 from treeferry.plans import upkeep
 from treeferry.queries import syncs
 from treeferry.queries.dataset import MAIN_SYNC, Dataset
+from treeferry.sinks.table_store import TableStore
 from treeferry.sinks.versioned import BatchLog
+from treeferry.sources.table_source import TableSource
 
 GOOD, BAD = b"good", b"g00d"
 GOOD_MD5 = hashlib.md5(GOOD).hexdigest()
@@ -91,3 +97,30 @@ def test_migration_copies_each_own_object_once_and_publishes_a_state_of_those(sp
         ("copied", "t1", 9, "landing/c", f'"{GOOD_MD5}"'),
         ("copied/empty", "t1", 9, "landing/raw/drive/é", f'"{hashlib.md5(b"").hexdigest()}"'),
     ]
+
+
+def test_only_own_copies_of_lost_files_are_deleted_and_an_interrupted_run_can_be_finished(spark, tmp_path, monkeypatch):
+    options, store = SyncOptions("root", "lake", "in", is_recursive=False), TableStore(spark, str(tmp_path / "store"))
+    workspace, names = Workspace(spark, str(tmp_path / "workspace")), ["kept", "lost", "replaced"]
+    bodies = frame(spark, "file_bodies", [(name, b"x") for name in names])
+    whole, shrunk = (
+        TableSource(frame(spark, "source_catalog", [item(name, name, "root") for name in listed]), bodies)
+        for listed in (names, names[:1])
+    )
+    run_sync(options, whole, store, workspace)
+    foreign = "if(dest_key = 'in/replaced', map(), metadata) AS metadata"
+    objects = store.objects("200 AS head_status", foreign).checkpoint()
+
+    def mirror(**changes):
+        return upkeep.mirror_deletions(replace(options, **changes), shrunk, objects, store, workspace, "tidy")
+
+    assert tuples(mirror(dry_run=True), "file_id", "status") == [("lost", "deleted"), ("replaced", "not_ours")]
+    assert store.objects("size").count() == 3
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(workspace.state, "remove", None)
+        mirror(include_globs=["*.none"])
+    mirror()
+    assert tuples(store.read_back(), "dest_key") == [("in/kept",), ("in/replaced",)]
+    assert tuples(workspace.state.read(), "file_id") == [("kept",)]
+    restored = run_sync(options, whole, store, workspace).results
+    assert tuples(restored.where("status = 'uploaded'"), "path") == [("lost",)]

@@ -233,7 +233,8 @@ MIRROR_DELETIONS = statement(
     """kept AS (
            SELECT file_id FROM sync_state
            ANTI JOIN (FROM decided WHERE status IN ('missing', 'not_ours', 'deleted')) USING (file_id, dest_key))""",
-    """SELECT file_id, dest_key, status, head_status IS NOT NULL AND status <> 'deleted' AS object_left,
+    """SELECT file_id, dest_key, status,
+              head_status IS NOT NULL AND bool_and(status <> 'deleted') OVER (PARTITION BY dest_key) AS object_left,
               file_id IN (FROM kept) AS state_left
        FROM decided""",
 )

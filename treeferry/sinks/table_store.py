@@ -65,7 +65,7 @@ class TableStore:
         """Each written object's description, with ``stored_bytes`` and ``sha256`` taken from its bytes."""
         stored_bytes = "CAST(octet_length(content) AS BIGINT) AS stored_bytes"
         objects = self.objects("version", stored_bytes, "sha2(content, 256) AS sha256", *_DESCRIPTION)
-        parts = self._parts().where("part > 0 OR etag IS NULL").select(*_KEY, "version", "part", "content")
+        parts = self._parts().where("part > 0 OR part = 0 AND etag IS NULL").select(*_KEY, "version", "part", "content")
         if parts.select("part").isEmpty():
             return objects.drop("version")
         in_order = parts.repartition(*_KEY).sortWithinPartitions(*_KEY, "version", "part")
@@ -89,7 +89,7 @@ class TableStore:
 
     def _mark_taken(self, attempts: DataFrame, batch: Batch) -> DataFrame:
         """Add ``taken``: the row must keep existing objects, and a batch before this one has filled its key."""
-        if batch.number == 1:
+        if batch.number == 1 or attempts.where("action = 'copy' AND keep_existing").isEmpty():
             return attempts.withColumn("taken", F.lit(False))
         existing = self._newest(["size"], batch.number)
         return save(
