@@ -6,6 +6,8 @@ import hashlib
 import json
 from datetime import date, timedelta
 
+import pytest
+
 from tests.support import folder, frame, item, tuples, utc
 from treeferry.operators.jobs import valid_jobs
 from treeferry.operators.tree import catalog_links
@@ -190,7 +192,9 @@ def test_crowding_counts_distinct_untrashed_links(spark):
     assert tuples(found) == [("a", 3, 10), ("b", 3, 10), ("c", 2, 10)]
 
 
-def test_folder_sizes_count_every_item_once(spark):
+@pytest.mark.parametrize("most_ancestors", [16, 0])
+def test_folder_sizes_count_every_item_once(spark, monkeypatch, most_ancestors):
+    monkeypatch.setattr(folders, "_MOST_ANCESTORS_ON_AVERAGE", most_ancestors)
     assert tuples(folders.folder_sizes(frame(spark, "source_catalog", TREE))) == [
         ("a", 3, 2, 11, 1),
         ("b", 3, 2, 11, 1),

@@ -7,6 +7,7 @@ doubles the second.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -25,6 +26,10 @@ _MAX_WAYS = 64
 _SHALLOW_REACH = 32
 
 
+class TooManyReached(Exception):
+    """A traversal has outgrown the budget that its caller gave it."""
+
+
 def folder_routes(links: DataFrame, starts: DataFrame) -> Measured:
     """The ways down from each start that meet no folder twice, the empty one included.
 
@@ -104,15 +109,17 @@ def _extend_routes(upper: Measured, spans: Measured) -> DataFrame:
     )
 
 
-def _traverse(edges: DataFrame, starts: DataFrame, least_origin_only: bool = False) -> tuple[Measured, Measured]:
+def _traverse(
+    edges: DataFrame, starts: DataFrame, least_origin_only: bool = False, most_per_start: float = math.inf
+) -> tuple[Measured, Measured]:
     """What the origins reach, as (origin, node, depth), and the spans of the last stride in the same form."""
     seeds = starts.selectExpr("true AS rooted", "origin", "node", "0 AS depth")
     first_spans = edges.selectExpr("false", "source", "target", "1")
     step = checkpoint_subsets(seeds.union(first_spans), found="rooted", spans="NOT rooted")
     found, spans = step["found"], step["spans"]
-    span_budget = _MAX_SPANS_PER_LINK * spans.rows
+    span_budget, row_budget = _MAX_SPANS_PER_LINK * spans.rows, most_per_start * max(found.rows, 1)
     stride, reach = 1, 0
-    while True:
+    while found.rows <= row_budget:
         doubling = spans.rows <= span_budget
         reach += stride
         lower = spans.lookup_side().selectExpr("origin AS top", "node AS bottom", "depth AS length")
@@ -134,6 +141,7 @@ def _traverse(edges: DataFrame, starts: DataFrame, least_origin_only: bool = Fal
             spans, stride = step["spans"], 2 * stride
         if not (step["deepest"].rows and spans.rows):
             return found.select("origin", "node", "depth"), spans.select("origin", "node", "depth")
+    raise TooManyReached
 
 
 def _shortest(rows: DataFrame, least_origin_only: bool) -> DataFrame:
@@ -146,13 +154,14 @@ def _shortest(rows: DataFrame, least_origin_only: bool) -> DataFrame:
     )
 
 
-def reachable(edges: DataFrame, starts: DataFrame) -> Measured:
+def reachable(edges: DataFrame, starts: DataFrame, most_per_start: float = math.inf) -> Measured:
     """The nodes that each origin reaches, with their least ``depth``; a start itself has depth 0.
 
     ``edges`` has (source, target) and ``starts`` has distinct (origin, node); nodes may be of any one
-    type. Routes are not listed, so cycles and repeated edges add no rows.
+    type. Routes are not listed, so cycles and repeated edges add no rows. Raises :class:`TooManyReached`
+    instead of going on once the starts have reached more than ``most_per_start`` nodes on average.
     """
-    return _traverse(edges, starts)[0]
+    return _traverse(edges, starts, most_per_start=most_per_start)[0]
 
 
 def subtree_sums(nodes: DataFrame, values: Sequence[str]) -> DataFrame:

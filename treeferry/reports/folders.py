@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treeferry.functions.items import IS_FOLDER, ROOT_ID
-from treeferry.operators.graph import cycle_groups, nearest_least_labels, reachable, subtree_sums
+from treeferry.operators.graph import TooManyReached, cycle_groups, nearest_least_labels, reachable, subtree_sums
 from treeferry.operators.skew import with_group_facts
 from treeferry.operators.tree import (
     catalog_links,
@@ -23,6 +25,7 @@ from treeferry.storage import checkpoint_measured, save
 _HASH_PIECE_DIGITS = 15
 
 _SIZES = ("folders", "files", "total_bytes", "unsized_files")
+_MOST_ANCESTORS_ON_AVERAGE = 16
 
 
 def _live_folders(catalog: DataFrame) -> DataFrame:
@@ -32,9 +35,8 @@ def _live_folders(catalog: DataFrame) -> DataFrame:
 def folder_sizes(catalog: DataFrame) -> DataFrame:
     """Each untrashed folder's files, subfolders and bytes at any depth, every item counted once.
 
-    Files are first summed by their set of parents. Cutting the graph above whatever has several parents,
-    and at one folder of each cycle, leaves trees, which are summed bottom-up. Only the cut-off roots
-    are paired with their ancestors, so a deep chain or a long cycle costs no more than its length.
+    Files are first summed by their set of parents. In a tree of ordinary depth, each sum then goes straight to
+    its few ancestors. If they turn out to be many, the sums are passed up step by step instead.
     """
     folders = catalog.where(f"NOT trashed AND {IS_FOLDER}").selectExpr(
         "struct(true AS is_folder, file_id AS id) AS node", "array_remove(parents, file_id) AS parents", "1L AS folders"
@@ -55,6 +57,31 @@ def folder_sizes(catalog: DataFrame) -> DataFrame:
         .selectExpr("struct(true AS is_folder, id) AS source", "target")
         .join(items.selectExpr("node AS source"), "source", "left_semi")
     ).frame
+    try:
+        shares = _handed_to_ancestors(items, edges, _MOST_ANCESTORS_ON_AVERAGE)
+    except TooManyReached:
+        shares = _passed_up(items, edges)
+    return (
+        shares.where("node.is_folder")
+        .groupBy(F.col("node.id").alias("folder_id"))
+        .agg(*(F.sum(name).alias(name) for name in _SIZES))
+        .selectExpr("folder_id", "files", "folders - 1 AS subfolders", "total_bytes", "unsized_files")
+    )
+
+
+def _handed_to_ancestors(sums: DataFrame, edges: DataFrame, most_on_average: float = math.inf) -> DataFrame:
+    """Each node's sizes, once for itself and once for every ``node`` above it."""
+    upwards, starts = edges.selectExpr("target AS source", "source AS target"), sums.selectExpr("node origin", "node")
+    ancestors = reachable(upwards, starts, most_on_average).frame
+    return ancestors.join(sums.withColumnRenamed("node", "origin"), "origin").select("node", *_SIZES)
+
+
+def _passed_up(items: DataFrame, edges: DataFrame) -> DataFrame:
+    """Rows that add up to each node's sizes, at a cost that a deep chain or a long cycle doesn't multiply.
+
+    Cutting the graph above whatever has several parents, and at one folder of each cycle, leaves trees, which are
+    summed bottom-up. Only the cut-off roots are paired with their ancestors.
+    """
     parents = edges.groupBy(F.col("target").alias("node")).agg(
         F.expr("count(*) AS parent_count"), F.expr("min(source) AS only_parent")
     )
@@ -65,18 +92,10 @@ def folder_sizes(catalog: DataFrame) -> DataFrame:
         .withColumn("is_cut", F.expr("coalesce(parent_count > 1 OR node = group_id, false)"))
     )
     sums = subtree_sums(placed.withColumn("parent", F.expr("if(is_cut, NULL, only_parent)")), _SIZES)
-    cut = placed.where("is_cut").selectExpr("node AS origin", "node")
-    ancestors = reachable(edges.selectExpr("target AS source", "source AS target"), cut).frame
-    from_cut = ancestors.join(sums.withColumnRenamed("node", "origin"), "origin").select("node", *_SIZES)
+    from_cut = _handed_to_ancestors(sums.join(placed.where("is_cut").select("node"), "node"), edges)
     # A folder on a cycle reaches the root of its own tree, and so has been counted with that.
     from_own_tree = sums.join(placed.where("NOT is_cut AND group_id IS NULL").select("node"), "node")
-    return (
-        from_cut.unionByName(from_own_tree)
-        .where("node.is_folder")
-        .groupBy(F.col("node.id").alias("folder_id"))
-        .agg(*(F.sum(name).alias(name) for name in _SIZES))
-        .selectExpr("folder_id", "files", "folders - 1 AS subfolders", "total_bytes", "unsized_files")
-    )
+    return from_cut.unionByName(from_own_tree)
 
 
 def unreachable_items(catalog: DataFrame, root_id: str = ROOT_ID) -> DataFrame:
