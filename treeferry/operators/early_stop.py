@@ -6,7 +6,7 @@ among the first, and the job stops. All jobs go down together, a level of folder
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -53,6 +53,11 @@ def _union(tables: list[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
+def _summarised(rows: Measured, key: str, aggregate: str) -> DataFrame:
+    """An aggregate per key as the lookup side of a join. Few rows need no shuffle for it."""
+    return replace(rows, frame=rows.compacted().groupBy(key).agg(F.expr(aggregate))).lookup_side()
+
+
 def _read_level(links: DataFrame, frontier: Measured, found: list[DataFrame], depth: int) -> dict[str, Measured]:
     """The files that match so far, each path at its least depth, and the routes into the level's subfolders."""
     ends = links.join(frontier.lookup_side(), F.expr(CONTINUES_ROUTE)).withColumn("path", F.concat("prefix", "name"))
@@ -76,16 +81,16 @@ def list_until_limit(source: Source, jobs: DataFrame, concurrency: int | None =
     )
     frontier, is_tangled, found, levels, opened = starts, False, [], [], []
     while frontier.rows or not levels:
-        folders = frontier.lookup_side().groupBy("folder_id").agg(F.min("page_size").alias("page_size"))
+        folders = _summarised(frontier, "folder_id", "min(page_size) AS page_size")
         levels.append(save(source.list_folders(folders, concurrency)))
         opened.append(frontier.frame.selectExpr("job_id", "folder_id", f"{len(levels)} AS level"))
         step = _read_level(levels[-1], frontier, found, len(levels))
-        found, routes = [step["files"].frame], step["routes"].frame
+        found, routes = [step["files"].frame], step["routes"].compacted()
         if is_tangled:
             known = _union(levels).dropDuplicates(["parent_id", "file_id"])
             merged = routes_from(known, routes.select("start_id").distinct()).frame.where(f"depth = {len(levels)}")
             routes = merged.join(routes.select(*_JOB).distinct(), "start_id").select(*routes.columns)
-        counts = step["files"].lookup_side().groupBy("job_id").count()
+        counts = _summarised(step["files"], "job_id", "count(*) AS count")
         wanting = routes.join(counts, "job_id", "left").where("coalesce(count, 0) < max_files")
         ways = F.count("*").over(Window.partitionBy("job_id", "folder_id", "prefix"))
         deeper = checkpoint_subsets(wanting.withColumn("ways", ways), all="true", tangled=f"ways > {_MAX_WAYS}")
@@ -145,6 +150,7 @@ def early_stop_manifest(source: Source, jobs: DataFrame) -> DataFrame:
 
 def listing_effort(source: Source, jobs: DataFrame) -> DataFrame:
     """List for each valid job, and tell how many files it selects, the last of them, and what it had to read."""
+    jobs = save(jobs)
     manifest, listing, links = _list_fleet(source, jobs)
     stopped = listing.opened.groupBy("job_id").agg(F.expr("count(*)"), F.expr("sum(entries)"))
     effort = _full_effort(links, jobs.where(f"NOT {IS_LIMITED}")).union(stopped)

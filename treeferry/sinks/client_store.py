@@ -6,6 +6,8 @@ import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import replace
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from treeferry.functions.items import LISTING_ORDER
 from treeferry.operators.manifest import with_provenance
-from treeferry.operators.tasks import Record, extended, map_records, task_count, unset_columns
+from treeferry.operators.tasks import Record, extended, map_records, unset_columns
 from treeferry.operators.waves import LANES_PER_UNCAPPED_TASK, cut_waves, run_lanes
 from treeferry.options import DEFAULTS
 from treeferry.sinks.base import OUTCOME_COLUMNS, OUTCOME_SCHEMA, PROBE_SCHEMA, Transfer, probe_inventory
@@ -107,22 +109,24 @@ class ClientStore:
         """
         size = pieces.agg(F.sum(F.octet_length("content"))).first()[0]
         part_bytes = max(part_bytes, 2 * self.part_limits.least_bytes, size // self.part_limits.most_parts + 1)
+        tasks = min(size // part_bytes + 1, self.max_tasks or size)
         parts = (
-            pieces.withColumn("part", F.expr(f"first_byte DIV {part_bytes} + 1"))
-            .repartition(min(task_count(pieces, self.max_tasks), size // part_bytes + 1), "part")
-            .groupBy("part")
-            .agg(F.expr("min(first_byte) AS start"), F.expr("listagg(content) WITHIN GROUP (ORDER BY first_byte) body"))
+            pieces.withColumn("part", F.expr(f"int(first_byte DIV {part_bytes}) + 1"))
+            .repartitionById(tasks, "part")
+            .sortWithinPartitions("first_byte")
         )
         connect, client = self.connect, self.connect()
         upload = client.begin(write)
 
         def send(rows: Iterator[Record]) -> Iterator[Record]:
             own = connect()
-            for row in rows:
-                yield row | {"tag": own.put_part(write, upload, row["part"], row["start"], [row["body"]])}
+            for number, part in groupby(rows, itemgetter("part")):
+                part = list(part)
+                tag = own.put_part(write, upload, number, part[0]["first_byte"], map(itemgetter("content"), part))
+                yield {"part": number, "tag": tag}
 
         try:
-            return client.complete(write, upload, dict(map_records(parts, send, "part BIGINT, tag STRING").collect()))
+            return client.complete(write, upload, dict(map_records(parts, send, "part INT, tag STRING").collect()))
         finally:
             client.abort(write, upload)
 
