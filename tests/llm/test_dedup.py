@@ -138,6 +138,17 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(length):
     assert samples.all() and (samples[0] == samples[1]).mean() == pytest.approx(similarity, abs=0.05)
 
 
+@pytest.mark.parametrize("length", [10, 300])
+def test_the_default_bands_find_pairs_whose_weighted_similarity_is_just_the_threshold(length):
+    rng, similarity, pairs = np.random.default_rng(length), Similarity(), 400
+    texts = [" ".join(f"p{n // 2}w{word}" for word in range(length)) for n in range(2 * pairs)]
+    shingles, size = minhash.shingle(pa.array(texts), 1), similarity.bands * similarity.samples_per_band
+    weights, lowered = rng.uniform(1, 12, (pairs, 1, length)).repeat(2, axis=1), slice(length // 3, None)
+    weights[:, 1, lowered] *= 1 - (1 - similarity.threshold) * (weights.sum(2) / weights[..., lowered].sum(2))[:, :1]
+    keys = minhash.band_keys(minhash.weighted_samples(shingles, weights.ravel(), 2 * pairs, size), similarity.bands)
+    assert (keys[0::2] == keys[1::2]).any(axis=1).mean() >= 0.98
+
+
 def test_unshared_weight_leaves_out_what_any_other_text_has(spark):
     texts = ["common one two", "common two three three", "common", "", "four five"]
     rows = frame(spark, "doc_id BIGINT, text_key BIGINT, text STRING", [(n, 0, text) for n, text in enumerate(texts)])
