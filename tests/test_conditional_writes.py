@@ -12,8 +12,7 @@ from pathlib import Path
 import pytest
 
 from tests.fake_services import FakeS3
-from tests.support import frame, tuples
-from tests.test_transfers import source_of
+from tests.support import frame, source_of, tuples
 from treeferry import SyncOptions, Workspace, run_sync
 from treeferry.operators.transfer import transfer_files
 from treeferry.plans.sync import plan_job

@@ -14,8 +14,7 @@ import pytest
 from pyspark import TaskContext, cloudpickle
 
 from tests.fake_services import FakeDrive, FakeS3
-from tests.support import tuples
-from tests.test_transfers import source_of
+from tests.support import source_of, tuples
 from treeferry import SyncFailed, SyncOptions, Workspace, run_sync
 from treeferry.sinks import s3
 from treeferry.sinks.client import ObjectExists, PartLimits, Write

@@ -14,8 +14,7 @@ import pytest
 from pyspark import cloudpickle
 
 from tests.fake_services import FakeS3
-from tests.support import frame, tuples
-from tests.test_transfers import most_at_once
+from tests.support import frame, most_at_once, tuples
 from treeferry.sinks.client import Write
 from treeferry.sinks.folder import FolderClient, FolderStore
 from treeferry.sinks.probing import NO_ANSWER

@@ -13,7 +13,7 @@ import pytest
 from pyspark import cloudpickle
 
 from tests.fake_services import FakeDrive, FakeS3
-from tests.support import frame, item, records, tuples
+from tests.support import frame, most_at_once, records, source_of, tuples
 from treeferry import InvalidOptions, SyncFailed, SyncOptions, Workspace, run_fleet, run_sync
 from treeferry.config import parse_config
 from treeferry.operators.transfer import transfer_files
@@ -25,7 +25,6 @@ from treeferry.sinks.s3 import s3_store
 from treeferry.sinks.table_store import TableStore
 from treeferry.sources.client_source import ClientSource
 from treeferry.sources.drive import drive_source
-from treeferry.sources.table_source import TableSource
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -58,16 +57,6 @@ class BreakingSource:
             raise ConnectionError
 
 
-def source_of(spark, contents: dict[str, bytes | None]) -> TableSource:
-    bodies = [(name, content) for name, content in contents.items() if content is not None]
-    catalog = frame(spark, "source_catalog", [item(name, name, "root") for name in contents])
-    return TableSource(catalog, frame(spark, "file_bodies", bodies))
-
-
-def most_at_once(rows: list[dict]) -> int:
-    return max(sum(other["started_at"] <= row["started_at"] < other["finished_at"] for other in rows) for row in rows)
-
-
 def test_each_job_keeps_to_its_concurrency_even_above_the_number_of_cores(spark, tmp_path):
     common = {"folder_id": "root", "bucket": "lake", "is_recursive": False, "keep_existing": False}
     configs = [{**common, "job_id": 1, "concurrency": 2, "max_files": 8}, {**common, "job_id": 2, "concurrency": 32}]

@@ -6,13 +6,14 @@ import random
 import sys
 import threading
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark import TaskContext, cloudpickle
 
-from tests.support import frame, records
-from tests.test_transfers import most_at_once, source_of
-from treeferry import run_fleet
+from tests.support import frame, most_at_once, records, source_of
+from treeferry import SyncFailed, SyncOptions, Workspace, run_fleet, run_sync
+from treeferry.operators import waves as scheduling
 from treeferry.operators.waves import cut_waves, run_lanes
 from treeferry.sinks.client import ObjectInfo
 from treeferry.sinks.client_store import REQUEST_BYTES, ClientStore
@@ -83,3 +84,15 @@ def test_the_default_transfer_copies_in_bounded_tasks_within_each_jobs_concurren
         per_task[row["etag"]] += row["bytes_copied"] + REQUEST_BYTES
     assert max(per_task.values()) <= 300_000 and len(per_task) > 11
     assert all(most_at_once([row for row in rows if row["job_id"] == cap]) <= cap for cap in (3, 8))
+
+
+def test_after_a_stop_the_remaining_waves_are_settled_in_one_go(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scheduling, "map_records", Mock(wraps=scheduling.map_records))
+    options = SyncOptions("root", "lake", is_recursive=False, keep_existing=False, stop_on_error=True, concurrency=1)
+    source = source_of(spark, {"a": b"x", "b": None, **{f"f{n}": b"x" for n in range(30)}})
+    store = ClientStore(TaskNamingStore, task_bytes=12 * REQUEST_BYTES)
+    with pytest.raises(SyncFailed) as raised:
+        run_sync(options, source, store, Workspace(spark, str(tmp_path)))
+    counts = raised.value.report.counts
+    assert [counts[name] for name in ("uploaded", "failures", "not_attempted")] == [1, 1, 30]
+    assert scheduling.map_records.call_count == 2

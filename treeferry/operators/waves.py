@@ -37,12 +37,23 @@ class Waves:
     rows: DataFrame
     tasks: dict[int, int]
 
-    def run(self, process: Callable[[Iterator[Record]], Iterable[Record]], schema: StructType) -> DataFrame:
-        """Give each task's rows to ``process`` now, a wave at a time, and return the saved results."""
+    def run(
+        self,
+        process: Callable[[Iterator[Record]], Iterable[Record]],
+        schema: StructType | str,
+        is_called_off: Callable[[], bool] = lambda: False,
+    ) -> DataFrame:
+        """Give each task's rows to ``process`` now, a wave at a time, and return the saved results.
+
+        Once ``is_called_off``, ``process`` makes no more calls, so it gets all remaining waves at once.
+        """
         spark = self.rows.sparkSession
         rows = save(self.rows, partition_by=["wave"]) if len(self.tasks) > 1 else self.rows
         folder = new_folder(spark, "waves")
         for wave, tasks in sorted(self.tasks.items()):
+            if is_called_off():
+                map_records(rows.where(F.col("wave") >= wave), process, schema).write.parquet(f"{folder}/rest")
+                break
             dealt = rows.where(F.col("wave") == wave).repartitionById(tasks, "task")
             map_records(dealt, process, schema).write.parquet(f"{folder}/{wave}")
         if not self.tasks:

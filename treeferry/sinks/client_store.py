@@ -20,7 +20,7 @@ from treeferry.operators.waves import LANES_PER_UNCAPPED_TASK, cut_waves, run_la
 from treeferry.options import DEFAULTS
 from treeferry.sinks.base import OUTCOME_COLUMNS, OUTCOME_SCHEMA, PROBE_SCHEMA, Transfer, probe_inventory
 from treeferry.sinks.client import ObjectClient, ObjectInfo, PartLimits, Write
-from treeferry.sinks.copying import Copier, CopyTask
+from treeferry.sinks.copying import Copier, CopyTask, StopSignal
 from treeferry.sinks.probing import probe_lane
 from treeferry.sinks.receipts import BEGUN, RECEIPT_KEY, read_receipts
 from treeferry.sources.base import Source
@@ -194,7 +194,10 @@ class _Copy:
             in_place = self.source.stage(work.frame.selectExpr("*", "0 AS wave", lane, "0 AS place"))
             return save(map_records(in_place, copy, schema))
         waves = cut_waves(work, [*LISTING_ORDER, "part"], self.task.task_bytes, self.max_tasks)
-        return replace(waves, rows=self.source.stage(waves.rows)).run(copy, schema)
+        return replace(waves, rows=self.source.stage(waves.rows)).run(copy, schema, self._is_stopped)
+
+    def _is_stopped(self) -> bool:
+        return self.task.stop_uri is not None and StopSignal(self.task.stop_uri).received()
 
 
 def _pieces(files: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ class SourceChanged(Exception):
     """A file was edited while its parts were copied, so they may not belong together."""
 
 
-class _StopSignal:
+class StopSignal:
     """A file in the shared folder by which the first task to fail tells the others to stop."""
 
     def __init__(self, uri: str):
@@ -76,7 +76,7 @@ class Copier:
     client: ObjectClient
     writer: str
     receipts: TaskReceipts
-    stop: _StopSignal | None
+    stop: StopSignal | None
 
     def begin(self, file: Record) -> Record:
         """Open a large file's ``upload``. One whose length the source doesn't confirm gets none, and goes whole."""
@@ -203,7 +203,7 @@ class CopyTask:
             return
         task = f"{step.__name__}-{first['wave']}-{TaskContext.get().partitionId()}"
         receipts = TaskReceipts(*open_filesystem(f"{self.receipts_uri}/{task}"))
-        own, stop = threading.local(), _StopSignal(self.stop_uri) if self.stop_uri else None
+        own, stop = threading.local(), StopSignal(self.stop_uri) if self.stop_uri else None
 
         def serve(lane: list[Record]) -> Iterator[Record]:
             if not hasattr(own, "copier"):
