@@ -13,10 +13,11 @@ import pytest
 
 from tests.fake_services import FakeS3
 from tests.support import frame, source_of, tuples
-from treeferry import SyncOptions, Workspace, run_sync
+from treeferry import SyncOptions, Workspace, run_fleet, run_sync
 from treeferry.operators.transfer import transfer_files
 from treeferry.plans.sync import plan_job
 from treeferry.sinks.client import ObjectExists, Write
+from treeferry.sinks.copying import writer_name
 from treeferry.sinks.folder import FolderClient, FolderStore
 from treeferry.sinks.s3 import s3_store
 from treeferry.sinks.table_store import TableStore
@@ -51,7 +52,8 @@ def test_a_run_knows_its_own_object_that_lacks_a_receipt_and_a_rivals_outranks_a
     store, workspace = FolderStore(spark, str(tmp_path / "store")), Workspace(spark, str(tmp_path / "workspace"))
     source = source_of(spark, {"in doubt": b"ours", "no body": None})
     workspace.journal.plans.once("nightly", lambda: plan_job(OPTIONS, source, store, workspace))
-    store.connect().put(Write("lake", "in doubt", writer=workspace.journal.transfer("nightly").run), [b"ours"])
+    writer = writer_name(workspace.journal.transfer("nightly").run, OPTIONS.job_id, "in doubt")
+    store.connect().put(Write("lake", "in doubt", writer=writer), [b"ours"])
     (tmp_path / "store" / "lake" / "no body").touch()
     results = run_sync(OPTIONS, source, store, workspace, run="nightly").results
     assert tuples(results, "file_id", "status", "parts_sent") == [
@@ -60,6 +62,13 @@ def test_a_run_knows_its_own_object_that_lacks_a_receipt_and_a_rivals_outranks_a
     ]
 
 
+def test_of_two_jobs_that_want_one_key_only_one_uploads(spark, tmp_path):
+    configs = [dict(job_id=job, folder_id="root", bucket="lake", is_recursive=False) for job in (1, 2)]
+    source, store = source_of(spark, {"a": b"x"}), FolderStore(spark, str(tmp_path / "store"))
+    report = run_fleet(frame(spark, "sync_configs", configs), source, store, str(tmp_path))
+    assert tuples(report.results, "status") == [("skipped_exists",), ("uploaded",)]
+
+
 @pytest.mark.parametrize("plain_paths", [True, False])
 def test_of_racing_writers_exactly_one_wins_with_its_own_description(tmp_path, plain_paths):
     start = threading.Barrier(8)

@@ -12,7 +12,7 @@ class Write:
     """All about an object to be written but its bytes.
 
     With ``if_absent`` the store itself refuses, in the same step that would publish it, to replace another
-    object. ``writer`` names the transfer, for stores that can remember it.
+    object. ``writer`` names the copy, for stores that can remember it.
     """
 
     bucket: str

@@ -43,12 +43,13 @@ class ClientStore:
 
     Work is cut into :mod:`waves <treeferry.operators.waves>` of tasks that copy at most ``task_bytes``, by
     default what suits the source. A file above its job's ``part_size_bytes`` goes in parts, within the store's
-    ``part_limits``, and different tasks may copy those. Under ``keep_existing`` every write is conditional.
+    ``part_limits``, which different tasks may copy; it appears after the last wave. Under ``keep_existing`` every
+    write is conditional.
 
     ``max_tasks``, like the source's, further caps the requests of all jobs together. ``throttled=False`` is for
     stores that take whatever a cluster can send: ``concurrency`` is then ignored, and bodies in a table are copied
-    where they are read. An optional ``inventory`` table answers for the keys that it lists. If two jobs write
-    one key in the same run, which of them lasts is open.
+    where they are read. An optional ``inventory`` table answers for the keys that it lists. If two jobs want
+    one key in the same run, which of them comes first is open.
     """
 
     # A SQL expression that sorts a bucket's keys as the store's listings do.

@@ -51,6 +51,11 @@ class StopSignal:
         return self.seen
 
 
+def writer_name(transfer: str, job_id: int, file_id: str) -> str:
+    """Two jobs of one transfer can want the same key, and neither may take the other's object for its own."""
+    return f"{transfer}/{job_id}/{file_id}"
+
+
 def _now() -> datetime:
     return datetime.now(timezone.utc)
 
@@ -74,7 +79,7 @@ class Copier:
 
     reader: BodyReader
     client: ObjectClient
-    writer: str
+    transfer: str
     receipts: TaskReceipts
     stop: StopSignal | None
 
@@ -132,8 +137,9 @@ class Copier:
             logger.warning("parts of %s may be left in upload %s: %s", write.key, upload, describe_error(error))
 
     def _write(self, file: Record) -> Write:
-        settings = dict(file["metadata"]), file["sse_mode"], file["kms_key_id"], file["keep_existing"], self.writer
-        return Write(file["bucket"], file["dest_key"], *settings)
+        settings = dict(file["metadata"]), file["sse_mode"], file["kms_key_id"], file["keep_existing"]
+        writer = writer_name(self.transfer, file["job_id"], file["file_id"])
+        return Write(file["bucket"], file["dest_key"], *settings, writer)
 
     def _read(self, piece: Record) -> Iterator[bytes]:
         """Nothing is asked of the source until the store wants the first chunk."""
@@ -172,7 +178,7 @@ class Copier:
     def _after_failure(self, write: Write, reason: str) -> Record:
         """What is at the key now outranks why the copy failed, just as it would have in the plan.
 
-        It may be this very transfer's object, which an attempt stored and died before recording.
+        It may be this very copy, which an attempt stored and died before recording.
         """
         try:
             found = self.client.head(write.bucket, write.key)
@@ -192,7 +198,7 @@ class CopyTask:
 
     open_reader: Callable[[], BodyReader]
     connect: Callable[[], ObjectClient]
-    writer: str
+    transfer: str
     receipts_uri: str
     stop_uri: str | None
     threads: int
@@ -207,7 +213,7 @@ class CopyTask:
 
         def serve(lane: list[Record]) -> Iterator[Record]:
             if not hasattr(own, "copier"):
-                own.copier = Copier(self.open_reader(), self.connect(), self.writer, receipts, stop)
+                own.copier = Copier(self.open_reader(), self.connect(), self.transfer, receipts, stop)
             for row in lane:
                 yield row | step(own.copier, row)
 
