@@ -23,6 +23,7 @@ from treeferry.llm.arrays import as_lists, list_offsets, offsets_of, owners, rel
 from treeferry.llm.frames import bound_arrow_batches, document_texts, shuffles_released
 from treeferry.llm.merge_replay import Merges, replay_merges
 from treeferry.llm.pieces import PieceBlock, piece_blocks
+from treeferry.storage import save, temporary_tables
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -30,6 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A word has at most one id per byte, so the shared table can't exceed 64 MB.
 SHARED_WORDS = 500_000
 _SHARED_WORD_BYTES = 24
+_STEPS_PER_DOUBLING = 8
 
 _NEW_TO_UNICODE = r"[^\pL\pM\pN\pP\pS\pZ\pC]"
 _BLOCK_BYTES = 16 << 20
@@ -106,6 +108,15 @@ def encode_words(words: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
     return shards.mapInArrow(encode, "word STRING, ids ARRAY<INT>")
 
 
+def _commonest(counts: DataFrame, most: int) -> DataFrame:
+    """At most so many words: those above a count that a histogram of a few hundred steps gives."""
+    step, room = F.floor(F.log2("n") * _STEPS_PER_DOUBLING), most
+    for lowest, words in sorted(counts.groupBy(step).count().collect(), reverse=True):
+        if (room := room - words) < 0:
+            return counts.where(step > lowest)
+    return counts
+
+
 def _word_ids(words: pa.Array, shared: pa.Table, vocabulary: ByteVocabulary) -> pa.ListArray:
     """The ids of a block's distinct words: from the shared table, or else from a replay of their own."""
     rows = pc.index_in(words, shared["word"]).fill_null(-1).to_numpy().copy()
@@ -121,13 +132,13 @@ def encode_texts(
 
     Each match of the split pattern is encoded by itself, however long, and no token is special. Of equal pairs
     the leftmost merges first. A null or empty text has no ids. Repeated rows and null ids each get their row,
-    other columns are ignored, and an empty table gives no rows. ``shared_words`` is how many of the commonest
+    other columns are ignored, and an empty table gives no rows. ``shared_words`` bounds how many of the commonest
     words are encoded once for the whole corpus; it doesn't change the result. ``docs`` is read twice.
     """
     spark = docs.sparkSession
     short = count_words(docs, vocabulary).where(F.octet_length("word") <= _SHARED_WORD_BYTES)
-    with shuffles_released(spark):
-        commonest = short.orderBy(F.desc("n"), "word").limit(shared_words)
+    with temporary_tables(spark), shuffles_released(spark):
+        commonest = _commonest(save(short), shared_words)
         shared = spark.sparkContext.broadcast(encode_words(commonest, vocabulary).toArrow().combine_chunks())
 
     def encode(batches: Batches) -> Batches:
