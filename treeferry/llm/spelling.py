@@ -8,7 +8,7 @@ subtrees, searches them depth first for the words that reach them, and verifies
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -28,6 +28,7 @@ LETTERS = r"A-Za-zÀ-ÿ"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LETTER_CLASSES = 1024
 _LEVELS_PER_JOIN = 2
+_LEAST_SUBTREE_WORDS = 1000
 _VISITORS_PER_RESIDENT = 4
 
 Batches = Iterator[pa.RecordBatch]
@@ -147,6 +148,7 @@ def near_pairs(words: Measured, shape: TrieShape = TrieShape()) -> DataFrame:
         return profiles(batch, group_of)
 
     tasks = max(shuffle_partitions(spark), words.rows // shape.subtree_words)
+    shape = replace(shape, subtree_words=min(shape.subtree_words, max(words.rows // tasks, _LEAST_SUBTREE_WORDS)))
     profiled = save(words.frame.repartition(tasks, "word").select("word", "n", profile("word").alias("profile")))
     dealt = _cells(_route(profiled, shape), shape).repartition(tasks, "cell")
     return dealt.sortWithinPartitions("visits", "cell", "profile").mapInArrow(
