@@ -8,49 +8,34 @@ documents, where the scores are summed. No task ever holds more than one shard o
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treeferry.llm.arrays import (
-    as_lists,
-    find,
-    hash_strings,
-    offsets_of,
-    owners,
-    pack,
-    pack_sorted,
-    run_starts,
-    split_words,
-    text_slices,
-    unpack,
-    unpack_sorted,
+from treeferry.llm.arrays import as_lists, hash_strings, offsets_of, owners, pack, split_words, text_slices, unpack
+from treeferry.llm.count_tables import (
+    FAN_OUT,
+    Batches,
+    CountTable,
+    count_keys,
+    found_counts,
+    hash_cuts,
+    join_counts,
+    shards_for,
+    single_rows,
+    with_counts,
 )
 from treeferry.llm.frames import bound_arrow_batches, document_texts, shuffles_released
-from treeferry.llm.ngrams import (
-    COUNTS_SCHEMA,
-    KEYS_PER_SHARD,
-    binary_rows,
-    join_shards,
-    ngram_hashes,
-    partial_counts,
-    shard_runs,
-    total_counts,
-    unpack_counts,
-)
-from treeferry.storage import save, shuffle_partitions
+from treeferry.llm.ngrams import ngram_hashes
+from treeferry.storage import save
 
-_BLOCKS_PER_LANE = 50_000
 _BLOCK_SCHEMA = "doc_ids ARRAY<BIGINT>, tokens BIGINT, lengths BINARY, vocabulary BINARY, codes BINARY"
 _SCORE_SCHEMA = "doc_id BIGINT, n_words BIGINT, n_backoffs BIGINT, log10_score DOUBLE"
 
-Batches = Iterator[pa.RecordBatch]
-
 
 @dataclass(frozen=True)
 class WordBlocks:
@@ -60,7 +45,6 @@ class WordBlocks:
     """
 
     frame: DataFrame
-    blocks: int
     tokens: int
 
 
@@ -72,8 +56,7 @@ class CountTables:
     so a count of 1 is known without being stored.
     """
 
-    tables: list[DataFrame]
-    shards: int
+    tables: list[CountTable]
     tokens: int
     for_own_corpus: bool
 
@@ -98,64 +81,34 @@ def word_blocks(docs: DataFrame) -> WordBlocks:
     blocks = save(
         document_texts(docs).mapInArrow(split, _BLOCK_SCHEMA).withColumn("block", F.monotonically_increasing_id())
     )
-    return WordBlocks(blocks, *blocks.selectExpr("count(*)", "coalesce(sum(tokens), 0)").first())
+    return WordBlocks(blocks, blocks.selectExpr("coalesce(sum(tokens), 0)").first()[0])
 
 
-def _block_ngrams(block: pa.RecordBatch | pa.Table, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+def _block_ngrams(block: pa.RecordBatch, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     lengths, vocabulary, codes = (unpack(block[name][0].as_py()) for name in ("lengths", "vocabulary", "codes"))
     return ngram_hashes(vocabulary[codes], offsets_of(lengths.astype(np.int64)), order)
 
 
-def _exploded(batches: Batches, length: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each block's id, with its n-grams of one length."""
-    for batch in batches:
-        for row in range(len(batch)):
-            grams, place, _ = _block_ngrams(batch.slice(row, 1), length)
-            yield batch["block"][row].as_py(), grams[-1][place >= length - 1]
+def _exploded(length: int, block: pa.RecordBatch) -> np.ndarray:
+    """A block's n-grams of one length."""
+    grams, place, _ = _block_ngrams(block, length)
+    return grams[-1][place >= length - 1]
 
 
-def count_ngrams(corpus: WordBlocks, order: int = 3, for_own_corpus: bool = False) -> CountTables:
-    """Count every n-gram of up to ``order`` words."""
+def count_ngrams(
+    corpus: WordBlocks, order: int = 3, for_own_corpus: bool = False, fan_out: int = FAN_OUT
+) -> CountTables:
+    """Count every n-gram of up to ``order`` words. ``fan_out`` changes only how the work is divided."""
     if order < 1:
         raise ValueError("order must be positive")
-    spark = corpus.frame.sparkSession
-    shards = max(shuffle_partitions(spark), math.ceil(corpus.tokens / KEYS_PER_SHARD))
-
-    def table(length: int) -> DataFrame:
-        def count(batches: Batches) -> Batches:
-            return (partial_counts(keys, shards) for _, keys in _exploded(batches, length))
+    spark, words = corpus.frame.sparkSession, corpus.frame.drop("doc_ids")
+    cuts, least = hash_cuts(shards_for(spark, corpus.tokens), fan_out), 2 if for_own_corpus else 1
 
-        partial = corpus.frame.drop("doc_ids").mapInArrow(count, COUNTS_SCHEMA)
-        return save(total_counts(partial, min_count=2 if for_own_corpus else 1))
+    def table(length: int) -> CountTable:
+        return count_keys(words, lambda batches: (_exploded(length, row) for row in single_rows(batches)), cuts, least)
 
     with shuffles_released(spark):
-        return CountTables([table(length) for length in range(1, order + 1)], shards, corpus.tokens, for_own_corpus)
-
-
-def _joined_counts(docs: WordBlocks, table: DataFrame, shards: int, length: int) -> DataFrame:
-    """Per block and shard, the count of each of its distinct n-grams in hash order; 0 if the table has none."""
-
-    def explode(batches: Batches) -> Batches:
-        for block, keys in _exploded(batches, length):
-            keys = np.sort(keys)
-            keys = keys[run_starts(keys)]
-            rows = [(block, shard, pack_sorted(keys[run])) for shard, run in shard_runs(keys, shards)]
-            yield binary_rows(rows, block=pa.int64(), shard=pa.int32(), keys=pa.binary())
-
-    def look_up(grams: pa.Table, shard: pa.Table) -> pa.Table:
-        keys, counts = unpack_counts(shard)
-        answers = []
-        for packed in grams["keys"].to_pylist():
-            found, at = find(keys, unpack_sorted(packed))
-            answer = np.zeros(len(found), np.uint64)
-            answer[found] = counts[at]
-            answers.append(pack(answer))
-        return grams.select(["block", "shard"]).append_column("counts", pa.array(answers, pa.binary()))
-
-    grams = docs.frame.drop("doc_ids").mapInArrow(explode, "block BIGINT, shard INT, keys BINARY")
-    lanes = 1 + docs.blocks // _BLOCKS_PER_LANE
-    joined = join_shards(grams, table, lanes, look_up, "block BIGINT, shard INT, counts BINARY")
-    return joined.withColumn("length", F.lit(length))
+        return CountTables([table(length) for length in range(1, order + 1)], corpus.tokens, for_own_corpus)
 
 
 def _in_other_documents(counts: np.ndarray, gram: np.ndarray, document: np.ndarray) -> np.ndarray:
@@ -174,29 +127,25 @@ def score_blocks(docs: WordBlocks, model: CountTables, alpha: float = 0.4) -> Da
     token too, so a null or empty text has a finite score. Repeated rows and null ids each get their row.
     In its own corpus a row is scored by the counts of all other rows, so that no text is evidence for itself.
     """
-    order, shards, tokens, is_own = len(model.tables), model.shards, model.tokens, model.for_own_corpus
+    order, tokens, is_own = len(model.tables), model.tokens, model.for_own_corpus
 
-    def add_up(block: pa.Table, found: pa.Table) -> pa.Table:
+    def add_up(block: pa.RecordBatch) -> pa.RecordBatch:
         grams, place, offsets = _block_ngrams(block, order)
-        answers = found.sort_by("shard").to_pylist()
         document = owners(offsets)
         shorter = np.maximum(tokens - is_own * (np.diff(offsets) - 1), 1)[document]
         share, matched = 1 / shorter, np.ones(len(place), np.int64)
         for length, keys in enumerate(grams, 1):
             exists = place >= length - 1
-            distinct = [unpack(answer["counts"]) for answer in answers if answer["length"] == length]
-            counts = np.zeros(len(place))
-            if distinct:
-                gram = np.unique(keys[exists], return_inverse=True)[1]
-                counts[exists] = np.concatenate(distinct)[gram]
-                if is_own:
-                    counts[exists] = _in_other_documents(counts[exists], gram, document[exists])
+            counts, gram = np.zeros(len(place)), np.unique(keys[exists], return_inverse=True)[1]
+            counts[exists] = found_counts(block, length - 1)[gram]
+            if is_own:
+                counts[exists] = _in_other_documents(counts[exists], gram, document[exists])
             seen = np.flatnonzero(counts)
             share[seen], matched[seen] = counts[seen] / shorter[seen - 1], length
             shorter = counts
         backoffs = np.minimum(place + 1, order) - matched
         scores = np.where(place > 0, np.log10(share) + backoffs * math.log10(alpha), 0)
-        return pa.table(
+        return pa.record_batch(
             {
                 "doc_id": block["doc_ids"][0].values,
                 "n_words": np.diff(offsets) - 2,
@@ -205,12 +154,17 @@ def score_blocks(docs: WordBlocks, model: CountTables, alpha: float = 0.4) -> Da
             }
         )
 
-    with shuffles_released(docs.frame.sparkSession):
-        found = [save(_joined_counts(docs, table, shards, length)) for length, table in enumerate(model.tables, 1)]
-    counts = reduce(lambda first, second: first.union(second), found)
-    by_block = docs.frame.groupBy("block").cogroup(counts.groupBy("block"))
-    return by_block.applyInArrow(add_up, _SCORE_SCHEMA).withColumn(
-        "log10_per_token", F.expr("log10_score / (n_words + 1)")
+    spark, words = docs.frame.sparkSession, docs.frame.drop("doc_ids")
+    load = shards_for(spark, docs.tokens)
+    with shuffles_released(spark):
+        answers = [
+            save(join_counts(words, partial(_exploded, length), table, load))
+            for length, table in enumerate(model.tables, 1)
+        ]
+    return (
+        with_counts(docs.frame, answers, load)
+        .mapInArrow(lambda batches: map(add_up, single_rows(batches)), _SCORE_SCHEMA)
+        .withColumn("log10_per_token", F.expr("log10_score / (n_words + 1)"))
     )
 
 

@@ -10,7 +10,6 @@ and no link is lost.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,6 +32,7 @@ from treeferry.llm.arrays import (
     text_slices,
 )
 from treeferry.llm.components import least_connected
+from treeferry.llm.count_tables import shards_for
 from treeferry.llm.frames import (
     beside_texts,
     document_texts,
@@ -42,7 +42,6 @@ from treeferry.llm.frames import (
     text_key,
     without_documents,
 )
-from treeferry.llm.ngrams import KEYS_PER_SHARD
 from treeferry.llm.rarity import MAX_SHARED_SHINGLES, rarity_for, with_rarity
 from treeferry.llm.unshared import unshared_weights
 from treeferry.operators.skew import with_group_facts
@@ -154,8 +153,7 @@ def _within_reach(crowded: DataFrame, texts: DataFrame, rarity: Broadcast, simil
     times the other, or than the lightest in the bucket.
     """
     members = save_measured(crowded.select(*_TEXT, "shingles").distinct())
-    total = members.frame.agg(F.sum("shingles")).first()[0]
-    shards = max(shuffle_partitions(texts.sparkSession), math.ceil(total / KEYS_PER_SHARD))
+    shards = shards_for(texts.sparkSession, members.frame.agg(F.sum("shingles")).first()[0])
     own_texts = save(join_documents(texts, members, "left_semi").select("doc_id", text_key(), "text", "common"))
     unshared = unshared_weights(own_texts, rarity, similarity.width, shards)
     lightest = save_measured(crowded.groupBy("bucket").agg(F.min("weight").alias("lightest")))

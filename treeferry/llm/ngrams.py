@@ -1,9 +1,4 @@
-"""N-grams as 64-bit hashes, and tables of them partitioned by hash.
-
-A row per n-gram would shuffle many times the corpus. Here a block of documents is first reduced to its
-distinct hashes, and a row holds all of them that fall into one shard, a range of the hash space, sorted
-and gap-coded. Frequent n-grams thus count once per block and make no hot key.
-"""
+"""N-grams as 64-bit hashes, and their division into shards, which are ranges of the hash space."""
 
 from __future__ import annotations
 
@@ -14,15 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treeferry.llm.arrays import GOLDEN, mix, pack, pack_sorted, places, run_starts, unpack, unpack_sorted
+from treeferry.llm.arrays import GOLDEN, mix, places, run_starts
 
 # Stand-ins for the hashes of the words that begin and end every document.
 BEGIN, END = mix(np.array([1, 2], np.uint64))
 
-# A task holds one shard's keys at a time.
-KEYS_PER_SHARD = 2_000_000
-COUNTS_SCHEMA = "shard INT, keys BINARY, counts BINARY"
-
 
 def ngram_hashes(words: np.ndarray, offsets: np.ndarray, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """Pad each document's word hashes with ``BEGIN`` and ``END``, and hash its n-grams of 1 to ``order`` words.
@@ -54,41 +45,6 @@ def binary_rows(rows: list[tuple], **types: pa.DataType) -> pa.RecordBatch:
     return pa.record_batch([pa.array(column, kind) for column, kind in zip(columns, types.values())], list(types))
 
 
-def _count_rows(rows: list[tuple]) -> pa.RecordBatch:
-    return binary_rows(rows, shard=pa.int32(), keys=pa.binary(), counts=pa.binary())
-
-
-def partial_counts(keys: np.ndarray, shards: int) -> pa.RecordBatch:
-    """How often each of a block's ``keys`` occurs, as one row of ``COUNTS_SCHEMA`` per shard."""
-    keys = np.sort(keys)
-    starts = run_starts(keys)
-    keys, counts = keys[starts], np.diff(starts, append=len(keys))
-    return _count_rows([(shard, pack_sorted(keys[run]), pack(counts[run])) for shard, run in shard_runs(keys, shards)])
-
-
-def unpack_counts(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and counts of some rows of ``COUNTS_SCHEMA``, one row after another."""
-    empty = np.zeros(0, np.uint64)
-    keys = np.concatenate([empty, *map(unpack_sorted, rows["keys"].to_pylist())])
-    return keys, np.concatenate([empty, *map(unpack, rows["counts"].to_pylist())])
-
-
-def total_counts(partial: DataFrame, min_count: int) -> DataFrame:
-    """Sum partial counts into one row per shard, without the keys seen fewer than ``min_count`` times."""
-
-    def add_up(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = counts = np.zeros(0, np.uint64)
-        for batch in batches:
-            keys, counts = (np.concatenate(both) for both in zip((keys, counts), unpack_counts(batch)))
-            by_key = np.argsort(keys)
-            starts = run_starts(keys[by_key])
-            keys, counts = keys[by_key[starts]], np.add.reduceat(counts[by_key], starts)
-        enough = counts >= min_count
-        yield _count_rows([(shard[0].as_py(), pack_sorted(keys[enough]), pack(counts[enough]))])
-
-    return partial.groupBy("shard").applyInArrow(add_up, COUNTS_SCHEMA)
-
-
 def join_shards(
     grams: DataFrame, table: DataFrame, lanes: int, join: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:

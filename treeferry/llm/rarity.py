@@ -13,17 +13,15 @@ from pyspark.sql import functions as F
 
 from treeferry.llm import weighted_minhash as minhash
 from treeferry.llm.arrays import text_slices
+from treeferry.llm.count_tables import Batches, count_keys, hash_cuts, shards_for, unpack_counts
 from treeferry.llm.frames import bound_arrow_batches, save_measured, text_key
-from treeferry.llm.ngrams import COUNTS_SCHEMA, KEYS_PER_SHARD, partial_counts, total_counts, unpack_counts
-from treeferry.storage import save, shuffle_partitions
+from treeferry.storage import save
 
 # A table of common shingles within this bound, 64 MB, goes to every task.
 MAX_SHARED_SHINGLES = 4_000_000
 
 _WEIGHT_SCHEMA = "key BIGINT, weight DOUBLE"
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def _sorted_weights(keys: pa.Array, weights: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     distinct, first = np.unique(keys.to_numpy().view(np.uint64), return_index=True)
@@ -40,10 +38,9 @@ def with_rarity(texts: DataFrame, width: int, rare_share: float, max_shared: int
     bound_arrow_batches(spark)
     documents, most_words = texts.selectExpr("count(*)", "coalesce(sum((octet_length(text) + 1) DIV 2), 0)").first()
     floor = max(rare_share * documents, 1)
-    shards = max(shuffle_partitions(spark), math.ceil(most_words / KEYS_PER_SHARD / 2))
 
-    def count(batches: Batches) -> Batches:
-        return (partial_counts(minhash.shingle(rows["text"], width).key, shards) for rows in text_slices(batches))
+    def shingles(batches: Batches) -> Iterator[np.ndarray]:
+        return (minhash.shingle(rows["text"], width).key for rows in text_slices(batches))
 
     def weigh(batches: Batches) -> Batches:
         for keys, counts in map(unpack_counts, batches):
@@ -54,8 +51,9 @@ def with_rarity(texts: DataFrame, width: int, rare_share: float, max_shared: int
             holders, keys, _ = minhash.shingle(rows["text"], width)
             yield pa.record_batch({"text_key": rows["text_key"].take(holders), "key": keys.view(np.int64)})
 
-    counted = save(total_counts(texts.select("text").mapInArrow(count, COUNTS_SCHEMA), math.floor(floor) + 1))
-    common = save_measured(counted.mapInArrow(weigh, _WEIGHT_SCHEMA))
+    cuts = hash_cuts(shards_for(spark, most_words / 2))
+    counted = count_keys(texts.select("text"), shingles, cuts, min_count=math.floor(floor) + 1)
+    common = save_measured(counted.shards.mapInArrow(weigh, _WEIGHT_SCHEMA))
     if common.rows <= max_shared:
         shared = common.frame.toArrow()
         weighed = texts.withColumn("common", F.lit(None).cast(f"ARRAY<STRUCT<{_WEIGHT_SCHEMA}>>"))

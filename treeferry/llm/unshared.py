@@ -2,75 +2,61 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql import functions as F
 
 from treeferry.llm import weighted_minhash as minhash
-from treeferry.llm.arrays import offsets_of, pack, pack_sorted, run_starts, text_slices, unpack, unpack_sorted
-from treeferry.llm.ngrams import binary_rows, shard_runs
+from treeferry.llm.arrays import as_lists, pack, pack_sorted, text_slices, unpack, unpack_sorted
+from treeferry.llm.count_tables import (
+    Batches,
+    count_keys,
+    found_counts,
+    hash_cuts,
+    join_counts,
+    single_rows,
+    with_counts,
+)
 from treeferry.llm.rarity import rarity_for
+from treeferry.storage import save
 
 # Weights travel as whole numbers of this unit, rounded down, so the result never overstates.
 _UNIT = 1 / 64
-_POSTINGS = {
-    "block": pa.int64(),
-    "shard": pa.int32(),
-    "keys": pa.binary(),
-    "holders": pa.binary(),
-    "weights": pa.binary(),
-    "texts": pa.list_(pa.struct({"doc_id": pa.int64(), "text_key": pa.int64()})),
-}
-_SUMS = "block BIGINT, texts ARRAY<STRUCT<doc_id BIGINT, text_key BIGINT>>, sums BINARY"
+_TEXT = ("doc_id", "text_key")
+_BLOCK_SCHEMA = "doc_id ARRAY<BIGINT>, text_key ARRAY<BIGINT>, keys BINARY, holders BINARY, weights BINARY"
 
 
-def _postings(block: int, rows: pa.RecordBatch, rarity: minhash.Rarity, width: int, shards: int) -> pa.RecordBatch:
-    """Per shard, a block's distinct shingles with one holder each; those that it has twice weigh nothing."""
+def _block(rows: pa.RecordBatch, rarity: minhash.Rarity, width: int) -> pa.RecordBatch:
+    """Some texts' distinct shingles with one holder each; those that two of the texts have weigh nothing."""
     shingles = minhash.shingle(rows["text"], width)
     keys, first, holders = np.unique(shingles.key, return_index=True, return_counts=True)
     weights = (holders == 1) * minhash.term_weight(shingles.times[first]) * rarity.of(keys) // _UNIT
-    packed = [
-        (block, shard, pack_sorted(keys[run]), pack(shingles.text[first[run]]), pack(weights[run]), None)
-        for shard, run in shard_runs(keys, shards)
-    ]
-    nothing = pack(np.zeros(0))
-    names = rows.select(["doc_id", "text_key"]).to_pylist()
-    return binary_rows([*packed, (block, -1, nothing, nothing, nothing, names)], **_POSTINGS)
+    packed = {"keys": [pack_sorted(keys)], "holders": [pack(shingles.text[first])], "weights": [pack(weights)]}
+    return pa.record_batch({name: as_lists(rows[name], np.array([0, len(rows)])) for name in _TEXT} | packed)
 
 
-def _shard_sums(postings: pa.Table) -> pa.Table:
-    keys = [unpack_sorted(packed) for packed in postings["keys"].to_pylist()]
-    ends, keys = offsets_of([len(own) for own in keys]), np.concatenate(keys)
-    by_key, alone = np.argsort(keys), np.zeros(len(keys), bool)
-    starts = run_starts(keys[by_key])
-    alone[by_key[starts]] = np.diff(starts, append=len(keys)) == 1
-    sums = [
-        pack(np.bincount(unpack(row["holders"]).view(np.int64), unpack(row["weights"]) * alone[start:stop]))
-        for row, start, stop in zip(postings.select(["holders", "weights"]).to_pylist(), ends, ends[1:])
-    ]
-    return postings.select(["block", "texts"]).append_column("sums", pa.array(sums, pa.binary()))
+def _keys(block: pa.RecordBatch) -> np.ndarray:
+    return unpack_sorted(block["keys"][0].as_py())
 
 
-def _text_sums(parts: pa.Table) -> pa.Table:
-    texts = pa.Table.from_struct_array(parts["texts"].drop_null()[0].values)
-    totals = np.zeros(len(texts))
-    for sums in map(unpack, parts["sums"].to_pylist()):
-        totals[: len(sums)] += sums
-    return texts.append_column("unshared", pa.array(totals * _UNIT))
+def _text_sums(batches: Batches) -> Batches:
+    for block in single_rows(batches):
+        texts = {name: block[name].flatten() for name in _TEXT}
+        holders, weights = (unpack(block[name][0].as_py()) for name in ("holders", "weights"))
+        sums = np.bincount(holders.view(np.int64), weights * (found_counts(block) == 0), len(texts["doc_id"]))
+        yield pa.record_batch(texts | {"unshared": sums * _UNIT})
 
 
 def unshared_weights(texts: DataFrame, rarity: Broadcast, width: int, shards: int) -> DataFrame:
-    """``doc_id``, ``text_key`` and the ``unshared`` weight for each row of a saved table of distinct texts."""
+    """``doc_id``, ``text_key`` and the ``unshared`` weight for each row of a table of distinct texts."""
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, rows in enumerate(text_slices(batches)):
-            block = TaskContext.get().partitionId() << 32 | number
-            yield _postings(block, rows, rarity_for(rarity, rows["common"]), width, shards)
+    def cut(batches: Batches) -> Batches:
+        return (_block(rows, rarity_for(rarity, rows["common"]), width) for rows in text_slices(batches))
 
-    postings = texts.mapInArrow(explode, from_arrow_schema(pa.schema(_POSTINGS)))
-    sums = postings.groupBy("shard").applyInArrow(_shard_sums, _SUMS)
-    return sums.groupBy("block").applyInArrow(_text_sums, "doc_id BIGINT, text_key BIGINT, unshared DOUBLE")
+    blocks = save(texts.mapInArrow(cut, _BLOCK_SCHEMA).withColumn("block", F.monotonically_increasing_id()))
+    keys = blocks.select("block", "keys")
+    shared = count_keys(keys, lambda batches: map(_keys, single_rows(batches)), hash_cuts(shards), min_count=2)
+    counted = with_counts(blocks.drop("keys"), [join_counts(keys, _keys, shared, shards)], shards)
+    return counted.mapInArrow(_text_sums, "doc_id BIGINT, text_key BIGINT, unshared DOUBLE")
