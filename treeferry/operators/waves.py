@@ -11,9 +11,10 @@ from __future__ import annotations
 import threading
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor, as_completed
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from operator import itemgetter
+from queue import SimpleQueue
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ from treeferry.storage import Measured, new_folder, save
 # A task holds a share of its wave, plus at most the rest of one load, which holds the rest of one row.
 _SHARES_PER_TASK = 3
 LANES_PER_UNCAPPED_TASK = 4
+_THREADS_PER_TASK = 32
+# How many results a task's lanes may hold between them, besides one each, before they wait for their reader.
+RESULTS_AHEAD = 128
 
 _LOAD = ["turn", "lane", "job_id"]
 
@@ -90,27 +94,44 @@ def cut_waves(work: Measured, order: Sequence[str], task_cost: int, max_tasks: i
     return Waves(rows, dict(rows.groupBy("wave").agg(F.max("task") + 1).collect()))
 
 
+def lane_threads(max_tasks: int | None) -> int:
+    """How many lanes a task serves at once. A cap on tasks is meant as a cap on requests, so then it is one."""
+    return 1 if max_tasks else _THREADS_PER_TASK
+
+
 def run_lanes(
     rows: Iterable[Record], threads: int, serve: Callable[[list[Record]], Iterator[Record]]
 ) -> Iterator[Record]:
     """Within a task, let a thread ``serve`` each lane's rows in order. A slow job holds up no lane but its own.
 
-    If one lane raises, the others stop after their current row.
+    Results are passed on as they come, so a lane may have any number of them. If one lane raises, or the results
+    are no longer read, the others stop after their current one.
     """
-    lanes, is_dying = defaultdict(list), threading.Event()
+    lanes = defaultdict(list)
     for row in rows:
         lanes[row["job_id"], row["lane"]].append(row)
+    arrivals, room, is_dying = SimpleQueue(), threading.Semaphore(threads + RESULTS_AHEAD), threading.Event()
 
-    def work_through(lane: list[Record]) -> list[Record]:
-        served, results = serve(sorted(lane, key=itemgetter("place"))), []
+    def work_through(lane: list[Record]) -> None:
+        served = serve(sorted(lane, key=itemgetter("place")))
         try:
-            while not is_dying.is_set() and (result := next(served, None)) is not None:
-                results.append(result)
+            while room.acquire() and not is_dying.is_set() and (result := next(served, None)) is not None:
+                arrivals.put(result)
         except BaseException:
             is_dying.set()
             raise
-        return results
+        finally:
+            room.release()
 
     with ThreadPoolExecutor(threads) as pool:
-        for lane in as_completed([pool.submit(work_through, lanes[key]) for key in sorted(lanes, key=itemgetter(1))]):
-            yield from lane.result()
+        try:
+            for key in sorted(lanes, key=itemgetter(1)):
+                pool.submit(work_through, lanes[key]).add_done_callback(arrivals.put)
+            for _ in lanes:
+                while not isinstance(arrival := arrivals.get(), Future):
+                    yield arrival
+                    room.release()
+                arrival.result()
+        finally:
+            is_dying.set()
+            room.release(threads)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeferry.operators.changes import mark_unchanged
+from treeferry.operators.crawl import LISTING_OPTIONS, crawl_jobs, recorded_pages
 from treeferry.operators.early_stop import limited_manifest
 from treeferry.operators.events import EVENT_FIELDS, completion_lines, decode_lines, discovery_lines, file_lines
 from treeferry.operators.manifest import job_manifest
@@ -34,10 +35,11 @@ from treeferry.operators.transfer import (
 )
 from treeferry.operators.tree import start_at
 from treeferry.options import SyncOptions
+from treeferry.reports.requests import trace_requests
 from treeferry.sinks.base import Destination
 from treeferry.sinks.receipts import BEGUN, read_receipts
 from treeferry.sinks.versioned import BatchLog
-from treeferry.sources.base import Source
+from treeferry.sources.base import PAGE_SCHEMA, Source
 from treeferry.storage import checkpoint_measured, save
 
 logger = logging.getLogger(__name__)
@@ -59,6 +61,7 @@ class Workspace:
         self.state = state_table(spark, f"{path}/state", initial_state, shared)
         self.journal = Journal(spark, path)
         self.audit = BatchLog(spark, f"{path}/audit", "line STRING", "text")
+        self.pages = BatchLog(spark, f"{path}/pages", PAGE_SCHEMA)
 
     def results(self, run: str) -> DataFrame:
         """The saved result of each file of a run."""
@@ -67,6 +70,10 @@ class Workspace:
             raise FileNotFoundError(f"run {run} has no saved results under {self.path}")
         return run_results(plans.read([plans.find(run)]), outcomes.read([transferred]))
 
+    def requests(self, run: str) -> DataFrame:
+        """Each copy of a run with its times and, if the run was ``traced``, each listing page too."""
+        return trace_requests(recorded_pages(self.pages, run), self.results(run))
+
     def audit_events(self, run: str | None = None) -> DataFrame:
         """The typed events of one run, or of all, each with its ``run``, ``job_id`` and the file's ``listed_as`` path.
 
@@ -165,9 +172,23 @@ def _listed_and_compared(options: SyncOptions, source: Source, workspace: Worksp
     return compared_manifest(source.links(starts), options, state)
 
 
-def plan_job(options: SyncOptions, source: Source, destination: Destination, workspace: Workspace) -> DataFrame:
-    """One ``action`` per selected file. A skip that is switched off costs no join and no probe."""
-    manifest = _listed_and_compared(options, source, workspace)
+def _traced_and_compared(options: SyncOptions, source: Source, workspace: Workspace, run: str) -> DataFrame:
+    settings = {name: F.lit(getattr(options, name)) for name in LISTING_OPTIONS if name != "job_id"}
+    links = crawl_jobs(source, single_job(workspace.spark, options).withColumns(settings), workspace.pages, run)
+    return compared_manifest(links, options, workspace.state.read() if options.skip_if_unchanged else None)
+
+
+def plan_job(
+    options: SyncOptions, source: Source, destination: Destination, workspace: Workspace, traced_as: str | None = None
+) -> DataFrame:
+    """One ``action`` per selected file. A skip that is switched off costs no join and no probe.
+
+    ``traced_as`` names the run under which the workspace is to keep the listing's pages.
+    """
+    if traced_as is None:
+        manifest = _listed_and_compared(options, source, workspace)
+    else:
+        manifest = _traced_and_compared(options, source, workspace, traced_as)
     return plan_actions(manifest, destination if options.keep_existing else None)
 
 
@@ -206,24 +227,31 @@ def run_plan(
 
 
 def run_sync(
-    options: SyncOptions, source: Source, destination: Destination, workspace: Workspace, run: str | None = None
+    options: SyncOptions,
+    source: Source,
+    destination: Destination,
+    workspace: Workspace,
+    run: str | None = None,
+    traced: bool = False,
 ) -> SyncReport:
     """Copy the files that ``options`` selects and that aren't skipped.
 
     Pass the name of an interrupted ``run`` to finish it: its saved plan is used, and objects that it
     has receipts for are recorded without being copied again, as are the stored parts of large files.
-    A dry run reads no body and writes to neither the destination nor the workspace.
+    A ``traced`` run keeps every listing page for :meth:`Workspace.requests`, and can be resumed in the middle
+    of its listing too; it lists all folders, whatever ``max_files``.
+    A dry run reads no body and writes to neither the destination nor the workspace, so it is never traced.
 
     Raises :class:`SyncFailed` if a file fails under ``stop_on_error``.
     """
-    job_ids = single_job(workspace.spark, options)
+    run, job_ids = run or new_run_name(), single_job(workspace.spark, options)
 
     def make_plan() -> DataFrame:
-        return plan_job(options, source, destination, workspace)
+        return plan_job(options, source, destination, workspace, run if traced and not options.dry_run else None)
 
     if not options.dry_run:
         return run_plan(make_plan, job_ids, source, destination, workspace, run, options.stop_on_error)
-    report = SyncReport(run or new_run_name(), planned_results(save(make_plan())), job_ids)
+    report = SyncReport(run, planned_results(save(make_plan())), job_ids)
     _log_counts(report)
     if options.stop_on_error and report.failures:
         raise SyncFailed(report)

@@ -126,11 +126,13 @@ CHECKED_JOBS = """checked_jobs AS (
 JOBS = f"{CHECKED_JOBS}, jobs AS (SELECT * FROM checked_jobs WHERE problems = '')"
 
 SELECTED = f"""{JOBS}, {listed_from("SELECT DISTINCT folder_id FROM jobs")},
-    selected AS (
+    matching AS (
         SELECT j.*, l.file_id, l.path, l.depth, l.modified_time, l.size,
                {file_key("normal_prefix", "path", "preserve_path")} AS dest_key
         FROM jobs j JOIN listed l ON l.start_id = j.folder_id
-        WHERE NOT is_folder AND (is_recursive OR depth = 1) AND {selects("l.name", "include_globs", "exclude_globs")}
+        WHERE NOT is_folder AND (is_recursive OR depth = 1) AND {selects("l.name", "include_globs", "exclude_globs")}),
+    selected AS (
+        SELECT * FROM matching
         QUALIFY max_files IS NULL
              OR row_number() OVER (PARTITION BY job_id ORDER BY depth, path, file_id) <= max_files)"""
 

@@ -15,9 +15,10 @@ from treeferry.operators.state import label_changes
 from treeferry.operators.tree import live_files
 from treeferry.options import SyncOptions
 from treeferry.plans import repairs, upkeep
-from treeferry.plans.fleet import run_fleet
+from treeferry.plans.fleet import rehearse_fleet, run_fleet
 from treeferry.plans.sync import SyncFailed, SyncReport, Workspace, new_run_name, plan_job, run_sync
 from treeferry.queries.dataset import MAIN_SYNC, Dataset
+from treeferry.reports.requests import summarise_load
 from treeferry.sinks.base import Destination, Transfer
 from treeferry.sources.table_source import TableSource
 from treeferry.storage import save
@@ -172,6 +173,18 @@ def fleet_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.results.select("job_id", "file_id", "path", "bucket", "dest_key", "status")
 
 
+def request_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse every job's first load, object by object, and return each listing page and copy with its times."""
+    data = Dataset(spark, data_dir)
+    store = data.folder_store(empty=True)
+    return rehearse_fleet(data["sync_configs"], data.source(), store, f"{data.output}/workspace")
+
+
+def request_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse every job's first load, and tell how many requests it makes and how many were open at once."""
+    return summarise_load(request_trace(spark, data_dir))
+
+
 def restore_missing_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy again the main sync's objects that have vanished, and describe them as read back."""
     data = Dataset(spark, data_dir)

@@ -163,6 +163,26 @@ FLEET_SYNC = statement(
         WHERE NOT EXISTS (SELECT 1 FROM documents d WHERE d.state_path = f.state_path AND document IS NULL)""",
 )
 
+# The rows of request_trace without their times, which differ from run to run.
+REHEARSED_REQUESTS = statement(
+    SELECTED,
+    """opened AS (
+        SELECT job_id, page_size, folder_id AS target FROM jobs
+        UNION
+        SELECT job_id, page_size, file_id FROM jobs JOIN listed ON start_id = folder_id
+        WHERE is_recursive AND is_folder)""",
+    """paged AS (
+        SELECT *, unnest(range(0, greatest(children, 1), page_size)) AS skipped
+        FROM (SELECT *, (SELECT count(*) FROM links WHERE parent_id = target) AS children FROM opened))""",
+    """SELECT job_id, 'list' AS kind, target, CAST(skipped // page_size + 1 AS INT) AS page_no,
+              least(page_size, children - skipped) AS amount
+       FROM paged
+       UNION ALL
+       SELECT job_id, 'copy', dest_key, 0, octet_length(content) FROM matching LEFT JOIN file_bodies USING (file_id)
+       QUALIFY row_number() OVER (PARTITION BY job_id, dest_key ORDER BY depth, path, file_id)
+               = if(keep_existing, 1, count(*) OVER (PARTITION BY job_id, dest_key))""",
+)
+
 RESTORE_MISSING_OBJECTS = statement(
     MAIN_OBJECTS,
     f"""missing AS (

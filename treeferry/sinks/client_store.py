@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from treeferry.functions.items import LISTING_ORDER
 from treeferry.operators.manifest import with_provenance
 from treeferry.operators.tasks import Record, extended, map_records, unset_columns
-from treeferry.operators.waves import LANES_PER_UNCAPPED_TASK, cut_waves, run_lanes
+from treeferry.operators.waves import LANES_PER_UNCAPPED_TASK, cut_waves, lane_threads, run_lanes
 from treeferry.options import DEFAULTS
 from treeferry.sinks.base import OUTCOME_COLUMNS, OUTCOME_SCHEMA, PROBE_SCHEMA, Transfer, probe_inventory
 from treeferry.sinks.client import ObjectClient, ObjectInfo, PartLimits, Write
@@ -30,7 +30,6 @@ KEYS_PER_TASK = 60_000
 # What a request costs a task apart from its bytes. This bounds a task's rows however small the files are.
 REQUEST_BYTES = 8 << 10
 
-_THREADS_PER_TASK = 32
 _MOST_ROWS_PER_TASK = 50_000
 
 
@@ -83,7 +82,7 @@ class ClientStore:
         defaults = {name: F.lit(DEFAULTS[name]) for name in ("job_id", "concurrency") if name not in keys.columns}
         work = self.costed(rows["open"], "1L", listed_as=F.expr(self.listed_order), **defaults)
         waves = cut_waves(work, ["bucket", "listed_as"], KEYS_PER_TASK, self.max_tasks)
-        ask = partial(run_lanes, threads=_threads(self.max_tasks), serve=partial(probe_lane, self.connect))
+        ask = partial(run_lanes, threads=lane_threads(self.max_tasks), serve=partial(probe_lane, self.connect))
         return waves.run(ask, extended(keys.schema, PROBE_SCHEMA)).union(rows["answered"].frame)
 
     def store(self, attempts: DataFrame, source: Source, transfer: Transfer) -> DataFrame:
@@ -132,10 +131,6 @@ class ClientStore:
             client.abort(write, upload)
 
 
-def _threads(max_tasks: int | None) -> int:
-    return 1 if max_tasks else _THREADS_PER_TASK
-
-
 class _Copy:
     """One attempt at the ``pending`` files of a transfer: open the large ones' uploads, copy, and complete those."""
 
@@ -149,7 +144,7 @@ class _Copy:
             transfer.run,
             f"{qualified(spark, transfer.receipts)}/attempt-{uuid.uuid4().hex}",
             f"{qualified(spark, new_folder(spark, 'transfer'))}/stopped" if transfer.stop_on_error else None,
-            _threads(self.max_tasks),
+            lane_threads(self.max_tasks),
             store.task_bytes or source.task_bytes,
         )
         self.request_bytes = max(REQUEST_BYTES, self.task.task_bytes // _MOST_ROWS_PER_TASK)

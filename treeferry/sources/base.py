@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
+from datetime import datetime, timezone
+from itertools import count
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -13,6 +15,21 @@ NO_BODY = "the source has no content for this file"
 
 BODY_SCHEMA = "file_id STRING, part INT, content BINARY, body_bytes BIGINT, body_md5 STRING, fetch_error STRING"
 
+PAGE_ENTRIES = "ARRAY<STRUCT<file_id STRING, name STRING, mime_type STRING, modified_time STRING, size BIGINT>>"
+_PAGE_REQUEST = "job_id BIGINT, folder_id STRING, page_no INT, started_at TIMESTAMP, finished_at TIMESTAMP"
+PAGE_SCHEMA = f"{_PAGE_REQUEST}, entries {PAGE_ENTRIES}"
+RAW_PAGE_SCHEMA = f"{_PAGE_REQUEST}, entries STRING"
+
+
+def timed_pages(job_id: int, folder_id: str, pages: Iterator[str]) -> Iterator[dict[str, object]]:
+    """Fetch a folder's pages, each a JSON array, as rows of ``RAW_PAGE_SCHEMA``. No page at all is one empty page."""
+    for page_no in count(1):
+        started_at, entries = datetime.now(timezone.utc), next(pages, None)
+        if entries is None and page_no > 1:
+            return
+        request = {"job_id": job_id, "folder_id": folder_id, "page_no": page_no, "started_at": started_at}
+        yield request | {"finished_at": datetime.now(timezone.utc), "entries": entries or "[]"}
+
 
 class BodyReader(Protocol):
     def read(self, piece: Mapping[str, object]) -> Iterator[bytes]:
@@ -45,6 +62,12 @@ class Source(Protocol):
     def list_folders(self, folders: DataFrame, concurrency: int | None = None) -> DataFrame:
         """Only the links that leave each distinct ``folder_id``, which may come with a ``page_size``."""
 
+    def pages(self, folders: Measured) -> DataFrame:
+        """List each ``folder_id`` for its ``job_id``, by that job's ``page_size`` and within its ``concurrency``.
+
+        Returns rows of ``PAGE_SCHEMA``. A folder's pages are fetched in order, and an empty folder has one.
+        """
+
     def sized(self, files: DataFrame) -> DataFrame:
         """Add ``body_bytes``, each file's length as well as it is known without a request; null if not at all."""
 

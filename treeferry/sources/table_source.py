@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from dataclasses import replace
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treeferry.operators.key_filter import prefilter
+from treeferry.operators.skew import prefix_sums
+from treeferry.operators.tasks import Record, map_records
 from treeferry.operators.tree import ITEM_COLUMNS, catalog_links
-from treeferry.sources.base import NO_BODY
-from treeferry.storage import Measured, measure
+from treeferry.sources.base import NO_BODY, PAGE_ENTRIES, RAW_PAGE_SCHEMA, timed_pages
+from treeferry.storage import Measured, checkpoint_measured, measure
 
 
 class _StagedReader:
@@ -25,6 +30,11 @@ class _StagedReader:
         return True
 
 
+def _read_pages(pages: Iterator[Record]) -> Iterator[Record]:
+    for folder, own in groupby(pages, itemgetter("job_id", "folder_id")):
+        yield from timed_pages(*folder, map(itemgetter("entries"), own))
+
+
 class TableSource:
     """``catalog`` has one row per item with its ``parents``; ``contents`` has (file_id, content).
 
@@ -48,6 +58,21 @@ class TableSource:
     def list_folders(self, folders: DataFrame, concurrency: int | None = None) -> DataFrame:
         return self.links(folders).join(folders.selectExpr("folder_id AS parent_id"), "parent_id", "left_semi")
 
+    def pages(self, folders: Measured) -> DataFrame:
+        """Pages are cut across the cluster, in the order of the ids. Their times are those of reading them in turn."""
+        children, cut_by = checkpoint_measured(self.list_folders(folders.lookup_side())), ["folder_id", "page_size"]
+        sizes = replace(folders, frame=folders.frame.select(*cut_by).distinct())
+        cut = (
+            prefix_sums(children, ["file_id"], "1L", ["parent_id"])
+            .withColumnRenamed("parent_id", "folder_id")
+            .join(sizes.lookup_side(), "folder_id")
+            .groupBy(*cut_by, F.expr("before DIV page_size").alias("place"))
+            .agg(F.to_json(F.sort_array(F.collect_list(F.struct("file_id", *ITEM_COLUMNS)))).alias("entries"))
+        )
+        wanted = folders.frame.join(cut, cut_by, "left").repartition("job_id", "folder_id")
+        pages = map_records(wanted.sortWithinPartitions("job_id", "folder_id", "place"), _read_pages, RAW_PAGE_SCHEMA)
+        return pages.withColumn("entries", F.from_json("entries", PAGE_ENTRIES))
+
     def sized(self, files: DataFrame) -> DataFrame:
         lengths = self._contents().selectExpr("file_id", "CAST(octet_length(content) AS BIGINT) AS body_bytes")
         return files.join(lengths, "file_id", "left")
