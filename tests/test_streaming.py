@@ -79,6 +79,7 @@ def test_operator_state_goes_to_rocksdb_without_changing_the_session(spark, data
 def test_sync_with_scans_mostly_in_order_and_a_crash_before_the_results(spark, datasets, tmp_path, monkeypatch):
     data = Dataset(spark, datasets["awkward"])
     job = _watch_sync(data, str(tmp_path))
+    job.history.bucket_bytes = 2000
     rows = job.transform(data["listing_scans"]).selectExpr("*", "day(scanned_at) AS day", "hash(*) % 4 = 0 AS late")
     rows = rows.selectExpr("*", "CASE WHEN day > 25 THEN 0 WHEN day < 4 THEN int(late) + 1 ELSE 2 - int(late) END part")
     batches = [rows.where(f"part = {part}").drop("day", "late", "part") for part in range(3)]
@@ -93,6 +94,30 @@ def test_sync_with_scans_mostly_in_order_and_a_crash_before_the_results(spark, d
     for number in (1, 2):
         job.publish(batches[number], f"batch-{number}")
     assert_same_rows(job.result().toArrow(), run_sql(streams_sql.STREAMING_SYNC, datasets["awkward"]))
+    assert any(batch.facts.get("buckets") for batch in job.history.batches())
+
+
+def test_a_late_row_revises_its_file_without_opening_the_history_of_the_others(spark, tmp_path):
+    source = TableSource(None, frame(spark, "file_bodies", [(f"f{n}", b"body") for n in range(200)]))
+    job = StreamingSync(spark, str(tmp_path), WATCH_SYNC, source, TableStore(spark, str(tmp_path / "objects")))
+    job.history.bucket_bytes = 4000
+
+    def scan(day: int, files: int):
+        seen = [dict(file_id=f"f{n}", folder_id="d", name=f"n{n}", scanned_at=utc(2025, 3, day)) for n in range(files)]
+        return job.transform(frame(spark, "listing_scans", seen))
+
+    job.publish(scan(2, 200), "batch-0")
+    stored = {file: file.read_bytes() for file in (tmp_path / "results").rglob("*.parquet")}
+    others = [file for file in stored if "f0" not in pq.ParquetFile(file).read()["file_id"].to_pylist()]
+    assert len(others) == len(stored) - 1 >= 7
+    # The other buckets are corrupted on purpose while the late batch runs.
+    for file in others:
+        file.write_bytes(b"not Parquet")
+    job.publish(scan(1, 1), "batch-1")
+    for file in others:
+        file.write_bytes(stored[file])
+    revised = job.result().where("file_id = 'f0'").selectExpr("day(scanned_at)", "status")
+    assert tuples(revised) == [(1, "uploaded"), (2, "skipped_unchanged")] and job.result().count() == 201
 
 
 def test_late_listing_leaves_the_newest_version_in_the_store_and_the_state(spark, tmp_path):

@@ -7,6 +7,7 @@ import pytest
 from tests.support import frame, tuples
 from treeferry import storage
 from treeferry.operators.state_documents import read_state_document
+from treeferry.sinks.bucketed import BucketedLog
 from treeferry.sinks.keyed import KeyedTable
 from treeferry.sinks.versioned import BatchLog, ConcurrentWrite
 
@@ -117,3 +118,29 @@ def test_unreadable_state_document_is_not_taken_for_empty(spark, tmp_path):
     (tmp_path / "state.json").write_text('{"files": {"a": {"size": 1')
     with pytest.raises(Exception, match="unreadable state document"):
         read_state_document(spark, str(tmp_path / "state.json")).count()
+
+
+def test_a_bucketed_log_opens_one_folder_per_batch_for_a_key_however_each_was_split(spark, tmp_path):
+    log = BucketedLog(spark, str(tmp_path), SCHEMA, "key", bucket_bytes=100)
+    for value, (keys, size_bytes) in enumerate([(300, 1500), (300, 300), (300, 99), (1, 3000), (0, 3000)]):
+        log.append(frame(spark, SCHEMA, [(f"k{n}", value) for n in range(keys)]).coalesce(1), f"b{value}", size_bytes)
+    log.append(frame(spark, SCHEMA, [("k0", 9)]), "b0", 1500)
+    batches = log.batches()
+    assert [batch.facts.get("buckets") for batch in batches] == [16, 4, None, 32, 32] and log.read().count() == 901
+    for key, holders in (("k0", 4), ("k7", 3), ("absent", 0)):
+        found = log.rows_for(frame(spark, "key STRING", [(key,), (key,)]), batches)
+        assert tuples(found) == [(key, value, value + 1) for value in range(holders)] and len(found.inputFiles()) <= 4
+    assert log.rows_for(frame(spark, "key STRING", []), batches[:2]).count() == 0
+
+
+def test_rows_written_beside_a_block_are_published_once_and_only_if_both_succeed(spark, tmp_path):
+    log, rows = BatchLog(spark, str(tmp_path), SCHEMA), frame(spark, SCHEMA, [("a", 1)])
+    with pytest.raises(ConnectionError), log.appending(rows, "run"):
+        raise ConnectionError
+    unwritable = spark.range(1).selectExpr("string(raise_error(concat('broken ', id))) AS key")
+    with pytest.raises(Exception, match="broken"), log.appending(unwritable, "run"):
+        pass
+    for published in (0, 1):
+        with log.appending(rows, "run"):
+            assert len(log.batches()) == published
+    assert tuples(log.read()) == [("a", 1)]

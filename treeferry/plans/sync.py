@@ -216,8 +216,8 @@ def run_plan(
     workspace.audit.append(discovered.union(file_lines(skipped_results(plan), run)), run + _PLANNED)
     outcomes = transfer_saved(plan, source, destination, workspace.journal, run, stop_on_error)
     report = SyncReport(run, run_results(plan, outcomes), job_ids)
-    workspace.state.upsert(uploaded_state(outcomes, workspace.state.key), run)
-    workspace.audit.append(file_lines(outcomes, run).union(completion_lines(report.jobs, run)), run)
+    with workspace.audit.appending(file_lines(outcomes, run).union(completion_lines(report.jobs, run)), run):
+        workspace.state.upsert(uploaded_state(outcomes, workspace.state.key), run)
     # The audit log has the counts already, so they are only computed again for someone who reads them.
     if logger.isEnabledFor(logging.INFO):
         _log_counts(report)

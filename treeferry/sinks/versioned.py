@@ -12,15 +12,18 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from treeferry.storage import exists, publish_text, read_text, temporary_tables, write_text
 
 _LABEL = re.compile(r"[A-Za-z0-9_-]+")
-_BATCH_NUMBER = r"CAST(regexp_extract(_metadata.file_path, '/(\\d+)\\.[^/]+/[^/]+$', 1) AS BIGINT) AS batch_no"
+_BATCH_NUMBER = r"bigint(regexp_extract(_metadata.file_path, '/(\\d+)\\.[^/]+(/_bucket=\\d+)?/[^/]+$', 1)) AS batch_no"
 
 
 class ConcurrentWrite(RuntimeError):
@@ -123,6 +126,19 @@ class BatchLog:
         rows.write.format(self.file_format).save(batch.path)
         return self.commit(batch, **facts)
 
+    @contextmanager
+    def appending(self, rows: DataFrame, label: str) -> Iterator[None]:
+        """Like :meth:`append`, but ``rows`` are written while the block runs, and published only if it succeeds."""
+        if self.find(label):
+            yield
+            return
+        batch, write = self.begin(label), rows.write.format(self.file_format).save
+        with ThreadPoolExecutor(1) as pool:
+            written = pool.submit(inheritable_thread_target(self.spark)(write), batch.path)
+            yield
+        written.result()
+        self.commit(batch)
+
     def once(self, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """The rows saved under ``label``. ``compute`` runs only if there are none; what it saves is temporary."""
         batch = self.find(label)
@@ -130,18 +146,20 @@ class BatchLog:
             return self.read([batch])
         with temporary_tables(self.spark):
             rows = compute()
-            return self._load([self.append(rows, label)], rows.schema)
+            return self._load([self.append(rows, label).path], rows.schema)
 
     def read(self, batches: Sequence[Batch] | None = None, numbered: bool = False) -> DataFrame:
         """The rows of some or all batches; ``numbered`` adds each row's ``batch_no``."""
-        batches = self.batches() if batches is None else batches
-        if not batches:
+        return self._read_folders([batch.path for batch in (self.batches() if batches is None else batches)], numbered)
+
+    def _read_folders(self, folders: list[str], numbered: bool) -> DataFrame:
+        if not folders:
             if self.schema is None:
                 raise FileNotFoundError(f"nothing has been published under {self.path}")
             return no_rows(self.spark, self.schema + (", batch_no BIGINT" if numbered else ""))
-        rows = self._load(batches, self.schema)
+        rows = self._load(folders, self.schema)
         return rows.selectExpr("*", _BATCH_NUMBER) if numbered else rows
 
-    def _load(self, batches: Sequence[Batch], schema: StructType | str | None) -> DataFrame:
-        reader = self.spark.read.format(self.file_format)
-        return (reader if schema is None else reader.schema(schema)).load([batch.path for batch in batches])
+    def _load(self, folders: list[str], schema: StructType | str | None) -> DataFrame:
+        reader = self.spark.read.format(self.file_format).option("recursiveFileLookup", "true")
+        return (reader if schema is None else reader.schema(schema)).load(folders)

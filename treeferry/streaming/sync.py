@@ -17,9 +17,10 @@ from treeferry.operators.tree import drop_folders
 from treeferry.options import InvalidOptions, SyncOptions
 from treeferry.reports.scans import file_timeline
 from treeferry.sinks.base import Destination
-from treeferry.sinks.versioned import Batch, BatchLog
+from treeferry.sinks.bucketed import BucketedLog
+from treeferry.sinks.versioned import Batch
 from treeferry.sources.base import Source
-from treeferry.storage import checkpoint_measured, save
+from treeferry.storage import checkpoint_measured, checkpoint_subsets, save
 from treeferry.streaming.base import StreamJob
 
 _SEEN = ("file_id", "scanned_at", "dest_key", "modified_time", "size")
@@ -40,7 +41,7 @@ class StreamingSync(StreamJob):
 
     A file's rows take effect in the order of their scans, however late they arrive. A batch replays
     its files' history from its own earliest scan on. Each write of history records the newest scan so far,
-    so older ones are never opened or rewritten. Of the state, a batch reads and writes only its files' buckets.
+    so older ones are never opened or rewritten. Of the others, and of the state, it opens only its files' buckets.
     Of ``options``, the bucket, prefix, globs, metadata prefix, encryption, concurrency and sizes apply.
     """
 
@@ -60,7 +61,7 @@ class StreamingSync(StreamJob):
         self.source = source
         self.destination = destination
         self.state = state_table(spark, f"{path}/state", initial_state)
-        self.history = BatchLog(spark, f"{path}/results", _HISTORY_SCHEMA)
+        self.history = BucketedLog(spark, f"{path}/results", _HISTORY_SCHEMA, "file_id")
         self.journal = Journal(spark, path)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -77,34 +78,30 @@ class StreamingSync(StreamJob):
         if since is None:
             return
         affected = list(takewhile(lambda batch: batch.facts["until"] >= since, self.history.newest_first()))
-        timeline = save(_judge(self._timeline(rows, self._published(affected, since), label)))
+        timeline = save(_judge(self._timeline(rows, affected, since, label)))
 
         def make_plan() -> DataFrame:
             return plan_copies(_newest_uploads(timeline, "file_id", "dest_key"), self.options)
 
         _, copies = transfer_once(make_plan, self.source, self.destination, self.journal, label)
-        settled = save(_judge(_with_outcomes(timeline, copies)))
-        self.state.upsert(_newest_uploads(settled, "file_id").withColumn("uploaded_at", F.current_timestamp()), label)
-        revised = settled.where(f"{_REVISED} OR NOT prior <=> published.prior").select(*_SEEN, *_VERDICT)
-        self.history.append(revised, label, until=max([until, *(batch.facts["until"] for batch in affected)]))
+        is_revised = f"{_REVISED} OR NOT prior <=> published.prior"
+        judged = _judge(_with_outcomes(timeline, copies))
+        settled, revised = checkpoint_subsets(judged, as_table=True, settled="true", revised=is_revised).values()
+        uploads = _newest_uploads(settled.frame, "file_id")
+        self.state.upsert(uploads.withColumn("uploaded_at", F.current_timestamp()), label)
+        until = max([until, *(batch.facts["until"] for batch in affected)])
+        self.history.append(revised.frame.select(*_SEEN, *_VERDICT), label, revised.size_bytes, until=until)
 
     def result(self) -> DataFrame:
-        return self._published(self.history.batches()).select("scanned_at", "file_id", "dest_key", "status")
-
-    def _published(self, batches: list[Batch], since_micros: int | None = None) -> DataFrame:
-        """The last revision of each row in some writes of history."""
-        rows = self.history.read(batches, numbered=True)
-        if since_micros is not None:
-            rows = rows.where(F.unix_micros("scanned_at") >= since_micros)
-        if len(batches) <= 1:
-            return rows
-        newest = F.max("batch_no").over(Window.partitionBy("file_id", "scanned_at"))
-        return rows.withColumn("newest", newest).where("batch_no = newest")
-
-    def _timeline(self, rows: DataFrame, published: DataFrame, label: str) -> DataFrame:
+        batches = self.history.batches()
+        published = _last_revisions(self.history.read(batches, numbered=True), batches)
+        return published.select("scanned_at", "file_id", "dest_key", "status")
+
+    def _timeline(self, rows: DataFrame, affected: list[Batch], since_micros: int, label: str) -> DataFrame:
         """The batch's rows and the published ones that they may affect, with each file's ``opening`` fingerprint."""
         files = checkpoint_measured(rows.select("file_id").distinct()).lookup_side()
-        earlier = published.join(files, "file_id", "left_semi").selectExpr(
+        published = self.history.rows_for(files, affected).where(f"scanned_at >= timestamp_micros({since_micros})")
+        earlier = _last_revisions(published, affected).selectExpr(
             *_SEEN, "etag", "copy_failed", "struct(status, prior) AS published"
         )
         fresh = rows.distinct().join(earlier, ["file_id", "scanned_at"], "left_anti")
@@ -120,6 +117,14 @@ class StreamingSync(StreamJob):
         )
 
 
+def _last_revisions(rows: DataFrame, batches: list[Batch]) -> DataFrame:
+    """The last revision of each row that was read from these writes of history."""
+    if len(batches) <= 1:
+        return rows
+    newest = F.max("batch_no").over(Window.partitionBy("file_id", "scanned_at"))
+    return rows.withColumn("newest", newest).where("batch_no = newest")
+
+
 def _judge(timeline: DataFrame) -> DataFrame:
     """Set each row's ``prior`` fingerprint and ``status``. A row whose copy failed doesn't take effect."""
     fingerprint = F.struct("modified_time", "size")
