@@ -17,6 +17,7 @@ from treeferry.operators import waves as scheduling
 from treeferry.operators.waves import cut_waves, run_lanes
 from treeferry.sinks.client import ObjectInfo
 from treeferry.sinks.client_store import REQUEST_BYTES, ClientStore
+from treeferry.sources.client_source import ClientSource
 from treeferry.storage import Measured
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,6 +34,23 @@ class TaskNamingStore:
         return ObjectInfo(str(TaskContext.get().taskAttemptId()), len(b"".join(chunks)), {})
 
 
+class TaskNamingService:
+    """A made-up folder service in which each folder holds one file, named after the task that listed it."""
+
+    def list_pages(self, folder_id: str, page_size: int):
+        yield [{"id": f"{folder_id}/file", "name": str(TaskContext.get().taskAttemptId())}]
+
+
+def test_a_wide_level_is_listed_in_bounded_tasks_and_never_again(spark):
+    source = ClientSource(TaskNamingService)
+    source.folders_per_task = 100
+    links = source.list_folders(spark.range(500).selectExpr("string(id) AS folder_id"), concurrency=2)
+    first, second = (records(links.orderBy("parent_id")) for _ in range(2))
+    assert first == second and [row["parent_id"] for row in first] == sorted(map(str, range(500)))
+    per_task = Counter(row["name"] for row in first)
+    assert len(per_task) == 6 and max(per_task.values()) <= 120
+
+
 @pytest.mark.parametrize(("measured_bytes", "max_tasks"), [(0, None), (1 << 40, None), (0, 2)])
 def test_no_task_exceeds_its_cost_and_no_job_its_lanes(spark, measured_bytes, max_tasks):
     rng = random.Random(16)
