@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -49,7 +50,9 @@ def test_counts_and_joined_counts_equal_a_counter(spark, cuts, load, min_count):
     assert sorted(zip(keys.tolist(), counts.tolist())) == sorted(wanted.items())
 
     blocks = saved(spark, asking)
-    joined = with_counts(blocks, [join_counts(blocks, keys_of, table, load)], load)
+    answers = join_counts(blocks, keys_of, table, load)
+    joined = with_counts(blocks, [answers], load)
+    assert not re.search("hashpartitioning|ENSURE_REQUIREMENTS", plan_text(answers))
     assert "SortMergeJoin" in plan_text(joined) and "Broadcast" not in plan_text(joined)
     found = [found_counts(block).tolist() for block in single_rows(joined.toArrow().sort_by("block").to_batches())]
     assert found == [[wanted.get(key, 0) for key in sorted(set(keys))] for keys in asking]

@@ -139,10 +139,15 @@ def count_keys(
     return CountTable(save(sent.groupBy("shard").applyInArrow(add_up, "shard INT, keys BINARY, counts BINARY")), cuts)
 
 
-def _dealt(rows: DataFrame, load: int, *key: str) -> DataFrame:
-    """Partition rows that hold ``load`` shards' worth of keys, so that no task gathers more than a few of those."""
-    tasks = max(min(load, shuffle_partitions(rows.sparkSession)), math.ceil(load / _SHARDS_PER_TASK))
-    return rows.repartition(tasks, *key)
+def _task_count(spark: SparkSession, load: int) -> int:
+    """Enough tasks for ``load`` shards' worth of keys that none has to gather more than a few of those."""
+    return max(min(load, shuffle_partitions(spark)), math.ceil(load / _SHARDS_PER_TASK))
+
+
+def _dealt(rows: DataFrame, ranges: int, relays: int) -> DataFrame:
+    """Number each ``shard`` and ``relay`` as a ``cell``, and deal the cells out in turn. Hashing would pile some up."""
+    cells = rows.selectExpr("*", f"int(shard * {relays} + relay) AS cell")
+    return cells.repartitionById(_task_count(rows.sparkSession, ranges * relays), "cell")
 
 
 def _ask_on(ranges: int, groups: Batches) -> Batches:
@@ -168,20 +173,20 @@ def _reply(groups: Batches) -> Batches:
 
 def _answers(sent: DataFrame, shards: DataFrame, cuts: Sequence[int], load: int) -> DataFrame:
     ranges, *finer = cuts
-    relays, group = math.ceil(load / ranges), ["shard", "relay"]
-    dealt = _dealt(_with_relay(sent, relays), ranges * relays, *group)
-    asked = dealt.groupBy(*group).agg(F.expr("collect_list(struct(sender, keys)) AS asked"))
+    relays = math.ceil(load / ranges)
+    dealt = _dealt(_with_relay(sent, relays), ranges, relays)
+    asked = dealt.groupBy("cell", "shard", "relay").agg(F.expr("collect_list(struct(sender, keys)) AS asked"))
     if finer:
         onward = asked.mapInArrow(partial(_ask_on, finer[0]), _PARCEL_SCHEMA)
         returned = _answers(onward, shards, finer, load).selectExpr(
             "struct(shard, counts) AS answer", f"int(shard DIV {finer[0] // ranges}) AS shard", "sender AS relay"
         )
         in_order = F.expr("sort_array(collect_list(answer)).counts AS counts")
-        known = _dealt(returned, ranges * relays, *group).groupBy(*group).agg(in_order)
+        known = _dealt(returned, ranges, relays).groupBy("cell").agg(in_order)
     else:
-        copies = f"explode(sequence(0L, {relays - 1}L)) AS relay"
-        known = shards.selectExpr("shard", copies, "keys", "array(counts) AS counts")
-    return asked.join(known.hint("merge"), group, "left").mapInArrow(_reply, _ANSWER_SCHEMA)
+        copies = shards.selectExpr("*", f"explode(sequence(0, {relays - 1})) AS relay")
+        known = _dealt(copies, ranges, relays).selectExpr("cell", "keys", "array(counts) AS counts")
+    return asked.join(known.hint("merge"), "cell", "left").mapInArrow(_reply, _ANSWER_SCHEMA)
 
 
 def join_counts(
@@ -207,7 +212,8 @@ def with_counts(blocks: DataFrame, answers: Sequence[DataFrame], load: int) -> D
         rows.selectExpr("sender AS block", f"struct({number} AS number, shard, counts) AS answer")
         for number, rows in enumerate(answers)
     )
-    dealt = _dealt(reduce(lambda first, second: first.union(second), numbered), load, "block")
+    every = reduce(lambda first, second: first.union(second), numbered)
+    dealt = every.repartition(_task_count(blocks.sparkSession, load), "block")
     found = dealt.groupBy("block").agg(F.expr("sort_array(collect_list(answer)) AS found"))
     return blocks.join(found.hint("merge"), "block", "left")
 
