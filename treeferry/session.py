@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A sync compiles a few hundred small classes, and the tree walk reuses its own at every step.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to its session, and a class loader per session makes every compilation slower.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A speculative copy of a transfer task would repeat its remote requests.
     "spark.speculation": "false",
