@@ -55,6 +55,13 @@ class SlowService:
         yield file_id.encode()
 
 
+class PatchyService:
+    """A made-up folder service whose every folder holds a file, a folder without an id and one without a name."""
+
+    def list_pages(self, folder_id: str, page_size: int):
+        yield [{"id": "f", "name": "f"}, {"name": "n", "mimeType": FOLDER_TYPE}, {"id": "d", "mimeType": FOLDER_TYPE}]
+
+
 def grouped(rows: list[dict], *key: str) -> dict[tuple, list[dict]]:
     groups = defaultdict(list)
     for row in rows:
@@ -90,6 +97,13 @@ def test_each_job_lists_by_its_own_page_size_and_concurrency(spark, tmp_path):
     assert peaks[1] <= 3 < peaks[2] <= 24 and peaks[3] == 1
 
 
+def test_entries_without_an_id_or_a_name_are_recorded_but_not_followed(spark, tmp_path):
+    log = Workspace(spark, str(tmp_path)).pages
+    links = crawl_jobs(ClientSource(PatchyService), frame(spark, JOBS, [(1, "root", 10, 1, True)]), log, "trial")
+    assert tuples(links, "parent_id", "file_id") == [("root", "f")]
+    assert [len(page["entries"]) for page in records(recorded_pages(log, "trial"))] == [3]
+
+
 def test_an_interrupted_listing_goes_on_from_its_last_level_and_traces_no_retry(spark, tmp_path):
     source, store = ClientSource(partial(SlowService, tmp_path, 0)), FolderStore(spark, str(tmp_path / "store"))
     options, workspace = SyncOptions("root", "lake", page_size=20), Workspace(spark, str(tmp_path / "workspace"))

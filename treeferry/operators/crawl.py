@@ -31,6 +31,12 @@ def recorded_pages(log: BatchLog, run: str) -> DataFrame:
     return log.read(list(takewhile(bool, (log.find(_level_label(run, level)) for level in count(1)))))
 
 
+def _entries(pages: DataFrame) -> DataFrame:
+    """The pages' entries that have an id and a name; no other can be listed or copied."""
+    entries = pages.selectExpr("job_id", "folder_id AS parent_id", "finished_at", "inline(entries)")
+    return entries.dropna(subset=["file_id", "name"])
+
+
 def _all_folders(source: Source, starts: Measured, deep: Measured) -> Measured:
     tops = deep.frame.selectExpr("folder_id AS start_id", "true AS descend").distinct()
     below = folders_below(source.links(tops), tops).frame.where("depth > 0")
@@ -42,7 +48,7 @@ def _crawl_levels(source: Source, starts: Measured, deep: Measured, log: BatchLo
     frontier, seen, level = starts, starts.select(*_FOLDER), 1
     while frontier.rows:
         pages = log.once(_level_label(run, level), lambda: source.pages(frontier))
-        subfolders = pages.selectExpr("job_id", "inline(entries)").where(IS_FOLDER)
+        subfolders = _entries(pages).where(IS_FOLDER)
         unseen = subfolders.selectExpr("job_id", "file_id AS folder_id").join(seen.lookup_side(), _FOLDER, "left_anti")
         frontier = checkpoint_measured(unseen.distinct().join(deep.lookup_side().drop("folder_id"), "job_id"))
         seen, level = seen + frontier.select(*_FOLDER), level + 1
@@ -59,6 +65,6 @@ def crawl_jobs(source: Source, jobs: DataFrame, log: BatchLog, run: str) -> Data
         _crawl_levels(source, starts["all"], starts["deep"], log, run)
     else:
         log.once(_level_label(run, 1), lambda: source.pages(_all_folders(source, starts["all"], starts["deep"])))
-    entries = recorded_pages(log, run).selectExpr("folder_id AS parent_id", "finished_at", "inline(entries)")
+    entries = _entries(recorded_pages(log, run))
     latest = entries.groupBy("parent_id", "file_id").agg(F.max(F.struct("finished_at", *ITEM_COLUMNS)).alias("latest"))
     return save(latest.select("parent_id", "file_id", *(f"latest.{name}" for name in ITEM_COLUMNS)))
