@@ -108,6 +108,14 @@ def test_perplexities_follow_the_formula(spark):
     assert [row[2] for row in found] == pytest.approx(wanted, rel=1e-5)
 
 
+def test_the_model_learns_from_every_trusted_text(spark):
+    rows = [(n, f"word{n} common") for n in range(3000)]
+    probability, docs = kneser_ney({text for _, text in rows}), documents(spark, rows)
+    wanted = math.prod(map(probability, ngrams(tokens_of(rows[0][1]), 3))) ** (-1 / 3)
+    found = [perplexity for (perplexity,) in tuples(classify_quality(docs, docs.select("doc_id")), "perplexity")]
+    assert found == pytest.approx([wanted] * len(rows), rel=1e-5)
+
+
 def test_discounts_match_the_published_estimates():
     assert estimate_discounts({1: 100, 2: 50, 3: 25, 4: 10}) == pytest.approx((0.5, 1.25, 2.2))
     assert estimate_discounts({1: 7}) == (0.5, 1.0, 1.5)

@@ -34,21 +34,19 @@ from treeferry.llm.frames import (
     beside_texts,
     bound_arrow_batches,
     document_texts,
-    sample_texts,
     save_measured,
     shuffles_released,
 )
 from treeferry.llm.ngrams import binary_rows, join_shards, ngram_hashes, shard_runs
 from treeferry.storage import new_folder, save, shuffle_partitions, temporary_tables
 
-MAX_TRAINING_ROWS = 2400
-
 # The discounts of counts 1, 2 and 3 or more, where there is too little text to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 # Weights are whole multiples of this many nats, so their sum is the same in any order.
 _WEIGHT_UNIT = 2.0**-20
-_GRAMS_PER_SHARD = 150_000
+# Every block sends a row to every shard, so once each task has one, shards grow before they multiply.
+_LEAST_GRAMS_PER_SHARD, _MOST_GRAMS_PER_SHARD = 150_000, 2_000_000
 # One group of the join holds as many n-grams as this much text has, however large the corpus.
 _TEXT_BYTES_PER_JOIN = 32 << 20
 _FILTER_WORDS = 1 << 20
@@ -133,13 +131,10 @@ def estimate_discounts(times_seen: dict[int, int]) -> tuple[float, ...]:
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
-def train_model(trusted: DataFrame, order: int = 3, max_training_rows: int = MAX_TRAINING_ROWS) -> KneserNeyModel:
-    """Fit a model to the distinct texts in a repeatable sample of at most ``max_training_rows`` of ``trusted``."""
-    return _fit(sample_texts(trusted, max_training_rows), order)
-
-
-def _fit(texts: DataFrame, order: int) -> KneserNeyModel:
-    spark = texts.sparkSession
+def train_model(trusted: DataFrame, order: int = 3) -> KneserNeyModel:
+    """Fit a model to every distinct text of ``trusted``."""
+    spark, texts = trusted.sparkSession, document_texts(trusted).select("text").distinct()
+    bound_arrow_batches(spark)
     with temporary_tables(spark), shuffles_released(spark):
         counts = _adjusted_counts(texts, order)
         histogram = counts.groupBy("length", F.least("count", F.lit(5))).count().collect()
@@ -169,12 +164,13 @@ def _fit(texts: DataFrame, order: int) -> KneserNeyModel:
         weights = save(weights, new_folder(spark, "kneser-ney", lasting=True))
         unknown = contexts.where(F.col("context") == _EMPTY_CONTEXT).first()
     unknown_probability = uniform * (unknown["backoff"] if unknown else 1)
-    shards = 1 + sum(n for _, _, n in histogram) // _GRAMS_PER_SHARD
+    grams = sum(n for _, _, n in histogram)
+    shards = 1 + max(min(grams // _LEAST_GRAMS_PER_SHARD, shuffle_partitions(spark)), grams // _MOST_GRAMS_PER_SHARD)
     return KneserNeyModel(order, weights, math.log(unknown_probability), shards)
 
 
 def _bloom_filter(model: KneserNeyModel) -> np.ndarray:
-    """A fixed 8 MB summary of the model's n-grams, which keeps nearly all others out of the shuffle."""
+    """A fixed 8 MB summary of the model's n-grams. It keeps others out of the shuffle, fewer as the model grows."""
     word = F.col("gram").bitwiseAND(_FILTER_WORDS - 1).alias("word")
     bits = " | ".join(f"shiftleft(1L, CAST(shiftright(gram, {shift}) & 63 AS INT))" for shift in _FILTER_SHIFTS)
     filled = model.weights.groupBy(word).agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
@@ -297,19 +293,14 @@ def keep_by_quantile(scored: DataFrame, keep_share: float = 0.9) -> DataFrame:
     )
 
 
-def classify_quality(
-    docs: DataFrame,
-    trusted_ids: DataFrame,
-    keep_share: float = 0.9,
-    order: int = 3,
-    max_training_rows: int = MAX_TRAINING_ROWS,
-) -> DataFrame:
-    """Train on the documents whose ``doc_id`` is among ``trusted_ids``, then score and threshold all of them.
+def classify_quality(docs: DataFrame, trusted_ids: DataFrame, keep_share: float = 0.9, order: int = 3) -> DataFrame:
+    """Train on every document whose ``doc_id`` is among ``trusted_ids``, then score and threshold all of ``docs``.
 
     ``docs`` needs a ``lang`` too. Without any trusted text every perplexity is 1 and every row is kept.
     An empty table gives no rows.
     """
     spark = docs.sparkSession
     with shuffles_released(spark):
-        model = _fit(sample_texts(docs, max_training_rows, trusted_ids), order)
+        trusted = beside_texts(save_measured(trusted_ids.select("doc_id").distinct()))
+        model = train_model(document_texts(docs).join(trusted, "doc_id", "left_semi"), order)
         return keep_by_quantile(save(score_perplexity(docs, model)), keep_share)
