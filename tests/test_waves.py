@@ -15,7 +15,7 @@ from tests.support import frame, most_at_once, records, source_of
 from treeferry import SyncFailed, SyncOptions, Workspace, run_fleet, run_sync
 from treeferry.operators import waves as scheduling
 from treeferry.operators.waves import cut_waves, run_lanes
-from treeferry.sinks.client import ObjectInfo
+from treeferry.sinks.client import ObjectInfo, PartLimits
 from treeferry.sinks.client_store import REQUEST_BYTES, ClientStore
 from treeferry.sources.client_source import ClientSource
 from treeferry.storage import Measured
@@ -41,6 +41,26 @@ class TaskNamingService:
         yield [{"id": f"{folder_id}/file", "name": str(TaskContext.get().taskAttemptId())}]
 
 
+class OverstatingService:
+    """A made-up folder service that lists its files of one byte as 5 GB each."""
+
+    def list_pages(self, folder_id: str, page_size: int):
+        yield [{"id": f"f{n}", "name": f"f{n}", "size": str(5 << 30)} for n in range(12)]
+
+    def read(self, file_id: str, chunk_size: int):
+        yield b"x"
+
+    def read_range(self, file_id: str, start: int, stop: int, chunk_size: int):
+        yield b"x"[start:stop]
+
+
+def test_sizes_that_the_source_does_not_confirm_take_no_waves_of_their_own(spark, tmp_path):
+    options = SyncOptions("root", "lake", is_recursive=False, keep_existing=False, concurrency=1)
+    store = ClientStore(TaskNamingStore, part_limits=PartLimits(most_parts=10_000))
+    rows = records(run_sync(options, ClientSource(OverstatingService), store, Workspace(spark, str(tmp_path))).results)
+    assert [row["bytes_copied"] for row in rows] == [1] * 12 and len({row["etag"] for row in rows}) == 1
+
+
 def test_a_wide_level_is_listed_in_bounded_tasks_and_never_again(spark):
     source = ClientSource(TaskNamingService)
     source.folders_per_task = 100
