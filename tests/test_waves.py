@@ -124,6 +124,15 @@ def test_the_default_transfer_copies_in_bounded_tasks_within_each_jobs_concurren
     assert all(most_at_once([row for row in rows if row["job_id"] == cap]) <= cap for cap in (3, 8))
 
 
+def test_an_unthrottled_store_bounds_its_tasks_however_small_the_bodies(spark, tmp_path):
+    options = SyncOptions("root", "lake", is_recursive=False, keep_existing=False)
+    source = source_of(spark, {f"f{n}": b"x" for n in range(1500)})
+    store = ClientStore(TaskNamingStore, throttled=False, task_bytes=100 * REQUEST_BYTES)
+    rows = records(run_sync(options, source, store, Workspace(spark, str(tmp_path))).results)
+    assert [row["status"] for row in rows] == ["uploaded"] * 1500
+    assert max(Counter(row["etag"] for row in rows).values()) <= 100
+
+
 def test_after_a_stop_the_remaining_waves_are_settled_in_one_go(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(scheduling, "map_records", Mock(wraps=scheduling.map_records))
     options = SyncOptions("root", "lake", is_recursive=False, keep_existing=False, stop_on_error=True, concurrency=1)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import replace
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from treeferry.functions.items import LISTING_ORDER
 from treeferry.operators.manifest import with_provenance
-from treeferry.operators.tasks import Record, extended, map_records, unset_columns
+from treeferry.operators.tasks import Record, extended, map_records, task_count, unset_columns
 from treeferry.operators.waves import LANES_PER_UNCAPPED_TASK, cut_waves, lane_threads, run_lanes
 from treeferry.options import DEFAULTS
 from treeferry.sinks.base import OUTCOME_COLUMNS, OUTCOME_SCHEMA, PROBE_SCHEMA, Transfer, probe_inventory
@@ -46,9 +47,9 @@ class ClientStore:
     write is conditional.
 
     ``max_tasks``, like the source's, further caps the requests of all jobs together. ``throttled=False`` is for
-    stores that take whatever a cluster can send: ``concurrency`` is then ignored, and bodies in a table are copied
-    where they are read. An optional ``inventory`` table answers for the keys that it lists. If two jobs want
-    one key in the same run, which of them comes first is open.
+    stores that take whatever a cluster can send: ``concurrency`` is then ignored, and bodies in a table are hashed
+    to tasks without being sorted. An optional ``inventory`` table answers for the keys that it lists. If two jobs
+    want one key in the same run, which of them comes first is open.
     """
 
     # A SQL expression that sorts a bucket's keys as the store's listings do.
@@ -189,8 +190,12 @@ class _Copy:
         copy, schema = partial(self.task.run, Copier.copy), extended(self.pending.schema, f"{OUTCOME_SCHEMA}, part INT")
         if not (self.store.throttled or self.max_tasks or self.source.is_remote):
             lane = f"pmod(xxhash64(dest_key, part), {LANES_PER_UNCAPPED_TASK}) AS lane"
-            in_place = self.source.stage(work.frame.selectExpr("*", "0 AS wave", lane, "0 AS place"))
-            return save(map_records(in_place, copy, schema))
+            staged = self.source.stage(work.frame.selectExpr("*", "0 AS wave", lane, "0 AS place"))
+            # Spark sizes partitions by bytes, which says nothing of how many requests small files make.
+            loads = 1 + 2 * (work.frame.agg(F.sum("cost")).first()[0] or 0) // self.task.task_bytes
+            cores = task_count(staged)
+            dealt = staged.repartition(math.ceil(loads / cores) * cores, "bucket", "dest_key", "part")
+            return save(map_records(dealt, copy, schema))
         waves = cut_waves(work, [*LISTING_ORDER, "part"], self.task.task_bytes, self.max_tasks)
         return replace(waves, rows=self.source.stage(waves.rows)).run(copy, schema, self._is_stopped)
 
