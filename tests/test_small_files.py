@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 from pathlib import Path
 
 from treeferry.sinks.client import Write
 from treeferry.sinks.folder import FolderClient
+from treeferry.sources.directory import DirectoryClient
 
 
 def test_a_writers_turn_leaves_the_lock_file_untouched(tmp_path):
@@ -17,3 +19,16 @@ def test_a_writers_turn_leaves_the_lock_file_untouched(tmp_path):
     stored = client.put(Write("lake", "a"), [b"new", b"", b"er"])
     assert lock.stat().st_mtime == 0 and stored == client.head("lake", "a")
     assert Path(client.paths("lake", "a")[0]).read_bytes() == b"newer"
+
+
+def test_reading_a_small_file_allocates_no_whole_chunk(tmp_path):
+    (tmp_path / "small.gz").write_bytes(b"abcde")
+    client = DirectoryClient(tmp_path.as_uri())
+    tracemalloc.start()
+    try:
+        chunks = list(client.read("root/small.gz", 8 << 20))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert chunks == [b"abcde"] and peak < 1 << 20
+    assert list(client.read("root/small.gz", 2)) == [b"ab", b"cd", b"e"]
