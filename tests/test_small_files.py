@@ -6,6 +6,8 @@ import os
 import tracemalloc
 from pathlib import Path
 
+from tests.support import arrow_table, utc
+from treeferry.operators.tasks import batch_records
 from treeferry.sinks.client import Write
 from treeferry.sinks.folder import FolderClient
 from treeferry.sources.directory import DirectoryClient
@@ -32,3 +34,17 @@ def test_reading_a_small_file_allocates_no_whole_chunk(tmp_path):
         tracemalloc.stop()
     assert chunks == [b"abcde"] and peak < 1 << 20
     assert list(client.read("root/small.gz", 2)) == [b"ab", b"cd", b"e"]
+
+
+def test_rows_converted_by_column_keep_their_values_and_types(spark):
+    schema = "n BIGINT, s STRING, b BINARY, flag BOOLEAN, m MAP<STRING, STRING>, t TIMESTAMP, x DOUBLE, a ARRAY<INT>"
+    rows = [
+        (2**63 - 1, "é\0", b"\0a\0", True, [("k", None), ("l", "v")], utc(2025, 3, 1), 0.5, [1, None]),
+        (None,) * 8,
+        (0, "", b"", False, [], utc(1969, 1, 1), 0.0, []),
+        (-1, "z", b"z", True, [("m", "w")], None, None, None),
+    ]
+    (batch,) = arrow_table(schema, rows).to_batches()
+    for start in range(4):
+        for stop in range(start, 5):
+            assert repr(list(batch_records(batch[start:stop]))) == repr(batch[start:stop].to_pylist())

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StringType, StructType
 
 from treeferry.operators.skew import number_rows
 
@@ -16,6 +17,7 @@ Record = dict[str, object]
 
 _BATCH_ROWS = 2048
 _BATCH_BYTES = 32 << 20
+_CONVERTED_WITH_NULLS = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary(), pa.bool_())
 
 
 def extended(schema: StructType, ddl: str) -> StructType:
@@ -28,6 +30,33 @@ def unset_columns(ddl: str) -> dict[str, Column]:
     return {field.name: F.lit(None).cast(field.dataType) for field in StructType.fromDDL(ddl)}
 
 
+def _values(column: pa.Array) -> list:
+    """The same as ``to_pylist``, which makes an Arrow scalar of every value first and is many times slower."""
+    kind = column.type
+    if column.null_count == len(column):
+        return [None] * len(column)
+    if kind in _CONVERTED_WITH_NULLS:
+        return column.to_numpy(zero_copy_only=False).tolist()
+    if pa.types.is_integer(kind):
+        values = (column.fill_null(0) if column.null_count else column).to_numpy().tolist()
+    elif pa.types.is_map(kind):
+        offsets = column.offsets.to_numpy()
+        entries = column.values[offsets[0] : offsets[-1]].flatten()
+        pairs, bounds = list(zip(*map(_values, entries))), (offsets - offsets[0]).tolist()
+        values = [pairs[start:stop] for start, stop in zip(bounds, bounds[1:])]
+    else:
+        return column.to_pylist()
+    if not column.null_count:
+        return values
+    return [value if is_set else None for value, is_set in zip(values, _values(column.is_valid()))]
+
+
+def batch_records(batch: pa.RecordBatch) -> Iterator[Record]:
+    """A batch's rows as dicts, converted a column at a time."""
+    names = batch.schema.names
+    return (dict(zip(names, row)) for row in zip(*map(_values, batch.columns)))
+
+
 def map_records(
     rows: DataFrame, process: Callable[[Iterator[Record]], Iterable[Record]], schema: StructType | str
 ) -> DataFrame:
@@ -38,18 +67,22 @@ def map_records(
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
     names = schema.fieldNames()
+    sized = [field.name for field in schema if isinstance(field.dataType, (StringType, BinaryType))]
+
+    def as_batch(pending: list[tuple]) -> pa.RecordBatch:
+        columns = [pa.array(values, kind) for values, kind in zip(zip(*pending), arrow_schema.types)]
+        return pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, pending_bytes = [], 0
-        for record in process(record for batch in batches for record in batch.to_pylist()):
-            kept = {name: record.get(name) for name in names}
-            pending.append(kept)
-            pending_bytes += sum(len(value) for value in kept.values() if isinstance(value, (str, bytes)))
+        for record in process(chain.from_iterable(map(batch_records, batches))):
+            pending.append(tuple(map(record.get, names)))
+            pending_bytes += sum(map(len, filter(None, map(record.get, sized))))
             if len(pending) >= _BATCH_ROWS or pending_bytes >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+                yield as_batch(pending)
                 pending, pending_bytes = [], 0
         if pending:
-            yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+            yield as_batch(pending)
 
     return rows.mapInArrow(run, schema)
 
