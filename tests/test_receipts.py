@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import json
 import time
+import tracemalloc
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -76,6 +77,17 @@ def test_lanes_share_their_writes_and_leave_few_files(tmp_path):
     assert sorted(map(int, lines)) == list(range(600)) and store.writes < 450 and len(list(tmp_path.iterdir())) <= 4
 
 
+def test_appending_a_receipt_does_not_copy_those_before_it(tmp_path):
+    receipts, peaks = TaskReceipts(fs.LocalFileSystem(), str(tmp_path)), []
+    for number in range(200):
+        tracemalloc.start()
+        receipts.write(uploaded(number))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    (segment,) = tmp_path.iterdir()
+    assert len(segment.read_text().splitlines()) == 200 and sorted(peaks)[100] < 20_000
+
+
 def test_a_line_cut_off_by_a_crash_is_ignored(spark, tmp_path):
     receipts = TaskReceipts(fs.LocalFileSystem(), str(tmp_path / "task"))
     for number in range(3):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from treeferry.operators.tasks import Record
 from treeferry.sinks.base import OUTCOME_COLUMNS, OUTCOME_SCHEMA
-from treeferry.sources.filesystem import list_directory, read_chunks
+from treeferry.sources.filesystem import list_directory, read_chunks, write_chunks
 from treeferry.storage import exists
 
 RECEIPT_KEY = ("job_id", "file_id", "path", "dest_key")
@@ -29,6 +29,8 @@ _SCHEMA = f"job_id BIGINT, file_id STRING, path STRING, dest_key STRING, error S
 _TIMES = ("started_at", "finished_at")
 _SEGMENT_BYTES = 256 << 10
 _CAN_APPEND = ("local", "hdfs")
+_MEMBERS = (*RECEIPT_KEY, "error", *OUTCOME_COLUMNS)
+_ENCODER = json.JSONEncoder(default=datetime.isoformat)
 
 
 def _key(file: Record) -> tuple:
@@ -48,7 +50,8 @@ class TaskReceipts:
         self._queue_lock, self._commit_lock = threading.Lock(), threading.Lock()
         self._waiting: list[bytes] = []
         self._queued = self._committed = 0
-        self._segment, self._segment_path = b"", ""
+        self._can_append = filesystem.type_name in _CAN_APPEND
+        self._segment, self._segment_path = bytearray(), ""
 
     def _read_earlier(self) -> dict[tuple, Record]:
         if self.filesystem.get_file_info(self.folder).type == fs.FileType.NotFound:
@@ -64,13 +67,13 @@ class TaskReceipts:
 
     def earlier(self, file: Record) -> Record | None:
         """The outcome with which a lost attempt of this task stored the file or opened its upload, if it did."""
-        return self._earlier.get(_key(file))
+        return self._earlier.get(_key(file)) if self._earlier else None
 
     def write(self, file: Record) -> None:
         """Return once the file's receipt would survive a crash."""
-        receipt = {name: file.get(name) for name in (*RECEIPT_KEY, "error", *OUTCOME_COLUMNS)}
+        line = f"{_ENCODER.encode({name: file.get(name) for name in _MEMBERS})}\n".encode()
         with self._queue_lock:
-            self._waiting.append(f"{json.dumps(receipt, default=datetime.isoformat)}\n".encode())
+            self._waiting.append(line)
             self._queued = ticket = self._queued + 1
         with self._commit_lock:
             if self._committed < ticket:
@@ -83,15 +86,18 @@ class TaskReceipts:
 
     def _commit(self, lines: bytes) -> None:
         # A write that fails may leave half a line, so whoever comes next starts a new segment.
-        before, self._segment = self._segment, b""
-        if not 0 < len(before) < _SEGMENT_BYTES:
+        segment, self._segment = self._segment, bytearray()
+        if not 0 < len(segment) < _SEGMENT_BYTES:
             self.filesystem.create_dir(self.folder)
-            before, self._segment_path = b"", f"{self.folder}/{uuid.uuid4().hex}.jsonl"
-        appends = bool(before) and self.filesystem.type_name in _CAN_APPEND
-        open_segment = self.filesystem.open_append_stream if appends else self.filesystem.open_output_stream
-        with open_segment(self._segment_path) as stream:
-            stream.write(lines if appends else before + lines)
-        self._segment = before + lines
+            segment, self._segment_path = bytearray(), f"{self.folder}/{uuid.uuid4().hex}.jsonl"
+        appends = bool(segment) and self._can_append
+        segment += lines
+        if self._can_append:
+            write_chunks(self.filesystem, self._segment_path, [lines], appends)
+        else:
+            with self.filesystem.open_output_stream(self._segment_path) as stream:
+                stream.write(bytes(segment))
+        self._segment = segment
 
 
 def read_receipts(spark: SparkSession, folder: str) -> DataFrame | None:
