@@ -106,6 +106,17 @@ def test_a_job_at_its_limit_does_not_hold_up_the_others_in_its_task():
     assert [place for job, place in served if job == "full"] == list(range(-49, 1)) and len(served) == 100
 
 
+def test_lanes_get_threads_only_where_they_would_wait_for_each_other():
+    def serve(lane):
+        return ({**row, "thread": threading.get_ident()} for row in lane)
+
+    one_lane = [{"job_id": 0, "lane": 0, "place": place} for place in range(500)]
+    assert {row["thread"] for row in run_lanes(one_lane, 32, serve)} == {threading.get_ident()}
+    many_lanes = [{"job_id": job, "lane": 0, "place": place} for job in range(32) for place in range(500)]
+    served = list(run_lanes(many_lanes, 32, serve))
+    assert len(served) == len(many_lanes) and len({row["thread"] for row in served}) <= 8
+
+
 def test_the_default_transfer_copies_in_bounded_tasks_within_each_jobs_concurrency(spark, tmp_path):
     rng = random.Random(17)
     bodies = {f"f{n}": bytes(rng.choice([0, 500, 80_000])) for n in range(45)}
