@@ -3,17 +3,26 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 import re
 from collections import Counter, defaultdict
+from urllib.parse import urlparse
 
 import pytest
 
 from tests.llm.support import documents, prose, words_of
 from tests.support import frame, plan_text, records, tuples
+from treeferry.llm import gram_shards
 from treeferry.llm.backoff import count_ngrams, score_blocks, score_documents, word_blocks
 from treeferry.llm.frames import sample_texts
-from treeferry.llm.kneser_ney import classify_quality, estimate_discounts, keep_by_quantile
+from treeferry.llm.kneser_ney import (
+    classify_quality,
+    estimate_discounts,
+    keep_by_quantile,
+    score_perplexity,
+    train_model,
+)
 
 
 def corpus(seed: int) -> list[tuple]:
@@ -74,12 +83,12 @@ def tokens_of(text: str | None) -> list[str]:
     return re.findall(r"[^\W_]+|\S", (text or "").lower())
 
 
-def kneser_ney(texts: set[str]):
-    """The probability of an n-gram's last word under the interpolated modified trigram model of ``texts``."""
-    counts = Counter(gram for text in texts for gram in ngrams(tokens_of(text), 3))
-    for length in (3, 2):
+def kneser_ney(texts: set[str], order: int = 3):
+    """The probability of an n-gram's last word under the interpolated modified model of ``texts``."""
+    counts, lengths = Counter(gram for text in texts for gram in ngrams(tokens_of(text), order)), range(order, 0, -1)
+    for length in lengths[:-1]:
         counts.update([gram[1:] for gram in counts if len(gram) == length])
-    discounts = {n: estimate_discounts(Counter(c for gram, c in counts.items() if len(gram) == n)) for n in (1, 2, 3)}
+    discounts = {n: estimate_discounts(Counter(c for gram, c in counts.items() if len(gram) == n)) for n in lengths}
     discount = {gram: discounts[len(gram)][min(count, 3) - 1] for gram, count in counts.items()}
     totals, freed = Counter(), defaultdict(float)
     for gram, count in counts.items():
@@ -116,6 +125,29 @@ def test_the_model_learns_from_every_trusted_text(spark):
     assert found == pytest.approx([wanted] * len(rows), rel=1e-5)
 
 
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_perplexities_are_the_same_over_many_shards_and_batches(spark, monkeypatch, order):
+    monkeypatch.setattr(gram_shards, "MOST_TOKENS_PER_SHARD", 100)
+    monkeypatch.setattr(gram_shards, "MOST_RANKED_WORDS", 20)
+    monkeypatch.setattr("treeferry.llm.kneser_ney._LEAST_TEXT_BYTES_PER_BATCH", 1000)
+    rows, trusted = sorted(corpus(3), key=repr), corpus(4)[:-1]
+    model = train_model(documents(spark, trusted), order)
+    assert model.layout.shards > 10 and bool(model.layout.spread_words()) == (order > 2)
+    probability = kneser_ney({text or "" for _, text in trusted}, order)
+    grams = [ngrams(tokens_of(text), order) for _, text in rows]
+    wanted = [math.exp(-sum(math.log(probability(gram)) for gram in own) / len(own)) for own in grams]
+    found = tuples(score_perplexity(documents(spark, rows), model), "doc_id", "n_tokens", "perplexity")
+    assert [row[2] for row in found] == pytest.approx(wanted, rel=1e-5)
+
+
+def test_a_model_takes_less_room_than_its_text(spark):
+    rng = random.Random(5)
+    rows = [(n, " ".join(prose(rng, 400, size=900))) for n in range(500)]
+    model = train_model(documents(spark, rows))
+    stored = sum(os.path.getsize(urlparse(file).path) for file in model.counts.inputFiles())
+    assert 0 < stored < sum(len(text) for _, text in rows)
+
+
 def test_discounts_match_the_published_estimates():
     assert estimate_discounts({1: 100, 2: 50, 3: 25, 4: 10}) == pytest.approx((0.5, 1.25, 2.2))
     assert estimate_discounts({1: 7}) == (0.5, 1.0, 1.5)

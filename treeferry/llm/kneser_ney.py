@@ -1,15 +1,18 @@
 """Document quality as perplexity under an interpolated modified Kneser-Ney model (Chen and Goodman, 1998).
 
-The model is estimated from trusted text by aggregations and joins. Its logarithms then telescope: each
-n-gram gets one weight, and a document's log probability is the sum of the weights of the n-grams that it
-holds. Scoring is therefore one join of documents with the model's shards, and a sum.
+The model is the counts of the trusted text's n-grams, in :mod:`shards <treeferry.llm.gram_shards>` that each hold
+all that their probabilities depend on. Its logarithms telescope: each n-gram and each context gets one weight, and a
+document's log probability is the sum of the weights of those that it holds. Scoring is therefore a join of
+documents with the model's shards, and a sum.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,18 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from treeferry.llm.arrays import (
-    find,
-    hash_strings,
-    offsets_of,
-    owners,
-    pack,
-    pack_sorted,
-    split_words,
-    text_slices,
-    unpack,
-    unpack_sorted,
-)
+from treeferry.llm.arrays import offsets_of, owners, pack, release_memory, slices, text_slices, unpack
 from treeferry.llm.frames import (
     beside_texts,
     bound_arrow_batches,
@@ -37,7 +29,24 @@ from treeferry.llm.frames import (
     save_measured,
     shuffles_released,
 )
-from treeferry.llm.ngrams import binary_rows, join_shards, ngram_hashes, shard_runs
+from treeferry.llm.gram_shards import (
+    END,
+    NO_WORD,
+    PARCEL_TYPES,
+    Grams,
+    Layout,
+    Lookup,
+    as_parcels,
+    count_grams,
+    gram_keys,
+    joined,
+    numbered,
+    opened,
+    parcel,
+    plan_layout,
+    summed,
+)
+from treeferry.llm.ngrams import binary_rows, join_shards
 from treeferry.storage import new_folder, save, shuffle_partitions, temporary_tables
 
 # The discounts of counts 1, 2 and 3 or more, where there is too little text to estimate them.
@@ -45,80 +54,96 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 # Weights are whole multiples of this many nats, so their sum is the same in any order.
 _WEIGHT_UNIT = 2.0**-20
-# Every block sends a row to every shard, so once each task has one, shards grow before they multiply.
-_LEAST_GRAMS_PER_SHARD, _MOST_GRAMS_PER_SHARD = 150_000, 2_000_000
 # One group of the join holds as many n-grams as this much text has, however large the corpus.
 _TEXT_BYTES_PER_JOIN = 32 << 20
-_FILTER_WORDS = 1 << 20
-_FILTER_SHIFTS = (20, 26, 32)
-_EMPTY_CONTEXT = 0
+# A large corpus is scored in a few batches, so that only a share of its n-grams is ever on disk.
+_LEAST_TEXT_BYTES_PER_BATCH, _MOST_BATCHES = 128 << 20, 4
+_TOKENS_PER_LOOKUP = 100_000
+# Discounts are estimated from the counts below this one.
+_LARGE_COUNT = 5
 _QUANTILE_STEPS_PER_NAT = 1000
 
 _DOCUMENT = "doc_id BIGINT, lang STRING, n_tokens BIGINT"
 _POSTINGS = {
     "block": pa.int64(),
-    "shard": pa.int32(),
-    "size": pa.int32(),
-    "grams": pa.binary(),
-    "counts": pa.binary(),
-    "gaps": pa.binary(),
+    "block_rows": pa.int32(),
+    **PARCEL_TYPES,
     "documents": pa.list_(pa.struct({"doc_id": pa.int64(), "lang": pa.string(), "n_tokens": pa.int64()})),
 }
+_WORD, _PAIR, _TALLY = range(3)
 
 Batches = Iterator[pa.RecordBatch]
 
 
+@dataclass(frozen=True)
+class Smoothing:
+    """Three ``discounts`` per n-gram length, the sum of all words' counts, and an unknown word's probability."""
+
+    discounts: tuple[tuple[float, ...], ...]
+    word_total: int
+    unknown: float
+
+    def word_terms(self, counts: np.ndarray) -> tuple[np.ndarray, float]:
+        """What words with these counts have of their own, and what each inherits."""
+        return (counts - np.array(self.discounts[0])[np.minimum(counts, 3) - 1]) / self.word_total, self.unknown
+
+
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """``weights`` has one (``gram``, ``weight``) per n-gram; every token also adds ``unknown_log_probability``."""
+    """``counts`` has each shard's parcels: its longest n-grams, all pairs that its spread words begin, and its words.
 
-    order: int
-    weights: DataFrame
-    unknown_log_probability: float
-    shards: int
+    Every token also adds ``unknown_log_probability``, and every document ``end_weight``.
+    """
 
+    order: int
+    layout: Layout
+    counts: DataFrame
+    smoothing: Smoothing
+    end_weight: int
 
-def _token_ngrams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Symbols count as words here, since an excess of them is what marks much junk."""
-    words = split_words(texts, with_symbols=True)
-    return ngram_hashes(hash_strings(words.vocabulary)[words.codes], words.offsets, order)
+    @property
+    def unknown_log_probability(self) -> float:
+        return math.log(self.smoothing.unknown)
 
 
-def _adjusted_counts(texts: DataFrame, order: int) -> DataFrame:
-    """Each n-gram with its ``context``, ``suffix`` and ``count``.
+def _adjusted_counts(longest: Grams) -> dict[int, Grams]:
+    """A shard's n-grams of two words or more, by length.
 
     The longest n-grams, and those that open a document, count their occurrences. All others count the
     distinct words seen before them.
     """
+    grams, by_length = longest, {}
+    for length in range(len(longest.words), 2, -1):
+        is_whole = grams.words[0] != NO_WORD
+        by_length[length] = grams.where(is_whole)
+        grams = summed(Grams(grams.words[1:], np.where(is_whole, 1, grams.values)))
+    return by_length | {2: grams}
 
-    def explode(batches: Batches) -> Batches:
-        for rows in text_slices(batches):
-            grams, place, _ = _token_ngrams(rows["text"], order)
-            shorter = np.full(len(place), _EMPTY_CONTEXT, np.int64)
-            for length, hashes in enumerate((hashes.view(np.int64) for hashes in grams), 1):
-                ends = np.flatnonzero(place >= max(length - 1, 1))
-                distinct, first, counts = np.unique(hashes[ends], return_index=True, return_counts=True)
-                at = ends[first]
-                yield pa.record_batch(
-                    {
-                        "length": np.full(len(at), length, np.int32),
-                        "gram": distinct,
-                        "context": shorter[at - 1],
-                        "suffix": shorter[at],
-                        "count": counts * ((length == order) | (place[at] == length - 1)),
-                    }
-                )
-                shorter = hashes
-
-    seen = save(
-        texts.mapInArrow(explode, "length INT, gram BIGINT, context BIGINT, suffix BIGINT, count BIGINT")
-        .groupBy("length", "gram", "context", "suffix")
-        .agg(F.expr("sum(count) AS count"))
-    )
-    continued = seen.where("length > 1").groupBy(F.col("suffix").alias("gram")).agg(F.expr("count(*) AS preceding"))
-    shorter = seen.where(F.col("length") < order).join(continued, "gram", "left")
-    adjusted = shorter.selectExpr("length", "gram", "context", "suffix", "count + coalesce(preceding, 0) AS count")
-    return save(adjusted).union(seen.where(F.col("length") == order))
+
+def _shares(order: int, layout: Layout, shards: Batches) -> Batches:
+    """What each shard knows only a part of: the counts of words, of spread words' pairs, and of equal counts.
+
+    A word that the shard needs but adds nothing to has a count of 0. A tally's ``first`` is a length, and its
+    ``last`` a count.
+    """
+
+    def rows(shard: int, kind: int, grams: Grams) -> pa.RecordBatch:
+        ids, labels = grams.words.view(np.int64), np.ones(len(grams.values), np.int32)
+        columns = [labels * shard, labels * kind, ids[0] * (kind != _WORD), ids[-1], grams.values]
+        return pa.record_batch(columns, ["shard", "kind", "first", "last", "count"])
+
+    for row in (row for batch in shards for row in batch.to_pylist()):
+        by_length = _adjusted_counts(opened(row))
+        is_spread = layout.spread_of(by_length[2].words[0]) > 1
+        yield rows(row["shard"], _PAIR, by_length[2].where(is_spread))
+        pairs = by_length[2] = by_length[2].where(~is_spread)
+        ending = Grams(pairs.words[1:], pairs.values if order == 1 else np.ones_like(pairs.values))
+        yield rows(row["shard"], _WORD, summed(joined([ending, Grams(pairs.words[:1], 0 * pairs.values)], 1)))
+        for length, grams in by_length.items():
+            tally = np.bincount(np.minimum(grams.values, _LARGE_COUNT), minlength=1)
+            named = np.array([[length] * len(tally), range(len(tally))], np.uint64)
+            yield rows(row["shard"], _TALLY, Grams(named, tally))
+    release_memory()
 
 
 def estimate_discounts(times_seen: dict[int, int]) -> tuple[float, ...]:
@@ -131,107 +156,113 @@ def estimate_discounts(times_seen: dict[int, int]) -> tuple[float, ...]:
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
+def _smoothing(order: int, tallies: DataFrame, words: DataFrame) -> Smoothing:
+    times_seen = [Counter() for _ in range(order)]
+    for length, count, grams in tallies.groupBy("first", "last").sum("count").collect():
+        if length <= order:
+            times_seen[length - 1][count] = grams
+    discounts = tuple(map(estimate_discounts, times_seen))
+    total = words.agg(F.sum("count")).first()[0] or 0
+    freed = math.fsum(discounts[0][min(count, 3) - 1] * grams for count, grams in times_seen[0].items())
+    return Smoothing(discounts, total, 1 / (1 + times_seen[0].total()) * (freed / total if total else 1))
+
+
+def _in_units(nats: np.ndarray) -> np.ndarray:
+    return np.rint(nats / _WEIGHT_UNIT).astype(np.int64)
+
+
 def train_model(trusted: DataFrame, order: int = 3) -> KneserNeyModel:
     """Fit a model to every distinct text of ``trusted``."""
-    spark, texts = trusted.sparkSession, document_texts(trusted).select("text").distinct()
+    spark, texts = trusted.sparkSession, document_texts(trusted).select("text")
     bound_arrow_batches(spark)
+    folder, total = new_folder(spark, "kneser-ney", lasting=True), F.expr("sum(count) AS count")
     with temporary_tables(spark), shuffles_released(spark):
-        counts = _adjusted_counts(texts, order)
-        histogram = counts.groupBy("length", F.least("count", F.lit(5))).count().collect()
-        times_seen = [{count: n for of, count, n in histogram if of == length} for length in range(1, order + 1)]
-        discounts = F.array(*(F.lit(list(estimate_discounts(seen))) for seen in times_seen))
-        counts = counts.withColumn("discount", discounts[F.col("length") - 1][F.least("count", F.lit(3)) - 1])
-        contexts = save(
-            counts.groupBy("context").agg(
-                F.expr("sum(count) AS total"),
-                F.expr("CAST(sum(CAST(discount AS DECIMAL(20, 15))) AS DOUBLE) / sum(count) AS backoff"),
-            )
+        layout = plan_layout(texts, max(order, 2))
+        longest = save(count_grams(texts.distinct(), layout), f"{folder}/longest")
+        schema = "shard INT, kind INT, first BIGINT, last BIGINT, count BIGINT"
+        shares = save(longest.mapInArrow(partial(_shares, order, layout), schema))
+        own_words, own_pairs, tallies = (
+            shares.where(F.col("kind") == kind).drop("kind") for kind in (_WORD, _PAIR, _TALLY)
         )
-        uniform = 1 / (1 + sum(times_seen[0].values()))
-        lower = spark.createDataFrame([(_EMPTY_CONTEXT, uniform)], "suffix BIGINT, lower DOUBLE")
+        pairs = save(own_pairs.groupBy("first", "last").agg(total))
+        endings = own_words.select("last", "count").union(pairs.selectExpr("last", "1L"))
+        words = save(endings.groupBy("last").agg(total).where("count > 0"))
+
+        places = spark.createDataFrame(layout.spread_words(), "first BIGINT, shard INT")
+        copies = pairs.join(F.broadcast(places), "first")
+        needed = own_words.select("shard", "last").union(copies.select("shard", "last"))
+        needed = needed.union(places.select("shard", "first")).repartition("last").distinct()
+        shorter = as_parcels(copies, "first", "last").union(as_parcels(needed.join(words, "last"), "last"))
+        shorter = save(shorter, f"{folder}/shorter")
+
+        for length, grams in ((1, words), (2, pairs)):
+            tally = grams.selectExpr(f"{length}L AS first", f"least(count, {_LARGE_COUNT}) AS last", "1L AS count")
+            tallies = tallies.select(*tally.columns).union(tally)
+        smoothing = _smoothing(order, tallies, words)
+        ends = np.array([row["count"] for row in words.where(F.col("last") == END).collect()], np.int64)
+    own, inherited = smoothing.word_terms(ends)
+    end_weight = int(_in_units(np.log(1 + own / inherited)).sum())
+    return KneserNeyModel(order, layout, longest.union(shorter), smoothing, end_weight)
+
+
+def _shard_weights(order: int, layout: Layout, smoothing: Smoothing, shard: pa.Table) -> Iterator[tuple[slice, Lookup]]:
+    """Tables of weights, each with the places of a token's n-gram that are to be looked up in it."""
+    rows = shard.to_pylist()
+
+    def stored(width: int) -> Grams:
+        return joined((opened(row) for row in rows if row["width"] == width), width)
+
+    by_length, words = _adjusted_counts(stored(layout.width)), stored(1)
+    if layout.width > 2:
+        by_length[2] = joined([by_length[2].where(layout.spread_of(by_length[2].words[0]) == 1), stored(2)], 2)
+    keys, (own, inherited) = gram_keys(words.words), smoothing.word_terms(words.values)
+    # A word's own weight is added at the token after it, which is sent to this word's shard.
+    yield slice(-2, -1), Lookup(keys, _in_units(np.log(1 + own / inherited)))
+    for length in range(2, order + 1):
+        grams = by_length.pop(length)
+        lower = Lookup(keys, own + inherited).get(gram_keys(grams.words[1:]))
+        contexts, at = numbered(gram_keys(grams.words[:-1]))
+        discounts, kinds = np.array(smoothing.discounts[length - 1]), np.minimum(grams.values, 3) - 1
+        totals = np.bincount(at, grams.values, len(contexts))
+        freed = (discount * np.bincount(at, kinds == kind, len(contexts)) for kind, discount in enumerate(discounts))
+        backoffs = sum(freed) / totals
+        keys, own = gram_keys(grams.words), (grams.values - discounts[kinds]) / totals[at]
+        inherited = backoffs[at] * lower
+        del grams, lower, at, kinds, totals
         # A context's backoff applies to the word after it, unless that word's own n-gram cancels it.
-        terms = contexts.where(F.col("context") != _EMPTY_CONTEXT).selectExpr("context AS gram", "ln(backoff) AS term")
-        for length in range(1, order + 1):
-            level = save(
-                counts.where(F.col("length") == length)
-                .join(contexts, "context")
-                .join(lower, "suffix")
-                .selectExpr("gram", "(count - discount) / total AS own", "backoff * lower AS inherited")
-            )
-            terms = terms.union(level.selectExpr("gram", "ln(1 + own / inherited)"))
-            lower = level.selectExpr("gram AS suffix", "own + inherited AS lower")
-        weights = terms.groupBy("gram").agg(F.sum(F.round(F.col("term") / _WEIGHT_UNIT).cast("long")).alias("weight"))
-        weights = save(weights, new_folder(spark, "kneser-ney", lasting=True))
-        unknown = contexts.where(F.col("context") == _EMPTY_CONTEXT).first()
-    unknown_probability = uniform * (unknown["backoff"] if unknown else 1)
-    grams = sum(n for _, _, n in histogram)
-    shards = 1 + max(min(grams // _LEAST_GRAMS_PER_SHARD, shuffle_partitions(spark)), grams // _MOST_GRAMS_PER_SHARD)
-    return KneserNeyModel(order, weights, math.log(unknown_probability), shards)
-
-
-def _bloom_filter(model: KneserNeyModel) -> np.ndarray:
-    """A fixed 8 MB summary of the model's n-grams. It keeps others out of the shuffle, fewer as the model grows."""
-    word = F.col("gram").bitwiseAND(_FILTER_WORDS - 1).alias("word")
-    bits = " | ".join(f"shiftleft(1L, CAST(shiftright(gram, {shift}) & 63 AS INT))" for shift in _FILTER_SHIFTS)
-    filled = model.weights.groupBy(word).agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
-    words = np.zeros(_FILTER_WORDS, np.int64)
-    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return words.view(np.uint64)
-
-
-def _may_hold(words: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    bits = np.zeros(len(grams), np.uint64)
-    for shift in _FILTER_SHIFTS:
-        bits |= np.uint64(1) << ((grams >> np.uint64(shift)) & np.uint64(63))
-    return words[grams & np.uint64(_FILTER_WORDS - 1)] & bits == bits
-
-
-def _model_shards(model: KneserNeyModel) -> DataFrame:
-    def pack_shard(rows: pa.Table) -> pa.Table:
-        grams = rows["gram"].to_numpy().view(np.uint64)
-        by_gram, weights = np.argsort(grams), rows["weight"].to_numpy()
-        least = int(weights.min())
-        packed = {"grams": [pack_sorted(grams[by_gram])], "weights": [pack(weights[by_gram] - least)], "least": [least]}
-        return pa.table({"shard": rows["shard"].slice(0, 1), **packed})
-
-    shard = F.shiftright(F.shiftrightunsigned("gram", 32) * model.shards, 32).cast("int")
-    sharded = model.weights.withColumn("shard", shard).groupBy("shard")
-    return sharded.applyInArrow(pack_shard, "shard INT, grams BINARY, weights BINARY, least BIGINT")
-
-
-def _postings(block: int, rows: pa.RecordBatch, order: int, shards: int, known: np.ndarray) -> pa.RecordBatch:
-    """A block's rows of ``_POSTINGS``: per shard its distinct n-grams, their counts and the documents holding them.
+        yield slice(-length, -1), Lookup(contexts, _in_units(np.log(backoffs)))
+        yield slice(-length, None), Lookup(keys, _in_units(np.log(1 + own / inherited)))
+
+
+def _postings(block: int, rows: pa.RecordBatch, layout: Layout) -> pa.RecordBatch:
+    """A block's rows of ``_POSTINGS``: per shard its tokens' n-grams, with the gaps between their documents.
 
     One more row, under no real shard, describes the documents themselves.
     """
-    grams, place, offsets = _token_ngrams(rows["text"], order)
-    wanted = [(place >= earlier) & _may_hold(known, hashes) for earlier, hashes in enumerate(grams)]
-    keys, holders = np.concatenate([hashes[keep] for hashes, keep in zip(grams, wanted)]), owners(offsets)
-    keys, codes, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    holders = np.sort(codes * len(rows) + np.concatenate([holders[keep] for keep in wanted])) % len(rows)
-    ends, packed = offsets_of(counts), []
-    for shard, run in shard_runs(keys, shards):
-        gaps = np.diff(holders[ends[run.start] : ends[run.stop]], prepend=0) % len(rows)
-        packed.append((block, shard, len(rows), pack_sorted(keys[run]), pack(counts[run]), pack(gaps), None))
-    described = rows.drop_columns("text").append_column("n_tokens", pa.array(np.diff(offsets) - 1)).to_pylist()
-    return binary_rows([*packed, (block, -1, len(rows), None, None, None, described)], **_POSTINGS)
-
-
-def _partial_sums(postings: pa.Table, shard: pa.Table) -> pa.Table:
+    words, offsets = layout.words_of(rows["text"])
+    packed = [
+        (block, len(rows), *parcel(shard, Grams(own.words, np.diff(own.values, prepend=0))), None)
+        for shard, own in layout.dealt(Grams(words, owners(offsets).astype(np.int64)))
+    ]
+    described = rows.drop_columns("text").append_column("n_tokens", pa.array(np.diff(offsets))).to_pylist()
+    about = block, len(rows), *parcel(-1, joined([], layout.width)), described
+    return binary_rows([*packed, about], **_POSTINGS)
+
+
+def _partial_sums(order: int, layout: Layout, smoothing: Smoothing, postings: pa.Table, shard: pa.Table) -> pa.Table:
     """The join of one shard: for each block, the sum of weights in each of its documents."""
-    keys, weights = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    for row in shard.to_pylist():
-        keys, weights = unpack_sorted(row["grams"]), unpack(row["weights"]).view(np.int64) + row["least"]
-    sums = []
-    for row in postings.select(["size", "grams", "counts", "gaps"]).to_pylist():
-        totals = np.zeros(row["size"], np.int64)
-        if row["grams"] is not None:
-            found, at = find(keys, unpack_sorted(row["grams"]))
-            matched = np.zeros(len(found), np.int64)
-            matched[found] = weights[at]
-            holders = unpack_sorted(row["gaps"]).view(np.int64) % row["size"]
-            np.add.at(totals, holders, np.repeat(matched, unpack(row["counts"]).view(np.int64)))
-        sums.append(pack(totals))
+    tables, sums = list(_shard_weights(order, layout, smoothing, shard)) if len(postings) else [], []
+    for batch in postings.drop_columns("documents").combine_chunks().to_batches():
+        for rows in slices(batch, batch["size"].to_numpy(), _TOKENS_PER_LOOKUP):
+            tokens = joined(map(opened, rows.to_pylist()), layout.width)
+            weights = sum(table.get(gram_keys(tokens.words[places])) for places, table in tables)
+            bounds = offsets_of(rows["size"].to_numpy())
+            for block_rows, start, stop in zip(rows["block_rows"].to_pylist(), bounds, bounds[1:]):
+                totals = np.zeros(block_rows, np.int64)
+                np.add.at(totals, np.cumsum(tokens.values[start:stop]), weights[start:stop])
+                sums.append(pack(totals))
+    tables.clear()
+    release_memory()
     return postings.select(["block", "documents"]).append_column("sums", pa.array(sums, pa.binary()))
 
 
@@ -240,31 +271,39 @@ def _document_sums(parts: pa.Table) -> pa.Table:
     return documents.append_column("weight", pa.array(sum(map(unpack, parts["sums"].to_pylist())).view(np.int64)))
 
 
-def score_perplexity(docs: DataFrame, model: KneserNeyModel) -> DataFrame:
-    """``doc_id``, ``lang``, ``n_tokens`` and ``perplexity`` for each input row, repeats and null ids included.
-
-    The end of a document is a token, so a null or empty text has a perplexity too.
-    """
-    spark, order, shards = docs.sparkSession, model.order, model.shards
-    bound_arrow_batches(spark)
-    with shuffles_released(spark):
-        known = spark.sparkContext.broadcast(_bloom_filter(model))
-        table = save(_model_shards(model))
+def _weigh_documents(texts: DataFrame, text_bytes: float, model: KneserNeyModel) -> DataFrame:
+    layout = model.layout
 
     def explode(batches: Batches) -> Batches:
         for number, rows in enumerate(text_slices(batches)):
-            yield _postings(TaskContext.get().partitionId() << 32 | number, rows, order, shards, known.value)
+            yield _postings(TaskContext.get().partitionId() << 32 | number, rows, layout)
 
     # Sorted, a partition falls into the same blocks again if its task has to be repeated.
-    texts = document_texts(docs, F.col("lang").cast("string")).sortWithinPartitions("doc_id", "lang", "text")
+    texts = texts.sortWithinPartitions("doc_id", "lang", "text")
     postings = texts.mapInArrow(explode, from_arrow_schema(pa.schema(_POSTINGS)))
-    text_bytes = document_texts(docs).agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    lanes = math.ceil(max(shuffle_partitions(spark), text_bytes / _TEXT_BYTES_PER_JOIN) / shards)
+    lanes = math.ceil(max(shuffle_partitions(texts.sparkSession), text_bytes / _TEXT_BYTES_PER_JOIN) / layout.shards)
+    join = partial(_partial_sums, model.order, layout, model.smoothing)
     schema = f"block BIGINT, documents ARRAY<STRUCT<{_DOCUMENT}>>, sums BINARY"
-    parts = join_shards(postings, table, lanes, _partial_sums, schema)
-    summed = parts.groupBy("block").applyInArrow(_document_sums, f"{_DOCUMENT}, weight BIGINT")
-    log_probability = F.col("weight") * _WEIGHT_UNIT / F.col("n_tokens") + model.unknown_log_probability
-    return summed.select("doc_id", "lang", "n_tokens", F.exp(-log_probability).alias("perplexity"))
+    parts = join_shards(postings, model.counts, lanes, lambda own, shard: join(own, shard), schema)
+    return parts.groupBy("block").applyInArrow(_document_sums, f"{_DOCUMENT}, weight BIGINT")
+
+
+def score_perplexity(docs: DataFrame, model: KneserNeyModel) -> DataFrame:
+    """``doc_id``, ``lang``, ``n_tokens`` and ``perplexity`` for each input row, repeats and null ids included.
+
+    The end of a document is a token, so a null or empty text has a perplexity too.
+    """
+    spark, texts = docs.sparkSession, document_texts(docs, F.col("lang").cast("string"))
+    bound_arrow_batches(spark)
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    batches = min(1 + text_bytes // _LEAST_TEXT_BYTES_PER_BATCH, _MOST_BATCHES)
+    batch = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(batches))
+    with shuffles_released(spark):
+        weighed = [save(_weigh_documents(texts.where(batch == n), text_bytes / batches, model)) for n in range(batches)]
+    weight = F.col("weight") + model.end_weight
+    log_probability = weight * _WEIGHT_UNIT / F.col("n_tokens") + model.unknown_log_probability
+    every = reduce(lambda first, second: first.union(second), weighed)
+    return every.select("doc_id", "lang", "n_tokens", F.exp(-log_probability).alias("perplexity"))
 
 
 def keep_by_quantile(scored: DataFrame, keep_share: float = 0.9) -> DataFrame:
@@ -303,4 +342,4 @@ def classify_quality(docs: DataFrame, trusted_ids: DataFrame, keep_share: float
     with shuffles_released(spark):
         trusted = beside_texts(save_measured(trusted_ids.select("doc_id").distinct()))
         model = train_model(document_texts(docs).join(trusted, "doc_id", "left_semi"), order)
-        return keep_by_quantile(save(score_perplexity(docs, model)), keep_share)
+        return keep_by_quantile(score_perplexity(docs, model), keep_share)
