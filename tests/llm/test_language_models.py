@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 
 from tests.llm.support import documents, prose, words_of
@@ -23,6 +24,7 @@ from treeferry.llm.kneser_ney import (
     score_perplexity,
     train_model,
 )
+from treeferry.storage import temporary_tables
 
 
 def corpus(seed: int) -> list[tuple]:
@@ -148,6 +150,28 @@ def test_a_model_takes_less_room_than_its_text(spark):
     assert 0 < stored < sum(len(text) for _, text in rows)
 
 
+def test_a_frequent_words_pairs_are_not_copied_to_all_of_its_shards(spark, monkeypatch):
+    monkeypatch.setattr(gram_shards, "MOST_TOKENS_PER_SHARD", 100)
+    model = train_model(documents(spark, [(n, f"a{n} the b{n}") for n in range(500)], 1))
+    assert len(model.layout.spread_words()) > 5
+    assert 500 <= sum(size for (size,) in tuples(model.counts.where("width = 2"), "size")) <= 2 * 500
+
+
+def test_a_model_is_removed_with_the_other_intermediate_tables(spark):
+    with temporary_tables(spark):
+        files = train_model(documents(spark, [(1, "some text")])).counts.inputFiles()
+    assert files and not any(os.path.exists(urlparse(file).path) for file in files)
+
+
+@pytest.mark.parametrize("size", [0, 1, 5000])
+def test_keys_that_differ_only_in_their_low_bits_are_told_apart(size):
+    rng = np.random.default_rng(size)
+    keys = rng.integers(0, 16, size, np.uint64) << np.uint64(60) | rng.integers(0, 50, size, np.uint64)
+    distinct, at = gram_shards.numbered(keys)
+    assert distinct.tolist() == sorted(set(keys.tolist())) and distinct[at].tolist() == keys.tolist()
+    assert gram_shards.Lookup(distinct[::-1], np.arange(len(distinct))[::-1]).get(keys).tolist() == at.tolist()
+
+
 def test_discounts_match_the_published_estimates():
     assert estimate_discounts({1: 100, 2: 50, 3: 25, 4: 10}) == pytest.approx((0.5, 1.25, 2.2))
     assert estimate_discounts({1: 7}) == (0.5, 1.0, 1.5)

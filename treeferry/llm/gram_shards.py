@@ -1,7 +1,8 @@
 """N-grams as columns of word ids, packed into parcels and dealt to shards by the word before their last.
 
 An n-gram shares that word with its context and with every suffix of two words or more, so one shard holds all that
-is needed to smooth it. A frequent word is spread over several shards by the word before it.
+is needed to smooth it. A frequent word is spread over several shards by the word before it. Each pair that such a word
+begins is at home in one of those, chosen by its last word.
 
 The commonest words have their rank for an id, which packs into a byte or two. Every other word's id is its hash.
 Ranks only save room: no count depends on which words have one.
@@ -71,17 +72,35 @@ def gram_keys(words: np.ndarray) -> np.ndarray:
     return keys
 
 
+def _by_hash(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the hashes ``keys``, and those in that order.
+
+    Their top bits all but decide it, so their places ride in the low bits: a plain sort is far quicker than an argsort.
+    """
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = (np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64)) & low).view(np.int64)
+    keys = keys.take(order)
+    if (keys[1:] < keys[:-1]).any():
+        exact = np.argsort(keys, kind="stable")
+        return order.take(exact), keys.take(exact)
+    return order, keys
+
+
 def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``keys`` in order, and the place of each key among them."""
-    return np.unique(keys, return_inverse=True)
+    order, keys = _by_hash(keys)
+    is_new, at = np.ones(len(keys), bool), np.empty(len(keys), np.int64)
+    is_new[1:] = keys[1:] != keys[:-1]
+    at[order] = np.cumsum(is_new) - 1
+    return keys.compress(is_new), at
 
 
 class Lookup:
     """Values by distinct hashes, which are spread so evenly that their top bits all but tell their place."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
-        by_key, bits = np.argsort(keys), len(keys).bit_length() + 1
-        self.keys, self.values = np.append(keys[by_key], ~np.uint64(0)), np.append(values[by_key], 0)
+        (by_key, keys), bits = _by_hash(keys), len(keys).bit_length() + 1
+        self.keys, self.values = np.append(keys, ~np.uint64(0)), np.append(values[by_key], 0)
         self.shift = np.uint64(64 - bits)
         self.starts = offsets_of(np.bincount(self._tops(self.keys[:-1]), minlength=1 << bits)).astype(np.int32)
 
@@ -181,10 +200,28 @@ class Layout:
         firsts = zip(ids.tolist(), (mix(ids) % self.shards).tolist())
         return [(word, (first + step) % self.shards) for word, first in firsts for step in range(self.spreads[word])]
 
+    def is_pair_elsewhere(self, words: np.ndarray) -> np.ndarray:
+        """Which n-grams aren't dealt by their last two words alone."""
+        return (self.spread_of(words[-2]) > 1) & (words[-min(self.width, 3)] != NO_WORD)
+
+    def with_pairs(self, grams: Grams) -> Grams:
+        """The n-grams, each followed by its last two words alone where those are at home elsewhere."""
+        doubled = self.is_pair_elsewhere(grams.words)
+        grams, at = grams.take(np.repeat(np.arange(len(doubled)), 1 + doubled)), np.flatnonzero(doubled)
+        grams.words[:-2, at + np.arange(1, len(at) + 1)] = NO_WORD
+        return grams
+
+    def shard_of(self, words: np.ndarray) -> np.ndarray:
+        """The shard of each n-gram, or the home of each pair."""
+        shards, spread = mix(words[-2]) % self.shards, np.flatnonzero(words[-2] < len(self.spreads) - 1)
+        words = words[-3:].take(spread, axis=1)
+        spread_by = np.where(words[0] == NO_WORD, words[-1], words[0]) if len(words) > 2 else words[-1]
+        shards[spread] = (shards[spread] + mix(spread_by) % self.spread_of(words[-2])) % self.shards
+        return shards.astype(np.min_scalar_type(self.shards))
+
     def dealt(self, grams: Grams) -> Iterator[tuple[int, Grams]]:
         """Each shard that has some of the n-grams, and those in their order."""
-        step = mix(grams.words[-3]) % self.spread_of(grams.words[-2]) if self.width > 2 else 0
-        shards = ((mix(grams.words[-2]) % self.shards + step) % self.shards).astype(np.min_scalar_type(self.shards))
+        shards = self.shard_of(grams.words)
         by_shard = np.argsort(shards, kind="stable")
         for start, stop in pairwise([*run_starts(shards[by_shard]).tolist(), len(shards)]):
             yield int(shards[by_shard[start]]), grams.take(by_shard[start:stop])

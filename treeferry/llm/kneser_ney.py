@@ -77,11 +77,16 @@ Batches = Iterator[pa.RecordBatch]
 
 @dataclass(frozen=True)
 class Smoothing:
-    """Three ``discounts`` per n-gram length, the sum of all words' counts, and an unknown word's probability."""
+    """Three ``discounts`` per n-gram length, the sum of all words' counts, and an unknown word's probability.
+
+    No shard has all pairs that a spread word begins, so ``spread_contexts`` has a column for each such word: its id,
+    the sum of its pairs' counts, and how many of those are 1, 2 and 3 or more.
+    """
 
     discounts: tuple[tuple[float, ...], ...]
     word_total: int
     unknown: float
+    spread_contexts: np.ndarray
 
     def word_terms(self, counts: np.ndarray) -> tuple[np.ndarray, float]:
         """What words with these counts have of their own, and what each inherits."""
@@ -90,7 +95,7 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """``counts`` has each shard's parcels: its longest n-grams, all pairs that its spread words begin, and its words.
+    """``counts`` has each shard's parcels: its longest n-grams, the spread words' pairs that it needs, and its words.
 
     Every token also adds ``unknown_log_probability``, and every document ``end_weight``.
     """
@@ -124,13 +129,14 @@ def _shares(order: int, layout: Layout, shards: Batches) -> Batches:
     """What each shard knows only a part of: the counts of words, of spread words' pairs, and of equal counts.
 
     A word that the shard needs but adds nothing to has a count of 0. A tally's ``first`` is a length, and its
-    ``last`` a count.
+    ``last`` a count. Only a pair has a ``home``.
     """
 
     def rows(shard: int, kind: int, grams: Grams) -> pa.RecordBatch:
         ids, labels = grams.words.view(np.int64), np.ones(len(grams.values), np.int32)
-        columns = [labels * shard, labels * kind, ids[0] * (kind != _WORD), ids[-1], grams.values]
-        return pa.record_batch(columns, ["shard", "kind", "first", "last", "count"])
+        homes = layout.shard_of(grams.words).astype(np.int32) if kind == _PAIR else pa.nulls(len(labels), pa.int32())
+        columns = [labels * shard, homes, labels * kind, ids[0] * (kind != _WORD), ids[-1], grams.values]
+        return pa.record_batch(columns, ["shard", "home", "kind", "first", "last", "count"])
 
     for row in (row for batch in shards for row in batch.to_pylist()):
         by_length = _adjusted_counts(opened(row))
@@ -156,7 +162,7 @@ def estimate_discounts(times_seen: dict[int, int]) -> tuple[float, ...]:
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
-def _smoothing(order: int, tallies: DataFrame, words: DataFrame) -> Smoothing:
+def _smoothing(order: int, tallies: DataFrame, words: DataFrame, pairs: DataFrame) -> Smoothing:
     times_seen = [Counter() for _ in range(order)]
     for length, count, grams in tallies.groupBy("first", "last").sum("count").collect():
         if length <= order:
@@ -164,7 +170,10 @@ def _smoothing(order: int, tallies: DataFrame, words: DataFrame) -> Smoothing:
     discounts = tuple(map(estimate_discounts, times_seen))
     total = words.agg(F.sum("count")).first()[0] or 0
     freed = math.fsum(discounts[0][min(count, 3) - 1] * grams for count, grams in times_seen[0].items())
-    return Smoothing(discounts, total, 1 / (1 + times_seen[0].total()) * (freed / total if total else 1))
+    unknown = 1 / (1 + times_seen[0].total()) * (freed / total if total else 1)
+    kinds = (F.expr(f"count_if(least(count, 3) = {count})") for count in (1, 2, 3))
+    contexts = pairs.groupBy("first").agg(F.sum("count"), *kinds).collect()
+    return Smoothing(discounts, total, unknown, np.array(contexts, np.int64).reshape(-1, 5).T)
 
 
 def _in_units(nats: np.ndarray) -> np.ndarray:
@@ -172,24 +181,28 @@ def _in_units(nats: np.ndarray) -> np.ndarray:
 
 
 def train_model(trusted: DataFrame, order: int = 3) -> KneserNeyModel:
-    """Fit a model to every distinct text of ``trusted``."""
+    """Fit a model to every distinct text of ``trusted``. Its tables last until the application ends."""
     spark, texts = trusted.sparkSession, document_texts(trusted).select("text")
     bound_arrow_batches(spark)
-    folder, total = new_folder(spark, "kneser-ney", lasting=True), F.expr("sum(count) AS count")
+    folder, total = new_folder(spark, "kneser-ney"), F.expr("sum(count) AS count")
     with temporary_tables(spark), shuffles_released(spark):
         layout = plan_layout(texts, max(order, 2))
         longest = save(count_grams(texts.distinct(), layout), f"{folder}/longest")
-        schema = "shard INT, kind INT, first BIGINT, last BIGINT, count BIGINT"
+        schema = "shard INT, home INT, kind INT, first BIGINT, last BIGINT, count BIGINT"
         shares = save(longest.mapInArrow(partial(_shares, order, layout), schema))
         own_words, own_pairs, tallies = (
             shares.where(F.col("kind") == kind).drop("kind") for kind in (_WORD, _PAIR, _TALLY)
         )
-        pairs = save(own_pairs.groupBy("first", "last").agg(total))
+        # A pair has a row for each shard that holds it. Its count goes back to those, and to its home.
+        same_pair = Window.partitionBy("first", "last")
+        facts = {"count": F.sum("count").over(same_pair), "lowest_shard": F.min("shard").over(same_pair)}
+        held = save(own_pairs.withColumns(facts))
+        pairs = held.where("shard = lowest_shard").withColumn("shard", F.col("home"))
         endings = own_words.select("last", "count").union(pairs.selectExpr("last", "1L"))
         words = save(endings.groupBy("last").agg(total).where("count > 0"))
 
         places = spark.createDataFrame(layout.spread_words(), "first BIGINT, shard INT")
-        copies = pairs.join(F.broadcast(places), "first")
+        copies = pairs.union(held.where("shard <> home"))
         needed = own_words.select("shard", "last").union(copies.select("shard", "last"))
         needed = needed.union(places.select("shard", "first")).repartition("last").distinct()
         shorter = as_parcels(copies, "first", "last").union(as_parcels(needed.join(words, "last"), "last"))
@@ -198,7 +211,7 @@ def train_model(trusted: DataFrame, order: int = 3) -> KneserNeyModel:
         for length, grams in ((1, words), (2, pairs)):
             tally = grams.selectExpr(f"{length}L AS first", f"least(count, {_LARGE_COUNT}) AS last", "1L AS count")
             tallies = tallies.select(*tally.columns).union(tally)
-        smoothing = _smoothing(order, tallies, words)
+        smoothing = _smoothing(order, tallies, words, pairs)
         ends = np.array([row["count"] for row in words.where(F.col("last") == END).collect()], np.int64)
     own, inherited = smoothing.word_terms(ends)
     end_weight = int(_in_units(np.log(1 + own / inherited)).sum())
@@ -221,14 +234,17 @@ def _shard_weights(order: int, layout: Layout, smoothing: Smoothing, shard: pa.T
     for length in range(2, order + 1):
         grams = by_length.pop(length)
         lower = Lookup(keys, own + inherited).get(gram_keys(grams.words[1:]))
-        contexts, at = numbered(gram_keys(grams.words[:-1]))
+        spread = smoothing.spread_contexts if length == 2 else smoothing.spread_contexts[:, :0]
+        contexts, at = numbered(np.append(gram_keys(grams.words[:-1]), gram_keys(spread[:1].astype(np.uint64))))
+        at, spread_at = np.split(at, [len(grams.values)])
         discounts, kinds = np.array(smoothing.discounts[length - 1]), np.minimum(grams.values, 3) - 1
         totals = np.bincount(at, grams.values, len(contexts))
-        freed = (discount * np.bincount(at, kinds == kind, len(contexts)) for kind, discount in enumerate(discounts))
-        backoffs = sum(freed) / totals
+        freed = sum(discount * np.bincount(at, kinds == kind, len(contexts)) for kind, discount in enumerate(discounts))
+        totals[spread_at], freed[spread_at] = spread[1], sum(discounts[:, None] * spread[2:])
+        backoffs = freed / totals
         keys, own = gram_keys(grams.words), (grams.values - discounts[kinds]) / totals[at]
         inherited = backoffs[at] * lower
-        del grams, lower, at, kinds, totals
+        del grams, lower, at, spread_at, kinds, totals, freed
         # A context's backoff applies to the word after it, unless that word's own n-gram cancels it.
         yield slice(-length, -1), Lookup(contexts, _in_units(np.log(backoffs)))
         yield slice(-length, None), Lookup(keys, _in_units(np.log(1 + own / inherited)))
@@ -242,7 +258,7 @@ def _postings(block: int, rows: pa.RecordBatch, layout: Layout) -> pa.RecordBatc
     words, offsets = layout.words_of(rows["text"])
     packed = [
         (block, len(rows), *parcel(shard, Grams(own.words, np.diff(own.values, prepend=0))), None)
-        for shard, own in layout.dealt(Grams(words, owners(offsets).astype(np.int64)))
+        for shard, own in layout.dealt(layout.with_pairs(Grams(words, owners(offsets))))
     ]
     described = rows.drop_columns("text").append_column("n_tokens", pa.array(np.diff(offsets))).to_pylist()
     about = block, len(rows), *parcel(-1, joined([], layout.width)), described
@@ -255,7 +271,10 @@ def _partial_sums(order: int, layout: Layout, smoothing: Smoothing, postings: pa
     for batch in postings.drop_columns("documents").combine_chunks().to_batches():
         for rows in slices(batch, batch["size"].to_numpy(), _TOKENS_PER_LOOKUP):
             tokens = joined(map(opened, rows.to_pylist()), layout.width)
-            weights = sum(table.get(gram_keys(tokens.words[places])) for places, table in tables)
+            weights, at_home = np.zeros(len(tokens.values), np.int64), ~layout.is_pair_elsewhere(tokens.words)
+            pairs = tokens.words[-2:].compress(at_home, axis=1)
+            weights[at_home] = sum(table.get(gram_keys(pairs[span])) for span, table in tables if span.start == -2)
+            weights += sum(table.get(gram_keys(tokens.words[span])) for span, table in tables if span.start < -2)
             bounds = offsets_of(rows["size"].to_numpy())
             for block_rows, start, stop in zip(rows["block_rows"].to_pylist(), bounds, bounds[1:]):
                 totals = np.zeros(block_rows, np.int64)
