@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import sys
 import threading
+import time
 from collections import Counter
 from unittest.mock import Mock
 
@@ -117,6 +118,28 @@ def test_lanes_get_threads_only_where_they_would_wait_for_each_other():
     assert len(served) == len(many_lanes) and len({row["thread"] for row in served}) <= 8
 
 
+def test_threads_added_during_a_stall_pause_once_calls_are_quick_and_return_with_the_next_stall(monkeypatch):
+    all_open, open_calls, finished = threading.Barrier(8), set(), []
+    # The core counts as busy whenever calls finish, whatever else the machine is doing.
+    monkeypatch.setattr(scheduling, "time", Mock(monotonic=time.monotonic, process_time=finished.__len__))
+
+    def serve(lane):
+        for row in lane:
+            open_calls.add(row["lane"])
+            if row["place"] in (0, 299):
+                all_open.wait(20)
+            time.sleep(0.002)
+            at_once = len(open_calls)
+            finished.append(row)
+            open_calls.remove(row["lane"])
+            yield {**row, "at_once": at_once}
+
+    rows = [{"job_id": 0, "lane": lane, "place": place} for lane in range(8) for place in range(300)]
+    served = list(run_lanes(rows, 32, serve))
+    assert all([row["place"] for row in served if row["lane"] == lane] == list(range(300)) for lane in range(8))
+    assert sum(row["at_once"] <= 2 for row in served) > len(rows) / 4
+
+
 def test_the_default_transfer_copies_in_bounded_tasks_within_each_jobs_concurrency(spark, tmp_path):
     rng = random.Random(17)
     bodies = {f"f{n}": bytes(rng.choice([0, 500, 80_000])) for n in range(45)}
