@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tracemalloc
 from pathlib import Path
+from unittest.mock import Mock
 
 from tests.support import arrow_table, utc
 from treeferry.operators.tasks import batch_records
@@ -23,6 +24,24 @@ def test_a_writers_turn_leaves_the_lock_file_untouched(tmp_path):
     assert Path(client.paths("lake", "a")[0]).read_bytes() == b"newer"
 
 
+def test_only_a_long_or_replaced_description_takes_a_temporary_file(tmp_path):
+    client = FolderClient(tmp_path.as_uri(), plain_paths=False)
+    client.filesystem = Mock(wraps=client.filesystem)
+    assert client.put(Write("lake", "a", {"k": "v"}, if_absent=True), [b"x"]) == client.head("lake", "a")
+    assert client.filesystem.move.call_count == 0
+    assert client.put(Write("lake", "b", {"k": "v" * 5000}, if_absent=True), [b"x"]) == client.head("lake", "b")
+    assert client.filesystem.move.call_count == 1
+
+
+def test_a_description_that_a_crash_left_empty_describes_nothing(tmp_path):
+    client = FolderClient(tmp_path.as_uri(), plain_paths=False)
+    description = Path(client.paths("lake", "a")[1])
+    description.parent.mkdir(parents=True)
+    description.touch()
+    assert client.head("lake", "a") is None and client.read_object(str(description)) is None
+    assert client.put(Write("lake", "a", {"k": "v"}, if_absent=True), [b"x"]) == client.head("lake", "a")
+
+
 def test_reading_a_small_file_allocates_no_whole_chunk(tmp_path):
     (tmp_path / "small.gz").write_bytes(b"abcde")
     client = DirectoryClient(tmp_path.as_uri())
